@@ -16,10 +16,11 @@ from ridelens.sources.storage import Location
 def escape_name(name: str) -> str:
     """A file name that stays inside its folder and that every file system and Spark accept.
 
-    It is percent-encoded, and so is a leading underscore, for which Spark would hide the file.
+    It is percent-encoded. So are a leading underscore, for which Spark would hide the file, and the
+    dot of a `.crc` ending, for which Hadoop would take a stray file as another one's checksum.
     """
     special = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
-    return special.get(name) or re.sub("^_", "%5F", quote(name, safe=""))
+    return special.get(name) or re.sub(r"^_|\.(?=crc$)", lambda sign: f"%{ord(sign[0]):X}", quote(name, safe=""))
 
 
 def unpack(files: DataFrame, folder: str) -> int:
