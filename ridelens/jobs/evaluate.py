@@ -28,21 +28,31 @@ class Evaluation(NamedTuple):
     auc: float | None
 
 
-def evaluate_tables(predictions: DataFrame, labels: DataFrame) -> Evaluation:
-    """Reduce both tables to each trip's highest value and measure how well the one ranks the other."""
+def evaluate_tables(predictions: DataFrame, labels: DataFrame, strict: bool = False) -> Evaluation:
+    """Reduce both tables to each trip's highest value and measure how well the one ranks the other.
+
+    Incomplete trips and a single class are warned of, or refused with a `ValueError` if `strict`.
+    """
     highest = F.max(nan_to_null(PREDICTION)).alias(PREDICTION)
     predicted = predictions.groupBy(TRIP).agg(F.count("*").alias("prediction_rows"), highest)
     trips = checkpoint(predicted.join(label_tally(labels), TRIP, "full"))
-    prediction_rows, label_rows, count = trips.agg(total("prediction_rows"), total("label_rows"), F.count("prediction_rows")).first()
+    sizes = trips.agg(total("prediction_rows"), total("label_rows"), F.count("prediction_rows"))
+    prediction_rows, label_rows, count = sizes.first()
     positives, negatives, auc = auc_table(trips).first()
     incomplete = count - positives - negatives
+
+    problems = []
     if incomplete:
-        log.warning("%d of %d predicted trips lack a label or a usable prediction and are left out", incomplete, count)
+        problems.append(f"{incomplete} of {count} predicted trips lack a label or a usable prediction")
     if auc is None:
-        log.warning("the AUC is undefined for a single class: %d unsafe and %d safe trips", positives, negatives)
+        problems.append(f"the AUC is undefined for a single class ({positives} unsafe and {negatives} safe trips)")
+    if strict and problems:
+        raise ValueError("; ".join(problems))
+    for problem in problems:
+        log.warning(problem)
     return Evaluation(prediction_rows, label_rows, count, incomplete, positives, negatives, auc)
 
 
-def evaluate(spark: SparkSession, prediction_path: str, label_path: str) -> Evaluation:
+def evaluate(spark: SparkSession, prediction_path: str, label_path: str, strict: bool = False) -> Evaluation:
     """`evaluate_tables` on two paths, each a CSV file, a folder of them or a `.parquet` table."""
-    return evaluate_tables(read_predictions(spark, prediction_path), read_labels(spark, label_path))
+    return evaluate_tables(read_predictions(spark, prediction_path), read_labels(spark, label_path), strict)

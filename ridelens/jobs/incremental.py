@@ -1,6 +1,8 @@
 """Keeping a per-trip table (features, scores) right while further readings are delivered."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ from ridelens.sources.storage import stage
 from ridelens.sources.versions import VERSION, AppendTable, KeyedTable
 
 FIRST_BUILD = "first build"
+COLUMNS = (ROW, *READING_COLUMNS)
+
+# Narrowing the scan of the log pays off only beyond this many deliveries, and up to this many filter ranges.
+DELIVERIES_READ_WHOLE = 4
+MAX_ID_RANGES = 200
 
 
 class TripTable:
@@ -47,13 +54,13 @@ class TripTable:
         self.build()
         if self.table.find(tag):
             return
-        columns = (ROW, *READING_COLUMNS)
-        rows = require_columns(delivery, columns, "the delivery").select(*columns)
-        logged = self._deliveries.append(rows, tag)
-        history = self._deliveries.scan(rows.withColumn(VERSION, F.lit(0)).schema)
+        rows = require_columns(delivery, COLUMNS, "the delivery").select(*COLUMNS)
+        logged = self._deliveries.append(rows.sortWithinPartitions(TRIP), tag)
+        stored = self.table.spark.read.schema(rows.withColumn(VERSION, F.lit(0)).schema).parquet(logged.path)
+        history = self._logged_readings_near(stored)
         if self._first is not None:
-            history = history.union(self._first.select(*columns, F.lit(0)))
-        touched = stage(keep_trips(history, self.table.spark.read.schema(rows.schema).parquet(logged.path)))
+            history = history.union(self._first.select(*COLUMNS, F.lit(0)))
+        touched = stage(keep_trips(history, stored))
         if self._numbered_afresh:
             touched = touched.withColumn(ROW, F.struct(VERSION, ROW))
         self.table.upsert(self._compute(touched.drop(VERSION)), tag)
@@ -72,3 +79,20 @@ class TripTable:
         action = F.when(F.isnull("previous"), "inserted").when(F.col("_touched"), "updated").otherwise("unchanged")
         compared = self.table.read(as_of=merged.number).join(before, TRIP, "left").join(touched, TRIP, "left")
         return compared.withColumn("merge_action", action).drop("_touched")
+
+    def _logged_readings_near(self, delivery: DataFrame) -> DataFrame:
+        """The parts of the log that can hold readings of the delivery's trips.
+
+        Most trips span a few deliveries only. A scan of the id column finds those deliveries and the
+        range of ids wanted from each; as the log is sorted by id, Parquet skips everything else.
+        """
+        log = self._deliveries.scan(delivery.schema)
+        if len(self._deliveries.live()) <= DELIVERIES_READ_WHOLE:
+            return log
+        spans = keep_trips(log.select(TRIP, VERSION), delivery).groupBy(VERSION)
+        ranges = spans.agg(F.min(TRIP).alias("low"), F.max(TRIP).alias("high"))
+        wanted = ranges.groupBy("low", "high").agg(F.collect_list(VERSION)).limit(MAX_ID_RANGES + 1).collect()
+        if len(wanted) > MAX_ID_RANGES:
+            return log
+        parts = (F.col(TRIP).between(low, high) & F.col(VERSION).isin(versions) for low, high, versions in wanted)
+        return log.where(reduce(operator.or_, parts, F.lit(False)))

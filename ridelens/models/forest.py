@@ -71,7 +71,8 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
         )
-        examples = repeatable_layout(labelled.select(TRIP, LABEL, feature_vector(features)), count, TRIP)
+        # Weighing the splits of many trees is work enough to share out even when trips are few.
+        examples = repeatable_layout(labelled.select(TRIP, LABEL, feature_vector(features)), count, TRIP, 300)
         spark = labelled.sparkSession
         path = f"{scratch_folder(spark)}/forest"
         grower.fit(examples).save(path)

@@ -19,6 +19,9 @@ STEPS = "steps"
 # What to do about a trip with a null or infinite feature: count the value as 0, leave the trip out, or fail.
 INVALID_POLICIES = ("zero", "skip", "error")
 
+ROWS_PER_TASK = 500_000
+MAX_TASKS = 65_536
+
 
 def trip_inputs(readings: DataFrame, features: bool = True, steps: bool = True) -> DataFrame:
     """One row per trip with `reading_rows` and, from the same shuffle, its features, its `STEPS` or both.
@@ -52,6 +55,10 @@ def handle_invalid(trips: DataFrame, columns: Sequence[str], policy: str) -> Dat
     return trips.where(sound if policy == "skip" else F.when(sound, True).otherwise(complaint))
 
 
-def repeatable_layout(rows: DataFrame, count: int, *key: str, rows_per_task: int = 40_000) -> DataFrame:
-    """Lay `count` rows out by their key alone, so that a seeded fit does not depend on how they were stored."""
-    return rows.repartition(max(1, math.ceil(count / rows_per_task)), *key).sortWithinPartitions(*key)
+def repeatable_layout(rows: DataFrame, count: int, key: str, least_rows: int = 30_000) -> DataFrame:
+    """Lay `count` rows out by their key alone, so that a seeded fit depends neither on storage nor on the cluster.
+
+    A task is worth starting for `least_rows`. Beyond eight tasks, they first grow to `ROWS_PER_TASK`.
+    """
+    wanted = max(1, min(count // least_rows, 8), min(math.ceil(count / ROWS_PER_TASK), MAX_TASKS))
+    return rows.repartition(1 << (wanted - 1).bit_length(), key).sortWithinPartitions(key)

@@ -86,4 +86,5 @@ class Network:
                 hidden[start : start + TRIPS_AT_ONCE] = forward(layers, padded(steps.slice(start, TRIPS_AT_ONCE))).hidden
             return pa.ListArray.from_arrays(np.arange(0, hidden.size + 1, EMBEDDING_SIZE, np.int32), hidden.ravel())
 
-        return embedding(STEPS)
+        # The flag only keeps the optimizer from repeating the call for each value taken from its result.
+        return embedding.asNondeterministic()(STEPS)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.functions.draws import ticket
+from ridelens.functions.draws import uniform
 from ridelens.models.inputs import STEPS
 from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, forward, padded, split_layers
 from ridelens.models.network import TRIPS_AT_ONCE, Network
@@ -95,14 +95,15 @@ def train_network(
     """
     fit_share = 1 - Fraction(str(settings.holdout))
     learned = smallest(labelled, F.col(TRIP).cast("bigint"), lambda count: math.floor(fit_share * count))
-    census = labelled.agg(F.count_if(learned), F.count_if(~learned), F.bit_xor(F.xxhash64(TRIP, LABEL)))
+    trips = labelled.select(TRIP, LABEL, F.col(STEPS).cast("array<float>"), learned.alias("learned"))
+    census = trips.agg(F.count_if(learned), F.count_if(~learned), F.bit_xor(F.xxhash64(TRIP, LABEL, STEPS)))
     fit_trips, holdout_trips, digest = census.first()
     if not fit_trips:
         raise ValueError("there are too few labelled trips to fit a network on")
     journal = _Journal(labelled.sparkSession, state_path, {**asdict(settings), "epochs": None, "trips": digest})
     state, epochs = journal.last() or (_initial_state(settings.seed), [])
 
-    trainer = _Trainer(labelled.withColumn("learned", learned), fit_trips, settings)
+    trainer = _Trainer(trips, fit_trips, settings)
     try:
         if not _finished(epochs, settings):
             upcoming, _ = trainer.run_epoch(state, len(epochs))
@@ -145,9 +146,8 @@ class _Trainer:
         self.steps_per_leg = math.ceil(fit_trips / (count * self.legs * settings.batch_size))
         # Averaging takes noise out of the steps, which allows longer ones.
         self.learning_rate = settings.learning_rate * min(math.sqrt(count), 4)
-        leg = F.pmod(ticket(settings.seed, "leg"), F.lit(self.legs)).alias("leg")
-        compact = trips.select(TRIP, leg, "learned", LABEL, F.col(STEPS).cast("array<float>"))
-        self.shards = compact.repartition(count, TRIP).sortWithinPartitions("leg", TRIP).persist()
+        dealt = trips.withColumn("leg", F.floor(uniform(settings.seed, "leg") * self.legs))
+        self.shards = dealt.repartition(count, TRIP).sortWithinPartitions("leg", TRIP).persist()
 
     def run_epoch(self, state: np.ndarray, epochs_before: int) -> tuple[np.ndarray, Measures]:
         """The state after one more epoch, and the measures of the weights that it started from."""

@@ -45,7 +45,7 @@ def save_model(spark: SparkSession, model: TripModel, path: str) -> None:
         "network_weights": network.to_table(spark) if network else literal_table(spark, [], WEIGHT_SCHEMA),
     }
     name = F.lit(model.name).alias("model_name")
-    publish_tables(spark, path, {table: rows.select(name, "*").coalesce(1) for table, rows in tables.items()})
+    publish_tables(spark, path, {table: rows.select(name, "*") for table, rows in tables.items()})
 
 
 class ModelStore:

@@ -70,9 +70,14 @@ def feature_aggregates() -> list[Column]:
     return [aggregates[name].alias(name) for name in TRIP_FEATURES]
 
 
+def aggregate_trips(enriched: DataFrame, *more: Column) -> DataFrame:
+    """One row per trip of enriched readings with its 18 `TRIP_FEATURES` and any `more` aggregates."""
+    return enriched.groupBy(TRIP).agg(*feature_aggregates(), *more)
+
+
 def trip_features(readings: DataFrame, *more: Column) -> DataFrame:
-    """One row per trip of raw readings with its 18 `TRIP_FEATURES` and any `more` aggregates."""
-    return reading_signals(readings).groupBy(TRIP).agg(*feature_aggregates(), *more)
+    """`aggregate_trips` straight from raw readings."""
+    return aggregate_trips(reading_signals(readings), *more)
 
 
 def trip_timings(readings: DataFrame) -> DataFrame:

@@ -78,6 +78,18 @@ def first_readings(readings: DataFrame, n: int = 5) -> DataFrame:
     return clean_readings(readings).withColumn("place", place).where(F.col("place") <= n)
 
 
+def last_readings(readings: DataFrame, n: int) -> DataFrame:
+    """The last `n` readings of every trip, with their `place` in it."""
+    rows, slices = slice_trips(readings)
+    placed = slices.finish(slices.annotate(rows, {"_size": F.count("*")}, position="place"))
+    return placed.where(F.col("place") > F.col("_size") - n).drop("_size")
+
+
+def preview(readings: DataFrame, n: int = 5) -> DataFrame:
+    """The first `n` rows of the table in trip order."""
+    return sort_readings(readings).limit(n)
+
+
 def chart_series(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Long form for trip charts: one row per reading and signal of `CHART_PANELS`, gaps included."""
     signals = clean_readings(readings).withColumn("acceleration_magnitude", magnitude(*ACCELERATION))

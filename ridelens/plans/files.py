@@ -26,11 +26,20 @@ def trip_pieces(readings: DataFrame) -> DataFrame:
     return pieces.groupBy(TRIP).agg(F.sum("rows").alias("reading_rows"), F.count("*").alias("files"), *span)
 
 
-def feature_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The good lines of all feature files as one typed table; bad lines are set aside."""
+def _landed(spark: SparkSession, folder: str) -> LandingZone:
     zone = LandingZone(spark, scratch_folder(spark))
     zone.take_files(delivered_folder(spark, folder, FEATURES).feature_files(), "delivery")
-    return zone.readings().select(FILE, *READING_COLUMNS)
+    return zone
+
+
+def feature_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The good lines of all feature files as one typed table; bad lines are set aside."""
+    return _landed(spark, folder).readings().select(FILE, *READING_COLUMNS)
+
+
+def feature_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the scan set aside, to be sent back to whoever delivered them."""
+    return _landed(spark, folder).bad_lines()
 
 
 def feature_folder_first_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,13 +16,14 @@ def _split_lines(part: str) -> str:
         SELECT file_path, unnest(texts) AS line, generate_subscripts(texts, 1) AS place
         FROM (SELECT file_path, regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS texts FROM ({_files(part)}))
     ), split AS (
-        SELECT file_path, place,
+        SELECT file_path, place, line,
                [trim(if(regexp_full_match(field, '".*"'), replace(field[2:-2], '""', '"'), field))
                 FOR field IN [trim(token) FOR token IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)]]
                    AS fields
         FROM raw WHERE line <> ''
     )
-    SELECT file_path, fields, row_number() OVER file AS line_no, first([lower(f) FOR f IN fields]) OVER file AS names
+    SELECT file_path, line, fields, row_number() OVER file AS line_no,
+           first([lower(f) FOR f IN fields]) OVER file AS names
     FROM split WINDOW file AS (PARTITION BY file_path ORDER BY place)"""
 
 
@@ -31,7 +32,7 @@ def _parsed_lines(part: str, columns: tuple[str, ...]) -> str:
     text = "if(lower(fields[list_position(names, '@')]) IN ('', 'nan', 'na', 'null'), NULL, fields[list_position(names, '@')])"
     number = r"coalesce(regexp_full_match(@_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), true)"
     return rf"""
-    SELECT file_path, line_no, try_cast(bookingid_text AS BIGINT) AS bookingid,
+    SELECT file_path, line_no, line, try_cast(bookingid_text AS BIGINT) AS bookingid,
            {each("try_cast(@_text AS DOUBLE) AS @", columns)},
            len(fields) <= len(names) AND bookingid IS NOT NULL AND regexp_full_match(bookingid_text, '[+-]?\d+')
                AND {each(number, columns, " AND ")} AS good
@@ -42,6 +43,8 @@ _FEATURE_LINES = _parsed_lines("features", SENSORS)
 
 FOLDER_READINGS = f"SELECT file_path, {each('@', READING_COLUMNS)} FROM ({_FEATURE_LINES}) WHERE good"
 
+BAD_LINES = f"SELECT file_path, line AS bad_line FROM ({_FEATURE_LINES}) WHERE NOT good"
+
 NUMBERED_FOLDER_READINGS = f"""
 SELECT row_number() OVER (ORDER BY file_path, line_no) AS row_no, * FROM ({_FEATURE_LINES}) WHERE good
 """

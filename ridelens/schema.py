@@ -29,6 +29,9 @@ class Dataset(NamedTuple):
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
+    def __init__(self, what: str, names: Iterable[str]):
+        super().__init__(f"missing required column(s) in {what}: {', '.join(names)}")
+
 
 def has_column(df: DataFrame, name: str) -> bool:
     """Whether `df` has the column, ignoring case as Spark does."""
@@ -39,5 +42,5 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> DataFrame
     """Return `df`, or raise before any work starts if one of `names` is absent."""
     missing = [name for name in names if not has_column(df, name)]
     if missing:
-        raise MissingColumnsError(f"missing required column(s) in {what}: {', '.join(missing)}")
+        raise MissingColumnsError(what, missing)
     return df

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import nan_to_null
 from ridelens.operators.slicing import lookup_join
-from ridelens.schema import ROW, TRIP
+from ridelens.schema import ROW, TRIP, MissingColumnsError
 from ridelens.sources.storage import Location
 from ridelens.sources.tables import literal_table
 
@@ -33,7 +33,7 @@ _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?+"
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """One CSV file, or the visible `*.csv` files directly inside a folder.
+    """One CSV file, or the visible files directly inside a folder whose names match `pattern`.
 
     `columns` declares the schema: each is read as a double, beside the 64-bit trip id.
     `file_limit` keeps the first files in name order and leaves the others unread.
@@ -45,6 +45,7 @@ class CsvFiles:
     columns: Sequence[str]
     file_limit: int | None = None
     escaped_names: bool = False
+    pattern: str = "*.csv"
 
     def file_paths(self) -> list[str]:
         """The files that are read, empty ones included, each as `<folder name>/<file name>`."""
@@ -60,6 +61,14 @@ class CsvFiles:
         """The values of the good lines."""
         return good_rows(self.scan())
 
+    def require_columns(self) -> None:
+        """Raise if there are headers and none names a declared column. Single files may lack one."""
+        wanted = (TRIP, *self.columns)
+        found = self._headers(self._chosen_lines).agg(*(F.max(F.array_contains("names", name)) for name in wanted))
+        missing = [name for name, somewhere in zip(wanted, found.first()) if somewhere is False]
+        if missing:
+            raise MissingColumnsError(self.path, missing)
+
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the lines of files as they land in the folder; `parse` each batch of it."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -75,7 +84,9 @@ class CsvFiles:
         """
         wanted = (TRIP, *self.columns)
         places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
-        layouts = self._headers(lines).select("file", FILE, "header", F.size("names").alias("width"), places.alias("places"))
+        layouts = self._headers(lines).select(
+            "file", FILE, F.xxhash64("header").alias("header"), F.size("names").alias("width"), places.alias("places")
+        )
         matched = lookup_join(_numbered(lines), layouts, ["file"], "left").withColumn("fields", _fields(F.col("line")))
         bound = matched.withColumn("texts", F.transform("places", lambda place: F.get("fields", place)))
 
@@ -91,7 +102,7 @@ class CsvFiles:
             trip.alias(TRIP),
             *numbers,
             F.when(good, None).otherwise(F.col("line")).alias(BAD_LINE),
-            F.col("line").eqNullSafe(F.col("header")).alias(IS_HEADER),
+            F.xxhash64("line").eqNullSafe(F.col("header")).alias(IS_HEADER),
         )
         # Filters cannot pass a generator. Without it, each condition would split the line anew.
         return bound.select(F.inline(F.array(parsed)))
@@ -140,7 +151,8 @@ class CsvFiles:
     @property
     def _options(self) -> dict[str, str]:
         """Recursive lookup keeps subfolders from being taken for partitions; `_own_files` then prunes them."""
-        return {"lineSep": "\n"} | ({} if self._is_file else {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"})
+        in_folder = {"pathGlobFilter": self.pattern, "recursiveFileLookup": "true"}
+        return {"lineSep": "\n"} | ({} if self._is_file else in_folder)
 
     @cached_property
     def _text(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,28 @@ log = logging.getLogger(__name__)
 FEATURES, LABELS = "features", "labels"
 
 
+def load_files(files: CsvFiles) -> DataFrame:
+    """The good lines of CSV files, parsed once into scratch Parquet since jobs go over their input repeatedly.
+
+    Bad lines are counted in a warning, and a column that no file has is an error.
+    """
+    seen = Observation()
+    bad = F.count_if(F.col(BAD_LINE).isNotNull() & ~F.col(IS_HEADER)).alias(BAD_LINE)
+    filled = (F.count(name).alias(name) for name in (TRIP, *files.columns))
+    rows = stage(good_rows(files.scan().observe(seen, bad, *filled)))
+    counts = dict(seen.get)
+    if bad_count := counts.pop(BAD_LINE):
+        log.warning("skipped %d bad line(s) in %s", bad_count, files.path)
+    if not all(counts.values()):
+        files.require_columns()
+    return rows
+
+
+def union_shards(*shards: DataFrame) -> DataFrame:
+    """All rows of several tables, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shards)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The input of the train, predict and report jobs. CSV subfolders are used where they exist."""
@@ -50,22 +73,14 @@ class DataFolder:
         return CsvFiles(self.spark, f"{self.path}/{LABELS}", [LABEL], escaped_names=self.escaped_names)
 
     def readings(self) -> DataFrame:
-        """The readings. CSV is parsed once into scratch Parquet, since jobs go over readings more than once."""
-        if not self._has(FEATURES):
-            return read_table(self.spark, self.path, "readings")
-        skipped = Observation()
-        parsed = self.feature_files().scan()
-        is_bad = F.col(BAD_LINE).isNotNull() & ~F.col(IS_HEADER)
-        readings = stage(good_rows(parsed.observe(skipped, F.count_if(is_bad).alias("lines"))))
-        if skipped.get["lines"]:
-            log.warning("skipped %d bad line(s) in %s/%s", skipped.get["lines"], self.path, FEATURES)
-        return readings
+        """The raw readings."""
+        return load_files(self.feature_files()) if self._has(FEATURES) else read_table(self.spark, self.path, "readings")
 
     def labels(self) -> DataFrame:
         """The raw label rows."""
-        if not self._has(LABELS):
-            return read_table(self.spark, self.path, "trip_labels")
-        return self.label_files().read().select(TRIP, LABEL)
+        if self._has(LABELS):
+            return load_files(self.label_files()).select(TRIP, LABEL)
+        return read_table(self.spark, self.path, "trip_labels")
 
     def dataset(self) -> Dataset:
         """Readings and labels together."""

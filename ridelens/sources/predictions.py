@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridelens.schema import LABEL, PREDICTION, ROW, TRIP, require_columns
 from ridelens.sources.csv_files import CsvFiles
+from ridelens.sources.delivery import load_files
 from ridelens.sources.storage import checkpoint
 from ridelens.sources.versions import publish, published
 
@@ -39,4 +40,4 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
 def _read_per_trip(spark: SparkSession, path: str, column: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return require_columns(spark.read.parquet(path), (TRIP, column), path)
-    return CsvFiles(spark, path, [column]).read()
+    return load_files(CsvFiles(spark, path, [column]))

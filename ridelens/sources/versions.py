@@ -19,7 +19,7 @@ from ridelens.sources.storage import Location
 
 VERSION = "_version"
 
-_FOLDER = re.compile(r"v(\d+)")
+_FOLDER = re.compile(r"_?v(\d+)\b")
 _MARKER = re.compile(r"_(v(\d+))\.(full|part)\.(.*)")
 
 
@@ -55,7 +55,7 @@ class VersionedFolder:
 
     def commit(self, write: Callable[[Version], None], full: bool, tag: str = "") -> Version:
         """Let `write` fill a new version folder, then mark it finished."""
-        taken = [int(found[1]) for found in map(_FOLDER.search, self.folder.names()) if found]
+        taken = [int(found[1]) for found in map(_FOLDER.match, self.folder.names()) if found]
         number = max(taken, default=0) + 1
         name = f"v{number:06d}"
         version = Version(number, (self.folder / name).path, full, tag)

@@ -75,6 +75,7 @@ STATED_IN_SQL = {
     evaluation.top_scored_readings: evaluation_sql.TOP_SCORED_READINGS,
     evaluation.top_scores_wide: evaluation_sql.TOP_SCORES,
     files.feature_folder_scan: files_sql.FOLDER_READINGS,
+    files.feature_bad_lines: files_sql.BAD_LINES,
     files.feature_folder_first_files: files_sql.TRIPS_OF_FIRST_FILES,
     files.feature_file_audit: files_sql.FILE_AUDIT,
     files.label_folder_scan: files_sql.FOLDER_LABELS,
