@@ -2,8 +2,13 @@ import os
 
 import pytest
 
+from ridelens.models.inputs import trip_inputs
+from ridelens.operators.joins import label_trips
 from ridelens.session import build_session
+from ridelens.sources.storage import stage
+from ridelens.sources.tables import read_dataset
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.planted import planted_trips, write_as_tables
 from tests.support import TINY_SLICES, settings
 
 
@@ -38,3 +43,14 @@ def empty_folder(tmp_path_factory, small_folder):
 def tiny_slices(spark):
     with settings(spark, TINY_SLICES):
         yield
+
+
+@pytest.fixture(scope="session")
+def planted_folder(tmp_path_factory):
+    return write_as_tables(tmp_path_factory.mktemp("planted"), *planted_trips(400))
+
+
+@pytest.fixture(scope="session")
+def planted_inputs(spark, planted_folder):
+    readings, labels = read_dataset(spark, planted_folder)
+    return stage(label_trips(trip_inputs(readings), labels))
