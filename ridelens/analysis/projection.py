@@ -50,7 +50,8 @@ class PrincipalComponents:
     ) -> "PrincipalComponents":
         """Spark reduces the table to its covariance matrix, whose size depends on the columns alone."""
         pairs = [(a, b) for a in columns for b in columns]
-        found = {(row.column_a, row.column_b): row.covariance or 0.0 for row in correlate(standardized, pairs).collect()}
+        moments = correlate(standardized, pairs).collect()
+        found = {(row.column_a, row.column_b): row.covariance or 0.0 for row in moments}
         covariance = np.array([found[pair] for pair in pairs]).reshape(len(columns), -1)
         variances, vectors = np.linalg.eigh(covariance)
         directions = np.array([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T[::-1][:k]])

@@ -102,7 +102,8 @@ def sensor_quantiles(
         for name, value in zip(SENSORS, map(finite_or_null, SENSORS))
     ]
     cohort = F.when(F.col(LABEL) == SAFE, "safe").when(F.col(LABEL) == UNSAFE, "unsafe").otherwise("unlabelled")
-    cohorts = label_readings(readings, labels, "left").groupBy(cohort.alias("cohort")).agg(F.array(*sketches).alias("all"))
+    labelled = label_readings(readings, labels, "left")
+    cohorts = labelled.groupBy(cohort.alias("cohort")).agg(F.array(*sketches).alias("all"))
     sensors = cohorts.select("cohort", F.inline_outer("all"))
     estimates = sensors.select("*", F.posexplode("estimates").alias("place", "estimate"))
     percentile = F.lit(list(percentiles))[F.col("place")]

@@ -44,6 +44,7 @@ def predict(
     def score_and_write(name: str) -> PredictionReport:
         log.info("scoring %d readings with model %r of type %s", readings, name, models[name].tag)
         path = f"{output_path}/{escape_name(name)}"
-        return PredictionReport(name, models[name].tag, readings, path, write_predictions(models[name].score_trips(trips), path))
+        files = write_predictions(models[name].score_trips(trips), path)
+        return PredictionReport(name, models[name].tag, readings, path, files)
 
     return run_together(spark, score_and_write, models)

@@ -27,6 +27,9 @@ WEIGHT_COUNT = sum((taps * inputs + 1) * outputs for taps, inputs, outputs in LA
 # Infinite readings count as this value, so that they saturate the network rather than give NaN.
 LARGEST_INPUT = 1e100
 
+# Trips that are padded and run together; few enough for their matrices to stay in the CPU cache.
+TRIPS_AT_ONCE = 16
+
 
 class Layer(NamedTuple):
     """Views of one layer's part of a weight vector."""
@@ -54,6 +57,9 @@ class Layer(NamedTuple):
         return carried
 
 
+Layers = dict[str, Layer]
+
+
 class Activations(NamedTuple):
     """What a forward pass computes, each as (trips, steps, units)."""
 
@@ -66,7 +72,7 @@ class Activations(NamedTuple):
     logits: np.ndarray
 
 
-def split_layers(weights: np.ndarray) -> dict[str, Layer]:
+def split_layers(weights: np.ndarray) -> Layers:
     """The layers of a weight vector, as views that follow changes to it."""
     layers, start = {}, 0
     for name, (taps, inputs, outputs) in LAYER_SHAPES.items():
@@ -82,7 +88,8 @@ def padded(steps: pa.ListArray) -> np.ndarray:
     values, offsets = steps.values.to_numpy(), steps.offsets.to_numpy()
     for matrix, start, end in zip(matrices, offsets, offsets[1:]):
         matrix[len(matrix) - (end - start) :] = values[start:end]
-    return matrices.clip(-LARGEST_INPUT, LARGEST_INPUT, out=matrices).reshape(len(steps), SEQUENCE_LENGTH, len(CHANNELS))
+    matrices.clip(-LARGEST_INPUT, LARGEST_INPUT, out=matrices)
+    return matrices.reshape(len(steps), SEQUENCE_LENGTH, len(CHANNELS))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -90,7 +97,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def forward(layers: dict[str, Layer], trips: np.ndarray, keep: np.ndarray | float = 1.0) -> Activations:
+def forward(layers: Layers, trips: np.ndarray, keep: np.ndarray | float = 1.0) -> Activations:
     """Run padded trips through the network. `keep` is the dropout factor on the merged branches."""
     a, b1 = layers["a"].apply(trips), np.maximum(layers["b1"].apply(trips), 0)
     covered = b1.shape[1] // POOL * POOL
@@ -101,8 +108,19 @@ def forward(layers: dict[str, Layer], trips: np.ndarray, keep: np.ndarray | floa
     return Activations(a, b1, pooled, b2, merged, hidden, layers["final"].apply(hidden))
 
 
+def infer(weights: np.ndarray, steps: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings and log-odds of any number of trips, without dropout."""
+    layers = split_layers(weights)
+    embeddings, logits = np.empty((len(steps), EMBEDDING_SIZE)), np.empty(len(steps))
+    for start in range(0, len(steps), TRIPS_AT_ONCE):
+        some = slice(start, start + TRIPS_AT_ONCE)
+        seen = forward(layers, padded(steps[some]))
+        embeddings[some], logits[some] = seen.hidden[:, 0], seen.logits.ravel()
+    return embeddings, logits
+
+
 def backward(
-    layers: dict[str, Layer], trips: np.ndarray, labels: np.ndarray, keep: np.ndarray | float, gradient: dict[str, Layer]
+    layers: Layers, trips: np.ndarray, labels: np.ndarray, keep: np.ndarray | float, gradient: Layers
 ) -> None:
     """Fill `gradient` with that of the batch's mean cross-entropy."""
     seen = forward(layers, trips, keep)

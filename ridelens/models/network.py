@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import logistic, weighted_sum
 from ridelens.models.inputs import STEPS
-from ridelens.models.layers import EMBEDDING_SIZE, WEIGHT_COUNT, forward, padded, split_layers
+from ridelens.models.layers import EMBEDDING_SIZE, WEIGHT_COUNT, infer, split_layers
 from ridelens.schema import PREDICTION
 from ridelens.sources.tables import literal_table
 
@@ -20,9 +20,6 @@ BIAS_UNIT = -1
 EMBEDDING = "embedding"
 EMBEDDING_FEATURES = tuple(f"cnn_result_{unit}" for unit in range(EMBEDDING_SIZE))
 
-# Trips that are padded and run together; few enough for their matrices to stay in the CPU cache.
-TRIPS_AT_ONCE = 16
-
 
 def _weight_places() -> dict[tuple[str, int, int, int], int]:
     """Where in a weight vector each (layer, tap, in_unit, out_unit) lies."""
@@ -81,10 +78,9 @@ class Network:
 
         @F.arrow_udf("array<double>")
         def embedding(steps: pa.Array) -> pa.Array:
-            layers, hidden = split_layers(weights), np.empty((len(steps), 1, EMBEDDING_SIZE))
-            for start in range(0, len(steps), TRIPS_AT_ONCE):
-                hidden[start : start + TRIPS_AT_ONCE] = forward(layers, padded(steps.slice(start, TRIPS_AT_ONCE))).hidden
-            return pa.ListArray.from_arrays(np.arange(0, hidden.size + 1, EMBEDDING_SIZE, np.int32), hidden.ravel())
+            hidden, _ = infer(weights, steps)
+            starts = np.arange(0, hidden.size + 1, EMBEDDING_SIZE, np.int32)
+            return pa.ListArray.from_arrays(starts, hidden.ravel())
 
         # The flag only keeps the optimizer from repeating the call for each value taken from its result.
         return embedding.asNondeterministic()(STEPS)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.draws import uniform
 from ridelens.models.inputs import STEPS
-from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, forward, padded, split_layers
-from ridelens.models.network import TRIPS_AT_ONCE, Network
+from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, infer, padded, split_layers
+from ridelens.models.network import Network
 from ridelens.operators.ranking import smallest
 from ridelens.schema import LABEL, TRIP
 from ridelens.sources.storage import Location
@@ -160,7 +160,8 @@ class _Trainer:
             states = np.array([np.frombuffer(row.state).reshape(state.shape) for row in results])
             shard_sums = np.array([np.frombuffer(row.sums).reshape(sums.shape) for row in results])
             state, sums = np.average(states, axis=0, weights=shard_sums[:, 0, 0]), sums + shard_sums.sum(axis=0)
-        return state, Measures(*(total / trips if trips else None for trips, *totals in sums.tolist() for total in totals))
+        fit, holdout = ((loss / n, right / n) if n else (None, None) for n, loss, right in sums.tolist())
+        return state, Measures(*fit, *holdout)
 
 
 class _ShardPass(NamedTuple):
@@ -193,9 +194,9 @@ class _ShardPass(NamedTuple):
         yield pa.record_batch({"state": [state.tobytes()], "sums": [sums.tobytes()]})
 
     def _outcomes(self, steps: pa.ListArray, labels: np.ndarray) -> np.ndarray:
-        layers, starts = split_layers(self.measured), range(0, len(steps), TRIPS_AT_ONCE)
-        logits = np.concatenate([forward(layers, padded(steps.slice(at, TRIPS_AT_ONCE))).logits.ravel() for at in starts])
-        return np.column_stack([np.ones(len(labels)), np.logaddexp(0, logits) - labels * logits, (logits > 0) == labels])
+        _, logits = infer(self.measured, steps)
+        loss, right = np.logaddexp(0, logits) - labels * logits, (logits > 0) == labels
+        return np.column_stack([np.ones(len(labels)), loss, right])
 
     def _adam_step(self, state: np.ndarray, gradient: np.ndarray, step: int) -> None:
         weights, first, second = state

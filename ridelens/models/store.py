@@ -5,7 +5,6 @@
 """
 
 import logging
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,12 @@ BUNDLE_SCHEMA = "model_type string, features array<string>"
 TABLE_SCHEMAS = {"saved_models": BUNDLE_SCHEMA, "forest_nodes": NODE_SCHEMA, "network_weights": WEIGHT_SCHEMA}
 
 OK = "ok"
-REFUSALS = {"missing_tag": ValueError, "mismatched_tag": ValueError, "unknown_tag": NotImplementedError}
+REFUSALS = {
+    "missing_tag": ValueError,
+    "mismatched_tag": ValueError,
+    "unknown_tag": NotImplementedError,
+    "no_parts": ValueError,
+}
 
 
 def tag_status(loader: str) -> Column:
@@ -57,45 +61,52 @@ class ModelStore:
 
     def check(self) -> DataFrame:
         """The `tag_status` of every bundle for every loader."""
-        verdicts = [F.struct(F.lit(name).alias("loader"), tag_status(name).alias("status")) for name in (ANY_KIND, *MODEL_KINDS)]
+        verdicts = [
+            F.struct(F.lit(loader).alias("loader"), tag_status(loader).alias("status"))
+            for loader in (ANY_KIND, *MODEL_KINDS)
+        ]
         return self._table("saved_models").select("model_name", F.inline(F.array(*verdicts)))
 
     def load(self, name: str | None = None, loader: str = ANY_KIND) -> TripModel:
         """The named bundle, or the only one, as the kind of model that its tag stands for."""
-        bundles = self._bundles(loader)
-        found = (bundles if name is None else bundles.where(F.col("model_name") == name)).take(2)
+        found = self._table("saved_models", name).withColumn("status", tag_status(loader)).take(2)
         if len(found) != 1:
             raise LookupError(f"{self.folder} does not hold exactly one model" + (f" named {name!r}" if name else ""))
         return self._assemble(found[0])
 
     def load_all(self) -> dict[str, TripModel]:
-        """Every bundle that can be used, by name. Others are reported and skipped, unless none is left."""
-        bundles = sorted(self._bundles(ANY_KIND).collect(), key=lambda bundle: bundle.model_name)
-        usable = [bundle for bundle in bundles if bundle.status == OK and bundle.model_name in self._names_with_parts]
-        if not bundles:
-            raise LookupError(f"{self.folder} holds no model")
-        for bundle in bundles:
-            if bundle not in usable:
-                log.warning("skipping model %r: %s", bundle.model_name, "no parts" if bundle.status == OK else bundle.status)
-        return {bundle.model_name: self._assemble(bundle) for bundle in usable or bundles}
-
-    @cached_property
-    def _names_with_parts(self) -> set[str]:
-        names = self._table("forest_nodes").select("model_name").union(self._table("network_weights").select("model_name"))
-        return {row.model_name for row in names.distinct().collect()}
-
-    def _bundles(self, loader: str) -> DataFrame:
-        return self._table("saved_models").withColumn("status", tag_status(loader))
+        """Every bundle that can be used, by name. The others are reported, and are an error if none is left."""
+        nodes, weights = self._table("forest_nodes"), self._table("network_weights")
+        with_parts = nodes.select("model_name").union(weights.select("model_name")).distinct()
+        status = F.when((tag_status(ANY_KIND) == OK) & F.isnull("stored"), "no_parts").otherwise(tag_status(ANY_KIND))
+        listed = self._table("saved_models").join(with_parts.withColumn("stored", F.lit(True)), "model_name", "left")
+        bundles = sorted(listed.withColumn("status", status).collect())
+        usable = {bundle.model_name: self._assemble(bundle) for bundle in bundles if bundle.status == OK}
+        refusals = [_refusal(bundle) for bundle in bundles if bundle.status != OK]
+        if not usable:
+            raise refusals[0] if refusals else LookupError(f"{self.folder} holds no model")
+        for refusal in refusals:
+            log.warning("%s", refusal)
+        return usable
 
     def _assemble(self, bundle: Row) -> TripModel:
         if bundle.status != OK:
-            raise REFUSALS[bundle.status](f"cannot load model {bundle.model_name!r}: {bundle.status} {bundle.model_type!r}")
-        kind, own = KINDS_BY_TAG[bundle.model_type], F.col("model_name") == bundle.model_name
-        nodes, weights = (self._table(name).where(own).drop("model_name") for name in ("forest_nodes", "network_weights"))
+            raise _refusal(bundle)
+        kind, name = KINDS_BY_TAG[bundle.model_type], bundle.model_name
         return kind(
-            forest=Forest(tuple(bundle.features), nodes) if kind.has_forest else None,
-            network=Network.from_table(weights) if kind.has_network else None,
+            forest=Forest(tuple(bundle.features), self._part("forest_nodes", name)) if kind.has_forest else None,
+            network=Network.from_table(self._part("network_weights", name)) if kind.has_network else None,
         )
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(f"model_name string, {TABLE_SCHEMAS[name]}").parquet(f"{self.folder}/{name}.parquet")
+    def _part(self, table: str, name: str) -> DataFrame:
+        return self._table(table, name).drop("model_name")
+
+    def _table(self, table: str, name: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"model_name string, {TABLE_SCHEMAS[table]}")
+        rows = reader.parquet(f"{self.folder}/{table}.parquet")
+        return rows if name is None else rows.where(F.col("model_name") == name)
+
+
+def _refusal(bundle: Row) -> Exception:
+    cause = f"{bundle.status} (its tag is {bundle.model_type!r})"
+    return REFUSALS[bundle.status](f"cannot load model {bundle.model_name!r}: {cause}")

@@ -46,5 +46,5 @@ def resample_speed(readings: DataFrame, step: int = 2, longest_gap: float = 30)
     ticks = segments.withColumn("tick", F.explode(F.when(first <= last, F.sequence(first, last))))
     at = F.try_multiply("tick", F.lit(step))
     between = speed + (F.col("next_speed") - speed) * (at - start) / (end - start)
-    resampled = ticks.select(TRIP, at.alias("grid_second"), F.when(at == start, speed).otherwise(between).alias("speed"))
-    return resampled.dropna(subset="grid_second")
+    value = F.when(at == start, speed).otherwise(between)
+    return ticks.select(TRIP, at.alias("grid_second"), value.alias("speed")).dropna(subset="grid_second")

@@ -21,8 +21,11 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
 
 def label_summary(labels: DataFrame) -> DataFrame:
     """`resolve_labels` with the number of verdicts and whether they disagree. Works on streams too."""
-    conflicting = (F.min(LABEL) != F.max(LABEL)).alias("conflicting")
-    return valid_labels(labels).groupBy(TRIP).agg(F.max(LABEL).alias(LABEL), F.count("*").alias("label_rows"), conflicting)
+    return valid_labels(labels).groupBy(TRIP).agg(
+        F.max(LABEL).alias(LABEL),
+        F.count("*").alias("label_rows"),
+        (F.min(LABEL) != F.max(LABEL)).alias("conflicting"),
+    )
 
 
 def label_tally(labels: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def _auc(rows: str, score: str, group: str | None = None) -> str:
 EVALUATION = f"""
 SELECT prediction_rows, label_rows, trips, trips - positives - negatives AS incomplete, positives, negatives, auc
 FROM (
-    SELECT *, (SELECT count(*) FROM outside_scores) AS prediction_rows, (SELECT count(*) FROM trip_labels) AS label_rows,
+    SELECT *, (SELECT count(*) FROM outside_scores) AS prediction_rows,
+           (SELECT count(*) FROM trip_labels) AS label_rows,
            (SELECT count(DISTINCT bookingid) FROM outside_scores) AS trips
     FROM ({_auc(PREDICTIONS_WITH_LABELS, "prediction")})
 )

@@ -8,7 +8,9 @@ from ridelens.plans.signals_sql import each
 from ridelens.plans.trips_sql import LABELLED_TRIP_FEATURES, TRIP_PROFILES
 
 _LABELLED_TIMINGS = f"({TRIP_TIMINGS}) JOIN ({RESOLVED_LABELS}) USING (bookingid)"
-_LOG_DURATIONS = f"SELECT label, log2(if(duration > 0, duration, NULL)) AS v FROM {_LABELLED_TIMINGS} WHERE duration < 7200"
+_LOG_DURATIONS = f"""
+SELECT label, log2(if(duration > 0, duration, NULL)) AS v FROM {_LABELLED_TIMINGS} WHERE duration < 7200
+"""
 _INTERVALS = f"SELECT label, duration / timed AS v FROM {_LABELLED_TIMINGS} WHERE duration / timed < 40"
 _GYRO_VALUES = each("SELECT bookingid, 'gyro_@' AS axis, gyro_@ AS v FROM readings", separator=" UNION ALL ")
 
@@ -19,13 +21,15 @@ def _histogram(values: str, keys: str) -> str:
     shapes AS (
         SELECT {keys}, count(*) AS n, avg(v) AS bias, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr,
                min(v) - if(min(v) = max(v), 0.5, 0) AS low, max(v) + if(min(v) = max(v), 0.5, 0) AS high,
-               least(50, if(iqr = 0, floor(sqrt(n)), ceil((max(v) - min(v)) * pow(n, 1 / 3) / (2 * iqr) - 1e-9)))::INT AS k
+               (max(v) - min(v)) * pow(n, 1 / 3) / (2 * iqr) AS wanted,
+               least(50, if(iqr = 0, floor(sqrt(n)), ceil(wanted - 1e-9)))::INT AS k
         FROM finite GROUP BY {keys}
     ), counted AS (
         SELECT {keys}, least(floor(k * (v - low) / (high - low)), k - 1)::INT AS bin_no, count(*) AS hits
         FROM finite JOIN shapes USING ({keys}) GROUP BY ALL
     )
-    SELECT {keys}, bin_no, low + (high - low) * bin_no / k AS bin_low, low + (high - low) * (bin_no + 1) / k AS bin_high,
+    SELECT {keys}, bin_no,
+           low + (high - low) * bin_no / k AS bin_low, low + (high - low) * (bin_no + 1) / k AS bin_high,
            coalesce(hits, 0) AS frequency, frequency / (n * (high - low) / k) AS density, bias
     FROM (SELECT *, unnest(range(k))::INT AS bin_no FROM shapes) LEFT JOIN counted USING ({keys}, bin_no)"""
 
@@ -41,7 +45,8 @@ def _density(values: str, key: str) -> str:
         SELECT {key}, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) - 3 * h AS low, max(v) + 3 * h AS high
         FROM finite GROUP BY {key} HAVING min(v) < max(v)
     ), grids AS (
-        SELECT *, low + (high - low) * point_no / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point_no FROM shapes)
+        SELECT *, low + (high - low) * point_no / 99 AS x
+        FROM (SELECT *, unnest(range(100))::INT AS point_no FROM shapes)
     )
     SELECT {key}, point_no, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
     FROM grids JOIN finite USING ({key}) GROUP BY {key}, point_no, x"""
@@ -87,9 +92,10 @@ SELECT stat, feature_a AS feature, pairs, correlation FROM ({CORRELATION_MATRICE
 WHERE feature_b = 'label' AND feature_a NOT IN ('bookingid', 'label')
 """
 
+_Z_SCORE = "if(min(@) OVER () = max(@) OVER (), 0, (@ - avg(@) OVER ()) / stddev_pop(@) OVER ()) AS @"
+
 STANDARDIZED_FEATURES = f"""
-SELECT bookingid, label,
-       {each("if(min(@) OVER () = max(@) OVER (), 0, (@ - avg(@) OVER ()) / stddev_pop(@) OVER ()) AS @", PROJECTED_FEATURES)}
+SELECT bookingid, label, {each(_Z_SCORE, PROJECTED_FEATURES)}
 FROM ({LABELLED_TRIP_FEATURES}) trips WHERE {each("isfinite(trips.@::DOUBLE)", PROJECTED_FEATURES, " AND ")}
 """
 

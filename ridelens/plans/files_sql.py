@@ -12,14 +12,14 @@ def _files(part: str) -> str:
 def _split_lines(part: str) -> str:
     """The non-empty lines of a subfolder with their `fields`, and the `names` in the header (line 1) of each."""
     return rf"""
-    WITH raw AS (
-        SELECT file_path, unnest(texts) AS line, generate_subscripts(texts, 1) AS place
-        FROM (SELECT file_path, regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS texts FROM ({_files(part)}))
+    WITH files AS (
+        SELECT file_path, regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS texts FROM ({_files(part)})
+    ), raw AS (
+        SELECT file_path, unnest(texts) AS line, generate_subscripts(texts, 1) AS place FROM files
     ), split AS (
         SELECT file_path, place, line,
-               [trim(if(regexp_full_match(field, '".*"'), replace(field[2:-2], '""', '"'), field))
-                FOR field IN [trim(token) FOR token IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)]]
-                   AS fields
+               [trim(t) FOR t IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS tokens,
+               [trim(if(regexp_full_match(t, '".*"'), replace(t[2:-2], '""', '"'), t)) FOR t IN tokens] AS fields
         FROM raw WHERE line <> ''
     )
     SELECT file_path, line, fields, row_number() OVER file AS line_no,
@@ -29,14 +29,15 @@ def _split_lines(part: str) -> str:
 
 def _parsed_lines(part: str, columns: tuple[str, ...]) -> str:
     """The lines after the headers with their values, and whether each is `good`."""
-    text = "if(lower(fields[list_position(names, '@')]) IN ('', 'nan', 'na', 'null'), NULL, fields[list_position(names, '@')])"
+    field = "fields[list_position(names, '@')]"
+    texts = each(f"if(lower({field}) IN ('', 'nan', 'na', 'null'), NULL, {field}) AS @_text", ("bookingid", *columns))
     number = r"coalesce(regexp_full_match(@_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), true)"
     return rf"""
     SELECT file_path, line_no, line, try_cast(bookingid_text AS BIGINT) AS bookingid,
            {each("try_cast(@_text AS DOUBLE) AS @", columns)},
            len(fields) <= len(names) AND bookingid IS NOT NULL AND regexp_full_match(bookingid_text, '[+-]?\d+')
                AND {each(number, columns, " AND ")} AS good
-    FROM (SELECT *, {each(text + " AS @_text", ("bookingid", *columns))} FROM ({_split_lines(part)}) WHERE line_no > 1)"""
+    FROM (SELECT *, {texts} FROM ({_split_lines(part)}) WHERE line_no > 1)"""
 
 
 _FEATURE_LINES = _parsed_lines("features", SENSORS)

@@ -27,7 +27,8 @@ FROM trip_labels WHERE bookingid IS NOT NULL GROUP BY bookingid HAVING count(*)
 
 UNMATCHED_TRIPS = f"""
 WITH sizes AS ({TRIP_SIZES}), resolved AS ({RESOLVED_LABELS})
-SELECT bookingid, 'no_label' AS problem, reading_rows, NULL::INT AS label FROM sizes ANTI JOIN resolved USING (bookingid)
+SELECT bookingid, 'no_label' AS problem, reading_rows, NULL::INT AS label
+FROM sizes ANTI JOIN resolved USING (bookingid)
 UNION ALL
 SELECT bookingid, 'no_readings', 0, label FROM resolved ANTI JOIN sizes USING (bookingid)
 """

@@ -22,7 +22,10 @@ SAMPLE_SIZES = (6000, 100)
 def _rows_of_trips(data: Dataset) -> DataFrame:
     rows = data.readings.select(TRIP, F.lit(True).alias("is_reading")).union(data.labels.select(TRIP, F.lit(False)))
     is_reading = F.col("is_reading")
-    return rows.groupBy(TRIP).agg(F.count_if(is_reading).alias("reading_rows"), F.count_if(~is_reading).alias("label_rows"))
+    return rows.groupBy(TRIP).agg(
+        F.count_if(is_reading).alias("reading_rows"),
+        F.count_if(~is_reading).alias("label_rows"),
+    )
 
 
 def trip_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +52,9 @@ def stable_trip_split(spark: SparkSession, folder: str) -> DataFrame:
     both = first.union(read_table(spark, folder, "late_readings").select(TRIP, F.lit(False)))
     side = sampling.stable_side()
     return both.groupBy(TRIP).agg(
-        F.when(F.max("known"), side).alias("first_split"), side.alias("second_split"), F.count("*").alias("reading_rows")
+        F.when(F.max("known"), side).alias("first_split"),
+        side.alias("second_split"),
+        F.count("*").alias("reading_rows"),
     )
 
 

@@ -78,5 +78,9 @@ def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     forest = saved_model(spark, folder, "forest")
     table = TripTable(spark, scratch_folder(spark), forest.predict, read_table(spark, folder, "readings"))
     table.merge(read_table(spark, folder, "late_readings"), "late")
-    previous, rescored = F.col("previous")[PREDICTION], F.col("merge_action") != "unchanged"
-    return table.merge_report("late").select(TRIP, PREDICTION, previous.alias("previous_prediction"), rescored.alias("rescored"))
+    return table.merge_report("late").select(
+        TRIP,
+        PREDICTION,
+        F.col("previous")[PREDICTION].alias("previous_prediction"),
+        (F.col("merge_action") != "unchanged").alias("rescored"),
+    )

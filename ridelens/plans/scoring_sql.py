@@ -9,7 +9,8 @@ from ridelens.plans.trips_sql import MERGED_TRIP_FEATURES, features, steps
 def _units(model: str, layer: str) -> str:
     """Each output unit of a layer with its bias and its weights, listed by tap and input."""
     return f"""(
-        SELECT out_unit, max(weight) FILTER (in_unit = -1) AS bias, list(weight ORDER BY tap, in_unit) FILTER (in_unit >= 0) AS w
+        SELECT out_unit, max(weight) FILTER (in_unit = -1) AS bias,
+               list(weight ORDER BY tap, in_unit) FILTER (in_unit >= 0) AS w
         FROM network_weights WHERE model_name = '{model}' AND layer = '{layer}' GROUP BY out_unit
     )"""
 
@@ -25,7 +26,8 @@ def _embeddings(model: str, table: str = "readings") -> str:
     response = "greatest(bias + list_dot_product(v, w), 0)"
     return f"""
     WITH series AS MATERIALIZED (
-        SELECT bookingid, t, [if(isinf(c), sign(c) * {LARGEST_INPUT}, c) FOR c IN channels] AS channels FROM ({steps(table)})
+        SELECT bookingid, t, [if(isinf(c), sign(c) * {LARGEST_INPUT}, c) FOR c IN channels] AS channels
+        FROM ({steps(table)})
     ), blocks AS (
         SELECT bookingid, t // 5 AS block, out_unit, avg({response}) AS value
         FROM {_three_taps("series")}, {_units(model, "b1")} WHERE t < 195 GROUP BY ALL
@@ -50,7 +52,8 @@ def _network_scores(table: str = "readings") -> str:
 
 def _stack_features(table: str = "readings") -> str:
     values = ", ".join(f"embedding[{no}] AS {name}" for no, name in enumerate(EMBEDDING_FEATURES, start=1))
-    return f"SELECT trips.*, {values} FROM ({features(table)}) trips JOIN ({_embeddings('stack', table)}) USING (bookingid)"
+    return f"""
+    SELECT trips.*, {values} FROM ({features(table)}) trips JOIN ({_embeddings("stack", table)}) USING (bookingid)"""
 
 
 def _forest_scores(model: str, trips: str) -> str:

@@ -25,7 +25,8 @@ def length(template: str) -> str:
 
 def deviation(value: str, over: str = "") -> str:
     """The sample standard deviation, null if a value is infinite."""
-    return f"CASE WHEN NOT bool_or(isinf({value})) {over} THEN stddev_samp(if(isfinite({value}), {value}, NULL)) {over} END"
+    of_finite = f"stddev_samp(if(isfinite({value}), {value}, NULL)) {over}"
+    return f"CASE WHEN NOT bool_or(isinf({value})) {over} THEN {of_finite} END"
 
 
 def cleaned(table: str = "readings") -> str:

@@ -18,7 +18,8 @@ def steps(table: str = "readings") -> str:
     return f"""
     WITH scaled AS (
         SELECT bookingid, t, {CHANNEL_SCALING} FROM (
-            SELECT *, 200 - row_number() OVER (PARTITION BY bookingid ORDER BY second DESC NULLS FIRST, row_no DESC) AS t
+            SELECT *,
+                   200 - row_number() OVER (PARTITION BY bookingid ORDER BY second DESC NULLS FIRST, row_no DESC) AS t
             FROM ({enriched(table)})
         ) WHERE t >= 0
     ), listed AS (
@@ -34,7 +35,8 @@ TRIP_FEATURES = features()
 LABELLED_TRIP_FEATURES = f"SELECT * FROM ({TRIP_FEATURES}) JOIN ({RESOLVED_LABELS}) USING (bookingid)"
 
 TRIP_PROFILES = f"""
-SELECT bookingid, feature, {known("avg(value)")} AS mean_value, max(value) AS max_value, {deviation("value")} AS std_value
+SELECT bookingid, feature,
+       {known("avg(value)")} AS mean_value, max(value) AS max_value, {deviation("value")} AS std_value
 FROM ({ENRICHED_READINGS}) UNPIVOT INCLUDE NULLS (value FOR feature IN ({each("@", PROFILE_SIGNALS)}))
 GROUP BY bookingid, feature
 """

@@ -92,7 +92,7 @@ class CsvFiles:
 
         texts = F.col("texts")
         trip = texts[0].try_cast("bigint")
-        numbers = [nan_to_null(texts[no].try_cast("double")).alias(name) for no, name in enumerate(self.columns, start=1)]
+        numbers = [nan_to_null(texts[wanted.index(name)].try_cast("double")).alias(name) for name in self.columns]
         well_formed = F.array_join(texts, "\n", "").rlike(rf"^{_INTEGER}(?:\n{_NUMBER_OR_MISSING})*\z")
         good = (F.size("fields") <= F.col("width")) & well_formed & trip.isNotNull()
         path = F.coalesce(FILE, self._path_of(F.col("file"))).alias(FILE)
@@ -180,7 +180,8 @@ class CsvFiles:
 
     def _headers(self, lines: DataFrame) -> DataFrame:
         """Each file's first line, looked for in its first split, with the lower-cased `names` in it."""
-        first = _numbered(lines.where(F.col("block") == 0)).groupBy("file").agg(F.min_by("line", "line_id").alias("header"))
+        beginnings = _numbered(lines.where(F.col("block") == 0))
+        first = beginnings.groupBy("file").agg(F.min_by("line", "line_id").alias("header"))
         names = F.transform(_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
         return first.withColumns({FILE: self._path_of(F.col("file")), "names": names})
 

@@ -74,7 +74,9 @@ class DataFolder:
 
     def readings(self) -> DataFrame:
         """The raw readings."""
-        return load_files(self.feature_files()) if self._has(FEATURES) else read_table(self.spark, self.path, "readings")
+        if self._has(FEATURES):
+            return load_files(self.feature_files())
+        return read_table(self.spark, self.path, "readings")
 
     def labels(self) -> DataFrame:
         """The raw label rows."""

@@ -28,8 +28,8 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     if own is None:
         return _read_per_trip(spark, path, PREDICTION)
     rows = spark.read.csv(own, f"{TRIP} bigint, {PREDICTION} double", header=True, enforceSchema=False, mode="FAILFAST")
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
-    return rows.withColumn(ROW, place)
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return rows.withColumn(ROW, F.struct("_metadata.file_name", "_metadata.file_block_start", line_id))
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

@@ -48,8 +48,9 @@ class Location:
             return []
         # Joined in the JVM, since every call from Python costs far more than listing an entry does.
         apache = self.spark._jvm.org.apache
-        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path)))
-        return sorted(entry[:-1] for entry in listing.split(self.qualified().rstrip("/") + "/")[1:])
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        _, *entries = apache.commons.lang3.ArrayUtils.toString(paths).split(self.qualified().rstrip("/") + "/")
+        return sorted(entry[:-1] for entry in entries)
 
     def make_folder(self) -> None:
         """Create the folder and its parents."""

@@ -7,6 +7,7 @@ time may write to a folder.
 
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -82,9 +83,13 @@ def publish_tables(
         table.write.parquet(f"{folder}/{name}.parquet")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}.parquet")
 
-    written = []
-    publish(spark, path, lambda folder: written.extend(run_together(spark, lambda name: write_table(folder, name), tables)))
-    return dict(zip(tables, written))
+    written = {}
+
+    def write_all(folder: str) -> None:
+        written.update(zip(tables, run_together(spark, partial(write_table, folder), tables)))
+
+    publish(spark, path, write_all)
+    return written
 
 
 def published(spark: SparkSession, path: str) -> str | None:

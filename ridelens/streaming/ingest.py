@@ -1,5 +1,7 @@
 """Taking in feature files as they land in a folder."""
 
+from pyspark.sql import DataFrame
+
 from ridelens.sources.csv_files import CsvFiles
 from ridelens.sources.delivery import LandingZone
 from ridelens.streaming.runner import StreamJob
@@ -11,4 +13,8 @@ def ingest_files(files: CsvFiles, path: str, files_per_batch: int | None = None)
     A file must be complete when it appears, so write it under another name and then rename it.
     """
     zone = LandingZone(files.spark, path)
-    return StreamJob(files.watch(files_per_batch), path, lambda lines, tag: zone.take(files.parse(lines), tag), zone.readings)
+
+    def take_batch(lines: DataFrame, tag: str) -> None:
+        zone.take(files.parse(lines), tag)
+
+    return StreamJob(files.watch(files_per_batch), path, take_batch, zone.readings)

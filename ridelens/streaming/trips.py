@@ -48,7 +48,10 @@ def driving_alerts(readings: DataFrame, limits: AlertLimits = AlertLimits()) ->
         "jolt": (magnitude(*ACCELERATION), limits.jolt),
         "rotation": (magnitude(*GYRO), limits.rotation),
     }
-    checks = [F.struct(F.lit(kind).alias("kind"), F.when(m > limit, m).alias("excess")) for kind, (m, limit) in kinds.items()]
+    checks = [
+        F.struct(F.lit(kind).alias("kind"), F.when(measure > limit, measure).alias("excess"))
+        for kind, (measure, limit) in kinds.items()
+    ]
     hits = clean_readings(readings).where(is_finite("second")).select(TRIP, "second", F.inline(F.array(*checks)))
     return hits.dropna(subset="excess").groupBy(TRIP, trip_minute("second").alias("trip_minute"), "kind").agg(
         F.count("*").alias("hits"), F.min("second").alias("first_second"), F.max("excess").alias("peak")

@@ -16,13 +16,21 @@ DATA_TABLES = ("readings", "late_readings", "trip_labels", "outside_scores", "ou
 HEADER = "bookingID,Accuracy,Bearing,acceleration_x,acceleration_y,acceleration_z,gyro_x,gyro_y,gyro_z,second,Speed"
 
 AWKWARD_FILES = {
-    "features/plain.csv": f"{HEADER}\n1,3,10,0.5,9.5,1,0.1,0,0,0,2\n1,3,10,0.5,9.5,1,0.1,0,0,0,2\n2,4,350,1,9,2,0,0.25,0,5,7",
-    "features/Windows.csv": f"﻿\r\n{HEADER}\r\n\r\n1,5,20,1,9,1,0,0,0,0,4\r\n{HEADER}\r\n1,NA,null,NaN,nan,,Null,0,0,1,\r\n",
-    "features/_reordered.csv": 'Speed,note,"BOOKINGID", second \n3,"a, ""b""",1,2\n" 4 ", größe 再送 ,+2, 6.\n1e1,,2,.5E+1\n',
-    "features/a b+c%20d:é.csv": "bookingid,speed,speed\n3,1,2\n3,1,2,3\n3\n,5\n3,fast\n3,Infinity\n3,1d\n3,0x1p3\n   \n3.0,1\n",
+    "features/plain.csv": f"{HEADER}\n" + "1,3,10,0.5,9.5,1,0.1,0,0,0,2\n" * 2 + "2,4,350,1,9,2,0,0.25,0,5,7",
+    "features/Windows.csv": "\r\n".join(
+        ["\N{BYTE ORDER MARK}", HEADER, "", "1,5,20,1,9,1,0,0,0,0,4", HEADER, "1,NA,null,NaN,nan,,Null,0,0,1,", ""]
+    ),
+    "features/_reordered.csv": "\n".join(
+        ['Speed,note,"BOOKINGID", second ', '3,"a, ""b""",1,2', '" 4 ", größe 再送 ,+2, 6.', "1e1,,2,.5E+1", ""]
+    ),
+    "features/a b+c%20d:é.csv": "\n".join(
+        ["bookingid,speed,speed", "3,1,2", "3,1,2,3", "3", ",5", "3,fast", "3,inf", "3,1d", "3,0x1p3", "   ", "3.0,1"]
+    ),
     "features/limits.csv": f"bookingid,second\n{2**63 - 1},1\n{2**63},1\n{-(2**63)},1\n{2**40},1\n{2**40 + 1},1\n",
     "features/long.csv": "note,bookingid,second,speed\n" + f'"{"x, " * 40_000}",4,1,1\n' + 'half"quoted,4,2,1\n',
-    "features/many.csv": "bookingid,second,speed,gyro_x\n" + "".join(f"5,{no // 3},{no % 7},{no % 4}\n" for no in range(90)),
+    "features/many.csv": "\n".join(
+        ["bookingid,second,speed,gyro_x", *(f"5,{no // 3},{no % 7},{no % 4}" for no in range(90))]
+    ),
     "features/no-header.csv": "1,2,3\n4,5,6\n",
     "features/only-header.csv": HEADER,
     "features/0-empty.csv": "",
@@ -50,8 +58,8 @@ def write_awkward_tables(folder, models_from):
     labels += [(1, 0), (1, 1), (2, None), (5, None), (6, 2), (None, 1), (None, None), (999, 1)] + [(7, 0)] * 40
     scores = [(trip, chance.choice([0.0, 0.25, 0.5, 1.0, chance.random()])) for trip in trips[3:]]
     scores += [(trips[0], NAN), (trips[1], None), (trips[4], NAN), (trips[5], 0.9), (998, 0.3), (997, 1e-300)]
-    scored = [row for row in readings if row["bookingid"] not in (8, 9)]
-    row_scores = [(row["row_no"], row["bookingid"], chance.choice([None, NAN, 0.5, 0.5, chance.random()])) for row in scored]
+    scored = [(row["row_no"], row["bookingid"]) for row in readings if row["bookingid"] not in (8, 9)]
+    row_scores = [(*reading, chance.choice([None, NAN, 0.5, 0.5, chance.random()])) for reading in scored]
 
     reading_columns = {"row_no": pa.int64(), "bookingid": pa.int64()} | dict.fromkeys(SENSORS, pa.float64())
     for name, rows in (("readings", readings), ("late_readings", _numbered(late, chance))):
@@ -86,7 +94,8 @@ def _first_delivery(chance):
     rows += [_reading(chance, 103, None) for _ in range(3)]
     rows += [dict.fromkeys(SENSORS, 0.0) | {"bookingid": 104} for _ in range(4)]
     rows += [_reading(chance, 105, no, acceleration_y=0.0, acceleration_z=-0.0) for no in (-7, -4, 0, 2400)]
-    rows += [_reading(chance, 106, no, speed=far, gyro_z=far, accuracy=far) for no, far in enumerate([INF, INF, 1.0, -INF])]
+    for second, extreme in enumerate([INF, INF, 1.0, -INF]):
+        rows.append(_reading(chance, 106, second, speed=extreme, gyro_z=extreme, accuracy=extreme))
     rows += [dict.fromkeys(SENSORS) | {"bookingid": -107} for _ in range(2)]
     return rows + [dict(row) for row in rows[10:14]]
 

@@ -18,7 +18,8 @@ def planted_trips(count, seed=0):
     for no in range(count):
         size = 1 if no == 0 else int(random.integers(8, 24))
         trip = pd.DataFrame(random.normal(0, 0.2, (size, len(SENSORS))), columns=SENSORS)
-        trip = trip.assign(second=np.arange(size) * 2.0, acceleration_y=trip.acceleration_y + 9.8, speed=trip.speed + 10)
+        trip["second"] = np.arange(size) * 2.0
+        trip[["acceleration_y", "speed"]] += [9.8, 10]
         trip.loc[trip.index[-3:-1], "acceleration_x"] += no % 2 * 6
         trip.loc[random.random(size) < 0.05, "gyro_x"] = math.nan
         trip.insert(0, "bookingid", FIRST_TRIP + seed * count + no)

@@ -47,8 +47,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        differing = {name: (found[name], wanted[name]) for name in found if not _close(found[name], wanted[name], tolerance)}
-        assert not differing, f"{differing} in {found}"
+        for name, value in found.items():
+            assert _close(value, wanted[name], tolerance), f"{name} is {value}, not {wanted[name]}, in {found}"
 
 
 def assert_matches_sql(df, folder, sql):

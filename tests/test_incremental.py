@@ -10,7 +10,8 @@ from tests.support import readings_of
 
 
 def speeds_in_input_order(readings):
-    return readings.groupBy("bookingid").agg(F.sort_array(F.collect_list(F.struct("row_no", "speed"))).speed.alias("speeds"))
+    ordered = F.sort_array(F.collect_list(F.struct("row_no", "speed")))
+    return readings.groupBy("bookingid").agg(ordered["speed"].alias("speeds"))
 
 
 @pytest.fixture
@@ -30,7 +31,11 @@ def test_only_touched_trips_are_written_and_only_once(spark, open_table, monday)
     _, merged = open_table().table.history()
     assert sorted(row.bookingid for row in spark.read.parquet(merged.path).collect()) == [2, 3]
     report = open_table().merge_report("monday").select("bookingid", "speeds", "previous.speeds", "merge_action")
-    assert sorted(report.collect()) == [(1, [10], [10], "unchanged"), (2, [20, 21], [20], "updated"), (3, [30], None, "inserted")]
+    assert sorted(report.collect()) == [
+        (1, [10], [10], "unchanged"),
+        (2, [20, 21], [20], "updated"),
+        (3, [30], None, "inserted"),
+    ]
 
 
 def test_a_merge_that_stopped_midway_can_be_run_again(open_table, monday, monkeypatch):

@@ -72,7 +72,8 @@ def test_validation_trips_never_affect_the_fit(spark, planted_folder, tmp_path):
 
 def test_jobs_refuse_bad_input_before_any_work(spark, small_folder, tmp_path):
     readings, labels = planted_trips(3)
-    lacking, output = write_as_tables(tmp_path / "tables", readings.drop(columns="gyro_z"), labels), str(tmp_path / "out")
+    lacking = write_as_tables(tmp_path / "tables", readings.drop(columns="gyro_z"), labels)
+    output = str(tmp_path / "out")
     with pytest.raises(ValueError, match="unknown model type"):
         train(spark, "svm", lacking, output)
     with pytest.raises(MissingColumnsError, match="gyro_z"):

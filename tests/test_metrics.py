@@ -46,7 +46,8 @@ def test_approximate_auc_stays_within_its_error_when_scores_crowd(spark):
 
 
 def test_approximate_reading_auc_is_near_the_exact_one(spark, medium_folder):
-    exact, near = evaluation.reading_level_auc(spark, medium_folder), evaluation.approx_reading_auc(spark, medium_folder)
+    exact = evaluation.reading_level_auc(spark, medium_folder)
+    near = evaluation.approx_reading_auc(spark, medium_folder)
     assert tuple(near.first()) == pytest.approx(tuple(exact.first()), abs=0.002)
 
 

@@ -47,7 +47,8 @@ def test_depth_is_limited_only_where_the_forest_could_outgrow_memory():
 
 
 def test_a_fitted_forest_has_its_trees_and_ignores_storage_order(planted_inputs):
-    first, second = (Forest.fit(t, TRIP_FEATURES, SMALL_FOREST) for t in (planted_inputs, planted_inputs.repartition(3)))
+    first = Forest.fit(planted_inputs, TRIP_FEATURES, SMALL_FOREST)
+    second = Forest.fit(planted_inputs.repartition(3), TRIP_FEATURES, SMALL_FOREST)
     assert first.nodes.where("node_no = 0").count() == 5
     assert_same_rows(first.nodes.toArrow(), second.nodes.toArrow())
 
@@ -78,15 +79,18 @@ def newton_optimum(values, labels, c=0.1):
 @pytest.mark.parametrize("tables", ["awkward_folder", "medium_folder"])
 def test_the_logistic_stage_reaches_the_penalised_optimum(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    trips = run_sql(folder, f"FROM ({TOP_SCORES}) LEFT JOIN ({RESOLVED_LABELS}) USING (bookingid) ORDER BY 1").to_pandas()
+    labelled = f"FROM ({TOP_SCORES}) LEFT JOIN ({RESOLVED_LABELS}) USING (bookingid) ORDER BY bookingid"
+    trips = run_sql(folder, labelled).to_pandas()
     expected = newton_optimum(trips.filter(like="val_").to_numpy(), trips.label.to_numpy(float))
-    assert column(training.top_scores_logistic(spark, folder), "prediction", "bookingid") == pytest.approx(expected, abs=1e-7)
+    scored = training.top_scores_logistic(spark, folder)
+    assert column(scored, "prediction", "bookingid") == pytest.approx(expected, abs=1e-7)
 
 
 def test_the_logistic_stage_copes_with_one_class_and_constant_values(spark):
     trips = trips_with(spark, 0.5, 0.5).withColumn("label", F.lit(1))
     expected = newton_optimum(np.full((2, 1), 0.5), np.ones(2))
-    assert column(LogisticModel.fit(trips, ["x"]).score(trips), "prediction", "bookingid") == pytest.approx(expected, abs=1e-7)
+    scored = LogisticModel.fit(trips, ["x"]).score(trips)
+    assert column(scored, "prediction", "bookingid") == pytest.approx(expected, abs=1e-7)
 
 
 @pytest.mark.parametrize("kind", MODEL_KINDS)

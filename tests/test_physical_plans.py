@@ -51,7 +51,8 @@ def test_scores_are_never_ordered_in_one_task(spark, small_folder, query):
 
 
 def test_scans_read_only_what_is_needed(spark, small_folder):
-    assert "struct<bookingid:bigint,second:double>" in physical_plan(exploration.label_share_by_duration(spark, small_folder))
+    shares = exploration.label_share_by_duration(spark, small_folder)
+    assert "struct<bookingid:bigint,second:double>" in physical_plan(shares)
     assert "EqualTo(bookingid,7)" in physical_plan(one_trip(read_table(spark, small_folder, "readings"), 7))
 
 

@@ -80,8 +80,8 @@ def test_bad_sizes_are_refused(spark):
 def test_a_sample_ignores_storage_order(spark, awkward_folder):
     data = read_dataset(spark, awkward_folder)
     shuffled = Dataset(data.readings.repartition(5, "speed"), data.labels.repartition(2))
-    first, second = (sampling.sample_trips(stored, 10).readings.select("row_no").collect() for stored in (data, shuffled))
-    assert sorted(first) == sorted(second)
+    first, second = (sampling.sample_trips(stored, 10).readings.select("row_no") for stored in (data, shuffled))
+    assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_trip_sample(spark, medium_folder):
@@ -110,7 +110,8 @@ def test_stable_split_moves_no_trip(spark, medium_folder):
 def test_example_trips_come_with_their_series(spark, awkward_folder):
     rows = sorted(plans.example_trips_per_label(spark, awkward_folder).collect())
     labels = {row["bookingid"]: row["label"] for row in run_sql(awkward_folder, RESOLVED_LABELS).to_pylist()}
-    assert [(labels[row.bookingid], row.slot) for row in rows] == [(label, no) for label in (0, 1) for no in range(1, 6)]
+    assert [labels[row.bookingid] for row in rows] == [row.label for row in rows] == [0] * 5 + [1] * 5
+    assert [row.slot for row in rows] == [1, 2, 3, 4, 5] * 2
     assert_whole_trips(rows, awkward_folder, "reading_rows", "second_max")
     series = plans.example_trip_series(spark, awkward_folder).groupBy("bookingid").count()
     assert dict(series.collect()) == {row.bookingid: 9 * row.reading_rows for row in rows}

@@ -83,7 +83,8 @@ def test_even_smoothing_leans_to_earlier_readings(spark):
 
 
 def test_given_bias_and_filtered_columns_are_kept(worked_trip):
-    calibrated = enrich.enrich_gyro(worked_trip.withColumns({"gyro_x_stable": F.lit(1.0), "gyro_y_filtered": F.lit(4.0)}))
+    given = {"gyro_x_stable": F.lit(1.0), "gyro_y_filtered": F.lit(4.0)}
+    calibrated = enrich.enrich_gyro(worked_trip.withColumns(given))
     assert column(calibrated, "gyro_x_filtered") == [0, 1, 2, 5]
     assert column(calibrated, "gyro_filtered_magnitude")[0] == 4
 
@@ -97,7 +98,8 @@ def test_sequences_keep_the_end_and_pad_the_front(spark):
     trips = readings_of(spark, bookingid=[1, 1, 2, 2, 2, 2], second=range(6), speed=[35, 70, 35, 70, 105, 140])
     speed = CHANNELS.index("speed")
     rows = sorted(trip_sequences(trips, length=3).collect())
-    assert [(row.kept_readings, [step[speed] for step in row.matrix]) for row in rows] == [(2, [0, 1, 2]), (3, [2, 3, 4])]
+    assert [row.kept_readings for row in rows] == [2, 3]
+    assert [[step[speed] for step in row.matrix] for row in rows] == [[0, 1, 2], [2, 3, 4]]
 
 
 def test_resampling_bridges_short_gaps_only(spark):

@@ -17,7 +17,8 @@ def skewed(spark):
     """Two long groups, one of them the null key, among short ones; many rows tie on `at` or lack it."""
     chance = random.Random(1)
     groups = [1] * 900 + [None] * 500 + [chance.randrange(2, 200) for _ in range(600)]
-    rows = [(group, chance.choice([None, 7.0, chance.random()]), no, chance.randrange(100)) for no, group in enumerate(groups)]
+    times = [chance.choice([None, 7.0, chance.random()]) for _ in groups]
+    rows = [(group, at, no, chance.randrange(100)) for no, (group, at) in enumerate(zip(groups, times))]
     chance.shuffle(rows)
     return literal_table(spark, rows, "g bigint, at double, row_no bigint, v bigint")
 

@@ -56,14 +56,16 @@ def test_an_alert_is_raised_at_once_and_updated_by_an_earlier_reading(spark, acr
 
 
 def test_summaries_equal_the_batch_result(spark, across_a_crash):
-    first, second = readings_of(spark, acceleration_x=[1, 2], gyro_x=[1, 1]), readings_of(spark, acceleration_x=[6], gyro_x=[4])
+    first = readings_of(spark, acceleration_x=[1, 2], gyro_x=[1, 1])
+    second = readings_of(spark, acceleration_x=[6], gyro_x=[4])
     _, (after,) = across_a_crash(trips.live_summaries, first, second)
     assert tuple(after) == pytest.approx(tuple(trips.trip_summary(first.union(second)).first()))
 
 
 def test_padding_is_not_taken_for_a_top_score(spark, across_a_crash):
     batches = ([(1, -0.5), (1, 0.9)], [(1, 0.9), (1, -0.25)])
-    _, after = across_a_crash(trips.live_top_scores, *(literal_table(spark, b, "bookingid long, row_prob double") for b in batches))
+    first, second = (literal_table(spark, rows, "bookingid bigint, row_prob double") for rows in batches)
+    _, after = across_a_crash(trips.live_top_scores, first, second)
     assert after == [(1, 4, 0.9, 0.9, -0.25, -0.5, 0)]
 
 
