@@ -22,7 +22,9 @@ def correlate(df: DataFrame, column_pairs: Sequence[tuple[str, str]]) -> DataFra
     names = sorted({name for pair in column_pairs for name in pair})
     places = {pair: tuple(sorted(map(names.index, pair))) for pair in column_pairs}
     wanted = ", ".join(f"named_struct('i', {i}, 'j', {j})" for i, j in sorted(set(places.values())))
-    values = df.select(F.array(*names).cast("array<double>").alias("values"), F.inline(F.expr(f"array({wanted})")))
+    # The condition is always true. It makes generated code build the array once per row, not once per pair.
+    wanted_pairs = F.when(F.size("values") > 0, F.expr(f"array({wanted})"))
+    values = df.select(F.array(*names).cast("array<double>").alias("values")).select("values", F.inline(wanted_pairs))
     complete = values.selectExpr("i", "j", "values[i] AS a", "values[j] AS b").where(is_finite("a") & is_finite("b"))
 
     covariance, deviation_a, deviation_b = F.covar_samp("a", "b"), F.stddev_samp("a"), F.stddev_samp("b")

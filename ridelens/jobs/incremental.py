@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.operators.joins import keep_trips, trip_ids
 from ridelens.schema import READING_COLUMNS, ROW, TRIP, require_columns
-from ridelens.sources.storage import stage
+from ridelens.sources.storage import staged
 from ridelens.sources.versions import VERSION, AppendTable, KeyedTable
 
 FIRST_BUILD = "first build"
@@ -60,10 +60,9 @@ class TripTable:
         history = self._logged_readings_near(stored)
         if self._first is not None:
             history = history.union(self._first.select(*COLUMNS, F.lit(0)))
-        touched = stage(keep_trips(history, stored))
-        if self._numbered_afresh:
-            touched = touched.withColumn(ROW, F.struct(VERSION, ROW))
-        self.table.upsert(self._compute(touched.drop(VERSION)), tag)
+        with staged(keep_trips(history, stored)) as touched:
+            ordered = touched.withColumn(ROW, F.struct(VERSION, ROW)) if self._numbered_afresh else touched
+            self.table.upsert(self._compute(ordered.drop(VERSION)), tag)
 
     def merge_report(self, name: str) -> DataFrame:
         """The table as the named delivery left it, with each row's `previous` values and its `merge_action`.

@@ -7,6 +7,7 @@ storage format and one way of scoring.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ class ForestSettings:
 
     trees: int = 100
     min_leaf: int = 75
-    bins: int = 64
+    bins: int = 32
     seed: int = 0
 
     def depth(self, trips: int) -> int:
@@ -88,25 +89,29 @@ class Forest:
         )
         return cls(tuple(features), nodes.toDF(*NODE_COLUMNS))
 
-    def score(self, trips: DataFrame, name: str = PREDICTION, max_nodes: int = MAX_NODES) -> DataFrame:
+    def score(self, trips: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add each trip's chance of being unsafe: the mean of the leaves that it reaches.
 
-        A forest of more than `max_nodes` is applied a few trees at a time, in passes over the trips.
+        A forest of more than `MAX_NODES` is applied a few trees at a time, in passes over the trips.
         """
         require_columns(trips, self.features, "trips to score")
-        nodes = self.nodes.select(*NODE_COLUMNS)
-        whole = nodes.limit(max_nodes + 1).toArrow()
-        if not whole.num_rows:
-            raise ValueError("the forest has no trees")
-        if whole.num_rows <= max_nodes:
-            return trips.withColumn(name, self._leaf_sum(whole) / len(whole["tree_no"].unique()))
-        sizes = sorted(nodes.groupBy("tree_no").count().collect())
+        if self._mean_leaf is not None:
+            return trips.withColumn(name, self._mean_leaf)
+        sizes = sorted(self.nodes.groupBy("tree_no").count().collect())
         summed = trips.withColumn(name, F.lit(0.0))
-        for trees in _groups_of_trees(sizes, max_nodes):
-            part = nodes.where(F.col("tree_no").isin(trees)).toArrow()
+        for trees in _groups_of_trees(sizes):
+            part = self.nodes.where(F.col("tree_no").isin(trees)).toArrow()
             summed = checkpoint(summed.withColumn(name, F.col(name) + self._leaf_sum(part)))
         return summed.withColumn(name, F.col(name) / len(sizes))
 
+    @cached_property
+    def _mean_leaf(self) -> Column | None:
+        """The prediction of the whole forest, which is broadcast once; None if it is too large for that."""
+        nodes = self.nodes.limit(MAX_NODES + 1).toArrow()
+        if not nodes.num_rows:
+            raise ValueError("the forest has no trees")
+        return self._leaf_sum(nodes) / len(nodes["tree_no"].unique()) if nodes.num_rows <= MAX_NODES else None
+
     def _leaf_sum(self, nodes: pa.Table) -> Column:
         shared = self.nodes.sparkSession.sparkContext.broadcast(tuple(_Trees.link(nodes)))
         width = len(self.features)
@@ -118,14 +123,14 @@ class Forest:
         return leaf_sum(feature_array(self.features))
 
 
-def _groups_of_trees(sizes: Sequence[tuple[int, int]], max_nodes: int) -> Iterator[list[int]]:
-    group, room = [], max_nodes
+def _groups_of_trees(sizes: Sequence[tuple[int, int]]) -> Iterator[list[int]]:
+    group, room = [], MAX_NODES
     for tree, size in sizes:
-        if size > max_nodes:
-            raise ValueError(f"tree {tree} alone has more than {max_nodes} nodes")
+        if size > MAX_NODES:
+            raise ValueError(f"tree {tree} alone has more than {MAX_NODES} nodes")
         if size > room:
             yield group
-            group, room = [], max_nodes
+            group, room = [], MAX_NODES
         group.append(tree)
         room -= size
     yield group

@@ -3,8 +3,12 @@
 Branch `a` looks for single telling readings; branches `b1` and `b2` look for patterns over some
 fifteen readings. The strongest response of each over the trip feeds a hidden layer of 16 values,
 the trip's embedding, from which the final layer gives the log-odds that the trip was unsafe.
+
+Arrays are (trips, units, steps), so that NumPy's inner loops run along the long time axis.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,39 +25,46 @@ LAYER_SHAPES = {
     "final": (1, 16, 1),
 }
 POOL = 5
+# The steps that one output of b2 depends on: three pooling blocks and the two further taps of b1.
+TELLING_PADDING = 3 * POOL + 2
 MERGED_UNITS, EMBEDDING_SIZE = LAYER_SHAPES["hidden"][1:]
 WEIGHT_COUNT = sum((taps * inputs + 1) * outputs for taps, inputs, outputs in LAYER_SHAPES.values())
 
 # Infinite readings count as this value, so that they saturate the network rather than give NaN.
-LARGEST_INPUT = 1e100
+LARGEST_INPUT = 1e18
 
 # Trips that are padded and run together; few enough for their matrices to stay in the CPU cache.
 TRIPS_AT_ONCE = 16
 
 
 class Layer(NamedTuple):
-    """Views of one layer's part of a weight vector."""
+    """Views of one layer's part of a weight vector; the kernel is (taps, inputs, outputs)."""
 
     kernel: np.ndarray
     bias: np.ndarray
 
     def apply(self, values: np.ndarray) -> np.ndarray:
-        """Convolve (trips, steps, inputs) along the steps, unpadded."""
-        steps = values.shape[1] - len(self.kernel) + 1
-        return sum((values[:, tap : tap + steps] @ weights for tap, weights in enumerate(self.kernel)), self.bias)
+        """Convolve along the steps, unpadded."""
+        steps = values.shape[2] - len(self.kernel) + 1
+        result = self.kernel[0].T @ values[:, :, :steps]
+        for tap in range(1, len(self.kernel)):
+            result += self.kernel[tap].T @ values[:, :, tap : tap + steps]
+        result += self.bias[:, None]
+        return result
 
     def take_gradient(self, values: np.ndarray, slopes: np.ndarray) -> None:
         """Fill these views with the gradient, given the layer's input and the loss's slopes at its output."""
-        for tap in range(len(self.kernel)):
-            self.kernel[tap] = (values[:, tap : tap + slopes.shape[1]].swapaxes(1, 2) @ slopes).sum(axis=0)
-        self.bias[:] = slopes.sum(axis=(0, 1))
+        steps, by_step = slopes.shape[2], slopes.swapaxes(1, 2)
+        for tap, weights in enumerate(self.kernel):
+            (values[:, :, tap : tap + steps] @ by_step).sum(axis=0, out=weights)
+        slopes.sum(axis=(0, 2), out=self.bias)
 
     def input_slopes(self, slopes: np.ndarray) -> np.ndarray:
         """Carry the loss's slopes from the layer's output back to its input."""
-        (trips, steps, _), (taps, inputs, _) = slopes.shape, self.kernel.shape
-        carried = np.zeros((trips, steps + taps - 1, inputs))
+        (trips, _, steps), (taps, inputs, _) = slopes.shape, self.kernel.shape
+        carried = np.zeros((trips, inputs, steps + taps - 1), slopes.dtype)
         for tap, weights in enumerate(self.kernel):
-            carried[:, tap : tap + steps] += slopes @ weights.T
+            carried[:, :, tap : tap + steps] += weights @ slopes
         return carried
 
 
@@ -61,7 +72,7 @@ Layers = dict[str, Layer]
 
 
 class Activations(NamedTuple):
-    """What a forward pass computes, each as (trips, steps, units)."""
+    """What a forward pass computes."""
 
     a: np.ndarray
     b1: np.ndarray
@@ -82,14 +93,25 @@ def split_layers(weights: np.ndarray) -> Layers:
     return layers
 
 
-def padded(steps: pa.ListArray) -> np.ndarray:
-    """Flat, unpadded sequences as (trips, 200, 16), with zeros in front."""
-    matrices = np.zeros((len(steps), SEQUENCE_LENGTH * len(CHANNELS)))
-    values, offsets = steps.values.to_numpy(), steps.offsets.to_numpy()
-    for matrix, start, end in zip(matrices, offsets, offsets[1:]):
-        matrix[len(matrix) - (end - start) :] = values[start:end]
+def sequences(steps: pa.ListArray) -> list[np.ndarray]:
+    """The flat, unpadded sequence of each trip of an Arrow batch, without copying."""
+    values = steps.values.to_numpy()
+    return [values[start:end] for start, end in pairwise(steps.offsets.to_numpy().tolist())]
+
+
+def padded(trips: Sequence[np.ndarray]) -> np.ndarray:
+    """A few `sequences` as (trips, channels, steps), with zeros in front.
+
+    All-zero stretches give the same response wherever they lie. Of the padding that the whole batch
+    shares, whole pooling blocks beyond `TELLING_PADDING` are therefore left out, which changes no result.
+    """
+    longest = max(map(len, trips)) // len(CHANNELS)
+    length = SEQUENCE_LENGTH - max(0, SEQUENCE_LENGTH - longest - TELLING_PADDING) // POOL * POOL
+    matrices = np.zeros((len(trips), length * len(CHANNELS)), trips[0].dtype)
+    for matrix, values in zip(matrices, trips):
+        matrix[len(matrix) - len(values) :] = values
     matrices.clip(-LARGEST_INPUT, LARGEST_INPUT, out=matrices)
-    return matrices.reshape(len(steps), SEQUENCE_LENGTH, len(CHANNELS))
+    return matrices.reshape(len(trips), length, len(CHANNELS)).swapaxes(1, 2)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -100,22 +122,22 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def forward(layers: Layers, trips: np.ndarray, keep: np.ndarray | float = 1.0) -> Activations:
     """Run padded trips through the network. `keep` is the dropout factor on the merged branches."""
     a, b1 = layers["a"].apply(trips), np.maximum(layers["b1"].apply(trips), 0)
-    covered = b1.shape[1] // POOL * POOL
-    pooled = sum(b1[:, step:covered:POOL] for step in range(POOL)) / POOL
+    blocks = b1[:, :, : b1.shape[2] // POOL * POOL].reshape(*b1.shape[:2], -1, POOL)
+    pooled = blocks @ np.full(POOL, 1 / POOL, b1.dtype)
     b2 = layers["b2"].apply(pooled)
-    merged = np.maximum(np.concatenate([a.max(axis=1), b2.max(axis=1)], axis=1), 0)[:, None] * keep
+    merged = np.maximum(np.concatenate([a.max(axis=2), b2.max(axis=2)], axis=1), 0)[:, :, None] * keep
     hidden = sigmoid(layers["hidden"].apply(merged))
     return Activations(a, b1, pooled, b2, merged, hidden, layers["final"].apply(hidden))
 
 
-def infer(weights: np.ndarray, steps: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The embeddings and log-odds of any number of trips, without dropout."""
-    layers = split_layers(weights)
-    embeddings, logits = np.empty((len(steps), EMBEDDING_SIZE)), np.empty(len(steps))
-    for start in range(0, len(steps), TRIPS_AT_ONCE):
-        some = slice(start, start + TRIPS_AT_ONCE)
-        seen = forward(layers, padded(steps[some]))
-        embeddings[some], logits[some] = seen.hidden[:, 0], seen.logits.ravel()
+def infer(weights: np.ndarray, trips: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings and log-odds of any number of `sequences`, without dropout. Like lengths run together."""
+    layers, by_length = split_layers(weights), np.argsort([len(trip) for trip in trips])
+    embeddings, logits = np.empty((len(trips), EMBEDDING_SIZE)), np.empty(len(trips))
+    for start in range(0, len(trips), TRIPS_AT_ONCE):
+        some = by_length[start : start + TRIPS_AT_ONCE]
+        seen = forward(layers, padded([trips[place] for place in some]))
+        embeddings[some], logits[some] = seen.hidden[:, :, 0], seen.logits.ravel()
     return embeddings, logits
 
 
@@ -127,10 +149,10 @@ def backward(
     at_logits = (sigmoid(seen.logits) - labels[:, None, None]) / len(trips)
     at_hidden = layers["final"].input_slopes(at_logits) * seen.hidden * (1 - seen.hidden)
     at_merged = layers["hidden"].input_slopes(at_hidden) * keep * (seen.merged > 0)
-    at_a = _to_peaks(seen.a, at_merged[:, 0, : seen.a.shape[2]])
-    at_b2 = _to_peaks(seen.b2, at_merged[:, 0, seen.a.shape[2] :])
-    at_pooled = layers["b2"].input_slopes(at_b2).repeat(POOL, axis=1) / POOL
-    at_b1 = at_pooled * (seen.b1[:, : at_pooled.shape[1]] > 0)
+    at_a = _to_peaks(seen.a, at_merged[:, : seen.a.shape[1]])
+    at_b2 = _to_peaks(seen.b2, at_merged[:, seen.a.shape[1] :])
+    at_pooled = (layers["b2"].input_slopes(at_b2) / POOL).repeat(POOL, axis=2)
+    at_b1 = at_pooled * (seen.b1[:, :, : at_pooled.shape[2]] > 0)
     gradient["final"].take_gradient(seen.hidden, at_logits)
     gradient["hidden"].take_gradient(seen.merged, at_hidden)
     gradient["b2"].take_gradient(seen.pooled, at_b2)
@@ -140,7 +162,7 @@ def backward(
 
 def _to_peaks(responses: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     """A maximum over time passes its slope to the step at which it was reached, and none to the others."""
-    spread = np.zeros_like(responses)
-    trips, units = np.indices(slopes.shape, sparse=True)
-    spread[trips, responses.argmax(axis=1), units] = slopes
-    return spread
+    series = responses.reshape(slopes.size, -1)
+    spread = np.zeros(series.shape, series.dtype)
+    spread[np.arange(slopes.size), series.argmax(axis=1)] = slopes.ravel()
+    return spread.reshape(responses.shape)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import logistic, weighted_sum
 from ridelens.models.inputs import STEPS
-from ridelens.models.layers import EMBEDDING_SIZE, WEIGHT_COUNT, infer, split_layers
+from ridelens.models.layers import EMBEDDING_SIZE, WEIGHT_COUNT, infer, sequences, split_layers
 from ridelens.schema import PREDICTION
 from ridelens.sources.tables import literal_table
 
@@ -78,7 +78,7 @@ class Network:
 
         @F.arrow_udf("array<double>")
         def embedding(steps: pa.Array) -> pa.Array:
-            hidden, _ = infer(weights, steps)
+            hidden, _ = infer(weights, sequences(steps))
             starts = np.arange(0, hidden.size + 1, EMBEDDING_SIZE, np.int32)
             return pa.ListArray.from_arrays(starts, hidden.ravel())
 

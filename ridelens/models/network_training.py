@@ -3,7 +3,7 @@
 The trips stay on the executors, in cached shards. In each pass every shard runs Adam over its own
 trips, starting from the shared weights, and the results are averaged (McMahan et al., 2017,
 "Communication-Efficient Learning of Deep Networks from Decentralized Data"). A pass depends only on
-its shard, the weights and the seed, so a lost task is simply run again.
+its shard, the weights and the seed, so a lost task is simply run again. Shards work in single precision.
 """
 
 import json
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.draws import uniform
 from ridelens.models.inputs import STEPS
-from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, infer, padded, split_layers
+from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, infer, padded, sequences, split_layers
 from ridelens.models.network import Network
 from ridelens.operators.ranking import smallest
 from ridelens.schema import LABEL, TRIP
@@ -32,7 +32,7 @@ from ridelens.sources.versions import publish, published
 
 log = logging.getLogger(__name__)
 
-# A shard returns 32 kB per pass, so the shard limit bounds what is gathered for averaging.
+# A shard returns 16 kB per pass, so the shard limit bounds what is gathered for averaging.
 LEAST_TRIPS_PER_SHARD = 256
 MAX_SHARDS = 4096
 # Copies that learn apart for too long no longer average well, so a large epoch is run in several legs.
@@ -157,7 +157,7 @@ class _Trainer:
             task = _ShardPass(state, measured, steps_before, self.learning_rate, self.settings)
             trips = self.shards.where(F.col("leg") == leg) if self.legs > 1 else self.shards
             results = trips.mapInArrow(task.run, "state binary, sums binary").collect()
-            states = np.array([np.frombuffer(row.state).reshape(state.shape) for row in results])
+            states = np.array([np.frombuffer(row.state, np.float32).reshape(state.shape) for row in results])
             shard_sums = np.array([np.frombuffer(row.sums).reshape(sums.shape) for row in results])
             state, sums = np.average(states, axis=0, weights=shard_sums[:, 0, 0]), sums + shard_sums.sum(axis=0)
         fit, holdout = ((loss / n, right / n) if n else (None, None) for n, loss, right in sums.tolist())
@@ -175,26 +175,26 @@ class _ShardPass(NamedTuple):
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield the shard's new state, and its trips, loss and right calls for the fit and hold-out sides."""
-        state, step, sums = self.state.copy(), self.steps_before, np.zeros((2, 3))
-        gradient = np.zeros(WEIGHT_COUNT)
+        state, step, sums = self.state.astype(np.float32), self.steps_before, np.zeros((2, 3))
+        gradient = np.zeros_like(state[0])
         layers, gradient_layers = split_layers(state[0]), split_layers(gradient)
         size, dropout = self.settings.batch_size, self.settings.dropout
         random = np.random.default_rng([self.settings.seed, self.steps_before, TaskContext.get().partitionId()])
         for batch in batches:
-            labels, learned = batch[LABEL].to_numpy(), batch["learned"].to_numpy(zero_copy_only=False)
-            sums += np.array([learned, ~learned]) @ self._outcomes(batch[STEPS], labels)
+            trips, labels = sequences(batch[STEPS]), batch[LABEL].to_numpy().astype(np.float32)
+            learned = batch["learned"].to_numpy(zero_copy_only=False)
+            sums += np.array([learned, ~learned]) @ self._outcomes(trips, labels)
             order = random.permutation(np.flatnonzero(learned))
-            steps, labels = batch[STEPS].take(order), labels[order]
             for start in range(0, len(order), size):
-                trips = padded(steps.slice(start, size))
-                keep = (random.random((len(trips), 1, MERGED_UNITS)) >= dropout) / (1 - dropout)
-                backward(layers, trips, labels[start : start + size], keep, gradient_layers)
+                some = order[start : start + size]
+                keep = (random.random((len(some), MERGED_UNITS, 1)) >= dropout) / np.float32(1 - dropout)
+                backward(layers, padded([trips[place] for place in some]), labels[some], keep, gradient_layers)
                 step += 1
                 self._adam_step(state, gradient, step)
         yield pa.record_batch({"state": [state.tobytes()], "sums": [sums.tobytes()]})
 
-    def _outcomes(self, steps: pa.ListArray, labels: np.ndarray) -> np.ndarray:
-        _, logits = infer(self.measured, steps)
+    def _outcomes(self, trips: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        _, logits = infer(self.measured.astype(np.float32), trips)
         loss, right = np.logaddexp(0, logits) - labels * logits, (logits > 0) == labels
         return np.column_stack([np.ones(len(labels)), loss, right])
 

@@ -1,6 +1,7 @@
 """Calibrated signals for every reading: rotation without bias, motion without gravity, rates of change.
 
 Each operator keeps its input columns and shuffles the readings once. Frames count readings, not seconds.
+The partial ones also number the readings as `sequence`, unless told not to.
 """
 
 from collections.abc import Mapping
@@ -49,7 +50,7 @@ def gyro_bias(readings: DataFrame) -> DataFrame:
     return clean_readings(readings).groupBy(TRIP).agg(*means)
 
 
-def enrich_gyro(readings: DataFrame, known_bias: DataFrame | None = None) -> DataFrame:
+def enrich_gyro(readings: DataFrame, known_bias: DataFrame | None = None, sequence: bool = True) -> DataFrame:
     """Add `GYRO_COLUMNS`: the trip's bias and the rotation that remains without it.
 
     Bias and filtered columns that the readings already carry are used as they are. `known_bias`, a
@@ -60,20 +61,21 @@ def enrich_gyro(readings: DataFrame, known_bias: DataFrame | None = None) -> Dat
     if known_bias is not None:
         rows = slices.join(rows, known_bias.select(TRIP, F.struct(*GYRO_BIAS).alias("_known")), "left")
         rows = rows.withColumns({bias: F.coalesce(f"_known.{bias}", bias) for bias in GYRO_BIAS}).drop("_known")
-    return slices.finish(_add_spreads(_add_rotation(rows), slices, GYRO_SPREADS))
+    return slices.finish(_add_trip_wide(_add_rotation(rows), slices, GYRO_SPREADS, sequence))
 
 
-def enrich_acceleration(readings: DataFrame, smoothing: int = 3) -> DataFrame:
+def enrich_acceleration(readings: DataFrame, smoothing: int = 3, sequence: bool = True) -> DataFrame:
     """Add `ACCEL_COLUMNS`: gravity as a mean over `smoothing` centred readings, motion and tilt."""
-    rows, slices = slice_trips(readings, overlap=smoothing // 2)
+    rows, slices = slice_trips(readings, overlap=_reach(smoothing))
     rows = _add_motion(rows.withColumns(_gravity(slices.window, smoothing)))
-    return slices.finish(_add_spreads(rows, slices, ACCEL_SPREADS))
+    return slices.finish(_add_trip_wide(rows, slices, ACCEL_SPREADS, sequence))
 
 
-def enrich_differences(readings: DataFrame, wrap: str = "half_turn") -> DataFrame:
+def enrich_differences(readings: DataFrame, wrap: str = "half_turn", sequence: bool = True) -> DataFrame:
     """Add `DIFF_COLUMNS`: changes since the previous reading and their rates per second."""
     rows, slices = slice_trips(readings, overlap=1)
-    return slices.finish(_add_rates(rows.withColumns(_changes(slices.window)), wrap))
+    rows = _add_trip_wide(rows.withColumns(_changes(slices.window)), slices, {}, sequence)
+    return slices.finish(_add_rates(rows, wrap))
 
 
 def enrich(
@@ -84,9 +86,9 @@ def enrich(
     `per_trip`, a table with one row per trip such as resolved labels, is left-joined while the
     readings are still partitioned for the windows, which saves shuffling them a second time.
     """
-    rows, slices = slice_trips(readings, overlap=max(1, smoothing // 2))
+    rows, slices = slice_trips(readings, overlap=max(1, _reach(smoothing)))
     rows = _add_signals(_add_bias(rows, slices), slices, smoothing, wrap)
-    rows = unnumber_untimed(_add_spreads(rows, slices, GYRO_SPREADS | ACCEL_SPREADS, position="sequence"))
+    rows = _add_trip_wide(rows, slices, GYRO_SPREADS | ACCEL_SPREADS, sequence=True)
     rows = slices.finish(rows if per_trip is None else slices.join(rows, per_trip, "left"))
     return rows.select(*(name for name in rows.columns if name not in DERIVED_COLUMNS), *DERIVED_COLUMNS)
 
@@ -96,7 +98,7 @@ def reading_signals(readings: DataFrame, numbered: bool = False) -> DataFrame:
 
     If `numbered`, each reading also gets its `place` among the `trip_rows` readings of its trip.
     """
-    rows, slices = slice_trips(readings, overlap=MODEL_SMOOTHING // 2)
+    rows, slices = slice_trips(readings, overlap=_reach(MODEL_SMOOTHING))
     rows = _add_bias(rows, slices, {"trip_rows": F.count("*")}, "place") if numbered else _add_bias(rows, slices)
     return slices.finish(_add_signals(rows, slices, MODEL_SMOOTHING, "half_turn"))
 
@@ -106,11 +108,15 @@ def _add_signals(rows: DataFrame, slices: Slices, smoothing: int, wrap: str) ->
     return _add_rates(_add_motion(_add_rotation(slices.drop_copies(rows))), wrap)
 
 
-def _gravity(window: WindowSpec, smoothing: int) -> dict[str, Column]:
-    """A centred mean that shrinks at the ends of a trip; an even width leans to earlier readings."""
+def _reach(smoothing: int) -> int:
+    """How many readings a centred frame reaches back; an even width leans to earlier readings."""
     if smoothing < 1:
         raise ValueError(f"smoothing must be at least 1, not {smoothing}")
-    frame = window.rowsBetween(-(smoothing // 2), (smoothing - 1) // 2)
+    return smoothing // 2
+
+
+def _gravity(window: WindowSpec, smoothing: int) -> dict[str, Column]:
+    frame = window.rowsBetween(-_reach(smoothing), smoothing - 1 - _reach(smoothing))
     return {gravity: nan_to_null(F.avg(axis).over(frame)) for axis, gravity in zip(ACCELERATION, GRAVITY)}
 
 
@@ -128,9 +134,11 @@ def _add_bias(
     return annotated.withColumns({bias: nan_to_null(bias) for bias in GYRO_BIAS})
 
 
-def _add_spreads(rows: DataFrame, slices: Slices, spreads: Mapping[str, str], position: str | None = None) -> DataFrame:
-    annotated = slices.annotate(rows, {name: F.stddev_samp(signal) for name, signal in spreads.items()}, position)
-    return annotated.withColumns({name: nan_to_null(name) for name in spreads})
+def _add_trip_wide(rows: DataFrame, slices: Slices, spreads: Mapping[str, str], sequence: bool) -> DataFrame:
+    deviations = {name: F.stddev_samp(signal) for name, signal in spreads.items()}
+    rows = slices.annotate(rows, deviations, position="sequence" if sequence else None)
+    rows = rows.withColumns({name: nan_to_null(name) for name in spreads})
+    return unnumber_untimed(rows) if sequence else rows
 
 
 def _add_rotation(rows: DataFrame) -> DataFrame:

@@ -29,12 +29,13 @@ MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 64
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_LISTED_KEYS = 100
 
 SLICE = "_slice"
 IS_COPY = "_is_copy"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Slices:
     """How the groups of a table are cut. Rows are ordered by `order`, ascending with nulls last.
 
@@ -43,6 +44,7 @@ class Slices:
 
     `marks` has a row for each long group with the sorted places of its cuts; with an overlap, each
     cut stands between the two places at which the copied stretch begins and ends.
+    `maybe_long` is a cheap condition that all rows of long groups meet, and that reaches the scan.
     """
 
     by: Sequence[str]
@@ -50,6 +52,7 @@ class Slices:
     overlap: int = 0
     marks: DataFrame | None = None
     most_marks: int = 0
+    maybe_long: Column | None = None
 
     @classmethod
     def plan(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0) -> "Slices":
@@ -65,8 +68,14 @@ class Slices:
         marks = _collect(uncut._choose_marks(sample, step))
         if not marks.num_rows:
             return uncut
-        most_marks = pc.max(pc.list_value_length(marks["_marks"])).as_py()
-        return replace(uncut, marks=df.sparkSession.createDataFrame(marks), most_marks=most_marks)
+        keys = marks[by[0]].unique().to_pylist()
+        listable = len(keys) <= MAX_LISTED_KEYS and None not in keys
+        return replace(
+            uncut,
+            marks=df.sparkSession.createDataFrame(marks),
+            most_marks=pc.max(pc.list_value_length(marks["_marks"])).as_py(),
+            maybe_long=F.col(by[0]).isin(keys) if listable else F.lit(True),
+        )
 
     @property
     def window(self) -> WindowSpec:
@@ -111,17 +120,15 @@ class Slices:
             if position:
                 columns[position] = F.row_number().over(window).cast("bigint")
             return rows.withColumns(columns)
-        long_rows = self.drop_copies(rows).where(F.col(SLICE) > 0)
+        if not stats and not position:
+            return rows
+        totals = self._long_totals(rows, stats, per_slice=bool(position))
         if stats:
-            packed = F.struct(*(stat.alias(name) for name, stat in stats.items()))
-            rows = _look_up(rows, _computed(long_rows.groupBy(*self.by).agg(packed.alias("_long"))), self.by)
+            rows = _look_up(rows, totals.where(F.isnull(SLICE)).select(*self.by, "_long"), self.by)
             is_long = F.col(SLICE) > 0
             columns = {name: F.when(is_long, F.col("_long")[name]).otherwise(own) for name, own in columns.items()}
         if position:
-            earlier = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-            sizes = long_rows.groupBy(*self._partition).agg(F.count("*").alias("_size"))
-            offsets = sizes.select(*self._partition, F.sum("_size").over(earlier).alias("_offset"))
-            rows = _look_up(rows, _computed(offsets), self._partition)
+            rows = _look_up(rows, totals.select(*self._partition, "_offset"), self._partition)
             so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             columns[position] = F.coalesce("_offset", F.lit(0)) + F.count_if(~F.col(IS_COPY)).over(so_far)
         return rows.withColumns(columns).drop("_long", "_offset")
@@ -145,6 +152,21 @@ class Slices:
     def _marks_per_cut(self) -> int:
         return 3 if self.overlap else 1
 
+    def _long_totals(self, rows: DataFrame, stats: Mapping[str, Column], per_slice: bool) -> DataFrame:
+        """The `stats` of each long group (slice null) as `_long` and, if asked, the `_offset` of each slice.
+
+        One pass gives both. It runs here and now, so that later actions do not repeat it.
+        """
+        long_rows = self.drop_copies(rows).where(self.maybe_long & (F.col(SLICE) > 0))
+        packed = F.struct(F.count("*").alias("_rows"), *(stat.alias(name) for name, stat in stats.items()))
+        levels = [self.by, self._partition] if per_slice else [self.by]
+        totals = long_rows.groupingSets(levels, *self._partition).agg(packed.alias("_long"))
+        if per_slice:
+            in_order = Window.partitionBy(*self.by).orderBy(F.asc_nulls_last(SLICE))
+            earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            totals = totals.withColumn("_offset", F.sum("_long._rows").over(earlier))
+        return rows.sparkSession.createDataFrame(_collect(totals))
+
     def _place(self) -> Column:
         """One value that sorts rows as `window` does."""
         return F.struct(*(part for name in self.order for part in (F.isnull(name).alias(f"no_{name}"), name)))
@@ -211,11 +233,6 @@ def _collect(per_slice: DataFrame) -> pa.Table:
     return per_slice.select(*(F.col(f.name).cast(f.dataType) for f in per_slice.schema.toNullable())).toArrow()
 
 
-def _computed(per_slice: DataFrame) -> DataFrame:
-    """The table as a constant, so that later actions do not repeat the pass that made it."""
-    return per_slice.sparkSession.createDataFrame(_collect(per_slice))
-
-
 def _look_up(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table whose size `MAX_SLICES` bounds; null keys match too."""
     renamed = {key: f"_other_{key}" for key in keys}

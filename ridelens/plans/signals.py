@@ -16,23 +16,27 @@ def reading_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def gyro_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's rotation once its trip's gyroscope bias is taken off."""
-    return enrich.enrich_gyro(read_table(spark, folder, "readings")).select(ROW, TRIP, *enrich.GYRO_COLUMNS)
+    signals = enrich.enrich_gyro(read_table(spark, folder, "readings"), sequence=False)
+    return signals.select(ROW, TRIP, *enrich.GYRO_COLUMNS)
 
 
 def gyro_enrich_known_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Late readings calibrated with the bias that the earlier readings of their trip gave."""
     known = enrich.gyro_bias(read_table(spark, folder, "readings"))
-    return enrich.enrich_gyro(read_table(spark, folder, "late_readings"), known).select(ROW, TRIP, *enrich.GYRO_COLUMNS)
+    signals = enrich.enrich_gyro(read_table(spark, folder, "late_readings"), known, sequence=False)
+    return signals.select(ROW, TRIP, *enrich.GYRO_COLUMNS)
 
 
 def accel_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's acceleration split into gravity and motion, with the phone's tilt."""
-    return enrich.enrich_acceleration(read_table(spark, folder, "readings")).select(ROW, TRIP, *enrich.ACCEL_COLUMNS)
+    signals = enrich.enrich_acceleration(read_table(spark, folder, "readings"), sequence=False)
+    return signals.select(ROW, TRIP, *enrich.ACCEL_COLUMNS)
 
 
 def diff_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's changes of time, bearing and speed since the previous one."""
-    return enrich.enrich_differences(read_table(spark, folder, "readings")).select(ROW, TRIP, *enrich.DIFF_COLUMNS)
+    signals = enrich.enrich_differences(read_table(spark, folder, "readings"), sequence=False)
+    return signals.select(ROW, TRIP, *enrich.DIFF_COLUMNS)
 
 
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:

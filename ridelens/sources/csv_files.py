@@ -5,11 +5,12 @@ with another column order. Here files are scanned as text, split by split, and e
 with its own file's header. Quoted fields may hold commas and doubled quotes, but no line breaks.
 """
 
-import re
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from urllib.parse import unquote
+from functools import cached_property, reduce
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,11 @@ FILE = "file_path"
 BAD_LINE = "bad_line"
 IS_HEADER = "is_header"
 
-_FIELD = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
-_QUOTED = r'(?s)^ *"(.*)" *\z'
+_QUOTED_OR_BARE_FIELD = r' *+"((?:[^"]++|"")*+)" *+,|([^,]*+),'
 _INTEGER = r" *[+-]?\d+ *"
 _NUMBER_OR_MISSING = r" *(?i:[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|na|null)? *"
-_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?+"
+# Digits, exponents and the signs + , - . / that precede the digits in ASCII.
+_PLAIN_LINE = r"^[+-9]*+(?:[eE][+-9]*+)*+\z"
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ class CsvFiles:
 
     def file_paths(self) -> list[str]:
         """The files that are read, empty ones included, each as `<folder name>/<file name>`."""
-        names = [unquote(uri.rpartition("/")[2]) for uri in self._text.inputFiles() if re.match(self._own_files, uri)]
+        folder = _path_in(self._folder_uri)
+        names = [path.name for path in map(_path_in, self._text.inputFiles()) if path.parent == folder]
         ordered = sorted(map(unquote, names) if self.escaped_names else names)
         return [self._prefix + name for name in ordered[: self.file_limit]]
 
@@ -88,24 +90,25 @@ class CsvFiles:
             "file", FILE, F.xxhash64("header").alias("header"), F.size("names").alias("width"), places.alias("places")
         )
         matched = lookup_join(_numbered(lines), layouts, ["file"], "left").withColumn("fields", _fields(F.col("line")))
-        bound = matched.withColumn("texts", F.transform("places", lambda place: F.get("fields", place)))
 
-        texts = F.col("texts")
-        trip = texts[0].try_cast("bigint")
-        numbers = [nan_to_null(texts[wanted.index(name)].try_cast("double")).alias(name) for name in self.columns]
-        well_formed = F.array_join(texts, "\n", "").rlike(rf"^{_INTEGER}(?:\n{_NUMBER_OR_MISSING})*\z")
-        good = (F.size("fields") <= F.col("width")) & well_formed & trip.isNotNull()
+        texts = {name: F.get("fields", F.col("places")[no]) for no, name in enumerate(wanted)}
+        values = {name: text.try_cast("bigint" if name == TRIP else "double") for name, text in texts.items()}
+        # Casts also take forms such as "1d" or "inf". A plain line has none, and so is spared the full pattern.
+        all_cast = reduce(operator.and_, (F.isnotnull(name) | (texts[name] == "") for name in self.columns))
+        spelled_out = F.concat_ws("\n", *texts.values()).rlike(rf"^{_INTEGER}(?:\n{_NUMBER_OR_MISSING})*\z")
+        well_formed = (all_cast & F.col("line").rlike(_PLAIN_LINE)) | spelled_out
+        good = (F.size("fields") <= F.col("width")) & F.isnotnull(TRIP) & well_formed
+        # Filters cannot pass a generator. Without it, each part of the condition would split the line anew.
+        judged = matched.withColumns(values).withColumn("bad", F.explode(F.array(~good.eqNullSafe(True))))
         path = F.coalesce(FILE, self._path_of(F.col("file"))).alias(FILE)
-        parsed = F.struct(
+        return judged.select(
             path,
             F.struct(path, "block", "line_id").alias(ROW),
-            trip.alias(TRIP),
-            *numbers,
-            F.when(good, None).otherwise(F.col("line")).alias(BAD_LINE),
-            F.xxhash64("line").eqNullSafe(F.col("header")).alias(IS_HEADER),
+            TRIP,
+            *(nan_to_null(name).alias(name) for name in self.columns),
+            F.when(F.col("bad"), F.col("line")).alias(BAD_LINE),
+            (F.col("bad") & F.xxhash64("line").eqNullSafe(F.col("header"))).alias(IS_HEADER),
         )
-        # Filters cannot pass a generator. Without it, each condition would split the line anew.
-        return bound.select(F.inline(F.array(parsed)))
 
     def audit(self) -> DataFrame:
         """One row per file: its good and bad lines, its trips, and how its header departs from the schema."""
@@ -135,22 +138,18 @@ class CsvFiles:
         return Location(self.spark, self.path).is_file()
 
     @cached_property
-    def _folders(self) -> list[str]:
-        """The names of the folders that lead to the files."""
-        steps = re.sub(_SCHEME_AND_HOST, "", Location(self.spark, self.path).qualified()).strip("/").split("/")
-        return [step for step in (steps[:-1] if self._is_file else steps) if step]
+    def _folder_uri(self) -> str:
+        """The folder of the files, spelled as in Spark's file metadata, with a final slash."""
+        uri = Location(self.spark, self.path).uri().rstrip("/")
+        return (uri.rpartition("/")[0] if self._is_file else uri) + "/"
 
     @property
     def _prefix(self) -> str:
-        return "".join(f"{name}/" for name in self._folders[-1:])
-
-    @property
-    def _own_files(self) -> str:
-        return rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{len(self._folders) + 1}}}$"
+        return f"{_path_in(self._folder_uri).name}/"
 
     @property
     def _options(self) -> dict[str, str]:
-        """Recursive lookup keeps subfolders from being taken for partitions; `_own_files` then prunes them."""
+        """Recursive lookup keeps subfolders from being taken for partitions; `_lines` then prunes them."""
         in_folder = {"pathGlobFilter": self.pattern, "recursiveFileLookup": "true"}
         return {"lineSep": "\n"} | ({} if self._is_file else in_folder)
 
@@ -167,12 +166,13 @@ class CsvFiles:
 
     def _lines(self, text: DataFrame) -> DataFrame:
         """Conditions on `_metadata` are settled per file, before the file is opened."""
-        lines = text.where(F.col("_metadata.file_path").rlike(self._own_files)).select(
-            F.col("_metadata.file_name").alias("file"),
+        path, name, line = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("value")
+        directly_inside = F.octet_length(path) - F.octet_length(name) <= len(self._folder_uri.encode())
+        return text.where(directly_inside & ~line.isin("", "\r")).select(
+            name.alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.rtrim("value", F.lit("\r")).alias("line"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
         )
-        return lines.where(F.col("line") != "")
 
     def _path_of(self, uri_name: Column) -> Column:
         name = F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
@@ -203,11 +203,11 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The unquoted fields of a line. Only lines with a quote pay for the regular expressions."""
+    """The unquoted fields of a line. Only lines with a quote pay for the regular expression."""
+    one_per_line = F.regexp_replace(F.concat(line, F.lit(",")), _QUOTED_OR_BARE_FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(_QUOTED), inner).otherwise(field)
 
-    quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+def _path_in(uri: str) -> PurePosixPath:
+    return PurePosixPath(unquote(urlsplit(uri).path))

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,10 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def uri(self) -> str:
+        """`qualified`, percent-encoded."""
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.qualified()).toUri().toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         system, path = self._resolve()
@@ -76,8 +82,11 @@ class Location:
             stream.close()
 
 
-def _shared_root(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without one."""
+def use_shared_folder(spark: SparkSession) -> Location:
+    """Point checkpoints at the folder named by `spark.checkpoint.dir`, and return that folder.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     with _setup_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -100,17 +109,32 @@ def _new_folder(parent: Location) -> Location:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage, which goes away when the application ends."""
-    return _new_folder(_shared_root(spark)).path
+    return _new_folder(use_shared_folder(spark)).path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it on shared storage, for results that several steps read whole."""
-    _shared_root(df.sparkSession)
+    use_shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, for large results of which later steps read a few columns each."""
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _through_parquet(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a stream does not pile up scratch files batch by batch."""
+    folder = _new_folder(use_shared_folder(df.sparkSession))
+    try:
+        yield _through_parquet(df, folder.path)
+    finally:
+        system, own_folder = folder._resolve()
+        system.cancelDeleteOnExit(own_folder)
+        system.delete(own_folder, True)
+
+
+def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

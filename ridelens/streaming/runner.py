@@ -1,5 +1,6 @@
 """Running a stream into tables, and replaying a stored table as a stream."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -51,8 +52,9 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str) -> Stream
 
 
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream, for backfills. Rows are dealt out evenly, so every trip spans the batches."""
-    spark, files_per_batch = table.sparkSession, max(1, table.rdd.getNumPartitions())
-    folder = f"{scratch_folder(spark)}/batches"
-    table.repartition(batches * files_per_batch).write.parquet(folder)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """A stored table as a stream of about `batches` batches, for backfills."""
+    spark, folder = table.sparkSession, f"{scratch_folder(table.sparkSession)}/batches"
+    rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return spark.readStream.load(folder, "parquet", table.schema, maxFilesPerTrigger=math.ceil(files / batches))

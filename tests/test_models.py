@@ -11,7 +11,7 @@ from ridelens.models.inputs import handle_invalid
 from ridelens.models.network_training import NetworkSettings
 from ridelens.models.reading_models import LogisticModel
 from ridelens.models.store import ModelStore, save_model
-from ridelens.models.trip_models import MODEL_KINDS, ForestModel, StackModel, NotFittedError, model_kind
+from ridelens.models.trip_models import MODEL_KINDS, ForestModel, NotFittedError, StackModel, model_kind
 from ridelens.operators.features import TRIP_FEATURES
 from ridelens.plans import training
 from ridelens.plans.evaluation_sql import TOP_SCORES
@@ -33,11 +33,14 @@ def test_a_trip_goes_left_at_the_threshold_and_invalid_values_count_as_zero(spar
     assert column(scored, "prediction", "bookingid") == pytest.approx([0.3, 0.6, 0.3, 0.3])
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark, small_folder, planted_inputs):
-    forest, trips = ModelStore(spark, small_folder).load("forest").forest, planted_inputs.drop("steps")
-    assert_same_rows(forest.score(trips, max_nodes=3000).toArrow(), forest.score(trips).toArrow())
+def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark, small_folder, planted_inputs, monkeypatch):
+    def scores_with_limit(nodes):
+        monkeypatch.setattr("ridelens.models.forest.MAX_NODES", nodes)
+        return ModelStore(spark, small_folder).load("forest").score_trips(planted_inputs.drop("steps")).toArrow()
+
+    assert_same_rows(scores_with_limit(3000), scores_with_limit(MAX_NODES))
     with pytest.raises(ValueError, match="alone has more"):
-        forest.score(trips, max_nodes=3)
+        scores_with_limit(3)
 
 
 def test_depth_is_limited_only_where_the_forest_could_outgrow_memory():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelens.models import network_training
-from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, forward, padded, split_layers
+from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, forward, infer, padded, sequences, split_layers
 from ridelens.models.network import Network
 from ridelens.models.network_training import NetworkSettings, train_network
 from ridelens.operators.metrics import auc
@@ -25,15 +25,23 @@ def test_the_network_has_1345_weights():
 
 def test_padding_goes_in_front_also_for_a_slice_of_a_batch():
     steps = pa.array([[9.0] * 16, [1.0] * 16 + [2.0] * 16, [3.0] * 3200]).slice(1)
-    first, second = padded(steps)[:, :, 0].tolist()
+    first, second = padded(sequences(steps))[:, 0].tolist()
     assert (first, second) == ([0] * 198 + [1, 2], [3] * 200)
 
 
+def test_leaving_out_shared_padding_changes_no_result():
+    random = np.random.default_rng(0)
+    weights, full = random.normal(0, 0.3, WEIGHT_COUNT), random.normal(size=3200)
+    for length in range(1, 201):
+        trip = random.normal(0, 0.1, length * 16)
+        assert infer(weights, [trip])[0][0] == pytest.approx(infer(weights, [trip, full])[0][0], abs=1e-12)
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    weights, trips, labels = random.normal(0, 0.2, WEIGHT_COUNT), random.normal(size=(3, 200, 16)), np.array([0, 1, 1])
-    trips[0, :150] = 0
-    keep = (random.random((3, 1, MERGED_UNITS)) > 0.2) / 0.8
+    weights, trips, labels = random.normal(0, 0.2, WEIGHT_COUNT), random.normal(size=(3, 16, 200)), np.array([0, 1, 1])
+    trips[0, :, :150] = 0
+    keep = (random.random((3, MERGED_UNITS, 1)) > 0.2) / 0.8
 
     def loss(at):
         logits = forward(split_layers(at), trips, keep).logits.ravel()
