@@ -55,7 +55,7 @@ def handle_invalid(trips: DataFrame, columns: Sequence[str], policy: str) -> Dat
     return trips.where(sound if policy == "skip" else F.when(sound, True).otherwise(complaint))
 
 
-def repeatable_layout(rows: DataFrame, count: int, key: str, least_rows: int = 30_000) -> DataFrame:
+def repeatable_layout(rows: DataFrame, count: int, key: str, least_rows: int = 6000) -> DataFrame:
     """Lay `count` rows out by their key alone, so that a seeded fit depends neither on storage nor on the cluster.
 
     A task is worth starting for `least_rows`. Beyond eight tasks, they first grow to `ROWS_PER_TASK`.

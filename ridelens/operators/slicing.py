@@ -27,9 +27,12 @@ DEFAULT_SLICE_ROWS = 30_000
 # every table that this module collects or broadcasts, as those hold a few values per slice.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 64
+# A page of marks has up to 2**PAGE_BITS entries, so that no row is joined to a long list.
+PAGE_BITS = 8
+# Up to this many keys of long groups are listed in a filter on the scan.
+MAX_LISTED_KEYS = 100
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_LISTED_KEYS = 100
 
 SLICE = "_slice"
 IS_COPY = "_is_copy"
@@ -86,18 +89,13 @@ class Slices:
         """Give each row its slice, and copy the rows next to a cut into the neighbouring slice."""
         if self.marks is None:
             return df
-        rows = _look_up(df, self.marks, self.by).withColumns({"_place": self._place(), "_passed": F.lit(0)})
-        # A binary search, one projection per step, counts the marks at or before each row.
-        for bit in reversed(range(self.most_marks.bit_length())):
-            further = f"_passed + {1 << bit}"
-            rows = rows.withColumn("_passed", F.expr(f"if(get(_marks, {further} - 1) <= _place, {further}, _passed)"))
 
         def slice_no(ahead: int) -> Column:
-            return F.expr(f"if(_marks IS NULL, 0, int((_passed + {ahead}) DIV {self._marks_per_cut}) + 1)")
+            return F.expr(f"if(_is_long, int((_passed + {ahead}) DIV {self._marks_per_cut}) + 1, 0)")
 
         first, own, last = slice_no(0), slice_no(self._marks_per_cut // 2), slice_no(self._marks_per_cut - 1)
-        rows = rows.withColumn(SLICE, F.explode(F.sequence(first, last)))
-        return rows.withColumn(IS_COPY, F.col(SLICE) != own).drop("_marks", "_place", "_passed")
+        rows = self._count_marks_passed(df).withColumn(SLICE, F.explode(F.sequence(first, last)))
+        return rows.withColumn(IS_COPY, F.col(SLICE) != own).drop("_is_long", "_passed")
 
     def drop_copies(self, rows: DataFrame) -> DataFrame:
         """Keep each row once, in its own slice."""
@@ -152,6 +150,26 @@ class Slices:
     def _marks_per_cut(self) -> int:
         return 3 if self.overlap else 1
 
+    def _count_marks_passed(self, df: DataFrame) -> DataFrame:
+        """Add `_is_long`, and as `_passed` the number of the group's marks at or before each row.
+
+        Rows look up one short page of marks at a time, from coarse to fine, and search it by halves.
+        """
+        rows = df.withColumns({"_place": self._place(), "_passed": F.lit(0)})
+        bits = self.most_marks.bit_length()
+        for skipped_bits in reversed(range(0, bits, PAGE_BITS)):
+            stride, span = 1 << skipped_bits, 1 << (skipped_bits + PAGE_BITS)
+            page = F.expr(f"filter(slice(_marks, _passed + 1, {span}), (mark, no) -> (no + 1) % {stride} = 0)")
+            starts = self.marks.withColumn("_passed", F.expr(f"explode(sequence(0, size(_marks), {span}))"))
+            pages = starts.select(*self.by, "_passed", page.alias("_page"))
+            rows = _look_up(rows, pages, [*self.by, "_passed"]).withColumn("_at", F.lit(0))
+            for bit in reversed(range(min(PAGE_BITS, bits - skipped_bits))):
+                further = f"_at + {1 << bit}"
+                rows = rows.withColumn("_at", F.expr(f"if(get(_page, {further} - 1) <= _place, {further}, _at)"))
+            found = {"_passed": F.expr(f"_passed + _at * {stride}"), "_is_long": F.isnotnull("_page")}
+            rows = rows.withColumns(found).drop("_page", "_at")
+        return rows.drop("_place")
+
     def _long_totals(self, rows: DataFrame, stats: Mapping[str, Column], per_slice: bool) -> DataFrame:
         """The `stats` of each long group (slice null) as `_long` and, if asked, the `_offset` of each slice.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.numeric import nan_to_null
 from ridelens.operators.slicing import lookup_join
 from ridelens.schema import ROW, TRIP, MissingColumnsError
-from ridelens.sources.storage import Location
+from ridelens.sources.storage import Location, input_files
 from ridelens.sources.tables import literal_table
 
 FILE = "file_path"
@@ -51,7 +51,7 @@ class CsvFiles:
     def file_paths(self) -> list[str]:
         """The files that are read, empty ones included, each as `<folder name>/<file name>`."""
         folder = _path_in(self._folder_uri)
-        names = [path.name for path in map(_path_in, self._text.inputFiles()) if path.parent == folder]
+        names = [path.name for path in map(_path_in, input_files(self._text)) if path.parent == folder]
         ordered = sorted(map(unquote, names) if self.escaped_names else names)
         return [self._prefix + name for name in ordered[: self.file_limit]]
 

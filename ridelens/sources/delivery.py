@@ -17,7 +17,7 @@ from ridelens.sources.versions import AppendTable
 
 log = logging.getLogger(__name__)
 
-FEATURES, LABELS = "features", "labels"
+FEATURES, LABELS, LANDED_READINGS = "features", "labels", "readings"
 
 
 def load_files(files: CsvFiles) -> DataFrame:
@@ -73,9 +73,11 @@ class DataFolder:
         return CsvFiles(self.spark, f"{self.path}/{LABELS}", [LABEL], escaped_names=self.escaped_names)
 
     def readings(self) -> DataFrame:
-        """The raw readings."""
+        """The raw readings: from CSV files, from a `LandingZone` at this path, or from the Parquet table."""
         if self._has(FEATURES):
             return load_files(self.feature_files())
+        if self._has(LANDED_READINGS):
+            return LandingZone(self.spark, self.path).readings()
         return read_table(self.spark, self.path, "readings")
 
     def labels(self) -> DataFrame:
@@ -101,7 +103,7 @@ class LandingZone:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._readings = AppendTable(spark, f"{path}/readings")
+        self._readings = AppendTable(spark, f"{path}/{LANDED_READINGS}")
         self._bad_lines = AppendTable(spark, f"{path}/bad_lines")
 
     def take(self, parsed: DataFrame, tag: str) -> None:

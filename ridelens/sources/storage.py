@@ -82,6 +82,11 @@ class Location:
             stream.close()
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """`df.inputFiles()` in one call to the JVM instead of two per file. Empty files are included."""
+    return df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", df._jdf.inputFiles()).split()
+
+
 def use_shared_folder(spark: SparkSession) -> Location:
     """Point checkpoints at the folder named by `spark.checkpoint.dir`, and return that folder.
 

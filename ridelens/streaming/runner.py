@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.sources.storage import scratch_folder
+from ridelens.sources.storage import input_files, scratch_folder
 from ridelens.sources.versions import KeyedTable
 
 
@@ -56,5 +56,5 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     spark, folder = table.sparkSession, f"{scratch_folder(table.sparkSession)}/batches"
     rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    files = len(input_files(spark.read.schema(table.schema).parquet(folder)))
     return spark.readStream.load(folder, "parquet", table.schema, maxFilesPerTrigger=math.ceil(files / batches))

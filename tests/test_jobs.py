@@ -87,7 +87,7 @@ def test_jobs_refuse_bad_input_before_any_work(spark, small_folder, tmp_path):
 
 def test_boosted_trees_score_every_reading(spark, planted_folder):
     data = read_dataset(spark, planted_folder)
-    scores, test_auc = reading_stack.score_readings(data, stable_side(), FEW_TREES)
+    scores, test_auc, _ = reading_stack.score_readings(data, stable_side(), FEW_TREES)
     rows = scores.collect()
     held_out = [row for row in rows if row.split != "train"]
     assert len(rows) == data.readings.count() and all(0 <= row.row_prob <= 1 for row in rows)

@@ -40,6 +40,13 @@ def test_sliced_windows_equal_plain_ones(spark, skewed, slice_rows, reach):
     assert_same_rows(sliced.toArrow(), skewed.withColumns(neighbours(plain, reach) | whole).toArrow())
 
 
+def test_the_size_of_a_page_of_marks_does_not_matter(skewed, tiny_slices, monkeypatch):
+    slices = Slices.plan(skewed, ["g"], ["at", "row_no"], overlap=1)
+    usual = slices.spread(skewed).toArrow()
+    monkeypatch.setattr(slicing, "PAGE_BITS", 2)
+    assert_same_rows(slices.spread(skewed).toArrow(), usual)
+
+
 def test_a_frozen_clock_is_still_shared_out(spark):
     rows = spark.range(300_000).select(
         F.when(F.col("id") < 100_000, 0).otherwise(F.floor(F.col("id") / 50)).alias("g"),

@@ -88,4 +88,5 @@ def test_each_file_is_taken_in_once_even_if_it_looks_old(spark, tmp_path):
     (tmp_path / "features" / "b.csv").write_text("Speed,bookingID\n2,1\n")
     os.utime(tmp_path / "features" / "b.csv", (10**9, 10**9))
     assert column(job().catch_up(), "speed") == [1, 2]
+    assert DataFolder(spark, str(tmp_path / "job")).readings().count() == 2
     assert LandingZone(spark, str(tmp_path / "job")).bad_lines().collect() == [("features/a.csv", "1,fast")]
