@@ -72,11 +72,13 @@ class TripTable:
         merged = self.table.find(f"delivery {name}")
         if merged is None:
             raise LookupError(f"no delivery named {name!r} has been merged")
-        before = self.table.read(as_of=merged.number - 1).select(TRIP, F.struct("*").alias("previous"))
-        named = self.table.spark.read.parquet(self._deliveries.find(merged.tag).path)
-        touched = trip_ids(named).withColumn("_touched", F.lit(True))
+        after = self.table.read(as_of=merged.number)
+        before = self.table.read(as_of=merged.number - 1) if self.table.live(merged.number - 1) else after.limit(0)
+        previous = before.select(TRIP, F.struct("*").alias("previous"))
+        delivered = self.table.spark.read.parquet(self._deliveries.find(merged.tag).path)
+        touched = trip_ids(delivered).withColumn("_touched", F.lit(True))
         action = F.when(F.isnull("previous"), "inserted").when(F.col("_touched"), "updated").otherwise("unchanged")
-        compared = self.table.read(as_of=merged.number).join(before, TRIP, "left").join(touched, TRIP, "left")
+        compared = after.join(previous, TRIP, "left").join(touched, TRIP, "left")
         return compared.withColumn("merge_action", action).drop("_touched")
 
     def _logged_readings_near(self, delivery: DataFrame) -> DataFrame:

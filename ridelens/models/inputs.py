@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import finite_or_null, finite_or_zero
-from ridelens.operators.enrich import reading_signals
-from ridelens.operators.features import feature_aggregates
-from ridelens.operators.sequences import last_steps
+from ridelens.operators.enrich import numbered_signals
+from ridelens.operators.features import aggregate_trips, trip_features
+from ridelens.operators.sequences import SEQUENCE_LENGTH, last_steps
 from ridelens.schema import TRIP
 
 VECTOR = "_vector"
@@ -28,10 +28,12 @@ def trip_inputs(readings: DataFrame, features: bool = True, steps: bool = True)
 
     `STEPS` holds the channel values of the trip's last readings, one step after the other, unpadded.
     """
-    aggregates = [F.count("*").alias("reading_rows"), *(feature_aggregates() if features else [])]
-    if steps:
-        aggregates.append(F.flatten(last_steps()).alias(STEPS))
-    return reading_signals(readings, numbered=steps).groupBy(TRIP).agg(*aggregates)
+    if not steps:
+        return trip_features(readings, F.count("*").alias("reading_rows"))
+    aggregates = F.max("trip_rows").alias("reading_rows"), F.flatten(last_steps()).alias(STEPS)
+    if not features:
+        return numbered_signals(readings, tail=SEQUENCE_LENGTH).groupBy(TRIP).agg(*aggregates)
+    return aggregate_trips(numbered_signals(readings), *aggregates)
 
 
 def feature_array(columns: Sequence[str]) -> Column:

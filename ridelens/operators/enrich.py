@@ -93,17 +93,25 @@ def enrich(
     return rows.select(*(name for name in rows.columns if name not in DERIVED_COLUMNS), *DERIVED_COLUMNS)
 
 
-def reading_signals(readings: DataFrame, numbered: bool = False) -> DataFrame:
-    """`enrich` without `sequence` and the trip-wide deviations, which cost long trips a further pass each.
+def reading_signals(readings: DataFrame) -> DataFrame:
+    """`enrich` without `sequence` and the trip-wide deviations, which cost long trips a further pass."""
+    rows, slices = slice_trips(readings, overlap=_reach(MODEL_SMOOTHING))
+    return slices.finish(_add_signals(_add_bias(rows, slices), slices))
+
 
-    If `numbered`, each reading also gets its `place` among the `trip_rows` readings of its trip.
+def numbered_signals(readings: DataFrame, tail: int | None = None) -> DataFrame:
+    """`reading_signals` with each reading's `place` among the `trip_rows` readings of its trip.
+
+    With `tail`, readings before the last `tail` of a trip may be left out. They still count for its bias.
     """
     rows, slices = slice_trips(readings, overlap=_reach(MODEL_SMOOTHING))
-    rows = _add_bias(rows, slices, {"trip_rows": F.count("*")}, "place") if numbered else _add_bias(rows, slices)
-    return slices.finish(_add_signals(rows, slices, MODEL_SMOOTHING, "half_turn"))
+    rows = slices.annotate(rows, _bias_estimates(rows) | {"trip_rows": F.count("*")}, "place", tail)
+    return slices.finish(_add_signals(rows, slices))
 
 
-def _add_signals(rows: DataFrame, slices: Slices, smoothing: int, wrap: str) -> DataFrame:
+def _add_signals(
+    rows: DataFrame, slices: Slices, smoothing: int = MODEL_SMOOTHING, wrap: str = "half_turn"
+) -> DataFrame:
     rows = rows.withColumns(_gravity(slices.window, smoothing) | _changes(slices.window))
     return _add_rates(_add_motion(_add_rotation(slices.drop_copies(rows))), wrap)
 
@@ -126,12 +134,12 @@ def _changes(window: WindowSpec) -> dict[str, Column]:
     return changes | {"accuracy_sum": nan_to_null(F.coalesce(accuracy + previous, accuracy, previous))}
 
 
-def _add_bias(
-    rows: DataFrame, slices: Slices, more: Mapping[str, Column] | None = None, position: str | None = None
-) -> DataFrame:
-    absent = {bias: F.avg(axis) for axis, bias in zip(GYRO, GYRO_BIAS) if not has_column(rows, bias)}
-    annotated = slices.annotate(rows, absent | dict(more or {}), position)
-    return annotated.withColumns({bias: nan_to_null(bias) for bias in GYRO_BIAS})
+def _bias_estimates(rows: DataFrame) -> dict[str, Column]:
+    return {bias: F.avg(axis) for axis, bias in zip(GYRO, GYRO_BIAS) if not has_column(rows, bias)}
+
+
+def _add_bias(rows: DataFrame, slices: Slices) -> DataFrame:
+    return slices.annotate(rows, _bias_estimates(rows))
 
 
 def _add_trip_wide(rows: DataFrame, slices: Slices, spreads: Mapping[str, str], sequence: bool) -> DataFrame:
@@ -146,7 +154,8 @@ def _add_rotation(rows: DataFrame) -> DataFrame:
         name: nan_to_null(name) if has_column(rows, name) else residual(axis, bias)
         for axis, bias, name in zip(GYRO, GYRO_BIAS, GYRO_FILTERED)
     }
-    return rows.withColumns(filtered).withColumn("gyro_filtered_magnitude", magnitude(*GYRO_FILTERED))
+    biases = {bias: nan_to_null(bias) for bias in GYRO_BIAS}
+    return rows.withColumns(biases | filtered).withColumn("gyro_filtered_magnitude", magnitude(*GYRO_FILTERED))
 
 
 def _add_motion(rows: DataFrame) -> DataFrame:

@@ -62,17 +62,12 @@ def _timing_aggregates() -> dict[str, Column]:
     }
 
 
-def feature_aggregates() -> list[Column]:
-    """The aggregates that reduce a trip's enriched readings to `TRIP_FEATURES`."""
+def aggregate_trips(enriched: DataFrame, *more: Column) -> DataFrame:
+    """One row per trip of enriched readings with its 18 `TRIP_FEATURES` and any `more` aggregates."""
     maxima = {f"{signal}_max": F.max(signal) for signal in MAX_SIGNALS}
     spreads = {f"{signal}_std": spread(signal) for signal in STD_SIGNALS}
     aggregates = maxima | spreads | _timing_aggregates()
-    return [aggregates[name].alias(name) for name in TRIP_FEATURES]
-
-
-def aggregate_trips(enriched: DataFrame, *more: Column) -> DataFrame:
-    """One row per trip of enriched readings with its 18 `TRIP_FEATURES` and any `more` aggregates."""
-    return enriched.groupBy(TRIP).agg(*feature_aggregates(), *more)
+    return enriched.groupBy(TRIP).agg(*(aggregates[name].alias(name) for name in TRIP_FEATURES), *more)
 
 
 def trip_features(readings: DataFrame, *more: Column) -> DataFrame:

@@ -34,23 +34,30 @@ class TotalOrder:
 
     def accumulate(self, amounts: Mapping[str, Column]) -> dict[str, float]:
         """Add the running total of each non-null amount to `rows` and return the grand totals."""
-        per_range = self.rows.groupBy(RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        totals, offsets = dict.fromkeys(amounts, 0), []
-        for sums in sorted(per_range.collect()):
-            offsets.append((sums[RANGE], *totals.values()))
-            totals = {name: totals[name] + sums[name] for name in amounts}
-        # One row per shuffle partition.
-        before = F.broadcast(literal_table(self.rows.sparkSession, offsets, per_range.schema.simpleString()))
-        running = {name: F.col(name) + F.sum(amount).over(self._so_far) for name, amount in amounts.items()}
-        self.rows = self.rows.join(before, RANGE).withColumns(running)
+        rows, totals = _with_offsets(self.rows, amounts)
+        self.rows = rows.withColumns({name: F.col(name) + F.sum(amounts[name]).over(self._so_far) for name in amounts})
         return totals
 
 
 def with_rank(df: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    ordered = TotalOrder(df, *order)
-    ordered.accumulate({name: F.lit(1)})
-    return ordered.rows.drop(RANGE)
+    """Sort the table and number its rows from 1."""
+    # Spark's row ids count the rows of a partition from 0 in their lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1
+    ordered = checkpoint(in_ranges(df, *order).sortWithinPartitions(*order).withColumn("_place", place))
+    rows, _ = _with_offsets(ordered, {name: F.lit(1)})
+    return rows.withColumn(name, F.col(name) + F.col("_place")).drop(RANGE, "_place")
+
+
+def _with_offsets(rows: DataFrame, amounts: Mapping[str, Column]) -> tuple[DataFrame, dict[str, float]]:
+    """Give each row the sum of each amount over all earlier ranges; also returns the grand totals."""
+    per_range = rows.groupBy(RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    totals, offsets = dict.fromkeys(amounts, 0), []
+    # There is one row per shuffle partition to gather and to broadcast.
+    for sums in sorted(per_range.collect()):
+        offsets.append((sums[RANGE], *totals.values()))
+        totals = {name: totals[name] + sums[name] for name in amounts}
+    before = literal_table(rows.sparkSession, offsets, per_range.schema.simpleString())
+    return rows.join(F.broadcast(before), RANGE), totals
 
 
 def order_statistic(df: DataFrame, value: Column, rank_among: Callable[[int], int]) -> int | None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.motion import magnitude
 from ridelens.functions.numeric import nan_to_null
+from ridelens.operators.ranking import with_rank
 from ridelens.operators.slicing import Slices
 from ridelens.schema import ACCELERATION, GYRO, READING_COLUMNS, ROW, SENSORS, TRIP, has_column, require_columns
 
@@ -59,8 +60,7 @@ def sort_readings(readings: DataFrame) -> DataFrame:
 
 def one_trip(readings: DataFrame, booking_id: int | None) -> DataFrame:
     """The readings of one trip in order, numbered as `place`; none for an unknown trip."""
-    rows, slices = slice_trips(readings.where(F.col(TRIP) == booking_id))
-    return slices.finish(slices.annotate(rows, {}, position="place")).orderBy("place")
+    return with_rank(clean_readings(readings).where(F.col(TRIP) == booking_id), "place", *_ascending(readings))
 
 
 def largest_trip(readings: DataFrame) -> int | None:
@@ -81,7 +81,7 @@ def first_readings(readings: DataFrame, n: int = 5) -> DataFrame:
 def last_readings(readings: DataFrame, n: int) -> DataFrame:
     """The last `n` readings of every trip, with their `place` in it."""
     rows, slices = slice_trips(readings)
-    placed = slices.finish(slices.annotate(rows, {"_size": F.count("*")}, position="place"))
+    placed = slices.finish(slices.annotate(rows, {"_size": F.count("*")}, position="place", tail=n))
     return placed.where(F.col("place") > F.col("_size") - n).drop("_size")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.operators.enrich import reading_signals
+from ridelens.operators.enrich import numbered_signals
 from ridelens.schema import TRIP
 
 SEQUENCE_LENGTH = 200
@@ -40,7 +40,7 @@ def scale_channels(enriched: DataFrame) -> DataFrame:
 
 
 def last_steps(length: int = SEQUENCE_LENGTH) -> Column:
-    """Aggregate over `reading_signals(..., numbered=True)`: a trip's last `length` scaled readings, in order.
+    """Aggregate over `numbered_signals`: a trip's last `length` scaled readings, in order.
 
     Earlier readings never enter the buffer, so it stays small for a trip of any size. The steps are
     not padded, which keeps short trips cheap to store and to hand to Python.
@@ -52,7 +52,7 @@ def last_steps(length: int = SEQUENCE_LENGTH) -> Column:
 
 def trip_sequences(readings: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """One `length` by 16 `matrix` per trip, padded in front with zeros; `kept_readings` counts real steps."""
-    trips = reading_signals(readings, numbered=True).groupBy(TRIP).agg(last_steps(length).alias("steps"))
+    trips = numbered_signals(readings, tail=length).groupBy(TRIP).agg(last_steps(length).alias("steps"))
     kept = F.size("steps")
     padding = F.array_repeat(F.array_repeat(F.lit(0.0), len(CHANNELS)), length - kept)
     return trips.select(TRIP, kept.alias("kept_readings"), F.concat(padding, "steps").alias("matrix"))

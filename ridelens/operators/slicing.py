@@ -105,11 +105,14 @@ class Slices:
         """Remove the copies and helper columns that `spread` added."""
         return self.drop_copies(rows).drop(SLICE, IS_COPY)
 
-    def annotate(self, rows: DataFrame, stats: Mapping[str, Column], position: str | None = None) -> DataFrame:
+    def annotate(
+        self, rows: DataFrame, stats: Mapping[str, Column], position: str | None = None, tail: int | None = None
+    ) -> DataFrame:
         """Put aggregates of the whole group on each row and, as column `position`, its place there from 1.
 
         Short groups take all from the window. Long ones get their aggregates, and the number of rows
-        before each slice, from a pre-aggregated pass that runs right away.
+        before each slice, from a pre-aggregated pass that runs right away. A caller that needs only
+        the last `tail` positions may say so; slices without any of them are then not even shuffled.
         """
         window = self.window
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -126,10 +129,12 @@ class Slices:
             is_long = F.col(SLICE) > 0
             columns = {name: F.when(is_long, F.col("_long")[name]).otherwise(own) for name, own in columns.items()}
         if position:
-            rows = _look_up(rows, totals.select(*self._partition, "_offset"), self._partition)
+            rows = _look_up(rows, totals.select(*self._partition, "_offset", "_later"), self._partition)
+            if tail is not None:
+                rows = rows.where(F.coalesce("_later", F.lit(0)) < tail)
             so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             columns[position] = F.coalesce("_offset", F.lit(0)) + F.count_if(~F.col(IS_COPY)).over(so_far)
-        return rows.withColumns(columns).drop("_long", "_offset")
+        return rows.withColumns(columns).drop("_long", "_offset", "_later")
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str) -> DataFrame:
         """Join rows to a table with one row per group, which may be of any size.
@@ -171,7 +176,7 @@ class Slices:
         return rows.drop("_place")
 
     def _long_totals(self, rows: DataFrame, stats: Mapping[str, Column], per_slice: bool) -> DataFrame:
-        """The `stats` of each long group (slice null) as `_long` and, if asked, the `_offset` of each slice.
+        """The `stats` of each long group (slice null) as `_long` and, if asked, the rows before and after each slice.
 
         One pass gives both. It runs here and now, so that later actions do not repeat it.
         """
@@ -180,9 +185,12 @@ class Slices:
         levels = [self.by, self._partition] if per_slice else [self.by]
         totals = long_rows.groupingSets(levels, *self._partition).agg(packed.alias("_long"))
         if per_slice:
-            in_order = Window.partitionBy(*self.by).orderBy(F.asc_nulls_last(SLICE))
+            size = F.sum(F.when(F.isnotnull(SLICE), F.col("_long._rows")))
+            in_order = Window.partitionBy(*self.by).orderBy(SLICE)
             earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-            totals = totals.withColumn("_offset", F.sum("_long._rows").over(earlier))
+            up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            later = size.over(Window.partitionBy(*self.by)) - size.over(up_to_here)
+            totals = totals.withColumns({"_offset": size.over(earlier), "_later": later})
         return rows.sparkSession.createDataFrame(_collect(totals))
 
     def _place(self) -> Column:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and training loops run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Trip profiles keep some 110 running values; by default Spark compiles aggregates of up to 100.
+    "spark.sql.codegen.maxFields": "200",
     # Recording a Python call site for every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ with its own file's header. Quoted fields may hold commas and doubled quotes, bu
 """
 
 import operator
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.numeric import nan_to_null
 from ridelens.operators.slicing import lookup_join
 from ridelens.schema import ROW, TRIP, MissingColumnsError
-from ridelens.sources.storage import Location, input_files
+from ridelens.sources.storage import Location, checkpoint, input_files
 from ridelens.sources.tables import literal_table
 
 FILE = "file_path"
@@ -28,8 +29,7 @@ IS_HEADER = "is_header"
 _QUOTED_OR_BARE_FIELD = r' *+"((?:[^"]++|"")*+)" *+,|([^,]*+),'
 _INTEGER = r" *[+-]?\d+ *"
 _NUMBER_OR_MISSING = r" *(?i:[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|na|null)? *"
-# Digits, exponents and the signs + , - . / that precede the digits in ASCII.
-_PLAIN_LINE = r"^[+-9]*+(?:[eE][+-9]*+)*+\z"
+_PLAIN_LINE = r"^[-+.,0-9eE]*+\z"
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,27 @@ class CsvFiles:
         keeps its text in `bad_line` if it has more fields than its header, no 64-bit trip id, or a word
         for a number. `row_no` is a struct that sorts by file name and then by line.
         """
+        return self._parse(lines, self._headers(lines))
+
+    def audit(self) -> DataFrame:
+        """One row per file: its good and bad lines, its trips, and how its header departs from the schema."""
+        headers = checkpoint(self._headers(self._chosen_lines))
+        counts = _line_counts(self._parse(self._chosen_lines, headers))
+        files = literal_table(self.spark, zip(self.file_paths()), f"{FILE} string")
+        found = files.join(counts, FILE, "left").join(headers, FILE, "left").fillna(0)
+        names, expected = F.coalesce("names", F.array()), F.lit([TRIP, *self.columns])
+        unknown = F.filter(names, lambda name: ~F.array_contains(expected, name))
+        return found.select(
+            *counts.columns,
+            F.sort_array(F.array_except(expected, names)).alias("missing_columns"),
+            F.sort_array(F.transform(unknown, F.lower)).alias("unknown_columns"),
+            (names == expected).alias("standard_header"),
+        )
+
+    def _parse(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         wanted = (TRIP, *self.columns)
         places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
-        layouts = self._headers(lines).select(
+        layouts = headers.select(
             "file", FILE, F.xxhash64("header").alias("header"), F.size("names").alias("width"), places.alias("places")
         )
         matched = lookup_join(_numbered(lines), layouts, ["file"], "left").withColumn("fields", _fields(F.col("line")))
@@ -110,29 +128,6 @@ class CsvFiles:
             (F.col("bad") & F.xxhash64("line").eqNullSafe(F.col("header"))).alias(IS_HEADER),
         )
 
-    def audit(self) -> DataFrame:
-        """One row per file: its good and bad lines, its trips, and how its header departs from the schema."""
-        good, names, expected = F.col(BAD_LINE).isNull(), F.col("names"), F.lit([TRIP, *self.columns])
-        per_trip = self.scan().groupBy(FILE, F.when(good, F.col(TRIP)).alias(TRIP)).agg(
-            F.count("*").alias("lines"), F.max(F.col(IS_HEADER).cast("int")).alias("headers")
-        )
-        counts = per_trip.groupBy(FILE).agg(
-            F.sum(F.when(F.col(TRIP).isNotNull(), F.col("lines"))).alias("good_lines"),
-            F.sum(F.when(F.col(TRIP).isNull(), F.col("lines") - F.col("headers"))).alias("bad_lines"),
-            F.count(TRIP).alias("trips"),
-        )
-        files = literal_table(self.spark, zip(self.file_paths()), f"{FILE} string")
-        found = files.join(counts, FILE, "left").join(self._headers(self._chosen_lines), FILE, "left").fillna(0)
-        return found.withColumn("names", F.coalesce(names, F.array())).select(
-            FILE,
-            "good_lines",
-            "bad_lines",
-            "trips",
-            F.sort_array(F.array_except(expected, names)).alias("missing_columns"),
-            F.sort_array(F.filter(names, lambda name: ~F.array_contains(expected, name))).alias("unknown_columns"),
-            (names == expected).alias("standard_header"),
-        )
-
     @cached_property
     def _is_file(self) -> bool:
         return Location(self.spark, self.path).is_file()
@@ -182,7 +177,7 @@ class CsvFiles:
         """Each file's first line, looked for in its first split, with the lower-cased `names` in it."""
         beginnings = _numbered(lines.where(F.col("block") == 0))
         first = beginnings.groupBy("file").agg(F.min_by("line", "line_id").alias("header"))
-        names = F.transform(_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
+        names = F.transform(_fields(F.col("header")), lambda name: _ascii_lower(F.trim(name)))
         return first.withColumns({FILE: self._path_of(F.col("file")), "names": names})
 
 
@@ -197,6 +192,19 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select(FILE, BAD_LINE).dropna().exceptAll(headers)
 
 
+def _line_counts(parsed: DataFrame) -> DataFrame:
+    good = F.isnull(BAD_LINE)
+    per_trip = parsed.groupBy(FILE, F.when(good, F.col(TRIP)).alias(TRIP)).agg(
+        F.count_if(good).alias("good"),
+        (F.count_if(~good) - F.max(F.col(IS_HEADER).cast("int"))).alias("bad"),
+    )
+    return per_trip.groupBy(FILE).agg(
+        F.sum("good").alias("good_lines"),
+        F.sum("bad").alias("bad_lines"),
+        F.count(TRIP).alias("trips"),
+    )
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Ids that rise through each split. Taken straight from the scan, they are the same on a retry."""
     return lines.withColumn("line_id", F.monotonically_increasing_id())
@@ -209,5 +217,10 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def _ascii_lower(text: Column) -> Column:
+    """Enough to match declared names, and spares each executor the seconds that loading Unicode case tables takes."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _path_in(uri: str) -> PurePosixPath:
     return PurePosixPath(unquote(urlsplit(uri).path))

@@ -21,7 +21,7 @@ AWKWARD_FILES = {
         ["\N{BYTE ORDER MARK}", HEADER, "", "1,5,20,1,9,1,0,0,0,0,4", HEADER, "1,NA,null,NaN,nan,,Null,0,0,1,", ""]
     ),
     "features/_reordered.csv": "\n".join(
-        ['Speed,note,"BOOKINGID", second ', '3,"a, ""b""",1,2', '" 4 ", größe 再送 ,+2, 6.', "1e1,,2,.5E+1", ""]
+        ['Speed,NÖte,"BOOKINGID", second ', '3,"a, ""b""",1,2', '" 4 ", größe 再送 ,+2, 6.', "1e1,,2,.5E+1", ""]
     ),
     "features/a b+c%20d:é.csv": "\n".join(
         ["bookingid,speed,speed", "3,1,2", "3,1,2,3", "3", ",5", "3,fast", "3,inf", "3,1d", "3,0x1p3", "   ", "3.0,1"]

@@ -38,6 +38,12 @@ def test_only_touched_trips_are_written_and_only_once(spark, open_table, monday)
     ]
 
 
+def test_a_table_can_start_from_a_delivery(spark, tmp_path, monday):
+    table = TripTable(spark, str(tmp_path), speeds_in_input_order)
+    table.merge(monday, "monday")
+    assert [row.merge_action for row in table.merge_report("monday").collect()] == ["inserted"] * 2
+
+
 def test_a_merge_that_stopped_midway_can_be_run_again(open_table, monday, monkeypatch):
     open_table().build()
     with monkeypatch.context() as broken, pytest.raises(TypeError):

@@ -95,6 +95,16 @@ def test_boosted_trees_score_every_reading(spark, planted_folder):
     assert test_auc > 0.95
 
 
+def test_the_two_stage_model_copes_with_awkward_tables(spark, awkward_folder):
+    scores, _, test_auc = reading_stack.score_trips(read_dataset(spark, awkward_folder), stable_side(), FEW_TREES)
+    rows = scores.collect()
+    held_out = [row for row in rows if row.split != "train"]
+    assert len(rows) == 38
+    assert all(0 < row.prediction < 1 and 1 > row.val_1 >= row.val_5 >= 0 for row in rows)
+    expected = pairwise_auc([row.label for row in held_out], [row.prediction for row in held_out])
+    assert test_auc == pytest.approx(expected)
+
+
 def test_the_comparison_publishes_what_its_aucs_follow_from(spark, planted_folder, tmp_path):
     tables = compare_models(spark, planted_folder, str(tmp_path), SMALL_FOREST, boosting_settings=FEW_TREES)
     summary, predictions, curves, bins = (table.toPandas().set_index("model") for table in tables.values())

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ridelens.operators.readings import one_trip
+from ridelens.operators.readings import largest_trip, one_trip
 from ridelens.operators.sampling import split_trips
 from ridelens.plans import evaluation, exploration, scoring, signals, trips
 from ridelens.sources.tables import read_dataset, read_table
@@ -53,7 +53,13 @@ def test_scores_are_never_ordered_in_one_task(spark, small_folder, query):
 def test_scans_read_only_what_is_needed(spark, small_folder):
     shares = exploration.label_share_by_duration(spark, small_folder)
     assert "struct<bookingid:bigint,second:double>" in physical_plan(shares)
-    assert "EqualTo(bookingid,7)" in physical_plan(one_trip(read_table(spark, small_folder, "readings"), 7))
+
+
+def test_a_lookup_filters_in_the_scan(spark, small_folder, monkeypatch):
+    # Ranking checkpoints its input, which would hide the scan from the plan.
+    monkeypatch.setattr("ridelens.operators.ranking.checkpoint", lambda df: df)
+    trip = largest_trip(read_table(spark, small_folder, "readings"))
+    assert f"EqualTo(bookingid,{trip})" in physical_plan(one_trip(read_table(spark, small_folder, "readings"), trip))
 
 
 def test_a_split_filters_readings_without_joining_them(spark, small_folder):

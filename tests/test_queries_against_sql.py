@@ -111,7 +111,7 @@ def results(request, spark):
         with settings(session, INPUTS[folder]):
             return query(session, folders[folder]).toArrow()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {(case["query"], case["folder"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -40,6 +40,14 @@ def test_sliced_windows_equal_plain_ones(spark, skewed, slice_rows, reach):
     assert_same_rows(sliced.toArrow(), skewed.withColumns(neighbours(plain, reach) | whole).toArrow())
 
 
+def test_slices_before_the_wanted_tail_are_left_out(skewed, tiny_slices):
+    slices = Slices.plan(skewed, ["g"], ["at", "row_no"])
+    rows = slices.annotate(slices.spread(skewed), {"size": F.count("*")}, position="place", tail=20).where("g = 1")
+    places = sorted((row.place, row.size) for row in rows.collect())
+    assert places[-20:] == [(place, 900) for place in range(881, 901)]
+    assert len(places) < 20 + 8
+
+
 def test_the_size_of_a_page_of_marks_does_not_matter(skewed, tiny_slices, monkeypatch):
     slices = Slices.plan(skewed, ["g"], ["at", "row_no"], overlap=1)
     usual = slices.spread(skewed).toArrow()
