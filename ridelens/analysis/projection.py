@@ -84,11 +84,12 @@ def cluster_trips(
 ) -> DataFrame:
     """Replace `columns` by the trip's k-means `cluster_no` and its `distance` to that cluster's centre.
 
-    Clusters are numbered in the order of their smallest trip ids.
+    Clusters are numbered in the order of their smallest trip ids. Without two distinct points there is one.
     """
     trips = standardized.withColumn(VECTOR, feature_vector(columns))
-    count = trips.count()
-    if not count:
+    point = F.array(*columns)
+    count, differ = trips.agg(F.count("*"), F.min(point) < F.max(point)).first()
+    if not differ:
         return standardized.drop(*columns).withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
     means = KMeans(featuresCol=VECTOR, predictionCol="_found", k=k, seed=seed, initSteps=5, tol=0.0)
     model = means.setMaxIter(MAX_KMEANS_PASSES).fit(repeatable_layout(trips, count, TRIP))

@@ -4,6 +4,7 @@ Spark ML grows the trees. Turning them into a table gives freshly fitted and imp
 storage format and one way of scoring.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from ridelens.models.inputs import VECTOR, feature_array, feature_vector, repeatable_layout
 from ridelens.schema import LABEL, PREDICTION, TRIP, require_columns
 from ridelens.sources.storage import checkpoint, scratch_folder
+from ridelens.sources.tables import literal_table
+
+log = logging.getLogger(__name__)
 
 NODE_COLUMNS = ("tree_no", "node_no", "feature_no", "threshold", "left_no", "right_no", "leaf_value")
 NODE_SCHEMA = ", ".join(f"{name} {'bigint' if name.endswith('_no') else 'double'}" for name in NODE_COLUMNS)
@@ -60,9 +64,11 @@ class Forest:
         hold the share of unsafe trips. Spark's classifier would merge sibling leaves that favour the
         same class, and so blur the very probabilities by which trips are ranked.
         """
+        spark = labelled.sparkSession
         count = require_columns(labelled, (*features, LABEL), "training trips").count()
         if not count:
-            raise ValueError("there are no labelled trips to fit a forest on")
+            log.warning("there are no labelled trips to learn from; the forest gives every trip even odds")
+            return cls(tuple(features), literal_table(spark, [(0, 0, LEAF, 0.0, LEAF, LEAF, 0.5)], NODE_SCHEMA))
         grower = RandomForestRegressor(
             featuresCol=VECTOR,
             numTrees=settings.trees,
@@ -74,7 +80,6 @@ class Forest:
         )
         # Weighing the splits of many trees is work enough to share out even when trips are few.
         examples = repeatable_layout(labelled.select(TRIP, LABEL, feature_vector(features)), count, TRIP, 300)
-        spark = labelled.sparkSession
         path = f"{scratch_folder(spark)}/forest"
         grower.fit(examples).save(path)
         is_leaf = F.col("nodeData.leftChild") == LEAF

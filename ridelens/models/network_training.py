@@ -99,7 +99,8 @@ def train_network(
     census = trips.agg(F.count_if(learned), F.count_if(~learned), F.bit_xor(F.xxhash64(TRIP, LABEL, STEPS)))
     fit_trips, holdout_trips, digest = census.first()
     if not fit_trips:
-        raise ValueError("there are too few labelled trips to fit a network on")
+        log.warning("there are too few labelled trips to learn from; the network gives every trip even odds")
+        return Training(Network(np.zeros(WEIGHT_COUNT)), fit_trips, holdout_trips, [], settings)
     journal = _Journal(labelled.sparkSession, state_path, {**asdict(settings), "epochs": None, "trips": digest})
     state, epochs = journal.last() or (_initial_state(settings.seed), [])
 

@@ -56,7 +56,7 @@ def _with_offsets(rows: DataFrame, amounts: Mapping[str, Column]) -> tuple[DataF
     for sums in sorted(per_range.collect()):
         offsets.append((sums[RANGE], *totals.values()))
         totals = {name: totals[name] + sums[name] for name in amounts}
-    before = literal_table(rows.sparkSession, offsets, per_range.schema.simpleString())
+    before = literal_table(rows.sparkSession, offsets, per_range.schema)
     return rows.join(F.broadcast(before), RANGE), totals
 
 

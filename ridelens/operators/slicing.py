@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelens.schema import ROW, has_column
+from ridelens.sources.tables import literal_table
 
 SLICE_ROWS_SETTING = "spark.ridelens.sliceRows"
 DEFAULT_SLICE_ROWS = 30_000
@@ -240,13 +241,13 @@ def _find_long_groups(df: DataFrame, by: Sequence[str], least_step: int = 1) ->
     step = max(min(SAMPLES_PER_SLICE, slice_rows), least_step)
     fraction = min(1.0, step / slice_rows)
     sizes = df.select(*by).sample(fraction, seed=0).groupBy(*by).agg((F.count("*") / step).alias("_slices"))
-    longest = _collect(sizes.where("_slices >= 2").orderBy(F.desc("_slices")).limit(MAX_SLICES))
-    if not longest.num_rows:
+    longest = sizes.where("_slices >= 2").orderBy(F.desc("_slices")).take(MAX_SLICES)
+    if not longest:
         return None, step, fraction
     # Once slices have grown by this factor, any group beyond the limit above fits into a single one.
-    growth = max(1.0, pc.sum(longest["_slices"]).as_py() / MAX_SLICES)
-    slices = F.ceil(F.col("_slices") / growth).cast("int")
-    return df.sparkSession.createDataFrame(longest).withColumn("_slices", slices), step, fraction / growth
+    growth = max(1.0, sum(group["_slices"] for group in longest) / MAX_SLICES)
+    long = literal_table(df.sparkSession, longest, sizes.schema)
+    return long.withColumn("_slices", F.ceil(F.col("_slices") / growth).cast("int")), step, fraction / growth
 
 
 def _repeat_per_slice(per_group: DataFrame, long: DataFrame, by: Sequence[str]) -> DataFrame:

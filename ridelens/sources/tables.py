@@ -29,8 +29,8 @@ def read_dataset(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(read_table(spark, folder, "readings"), read_table(spark, folder, "trip_labels"))
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of fixed rows, such as report lines, as a table that needs no Python worker to scan."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

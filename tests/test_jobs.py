@@ -85,6 +85,20 @@ def test_jobs_refuse_bad_input_before_any_work(spark, small_folder, tmp_path):
     assert not Path(output).exists()
 
 
+def test_training_without_both_labels_publishes_nothing(spark, tmp_path):
+    readings, labels = planted_trips(6)
+    with pytest.raises(ValueError, match="both safe and unsafe"):
+        train(spark, "cnn", write_as_tables(tmp_path / "tables", readings, labels[:1]), str(tmp_path / "model"))
+    assert not (tmp_path / "model").exists()
+
+
+@pytest.mark.parametrize("job", [training.train_network_job, training.train_stack_job, training.reading_stack_job])
+def test_queries_on_unlabelled_trips_give_even_odds(spark, tmp_path, job):
+    readings, labels = planted_trips(6)
+    rows = job(spark, write_as_tables(tmp_path, readings, labels[:0])).collect()
+    assert [(row.label, row.prediction, row[-1]) for row in rows] == [(None, 0.5, None)] * 6
+
+
 def test_boosted_trees_score_every_reading(spark, planted_folder):
     data = read_dataset(spark, planted_folder)
     scores, test_auc, _ = reading_stack.score_readings(data, stable_side(), FEW_TREES)

@@ -109,6 +109,7 @@ def test_many_shards_and_legs_still_learn(planted_inputs, monkeypatch):
     assert auc(result.network.score(planted_inputs.where(F.col("bookingid") >= FIRST_TRIP + 319))) > 0.9
 
 
-def test_training_needs_trips(planted_inputs):
-    with pytest.raises(ValueError, match="too few labelled trips"):
-        train_network(planted_inputs.where(F.col("bookingid") == FIRST_TRIP))
+def test_a_single_trip_teaches_nothing(planted_inputs, caplog):
+    result = train_network(planted_inputs.where(F.col("bookingid") == FIRST_TRIP))
+    assert (result.fit_trips, result.holdout_trips, result.epochs) == (0, 1, [])
+    assert "too few labelled trips" in caplog.text
