@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _setup_lock = threading.Lock()
 
 
@@ -141,5 +142,5 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _through_parquet(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+    df.write.options(**_SCRATCH_FORMAT).parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
