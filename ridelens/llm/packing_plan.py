@@ -15,13 +15,13 @@ from numpy.lib.stride_tricks import as_strided
 Configuration = tuple[int, ...]
 
 # One step covers at most this share of the pieces of any length.
-STEP = 0.25
+STEP = 0.5
 # Covering all pieces of a length multiplies its price by exp(-PRICE_DECAY).
-PRICE_DECAY = 0.05
+PRICE_DECAY = 0.002
 # Prices start as this power of the length: long pieces are the harder ones to place.
-PRICE_POWER = 1.1
+PRICE_POWER = 1.005
 # A table of knapsack values is used for as long as it leads to configurations this close to its optimum.
-PRICING_SLACK = 0.01
+PRICING_SLACK = 0.0003
 
 
 def plan_sequences(histogram: np.ndarray) -> dict[Configuration, int]:
