@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,6 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of shuffle partitions in the session of a table."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `step` on all items at once, so that the tail of one Spark action does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:
