@@ -82,7 +82,8 @@ class TextEncoder:
         opens[:-2] = ~not_space(data[:-1]) & (data[1:] > 32)
         for lead in _SPACE_LEADS:
             opens[:-2] &= data[1:] != lead
-        opens[offsets] = True
+        # What follows the last byte of a text is another text.
+        opens[offsets - 1], opens[offsets] = False, True
         cuts = np.flatnonzero(opens)
         words = to_binary(data, cuts).dictionary_encode()
         return gather(self._memo(words.dictionary), numbers(words.indices), np.searchsorted(cuts, offsets), TOKEN)
