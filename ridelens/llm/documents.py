@@ -57,11 +57,6 @@ def text_bytes(df: DataFrame, column: str = TEXT) -> int:
     return df.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + ROW_BYTES)).first()[0] or 0
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def blocks(batches: Iterable[pa.RecordBatch], limit: int = MEGABYTE, column: str = TEXT) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches that end as soon as they hold `limit` bytes of `column`. No row is cut."""
     pending, room = [], limit

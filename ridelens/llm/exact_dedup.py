@@ -19,20 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import flat, from_binary, numbers, to_binary
-from ridelens.llm.documents import (
-    ID,
-    MEGABYTE,
-    ROW_BYTES,
-    TEXT,
-    arrow_schema,
-    identified,
-    ids_and_texts,
-    map_blocks,
-    shuffle_partitions,
-)
+from ridelens.llm.documents import ID, MEGABYTE, ROW_BYTES, TEXT, arrow_schema, identified, ids_and_texts, map_blocks
 from ridelens.llm.words import SPACE, not_space
 from ridelens.operators.key_filter import without_keys
 from ridelens.operators.slicing import lookup_join
+from ridelens.session import shuffle_partitions
 from ridelens.sources.storage import stage, staged
 
 BUCKET_BYTES = 16 * MEGABYTE

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelens.llm.arrays import changes, numbers
-from ridelens.llm.documents import ID, MEGABYTE, TEXT, arrow_schema, blocks, shuffle_partitions
+from ridelens.llm.documents import ID, MEGABYTE, TEXT, arrow_schema, blocks
+from ridelens.session import shuffle_partitions
 
 FAN_OUT_SETTING = "spark.ridelens.llm.fanOut"
 BLOCK_BYTES_SETTING = "spark.ridelens.llm.blockBytes"

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.documents import ID, shuffle_partitions
+from ridelens.llm.documents import ID
 from ridelens.llm.packing_plan import Configuration, plan_sequences
 from ridelens.llm.tokens import IDS, TOKEN, token_count
+from ridelens.session import shuffle_partitions
 from ridelens.sources.storage import stage
 from ridelens.sources.tables import literal_table
 

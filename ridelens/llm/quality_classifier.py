@@ -65,6 +65,8 @@ class QualityClassifier:
 
         examples = ids_and_texts(docs).join(sample_labels(docs, labels, column, settings.max_train_rows), ID)
         fitted = in_one_task(examples).mapInArrow(train, "weights binary").toArrow()
+        if not len(fitted):
+            return cls(settings, *_descend([], [], settings))
         weights, (_, cut, _) = from_binary(fitted["weights"], np.float32)
         return cls(settings, weights[:cut].reshape(-1, settings.dimensions), weights[cut:].reshape(-1, CLASSES))
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import from_binary, numbers, offsets_of, to_binary
-from ridelens.llm.documents import ID, MEGABYTE, map_blocks, per_worker, shuffle_partitions
+from ridelens.llm.documents import ID, MEGABYTE, map_blocks, per_worker
 from ridelens.llm.huffman import HuffmanCode, code_lengths
 from ridelens.llm.tokens import IDS, TOKEN, token_count
+from ridelens.session import shuffle_partitions
 from ridelens.sources.storage import staged
 
 _SMALLEST_ID = -(1 << 63)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import mix, numbers, owners
-from ridelens.llm.documents import ID, MEGABYTE, TEXT, map_blocks
+from ridelens.llm.documents import MEGABYTE, TEXT, map_blocks
 from ridelens.llm.training import LABEL
 from ridelens.llm.words import Words, letter_like
 from ridelens.sources.storage import staged
@@ -43,6 +43,7 @@ SPARSE_WORDS = 400
 MAX_MINED_TERMS = 50_000
 MIN_PRECISION, HIGH_PRECISION = 0.75, 0.95
 MAX_USES_PER_DOCUMENT = 3
+_PHRASE_WORDS = 4
 
 
 class Panel:
@@ -132,13 +133,13 @@ def _surroundings(block: pa.RecordBatch) -> list[pa.Array]:
     """For each term and label, 64-bit sketches of the words before it, the words after it and its documents."""
     words = Words.of(pc.utf8_lower(block[TEXT]), letter_like)
     hashes, text = words.hashes(), owners(words.counts)
-    # Edits give the words of a large family of near copies many neighbours, so a use counts only if it is new
-    # to its block on both sides.
-    starts, _ = words.windows(3)
-    copied = starts[words.first_equal(starts, 3) != np.arange(len(starts))]
-    fresh = np.ones(len(words), bool)
-    fresh[copied] = fresh[copied + 2] = False
-    surroundings = np.roll(hashes, 1), np.roll(hashes, -1), mix(numbers(block[ID]))[text]
+    # Edits give the words of a large family of near copies many neighbours. So a document that mostly repeats its
+    # block is passed over, and documents are told apart by their smallest phrase hash, which copies mostly share.
+    starts, owner = words.windows(_PHRASE_WORDS)
+    copied = np.bincount(owner, words.first_equal(starts, _PHRASE_WORDS) != np.arange(len(starts)), len(block))
+    fresh, families = (2 * copied < words.counts)[text], np.full(len(block), np.iinfo(np.uint64).max)
+    np.minimum.at(families, owner, mix(words.hashes(_PHRASE_WORDS)[starts]))
+    surroundings = np.roll(hashes, 1), np.roll(hashes, -1), families[text]
     bits = [1 << (mix(each[fresh]) >> 58).view(np.int64) for each in surroundings]
     labels, parts = numbers(block[LABEL])[text[fresh]], []
     for size, terms in zip(TERM_SIZES, _terms(words)):
