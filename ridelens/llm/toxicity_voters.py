@@ -41,7 +41,7 @@ Lexicon = list[tuple[int, bytes]]
 SPARSE_WORDS = 400
 
 MAX_MINED_TERMS = 50_000
-MIN_PRECISION, HIGH_PRECISION = 0.75, 0.95
+MIN_PRECISION, HIGH_PRECISION = 0.7, 0.95
 MAX_USES_PER_DOCUMENT = 3
 _PHRASE_WORDS = 4
 
