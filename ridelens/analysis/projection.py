@@ -18,8 +18,13 @@ from ridelens.sources.tables import literal_table
 
 PROJECTED_FEATURES = tuple(select_features(TRIP_FEATURES, "_(max|std)$"))
 
-# K-means runs until no trip changes its cluster; this limit only guards against a cycle.
-MAX_KMEANS_PASSES = 10_000
+# K-means has settled once no centre moves further than this, which is far above the noise of adding in any order.
+KMEANS_TOLERANCE = 1e-5
+TRIPS_PER_TASK = 6000
+
+
+class NotSettledError(RuntimeError):
+    """K-means used all its passes while its centres were still moving."""
 
 
 def standardize(trips: DataFrame, columns: Sequence[str] = PROJECTED_FEATURES) -> DataFrame:
@@ -80,19 +85,27 @@ def project_trips(standardized: DataFrame, columns: Sequence[str] = PROJECTED_FE
 
 
 def cluster_trips(
-    standardized: DataFrame, columns: Sequence[str] = PROJECTED_FEATURES, k: int = 2, seed: int = 0
+    standardized: DataFrame,
+    columns: Sequence[str] = PROJECTED_FEATURES,
+    k: int = 2,
+    seed: int = 0,
+    max_passes: int = 500,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Replace `columns` by the trip's k-means `cluster_no` and its `distance` to that cluster's centre.
 
     Clusters are numbered in the order of their smallest trip ids. Without two distinct points there is one.
+    Raises `NotSettledError` if `max_passes` are not enough.
     """
     trips = standardized.withColumn(VECTOR, feature_vector(columns))
     point = F.array(*columns)
     count, differ = trips.agg(F.count("*"), F.min(point) < F.max(point)).first()
     if not differ:
         return standardized.drop(*columns).withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    means = KMeans(featuresCol=VECTOR, predictionCol="_found", k=k, seed=seed, initSteps=5, tol=0.0)
-    model = means.setMaxIter(MAX_KMEANS_PASSES).fit(repeatable_layout(trips, count, TRIP))
+    means = KMeans(featuresCol=VECTOR, predictionCol="_found", k=k, seed=seed, initSteps=5, tol=KMEANS_TOLERANCE)
+    model = means.setMaxIter(max_passes + 1).fit(repeatable_layout(trips, TRIP, tasks, count // TRIPS_PER_TASK))
+    if model.summary.numIter > max_passes:
+        raise NotSettledError(f"k-means has not settled after {max_passes} passes")
     assigned, found = model.transform(trips), F.col("_found")
     order = [no for _, no in sorted(assigned.groupBy(found).agg(F.min(TRIP).alias(TRIP)).select(TRIP, found).collect())]
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[found]

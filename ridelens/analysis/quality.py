@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.durations import trip_minute
@@ -14,6 +14,7 @@ from ridelens.schema import LABEL, SAFE, SENSORS, TRIP, UNSAFE
 
 SEQUENCE_LENGTHS = (50, 100, 200, 400, 800)
 PERCENTILES = (1, 25, 50, 75, 95, 99)
+SKETCH_LANES = 256
 
 
 def dataset_counts(readings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -89,25 +90,31 @@ def sequence_coverage(readings: DataFrame, lengths: Sequence[int] = SEQUENCE_LEN
 def sensor_quantiles(
     readings: DataFrame, labels: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Sketched percentiles of each sensor's finite values among safe, unsafe and unlabelled readings."""
-    shares = [percentile / 100 for percentile in percentiles]
-    # Merging the sketches of many tasks can cost a few ranks, so they are kept finer than asked for.
-    accuracy = round(4 / rank_error)
+    """Sketched percentiles of each sensor's finite values among safe, unsafe and unlabelled readings.
+
+    Sketches are merged in two levels. The input partitions are dealt over `SKETCH_LANES`, and each lane boils its
+    sketch down to evenly ranked values. Those, weighted by the size of their lane, are few enough to sort.
+    """
+    # The sketches, their merging and the steps between the ranks each cost a quarter of the error at most.
+    steps = round(4 / rank_error)
+    shares = F.split(F.lit(",".join(str(step / steps) for step in range(1, steps + 1))), ",").cast("array<double>")
     sketches = [
         F.struct(
             F.lit(name).alias("sensor"),
-            F.count(value).alias("value_rows"),
-            F.percentile_approx(value, shares, accuracy).alias("estimates"),
+            F.count(value).alias("weight"),
+            F.percentile_approx(value, shares, steps).alias("ranked"),
         )
         for name, value in zip(SENSORS, map(finite_or_null, SENSORS))
     ]
     cohort = F.when(F.col(LABEL) == SAFE, "safe").when(F.col(LABEL) == UNSAFE, "unsafe").otherwise("unlabelled")
-    labelled = label_readings(readings, labels, "left")
-    cohorts = labelled.groupBy(cohort.alias("cohort")).agg(F.array(*sketches).alias("all"))
-    sensors = cohorts.select("cohort", F.inline_outer("all"))
-    estimates = sensors.select("*", F.posexplode("estimates").alias("place", "estimate"))
-    percentile = F.lit(list(percentiles))[F.col("place")]
-    return estimates.select("cohort", "sensor", percentile.alias("pct"), "value_rows", "estimate")
+    lanes = {"cohort": cohort, "lane": F.spark_partition_id() % SKETCH_LANES}
+    merged = label_readings(readings, labels, "left").withColumns(lanes).groupBy(*lanes).agg(F.array(*sketches).alias("all"))
+    values = merged.select("cohort", F.inline_outer("all")).withColumn("value", F.explode("ranked"))
+    so_far = F.sum("weight").over(Window.partitionBy("cohort", "sensor").orderBy("value"))
+    whole = F.sum("weight").over(Window.partitionBy("cohort", "sensor"))
+    placed = values.withColumns({"share": so_far / whole, "value_rows": F.round(whole / steps).cast("bigint")})
+    reached = placed.withColumn("pct", F.explode(F.lit(list(percentiles)))).where("100 * share >= pct")
+    return reached.groupBy("cohort", "sensor", "pct", "value_rows").agg(F.min("value").alias("estimate"))
 
 
 def active_trips(readings: DataFrame, last_minute: int = 120) -> DataFrame:

@@ -5,7 +5,6 @@ storage format and one way of scoring.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.models.inputs import VECTOR, feature_array, feature_vector, repeatable_layout
+from ridelens.models.inputs import VECTOR, bounded_examples, feature_array, feature_vector, repeatable_layout
 from ridelens.schema import LABEL, PREDICTION, TRIP, require_columns
 from ridelens.sources.storage import checkpoint, scratch_folder
 from ridelens.sources.tables import literal_table
@@ -28,25 +27,27 @@ NODE_COLUMNS = ("tree_no", "node_no", "feature_no", "threshold", "left_no", "rig
 NODE_SCHEMA = ", ".join(f"{name} {'bigint' if name.endswith('_no') else 'double'}" for name in NODE_COLUMNS)
 LEAF = -1
 
-# At most this many nodes (40 bytes each) are grown or broadcast at a time.
+# At most this many nodes (40 bytes each) are broadcast at a time.
 MAX_NODES = 4_000_000
-DEEPEST_SPARK_TREE = 30
+# Weighing the splits of many trees is work enough to share out even when trips are few.
+TRIPS_PER_TASK = 300
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. `min_leaf` counts trips, and `bins` the candidate splits per feature."""
+    """How a forest is grown, at every size of data. `min_leaf` counts trips, and `bins` the splits tried per feature.
+
+    The size of the trees follows the labelled trips that they learn from, so `max_train_rows` bounds those:
+    beyond it, that many are drawn by a hash of the id. Give `tasks` for a forest that is the same on any cluster.
+    """
 
     trees: int = 100
     min_leaf: int = 75
+    depth: int = 30
     bins: int = 32
     seed: int = 0
-
-    def depth(self, trips: int) -> int:
-        """No limit of our own unless so many trips could grow the forest beyond `MAX_NODES`."""
-        if 2 * trips / self.min_leaf * self.trees <= MAX_NODES:
-            return DEEPEST_SPARK_TREE
-        return int(math.log2(MAX_NODES / self.trees)) - 1
+    max_train_rows: int = 500_000
+    tasks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ class Forest:
         same class, and so blur the very probabilities by which trips are ranked.
         """
         spark = labelled.sparkSession
-        count = require_columns(labelled, (*features, LABEL), "training trips").count()
+        require_columns(labelled, (*features, LABEL), "training trips")
+        labelled, count = bounded_examples(labelled, TRIP, settings.max_train_rows, settings.seed)
         if not count:
             log.warning("there are no labelled trips to learn from; the forest gives every trip even odds")
             return cls(tuple(features), literal_table(spark, [(0, 0, LEAF, 0.0, LEAF, LEAF, 0.5)], NODE_SCHEMA))
@@ -73,15 +75,14 @@ class Forest:
             featuresCol=VECTOR,
             numTrees=settings.trees,
             minInstancesPerNode=settings.min_leaf,
-            maxDepth=settings.depth(count),
+            maxDepth=settings.depth,
             maxBins=settings.bins,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
         )
-        # Weighing the splits of many trees is work enough to share out even when trips are few.
-        examples = repeatable_layout(labelled.select(TRIP, LABEL, feature_vector(features)), count, TRIP, 300)
+        examples = labelled.select(TRIP, LABEL, feature_vector(features))
         path = f"{scratch_folder(spark)}/forest"
-        grower.fit(examples).save(path)
+        grower.fit(repeatable_layout(examples, TRIP, settings.tasks, count // TRIPS_PER_TASK)).save(path)
         is_leaf = F.col("nodeData.leftChild") == LEAF
         nodes = spark.read.parquet(f"{path}/data").select(
             F.col("treeID").cast("bigint"),

@@ -1,6 +1,6 @@
 """From readings and feature columns to what the models take."""
 
-import math
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from ridelens.functions.numeric import finite_or_null, finite_or_zero
 from ridelens.operators.enrich import numbered_signals
 from ridelens.operators.features import aggregate_trips, trip_features
+from ridelens.operators.ranking import smallest
 from ridelens.operators.sequences import SEQUENCE_LENGTH, last_steps
 from ridelens.schema import TRIP
+from ridelens.session import shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 VECTOR = "_vector"
 STEPS = "steps"
@@ -19,9 +23,6 @@ STEPS = "steps"
 # What to do about a trip with a null or infinite feature: count the value as 0, leave the trip out, or fail.
 INVALID_POLICIES = ("zero", "skip", "error")
 
-ROWS_PER_TASK = 500_000
-MAX_TASKS = 65_536
-
 
 def trip_inputs(readings: DataFrame, features: bool = True, steps: bool = True) -> DataFrame:
     """One row per trip with `reading_rows` and, from the same shuffle, its features, its `STEPS` or both.
@@ -57,10 +58,19 @@ def handle_invalid(trips: DataFrame, columns: Sequence[str], policy: str) -> Dat
     return trips.where(sound if policy == "skip" else F.when(sound, True).otherwise(complaint))
 
 
-def repeatable_layout(rows: DataFrame, count: int, key: str, least_rows: int = 6000) -> DataFrame:
-    """Lay `count` rows out by their key alone, so that a seeded fit depends neither on storage nor on the cluster.
+def bounded_examples(labelled: DataFrame, key: str, max_rows: int, seed: int) -> tuple[DataFrame, int]:
+    """The rows that a fit learns from, and their number: all, or `max_rows` drawn by a hash of their unique `key`."""
+    count = labelled.count()
+    if count <= max_rows:
+        return labelled, count
+    log.info("learning from %d of %d labelled rows; raise max_train_rows to use more", max_rows, count)
+    return labelled.where(smallest(labelled, F.xxhash64(F.lit(f"fit:{seed}"), key), lambda _: max_rows)), max_rows
+
+
+def repeatable_layout(rows: DataFrame, key: str, tasks: int | None, worth_starting: int) -> DataFrame:
+    """Lay rows out by their key alone, so that a seeded fit does not depend on how they were stored.
 
-    A task is worth starting for `least_rows`. Beyond eight tasks, they first grow to `ROWS_PER_TASK`.
+    Without a number of `tasks`, there are as many as are `worth_starting`, up to the session's shuffle partitions.
     """
-    wanted = max(1, min(count // least_rows, 8), min(math.ceil(count / ROWS_PER_TASK), MAX_TASKS))
-    return rows.repartition(1 << (wanted - 1).bit_length(), key).sortWithinPartitions(key)
+    tasks = tasks or max(1, min(worth_starting, shuffle_partitions(rows)))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)

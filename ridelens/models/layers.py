@@ -31,7 +31,7 @@ MERGED_UNITS, EMBEDDING_SIZE = LAYER_SHAPES["hidden"][1:]
 WEIGHT_COUNT = sum((taps * inputs + 1) * outputs for taps, inputs, outputs in LAYER_SHAPES.values())
 
 # Infinite readings count as this value, so that they saturate the network rather than give NaN.
-LARGEST_INPUT = 1e18
+INFINITE_INPUT = 1e18
 
 # Trips that are padded and run together; few enough for their matrices to stay in the CPU cache.
 TRIPS_AT_ONCE = 16
@@ -110,7 +110,7 @@ def padded(trips: Sequence[np.ndarray]) -> np.ndarray:
     matrices = np.zeros((len(trips), length * len(CHANNELS)), trips[0].dtype)
     for matrix, values in zip(matrices, trips):
         matrix[len(matrix) - len(values) :] = values
-    matrices.clip(-LARGEST_INPUT, LARGEST_INPUT, out=matrices)
+    np.copysign(INFINITE_INPUT, matrices, out=matrices, where=np.isinf(matrices))
     return matrices.reshape(len(trips), length, len(CHANNELS)).swapaxes(1, 2)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.draws import uniform
-from ridelens.models.inputs import STEPS
+from ridelens.models.inputs import STEPS, bounded_examples
 from ridelens.models.layers import MERGED_UNITS, WEIGHT_COUNT, backward, infer, padded, sequences, split_layers
 from ridelens.models.network import Network
 from ridelens.operators.ranking import smallest
@@ -32,29 +32,32 @@ from ridelens.sources.versions import publish, published
 
 log = logging.getLogger(__name__)
 
-# A shard returns 16 kB per pass, so the shard limit bounds what is gathered for averaging.
-LEAST_TRIPS_PER_SHARD = 256
-MAX_SHARDS = 4096
-# Copies that learn apart for too long no longer average well, so a large epoch is run in several legs.
-MOST_TRIPS_BETWEEN_AVERAGES = 16_384
-
 # Adam's usual decay rates and guard against dividing by zero.
 FIRST_DECAY, SECOND_DECAY, EPSILON = 0.9, 0.999, 1e-7
-# A clock that jumps to a billion seconds would otherwise stall Adam with one enormous gradient.
-LARGEST_GRADIENT = 5.0
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """How the network is trained. It stops after `patience` epochs in a row without a better fit accuracy."""
+    """How the network is trained, at every size of data.
+
+    It stops after `patience` epochs in a row without a better fit accuracy. The `shards` learn side by side and
+    are averaged `averages_per_epoch` times, each returning 16 kB. Averaging takes noise out of the steps, which is
+    why the default rate is above Adam's usual one. A gradient is shortened to `max_gradient`, or a clock that jumps
+    to a billion seconds would stall Adam. Beyond `max_train_rows` labelled trips, that many are drawn by a hash
+    of the id; raise the shards and the averages along with it.
+    """
 
     epochs: int = 50
     patience: int = 3
     batch_size: int = 4
-    learning_rate: float = 0.001
+    learning_rate: float = 0.003
+    max_gradient: float = 5.0
     dropout: float = 0.2
     holdout: float = 0.2
+    shards: int = 4
+    averages_per_epoch: int = 1
     seed: int = 0
+    max_train_rows: int = 100_000
 
 
 class Measures(NamedTuple):
@@ -93,6 +96,7 @@ def train_network(
     The trips with the highest ids are held out and only measured. With `state_path`, each finished
     epoch is kept there, and a later call on the same trips goes on from the last of them.
     """
+    labelled, _ = bounded_examples(labelled, TRIP, settings.max_train_rows, settings.seed)
     fit_share = 1 - Fraction(str(settings.holdout))
     learned = smallest(labelled, F.col(TRIP).cast("bigint"), lambda count: math.floor(fit_share * count))
     trips = labelled.select(TRIP, LABEL, F.col(STEPS).cast("array<float>"), learned.alias("learned"))
@@ -140,27 +144,24 @@ class _Trainer:
     """The cached shards of the training trips, and the Spark jobs that run an epoch over them."""
 
     def __init__(self, trips: DataFrame, fit_trips: int, settings: NetworkSettings):
-        # More trips give both more shards and longer ones, which balances speed against progress per epoch.
-        count = max(1, min(fit_trips // LEAST_TRIPS_PER_SHARD, math.isqrt(fit_trips // 16), MAX_SHARDS))
-        self.settings = settings
-        self.legs = math.ceil(fit_trips / (count * MOST_TRIPS_BETWEEN_AVERAGES))
-        self.steps_per_leg = math.ceil(fit_trips / (count * self.legs * settings.batch_size))
-        # Averaging takes noise out of the steps, which allows longer ones.
-        self.learning_rate = settings.learning_rate * min(math.sqrt(count), 4)
+        self.settings, self.legs = settings, settings.averages_per_epoch
+        self.steps_per_leg = math.ceil(fit_trips / (settings.shards * self.legs * settings.batch_size))
         dealt = trips.withColumn("leg", F.floor(uniform(settings.seed, "leg") * self.legs))
-        self.shards = dealt.repartition(count, TRIP).sortWithinPartitions("leg", TRIP).persist()
+        self.shards = dealt.repartition(settings.shards, TRIP).sortWithinPartitions("leg", TRIP).persist()
 
     def run_epoch(self, state: np.ndarray, epochs_before: int) -> tuple[np.ndarray, Measures]:
         """The state after one more epoch, and the measures of the weights that it started from."""
         measured, sums = state[0], np.zeros((2, 3))
         for leg in range(self.legs):
             steps_before = (epochs_before * self.legs + leg) * self.steps_per_leg
-            task = _ShardPass(state, measured, steps_before, self.learning_rate, self.settings)
+            task = _ShardPass(state, measured, steps_before, self.settings)
             trips = self.shards.where(F.col("leg") == leg) if self.legs > 1 else self.shards
             results = trips.mapInArrow(task.run, "state binary, sums binary").collect()
             states = np.array([np.frombuffer(row.state, np.float32).reshape(state.shape) for row in results])
             shard_sums = np.array([np.frombuffer(row.sums).reshape(sums.shape) for row in results])
-            state, sums = np.average(states, axis=0, weights=shard_sums[:, 0, 0]), sums + shard_sums.sum(axis=0)
+            sums += shard_sums.sum(axis=0)
+            if (learned := shard_sums[:, 0, 0]).any():
+                state = np.average(states, axis=0, weights=learned)
         fit, holdout = ((loss / n, right / n) if n else (None, None) for n, loss, right in sums.tolist())
         return state, Measures(*fit, *holdout)
 
@@ -171,7 +172,6 @@ class _ShardPass(NamedTuple):
     state: np.ndarray
     measured: np.ndarray
     steps_before: int
-    learning_rate: float
     settings: NetworkSettings
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +201,10 @@ class _ShardPass(NamedTuple):
 
     def _adam_step(self, state: np.ndarray, gradient: np.ndarray, step: int) -> None:
         weights, first, second = state
-        gradient /= max(1.0, np.linalg.norm(gradient) / LARGEST_GRADIENT)
+        gradient /= max(1.0, np.linalg.norm(gradient) / self.settings.max_gradient)
         first += (1 - FIRST_DECAY) * (gradient - first)
         second += (1 - SECOND_DECAY) * (gradient * gradient - second)
-        length = self.learning_rate * math.sqrt(1 - SECOND_DECAY**step) / (1 - FIRST_DECAY**step)
+        length = self.settings.learning_rate * math.sqrt(1 - SECOND_DECAY**step) / (1 - FIRST_DECAY**step)
         weights -= length * first / (np.sqrt(second) + EPSILON)
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from ridelens.models.forest import MAX_NODES, NODE_SCHEMA, Forest, ForestSettings
@@ -43,10 +44,19 @@ def test_a_forest_too_large_to_broadcast_is_applied_in_parts(spark, small_folder
         scores_with_limit(3)
 
 
-def test_depth_is_limited_only_where_the_forest_could_outgrow_memory():
-    settings = ForestSettings(trees=200)
-    assert settings.depth(100_000) == 30
-    assert 200 * 2 ** (settings.depth(10**10) + 1) <= MAX_NODES
+def test_a_forest_is_grown_alike_from_few_and_from_millions_of_trips(spark, monkeypatch):
+    def note_and_stop(grower, examples):
+        seen.append(({param.name: value for param, value in grower.extractParamMap().items()}, examples.count()))
+        raise InterruptedError
+
+    seen = []
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_and_stop)
+    for count in (100, 3_000_000):
+        with pytest.raises(InterruptedError):
+            Forest.fit(spark.range(count).selectExpr("id AS bookingid", "id % 2 AS label", "id AS x"), ["x"])
+    (few, few_rows), (many, many_rows) = seen
+    assert few == many and few["maxDepth"] == 30
+    assert (few_rows, many_rows) == (100, ForestSettings().max_train_rows)
 
 
 def test_a_fitted_forest_has_its_trees_and_ignores_storage_order(planted_inputs):

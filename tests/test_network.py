@@ -102,10 +102,25 @@ def test_a_stopped_run_resumes_to_the_same_network(spark, planted_inputs, tmp_pa
     assert train_network(other_readings, SHORT, path).epochs != resumed.epochs[:2]
 
 
-def test_many_shards_and_legs_still_learn(planted_inputs, monkeypatch):
-    monkeypatch.setattr(network_training, "LEAST_TRIPS_PER_SHARD", 10)
-    monkeypatch.setattr(network_training, "MOST_TRIPS_BETWEEN_AVERAGES", 40)
-    result = train_network(planted_inputs, NetworkSettings(epochs=6, patience=6))
+def test_the_optimiser_follows_the_settings_and_not_the_number_of_trips(planted_inputs):
+    for fit_trips in (10, 10**9):
+        trainer = network_training._Trainer(planted_inputs, fit_trips, replace(SHORT, shards=3, averages_per_epoch=2))
+        assert (trainer.shards.rdd.getNumPartitions(), trainer.legs) == (3, 2)
+        trainer.shards.unpersist()
+
+
+def test_the_bound_on_labelled_trips_comes_before_the_hold_out(planted_inputs):
+    result = train_network(planted_inputs, NetworkSettings(epochs=1, max_train_rows=50))
+    assert (result.fit_trips, result.holdout_trips) == (40, 10)
+
+
+def test_only_infinite_inputs_are_replaced():
+    last_step = padded([np.array([1e30, -np.inf, np.inf, *[0] * 13])])[0, :3, -1]
+    assert last_step.tolist() == [1e30, -1e18, 1e18]
+
+
+def test_many_shards_and_legs_still_learn(planted_inputs):
+    result = train_network(planted_inputs, NetworkSettings(epochs=6, patience=6, shards=6, averages_per_epoch=2))
     assert auc(result.network.score(planted_inputs.where(F.col("bookingid") >= FIRST_TRIP + 319))) > 0.9
 
 
