@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelens.schema import ROW, has_column
+from ridelens.sources.storage import checkpoint
 from ridelens.sources.tables import literal_table
 
 SLICE_ROWS_SETTING = "spark.ridelens.sliceRows"
@@ -62,14 +63,15 @@ class Slices:
     def plan(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0) -> "Slices":
         """Find the long groups of `df` and where to cut them, so that each row sees `overlap` neighbours.
 
-        This scans the key columns of `df` right away; stage it first if it is costly to compute.
+        This scans the key and order columns of `df` once, right away; stage it first if it is costly to compute.
         """
         uncut = cls(tuple(by), tuple(order), overlap)
-        long, step, fraction = _find_long_groups(df, by, least_step=2 * overlap + 1)
+        sample, step = _sample(df.select(*by, *order), least_step=2 * overlap + 1)
+        sample = checkpoint(sample)
+        long, growth = _find_long_groups(sample, by, step)
         if long is None:
             return uncut
-        sample = df.select(*by, *order).sample(fraction, seed=0).repartition(*by).distinct()
-        marks = _collect(uncut._choose_marks(sample, step))
+        marks = _collect(uncut._choose_marks(sample.sample(1 / growth, seed=1).repartition(*by).distinct(), step))
         if not marks.num_rows:
             return uncut
         keys = marks[by[0]].unique().to_pylist()
@@ -214,7 +216,8 @@ def salted_join(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
 
     Neither side needs to be small. Without long groups this is a plain join, which Spark may broadcast.
     """
-    long, _, _ = _find_long_groups(rows, by)
+    sample, step = _sample(rows.select(*by))
+    long, _ = _find_long_groups(sample, by, step)
     if long is None:
         return rows.join(per_group, list(by), how)
     # Both salts come out the same when a lost task is run again.
@@ -232,22 +235,26 @@ def lookup_join(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(first_rows)), list(by), how)
 
 
-def _find_long_groups(df: DataFrame, by: Sequence[str], least_step: int = 1) -> tuple[DataFrame | None, int, float]:
+def _sample(df: DataFrame, least_step: int = 1) -> tuple[DataFrame, int]:
+    """A thin sample of the rows, and how many of them stand for one slice."""
+    slice_rows = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    step = max(min(SAMPLES_PER_SLICE, slice_rows), least_step)
+    return df.sample(min(1.0, step / slice_rows), seed=0), step
+
+
+def _find_long_groups(sample: DataFrame, by: Sequence[str], step: int) -> tuple[DataFrame | None, float]:
     """The groups that fill two slices or more, if any, with their number of `_slices`.
 
-    Also returns how many sampled rows stand for one slice, and at which sampling rate.
+    Also returns the factor by which slices had to grow to stay within `MAX_SLICES`.
     """
-    slice_rows = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    step = max(min(SAMPLES_PER_SLICE, slice_rows), least_step)
-    fraction = min(1.0, step / slice_rows)
-    sizes = df.select(*by).sample(fraction, seed=0).groupBy(*by).agg((F.count("*") / step).alias("_slices"))
+    sizes = sample.groupBy(*by).agg((F.count("*") / step).alias("_slices"))
     longest = sizes.where("_slices >= 2").orderBy(F.desc("_slices")).take(MAX_SLICES)
     if not longest:
-        return None, step, fraction
+        return None, 1.0
     # Once slices have grown by this factor, any group beyond the limit above fits into a single one.
     growth = max(1.0, sum(group["_slices"] for group in longest) / MAX_SLICES)
-    long = literal_table(df.sparkSession, longest, sizes.schema)
-    return long.withColumn("_slices", F.ceil(F.col("_slices") / growth).cast("int")), step, fraction / growth
+    long = literal_table(sample.sparkSession, longest, sizes.schema)
+    return long.withColumn("_slices", F.ceil(F.col("_slices") / growth).cast("int")), growth
 
 
 def _repeat_per_slice(per_group: DataFrame, long: DataFrame, by: Sequence[str]) -> DataFrame:

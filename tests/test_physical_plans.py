@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from ridelens.operators.enrich import enrich
+from ridelens.operators.features import trip_features
 from ridelens.operators.readings import largest_trip, one_trip
 from ridelens.operators.sampling import split_trips
 from ridelens.plans import evaluation, exploration, scoring, signals, trips
 from ridelens.sources.tables import read_dataset, read_table
-from tests.support import physical_plan
+from tests.support import TINY_SLICES, physical_plan, settings
 
 
 def shuffles(plan):
@@ -22,7 +24,20 @@ def test_trip_tables_take_one_shuffle_one_sort_and_one_window(spark, small_folde
     assert "Python" not in plan
 
 
-def test_long_trips_add_no_shuffle_or_scan_of_the_readings(spark, small_folder, tiny_slices):
+@pytest.mark.parametrize(("operator", "sliced", "scans"), [(enrich, False, 2), (enrich, True, 4), (trip_features, True, 3)])
+def test_the_scans_of_the_readings_in_all_jobs_of_an_operator(spark, small_folder, operator, sliced, scans):
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    readings, scanned = read_table(spark, small_folder, "readings"), spark.sparkContext.accumulator(0)
+    with settings(spark, TINY_SLICES if sliced else {}):
+        operator(readings.mapInArrow(count_rows, readings.schema)).collect()
+    assert scanned.value == scans * readings.count()
+
+
+def test_long_trips_add_no_shuffle_to_the_main_pass(spark, small_folder, tiny_slices):
     plan = physical_plan(signals.enriched_readings(spark, small_folder))
     assert (len(shuffles(plan)), plan.count("FileScan"), plan.count("- Window [")) == (1, 1, 2)
     assert "NestedLoop" not in plan
