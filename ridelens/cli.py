@@ -9,14 +9,17 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from ridelens.jobs.compare import compare_models
+from ridelens.jobs.drift import check_drift
 from ridelens.jobs.evaluate import evaluate
 from ridelens.jobs.explore import write_report
 from ridelens.jobs.predict import predict
 from ridelens.jobs.release import train_predict_evaluate
 from ridelens.jobs.train import train
+from ridelens.jobs.tune import LEAF_SIZES, tune_forest
 from ridelens.models.trip_models import MODEL_KINDS, StackModel
 from ridelens.session import build_session
 from ridelens.sources.delivery import DataFolder, LandingZone
+from ridelens.sources.predictions import export_predictions, read_predictions
 from ridelens.sources.versions import published
 from ridelens.streaming.ingest import ingest_files
 
@@ -41,6 +44,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for path, meaning in paths.items():
             sub.add_argument(path, help=meaning)
+        if "data" in paths:
+            sub.add_argument("--features", metavar="PATTERN", help="feature files under data, such as '*/features/*.csv'")
+            sub.add_argument("--labels", metavar="PATTERN", help="label files under data")
+            sub.add_argument("--file-limit", type=int, metavar="FILES", help="read only the first feature files")
         return sub
 
     training = command("train", _train, data=DATA_HELP, model="where to publish the model")
@@ -48,9 +55,18 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--validate", type=float, metavar="RATIO", help="hold out this share of the trips")
     training.add_argument("--seed", type=int, default=0, help="seed of the sample and the split")
 
+    tuning = command("tune", _tune, data=DATA_HELP, model="where to publish the best forest")
+    tuning.add_argument("--leaf-sizes", type=int, nargs="+", default=LEAF_SIZES, metavar="TRIPS", help="sizes to try")
+    tuning.add_argument("--folds", type=int, default=3, help="number of folds")
+    tuning.add_argument("--seed", type=int, default=0, help="seed of the split, the folds and the forests")
+
+    command("drift", _drift, data=DATA_HELP, delivery="folder to compare with it")
+
     scoring = command("predict", _predict, data=DATA_HELP, model="saved model(s)", output="where to publish the CSV")
     scoring.add_argument("--name", help="the bundle to use; by default every usable one")
 
+    command("export", _export, predictions="one model's output of predict, CSV or Parquet", output="a new folder")
+
     judging = command("evaluate", _evaluate, predictions="CSV or Parquet", labels="CSV or Parquet")
     judging.add_argument("--strict", action="store_true", help="fail on unlabelled predictions or a single class")
 
@@ -65,16 +81,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _data(spark: SparkSession, options: argparse.Namespace) -> DataFolder:
+    return DataFolder(spark, options.data, options.features, options.labels, options.file_limit)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Fit a model, save it and optionally validate it."""
-    report = train(spark, options.type, options.data, options.model, options.sample, options.validate, options.seed)
+    data = _data(spark, options)
+    report = train(spark, options.type, data, options.model, options.sample, options.validate, options.seed)
     measures = ("training_trips", "validation_trips", "validation_auc")
     return {"model": published(spark, options.model)} | {name: getattr(report, name) for name in measures}
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Choose the forest's leaf size by cross-validation, then refit, save and validate it."""
+    report = tune_forest(spark, _data(spark, options), options.model, options.leaf_sizes, options.folds, options.seed)
+    measures = ("heldout_auc", "best_leaf", "validation_auc")
+    return {"model": published(spark, options.model)} | {name: getattr(report, name) for name in measures}
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> list:
+    """Compare the trip features of a delivery with those of the training data."""
+    return [row.asDict() for row in sorted(check_drift(spark, _data(spark, options), options.delivery).collect())]
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Write stored predictions as plain CSV files directly into a new folder."""
+    export_predictions(read_predictions(spark, options.predictions), options.output)
+    return {"files": options.output}
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> list:
     """Score every trip of a data folder."""
-    return [asdict(report) for report in predict(spark, options.data, options.model, options.output, options.name)]
+    return list(map(asdict, predict(spark, _data(spark, options), options.model, options.output, options.name)))
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> dict:
@@ -84,24 +123,24 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _release(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Train, predict and evaluate in a row, skipping the stages that are done."""
-    release = train_predict_evaluate(spark, options.data, options.test_data, options.output, options.type)
+    release = train_predict_evaluate(spark, _data(spark, options), options.test_data, options.output, options.type)
     return release._asdict() | {"evaluation": release.evaluation._asdict()}
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Write the tables behind the exploratory charts."""
-    tables = write_report(spark, options.data, options.output)
+    tables = write_report(spark, _data(spark, options), options.output)
     return {"report": published(spark, options.output), "tables": sorted(tables)}
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Fit all models on one split and compare their test AUC."""
-    summary = compare_models(spark, options.data, options.output)["summary"]
+    summary = compare_models(spark, _data(spark, options), options.output)["summary"]
     return {"report": published(spark, options.output), "auc": {row.model: row.auc for row in summary.collect()}}
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Append the feature files that arrived since the last run to a readings table."""
-    ingest_files(DataFolder(spark, options.data).feature_files(), options.output, options.files_per_batch).catch_up()
+    ingest_files(_data(spark, options).feature_files(), options.output, options.files_per_batch).catch_up()
     zone = LandingZone(spark, options.output)
     return {"readings": zone.readings().count(), "bad_lines": zone.bad_lines().count()}

@@ -1,31 +1,27 @@
 """Keeping a per-trip table (features, scores) right while further readings are delivered."""
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import keep_trips, trip_ids
+from ridelens.operators.key_filter import rows_near
 from ridelens.schema import READING_COLUMNS, ROW, TRIP, require_columns
-from ridelens.sources.storage import staged
+from ridelens.sources.storage import checkpoint, staged
 from ridelens.sources.versions import VERSION, AppendTable, KeyedTable
 
 FIRST_BUILD = "first build"
 COLUMNS = (ROW, *READING_COLUMNS)
 
-# Narrowing the scan of the log pays off only beyond this many deliveries, and up to this many filter ranges.
-DELIVERIES_READ_WHOLE = 4
-MAX_ID_RANGES = 200
-
 
 class TripTable:
     """A stored table with one row per trip, of which a delivery redoes only the trips that it names.
 
     `compute` turns raw readings into those rows. A late reading shifts its trip's bias and its
     neighbours' windows, so a touched trip is computed anew from all its readings. The `first`
-    readings stay where they are; deliveries are logged under `path`, beside the table.
+    readings stay where they are; deliveries are logged under `path`, beside the table and an index of
+    the deliveries that hold each trip. A merge opens only those, and shuffles only the touched trips.
 
     With `numbered_afresh`, each delivery counts `row_no` anew, and readings that tie on time are
     ordered by delivery first. Otherwise `row_no` runs on across deliveries and decides alone.
@@ -41,6 +37,7 @@ class TripTable:
     ):
         self.table = KeyedTable(spark, f"{path}/table", [TRIP])
         self._deliveries = AppendTable(spark, f"{path}/deliveries")
+        self._index = KeyedTable(spark, f"{path}/index", [TRIP, "delivery"])
         self._compute, self._first, self._numbered_afresh = compute, first, numbered_afresh
 
     def build(self) -> None:
@@ -51,18 +48,16 @@ class TripTable:
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Take in a delivery. Offering the same name again changes nothing, or finishes a merge that stopped."""
         tag = f"delivery {name}"
-        self.build()
-        if self.table.find(tag):
-            return
-        rows = require_columns(delivery, COLUMNS, "the delivery").select(*COLUMNS)
-        logged = self._deliveries.append(rows.sortWithinPartitions(TRIP), tag)
-        stored = self.table.spark.read.schema(rows.withColumn(VERSION, F.lit(0)).schema).parquet(logged.path)
-        history = self._logged_readings_near(stored)
-        if self._first is not None:
-            history = history.union(self._first.select(*COLUMNS, F.lit(0)))
-        with staged(keep_trips(history, stored)) as touched:
-            ordered = touched.withColumn(ROW, F.struct(VERSION, ROW)) if self._numbered_afresh else touched
-            self.table.upsert(self._compute(ordered.drop(VERSION)), tag)
+        with self.table.listed_once(), self._deliveries.listed_once(), self._index.listed_once():
+            self.build()
+            if self.table.find(tag):
+                return
+            rows = require_columns(delivery, COLUMNS, "the delivery").select(*COLUMNS)
+            logged = self._deliveries.append(rows.sortWithinPartitions(TRIP), tag)
+            trips = checkpoint(trip_ids(self._deliveries.scan([logged])))
+            with staged(keep_trips(rows_near(self._history_of(trips), trips, TRIP), trips)) as touched:
+                ordered = touched.withColumn(ROW, F.struct(VERSION, ROW)) if self._numbered_afresh else touched
+                self.table.upsert(self._compute(ordered.drop(VERSION)), tag)
 
     def merge_report(self, name: str) -> DataFrame:
         """The table as the named delivery left it, with each row's `previous` values and its `merge_action`.
@@ -81,19 +76,13 @@ class TripTable:
         compared = after.join(previous, TRIP, "left").join(touched, TRIP, "left")
         return compared.withColumn("merge_action", action).drop("_touched")
 
-    def _logged_readings_near(self, delivery: DataFrame) -> DataFrame:
-        """The parts of the log that can hold readings of the delivery's trips.
-
-        Most trips span a few deliveries only. A scan of the id column finds those deliveries and the
-        range of ids wanted from each; as the log is sorted by id, Parquet skips everything else.
-        """
-        log = self._deliveries.scan(delivery.schema)
-        if len(self._deliveries.live()) <= DELIVERIES_READ_WHOLE:
-            return log
-        spans = keep_trips(log.select(TRIP, VERSION), delivery).groupBy(VERSION)
-        ranges = spans.agg(F.min(TRIP).alias("low"), F.max(TRIP).alias("high"))
-        wanted = ranges.groupBy("low", "high").agg(F.collect_list(VERSION)).limit(MAX_ID_RANGES + 1).collect()
-        if len(wanted) > MAX_ID_RANGES:
-            return log
-        parts = (F.col(TRIP).between(low, high) & F.col(VERSION).isin(versions) for low, high, versions in wanted)
-        return log.where(reduce(operator.or_, parts, F.lit(False)))
+    def _history_of(self, trips: DataFrame) -> DataFrame:
+        """The first readings and the deliveries that hold any of the trips, once the index has caught up with the log."""
+        logged, indexed = self._deliveries.live(), {version.tag for version in self._index.history()}
+        for version in logged:
+            if version.tag not in indexed:
+                entries = trip_ids(self._deliveries.scan([version])).withColumn("delivery", F.lit(version.number))
+                self._index.upsert(entries, version.tag)
+        wanted = {row.delivery for row in self._index.read(trips).select("delivery").distinct().collect()}
+        history = self._deliveries.scan([version for version in logged if version.number in wanted] or logged[-1:])
+        return history if self._first is None else history.union(self._first.select(*COLUMNS, F.lit(0)))

@@ -1,6 +1,7 @@
 """The predict command: score every trip of a data folder with saved models and write the predictions."""
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,6 @@ from ridelens.functions.numeric import total
 from ridelens.models.inputs import trip_inputs
 from ridelens.models.store import ModelStore
 from ridelens.session import run_together
-from ridelens.sources.archive import escape_name
 from ridelens.sources.delivery import DataFolder
 from ridelens.sources.predictions import write_predictions
 from ridelens.sources.storage import stage
@@ -33,18 +33,24 @@ def predict(
 ) -> list[PredictionReport]:
     """Publish `<output_path>/<model name>` for the named model at `model_path`, or for each usable one there.
 
-    The stored tag decides how a model is applied. All models share one pass over the readings.
+    The stored tag decides how a model is applied. All models share one pass over the readings. A sensor
+    that no CSV file has counts as missing throughout, with a warning.
     """
     store = ModelStore(spark, model_path)
     models = store.load_all() if model_name is None else {model_name: store.load(model_name)}
     features, steps = any(m.has_forest for m in models.values()), any(m.has_network for m in models.values())
-    trips = stage(trip_inputs(DataFolder.of(spark, data_folder).readings(), features, steps))
+    trips = stage(trip_inputs(DataFolder.of(spark, data_folder).readings(all_columns=False), features, steps))
     readings = trips.agg(total("reading_rows")).first()[0]
 
     def score_and_write(name: str) -> PredictionReport:
         log.info("scoring %d readings with model %r of type %s", readings, name, models[name].tag)
-        path = f"{output_path}/{escape_name(name)}"
+        path = f"{output_path}/{_folder_name(name)}"
         files = write_predictions(models[name].score_trips(trips), path)
         return PredictionReport(name, models[name].tag, readings, path, files)
 
     return run_together(spark, score_and_write, models)
+
+
+def _folder_name(model_name: str) -> str:
+    """The name with percent escapes for the signs that would hide its folder, leave it or act as wildcards."""
+    return re.sub(r"^[_.]|[\x00-\x1f/:%*?\[\]{}\\]", lambda sign: f"%{ord(sign[0]):02X}", model_name) or "%"

@@ -100,6 +100,11 @@ def profile_rows(profiles: DataFrame) -> DataFrame:
     return profiles.select(TRIP, F.inline(F.array(*rows)))
 
 
+def feature_values(trips: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row of `feature` and `value` for each trip and feature, missing values included."""
+    return trips.select(*(F.col(name).cast("double") for name in features)).unpivot([], None, "feature", "value")
+
+
 def select_features(available: Sequence[str], wanted: str | Sequence[str] | None = None) -> list[str]:
     """Choose feature names by list or by a regular expression found in the name; all if `wanted` is None.
 

@@ -19,6 +19,13 @@ def prefilter(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return _against_filter(rows, keys, key, "semi")
 
 
+def rows_near(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """`prefilter`, after a range condition by which the scan of a sorted table skips what lies outside the keys."""
+    keys = keys.select(F.col(key).cast(rows.select(key).schema[0].dataType))
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    return prefilter(rows.where(F.col(key).between(low, high)), keys, key)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """An exact anti join that shuffles only the rows that pass the filter, at the price of a second scan."""
     doubtful, unwanted = prefilter(rows, keys, key), keys.select(F.col(key).alias("unwanted"))

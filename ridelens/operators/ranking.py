@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelens.functions.numeric import ColumnOrName
 from ridelens.sources.storage import checkpoint
@@ -39,6 +40,28 @@ class TotalOrder:
         return totals
 
 
+def running_counts(df: DataFrame, by: str, value: str, counted: Mapping[str, Column]) -> DataFrame:
+    """For each distinct `value` of a few groups and each condition: its rows up to that value, and `<name>_total`."""
+    counts = df.groupBy(by, value).agg(*(F.count_if(holds).alias(f"_{name}") for name, holds in counted.items()))
+    order = TotalOrder(counts, by, value)
+    order.accumulate({name: F.col(f"_{name}") for name in counted})
+    totals = order.rows.groupBy(by).agg(*(F.sum(f"_{name}").alias(f"{name}_total") for name in counted))
+    groups, before = [], [0] * len(counted)
+    for group, *sizes in sorted(totals.collect()):
+        groups.append((group, *sizes, before))
+        before = [earlier + size for earlier, size in zip(before, sizes)]
+    schema = StructType([*totals.schema, *StructType.fromDDL("_before array<bigint>")])
+    rows = order.rows.join(literal_table(df.sparkSession, groups, schema), by)
+    within = ((F.col(name) - F.col("_before")[place]).alias(name) for place, name in enumerate(counted))
+    return rows.select(value, *totals.columns, *within)
+
+
+def median(value: str, count: str) -> Column:
+    """Aggregate over a group of `running_counts`: the exact median of the rows in `count`; null without any."""
+    twice, size = 2 * F.col(count), F.col(f"{count}_total")
+    return F.min(F.when(twice >= size, F.col(value))) / 2 + F.min(F.when(twice > size, F.col(value))) / 2
+
+
 def with_rank(df: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
     """Sort the table and number its rows from 1."""
     # Spark's row ids count the rows of a partition from 0 in their lower 33 bits.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.analysis import durations
 from ridelens.jobs.evaluate import Evaluation, evaluate
-from ridelens.operators import metrics, top_scores
+from ridelens.operators import episodes, metrics, top_scores
 from ridelens.operators.features import trip_timings
 from ridelens.operators.joins import combine_features, label_predictions, label_readings, label_trips
 from ridelens.schema import LABEL, PREDICTION, ROW_SCORE, TRIP
@@ -65,3 +65,9 @@ def top_scored_readings(spark: SparkSession, folder: str) -> DataFrame:
 def top_scores_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip's five highest reading scores side by side."""
     return top_scores.top_scores_wide(read_table(spark, folder, "outside_reading_scores"))
+
+
+def unsafe_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip's runs of consecutive readings that the handed-in scores call unsafe."""
+    scores = read_table(spark, folder, "outside_reading_scores")
+    return episodes.unsafe_episodes(read_table(spark, folder, "readings"), scores)

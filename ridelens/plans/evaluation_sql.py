@@ -1,7 +1,7 @@
 """The evaluation queries in DuckDB SQL. The AUC is taken from rank sums, as in the Mann-Whitney test."""
 
 from ridelens.plans.labels_sql import RESOLVED_LABELS
-from ridelens.plans.signals_sql import each, known
+from ridelens.plans.signals_sql import cleaned, each, known
 
 TRIP_PREDICTIONS = """
 SELECT bookingid, max(prediction) FILTER (NOT isnan(prediction)) AS prediction FROM outside_scores GROUP BY bookingid
@@ -83,3 +83,20 @@ FROM (
 """
 
 TOP_SCORES = f"SELECT * EXCLUDE (scored_readings) FROM ({COUNTED_TOP_SCORES})"
+
+UNSAFE_EPISODES = f"""
+WITH marked AS (
+    SELECT r.*, row_prob, coalesce({known("row_prob")} > 0.5, false) AS flagged
+    FROM ({cleaned()}) r LEFT JOIN outside_reading_scores USING (row_no)
+), opened AS (
+    SELECT *, flagged AND NOT lag(flagged, 1, false) OVER (PARTITION BY bookingid ORDER BY second, row_no) AS opens
+    FROM marked
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY bookingid ORDER BY second, row_no) AS episode_no,
+           avg(flagged::INT) OVER (PARTITION BY bookingid) AS share
+    FROM opened
+)
+SELECT bookingid, episode_no, count(*) AS reading_rows, min(second) AS second_min, max(second) AS second_max,
+       max(speed) AS speed_max, max(row_prob) AS peak_prob, max(share) AS trip_flagged_share
+FROM numbered WHERE flagged GROUP BY bookingid, episode_no
+"""

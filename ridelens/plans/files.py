@@ -1,17 +1,26 @@
 """Queries over a delivered folder of CSV files, and over written prediction files."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.jobs.drift import check_drift
 from ridelens.operators.labels import label_summary, resolve_predictions
 from ridelens.operators.ranking import with_rank
 from ridelens.schema import PREDICTION, READING_COLUMNS, ROW, TRIP
-from ridelens.sources.csv_files import FILE
+from ridelens.session import run_together
+from ridelens.sources.archive import unpack
 from ridelens.sources.delivery import FEATURES, LABELS, DataFolder, LandingZone
+from ridelens.sources.listing import FILE
 from ridelens.sources.predictions import read_predictions, write_predictions
 from ridelens.sources.storage import scratch_folder
 from ridelens.sources.tables import read_table
 
+# The usual folder, one such folder per day, its subfolders, and half of the numbered shards.
+PATH_PATTERNS = ("features/*.csv", "*/features/*.csv", "features/*/*.csv", "f*/shard-?????[0-4]-*.csv")
+
 
 def delivered_folder(spark: SparkSession, folder: str, *parts: str) -> DataFolder:
     """The named subfolders of the `data_files` table, laid out as real files."""
@@ -26,25 +35,43 @@ def trip_pieces(readings: DataFrame) -> DataFrame:
     return pieces.groupBy(TRIP).agg(F.sum("rows").alias("reading_rows"), F.count("*").alias("files"), *span)
 
 
-def _landed(spark: SparkSession, folder: str) -> LandingZone:
-    zone = LandingZone(spark, scratch_folder(spark))
-    zone.take_files(delivered_folder(spark, folder, FEATURES).feature_files(), "delivery")
+def _landed(delivery: DataFolder) -> LandingZone:
+    zone = LandingZone(delivery.spark, scratch_folder(delivery.spark))
+    zone.take_files(delivery.feature_files(), "delivery")
     return zone
 
 
 def feature_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The good lines of all feature files as one typed table; bad lines are set aside."""
-    return _landed(spark, folder).readings().select(FILE, *READING_COLUMNS)
+    return _landed(delivered_folder(spark, folder, FEATURES)).readings().select(FILE, *READING_COLUMNS)
 
 
 def feature_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the scan set aside, to be sent back to whoever delivered them."""
-    return _landed(spark, folder).bad_lines()
+    return _landed(delivered_folder(spark, folder, FEATURES)).bad_lines()
+
+
+def feature_glob_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The good lines of the delivered files that each of the `PATH_PATTERNS` matches; bad lines are set aside."""
+    root = scratch_folder(spark)
+    unpack(read_table(spark, folder, "data_files"), root)
+
+    def scan(pattern: str) -> DataFrame:
+        readings = _landed(DataFolder(spark, root, feature_pattern=pattern)).readings()
+        return readings.select(F.lit(pattern).alias("pattern"), FILE, *READING_COLUMNS)
+
+    return reduce(DataFrame.union, run_together(spark, scan, PATH_PATTERNS))
+
+
+def feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the trips of the delivered folder have drifted from the training trips, feature by feature."""
+    return check_drift(spark, folder, delivered_folder(spark, folder, FEATURES))
 
 
 def feature_folder_first_files(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of trips that a quick look at the first two feature files yields."""
-    return trip_pieces(delivered_folder(spark, folder, FEATURES).feature_files(file_limit=2).read()).drop("files")
+    first_two = replace(delivered_folder(spark, folder, FEATURES), file_limit=2).feature_files()
+    return trip_pieces(first_two.read()).drop("files")
 
 
 def feature_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +81,7 @@ def feature_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One label per trip from all label files."""
-    return label_summary(delivered_folder(spark, folder, LABELS).labels()).drop("conflicting")
+    return label_summary(delivered_folder(spark, folder, LABELS).labels(all_columns=False)).drop("conflicting")
 
 
 def prediction_csv_export(spark: SparkSession, folder: str) -> DataFrame:

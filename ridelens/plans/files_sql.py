@@ -1,19 +1,26 @@
 """The file queries in DuckDB SQL, straight from the text in the `data_files` table."""
 
+from ridelens.analysis.drift import SIDES
+from ridelens.operators.features import TRIP_FEATURES
 from ridelens.plans.evaluation_sql import TRIP_PREDICTIONS
+from ridelens.plans.files import PATH_PATTERNS
 from ridelens.plans.signals_sql import each
+from ridelens.plans.trips_sql import features
 from ridelens.schema import READING_COLUMNS, SENSORS
 
 
-def _files(part: str) -> str:
-    return rf"SELECT * FROM data_files WHERE regexp_full_match(file_path, '{part}/[^./][^/]*\.csv')"
+def _files(pattern: str) -> str:
+    """The files that match a pattern. DuckDB's wildcards also match slashes and leading dots, hence the rest."""
+    return f"""
+    SELECT * FROM data_files WHERE file_path GLOB '{pattern}' AND NOT contains('/' || file_path, '/.')
+        AND len(string_split(file_path, '/')) = {len(pattern.split("/"))}"""
 
 
-def _split_lines(part: str) -> str:
-    """The non-empty lines of a subfolder with their `fields`, and the `names` in the header (line 1) of each."""
+def _split_lines(pattern: str) -> str:
+    """The non-empty lines of some files with their `fields`, and the `names` in the header (line 1) of each."""
     return rf"""
     WITH files AS (
-        SELECT file_path, regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS texts FROM ({_files(part)})
+        SELECT file_path, regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS texts FROM ({_files(pattern)})
     ), raw AS (
         SELECT file_path, unnest(texts) AS line, generate_subscripts(texts, 1) AS place FROM files
     ), split AS (
@@ -27,7 +34,7 @@ def _split_lines(part: str) -> str:
     FROM split WINDOW file AS (PARTITION BY file_path ORDER BY place)"""
 
 
-def _parsed_lines(part: str, columns: tuple[str, ...]) -> str:
+def _parsed_lines(pattern: str, columns: tuple[str, ...]) -> str:
     """The lines after the headers with their values, and whether each is `good`."""
     field = "fields[list_position(names, '@')]"
     texts = each(f"if(lower({field}) IN ('', 'nan', 'na', 'null'), NULL, {field}) AS @_text", ("bookingid", *columns))
@@ -37,29 +44,53 @@ def _parsed_lines(part: str, columns: tuple[str, ...]) -> str:
            {each("try_cast(@_text AS DOUBLE) AS @", columns)},
            len(fields) <= len(names) AND bookingid IS NOT NULL AND regexp_full_match(bookingid_text, '[+-]?\d+')
                AND {each(number, columns, " AND ")} AS good
-    FROM (SELECT *, {texts} FROM ({_split_lines(part)}) WHERE line_no > 1)"""
+    FROM (SELECT *, {texts} FROM ({_split_lines(pattern)}) WHERE line_no > 1)"""
 
 
-_FEATURE_LINES = _parsed_lines("features", SENSORS)
+_FEATURE_LINES = _parsed_lines("features/*.csv", SENSORS)
 
 FOLDER_READINGS = f"SELECT file_path, {each('@', READING_COLUMNS)} FROM ({_FEATURE_LINES}) WHERE good"
 
+READINGS_BY_PATTERN = " UNION ALL ".join(
+    f"SELECT '{pattern}' AS pattern, file_path, {each('@', READING_COLUMNS)} FROM ({_parsed_lines(pattern, SENSORS)}) WHERE good"
+    for pattern in PATH_PATTERNS
+)
+
 BAD_LINES = f"SELECT file_path, line AS bad_line FROM ({_FEATURE_LINES}) WHERE NOT good"
 
 NUMBERED_FOLDER_READINGS = f"""
 SELECT row_number() OVER (ORDER BY file_path, line_no) AS row_no, * FROM ({_FEATURE_LINES}) WHERE good
 """
 
+FEATURE_DRIFT = f"""
+WITH delivered AS MATERIALIZED ({NUMBERED_FOLDER_READINGS}), sides AS MATERIALIZED (
+    SELECT side, feature, if(isfinite(given), given, NULL) AS value
+    FROM (SELECT 'train' AS side, * FROM ({features()}) UNION ALL SELECT 'delivered', * FROM ({features("delivered")}))
+    UNPIVOT INCLUDE NULLS (given FOR feature IN ({each("@", TRIP_FEATURES)}))
+), gaps AS (
+    SELECT point.feature,
+           avg((other.value <= point.value)::INT) FILTER (other.side = point.side)
+           - avg((other.value <= point.value + 1e-9)::INT) FILTER (other.side <> point.side) AS gap
+    FROM (SELECT DISTINCT * FROM sides) point JOIN sides other USING (feature)
+    GROUP BY point.feature, point.side, point.value
+)
+SELECT feature, {each("count(value) FILTER (side = '@') AS @_trips", SIDES)},
+       {each("count(*) FILTER (side = '@' AND value IS NULL) AS @_unusable", SIDES)},
+       {each("median(value) FILTER (side = '@') AS @_median", SIDES)},
+       (SELECT max(gap) FROM gaps WHERE gaps.feature = listed.feature) AS ks_distance
+FROM unnest([{each("'@'", TRIP_FEATURES)}]) listed(feature) LEFT JOIN sides USING (feature) GROUP BY listed.feature
+"""
+
 TRIPS_OF_FIRST_FILES = f"""
 SELECT bookingid, count(*) AS reading_rows, min(second) AS second_min, max(second) AS second_max
-FROM ({FOLDER_READINGS}) SEMI JOIN ({_files("features")} ORDER BY file_path LIMIT 2) USING (file_path)
+FROM ({FOLDER_READINGS}) SEMI JOIN ({_files("features/*.csv")} ORDER BY file_path LIMIT 2) USING (file_path)
 GROUP BY bookingid
 """
 
 FILE_AUDIT = f"""
 WITH headers AS (
     SELECT file_path, coalesce(names, []) AS found, [{each("'@'", READING_COLUMNS)}] AS expected
-    FROM ({_files("features")}) LEFT JOIN (FROM ({_split_lines("features")}) WHERE line_no = 1) USING (file_path)
+    FROM ({_files("features/*.csv")}) LEFT JOIN (FROM ({_split_lines("features/*.csv")}) WHERE line_no = 1) USING (file_path)
 )
 SELECT file_path, count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT good) AS bad_lines,
        count(DISTINCT bookingid) FILTER (good) AS trips,
@@ -71,7 +102,7 @@ FROM headers LEFT JOIN ({_FEATURE_LINES}) USING (file_path) GROUP BY file_path,
 
 FOLDER_LABELS = f"""
 SELECT bookingid, max(label)::INT AS label, count(*) AS label_rows
-FROM ({_parsed_lines("labels", ("label",))}) WHERE good AND label IN (0, 1) GROUP BY bookingid
+FROM ({_parsed_lines("labels/*.csv", ("label",))}) WHERE good AND label IN (0, 1) GROUP BY bookingid
 """
 
 PREDICTION_LINES = f"SELECT *, row_number() OVER (ORDER BY bookingid) AS line_no FROM ({TRIP_PREDICTIONS})"

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.analysis.reasons import score_reasons
 from ridelens.jobs.incremental import TripTable
 from ridelens.jobs.predict import predict
 from ridelens.models.inputs import trip_inputs
@@ -12,10 +13,11 @@ from ridelens.models.network import EMBEDDING, EMBEDDING_FEATURES
 from ridelens.models.store import ModelStore
 from ridelens.models.trip_models import ForestModel, NetworkModel, StackModel, TripModel
 from ridelens.operators.features import TRIP_FEATURES
+from ridelens.operators.ranking import with_rank
 from ridelens.plans.files import delivered_folder
-from ridelens.schema import PREDICTION, TRIP
+from ridelens.schema import PREDICTION, ROW, TRIP
 from ridelens.sources.delivery import FEATURES
-from ridelens.sources.predictions import read_predictions
+from ridelens.sources.predictions import export_predictions, read_exported, read_predictions
 from ridelens.sources.storage import scratch_folder
 from ridelens.sources.tables import read_table
 
@@ -84,3 +86,25 @@ def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
         F.col("previous")[PREDICTION].alias("previous_prediction"),
         (F.col("merge_action") != "unchanged").alias("rescored"),
     )
+
+
+def prediction_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What other tools read in two plain CSV folders: the stored scores before and after the late readings."""
+    forest, root = saved_model(spark, folder, "forest"), scratch_folder(spark)
+    stored = TripTable(spark, f"{root}/stored", forest.predict, read_table(spark, folder, "readings"))
+    stored.build()
+    export_predictions(stored.table.read(), f"{root}/first")
+    stored.merge(read_table(spark, folder, "late_readings"), "late")
+    export_predictions(stored.table.read(), f"{root}/latest")
+
+    def read_back(edition: str) -> DataFrame:
+        lines = with_rank(read_exported(spark, f"{root}/{edition}"), "line_no", ROW)
+        return lines.select(F.lit(edition).alias("edition"), TRIP, PREDICTION, "line_no")
+
+    return read_back("first").union(read_back("latest"))
+
+
+def trip_score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature raises or lowers each trip's forest score, compared with a typical value of it."""
+    model = saved_model(spark, folder, "forest")
+    return score_reasons(model.forest, model.inputs(read_table(spark, folder, "readings")))

@@ -1,8 +1,10 @@
 """The scoring queries in DuckDB SQL: the network as joins with its weights, forests as a recursive walk."""
 
-from ridelens.models.layers import LARGEST_INPUT
+from ridelens.models.layers import INFINITE_INPUT
 from ridelens.models.network import EMBEDDING_FEATURES
+from ridelens.operators.features import TRIP_FEATURES
 from ridelens.plans.files_sql import NUMBERED_FOLDER_READINGS
+from ridelens.plans.signals_sql import each
 from ridelens.plans.trips_sql import MERGED_TRIP_FEATURES, features, steps
 
 
@@ -26,7 +28,7 @@ def _embeddings(model: str, table: str = "readings") -> str:
     response = "greatest(bias + list_dot_product(v, w), 0)"
     return f"""
     WITH series AS MATERIALIZED (
-        SELECT bookingid, t, [if(isinf(c), sign(c) * {LARGEST_INPUT}, c) FOR c IN channels] AS channels
+        SELECT bookingid, t, [if(isinf(c), sign(c) * {INFINITE_INPUT}, c) FOR c IN channels] AS channels
         FROM ({steps(table)})
     ), blocks AS (
         SELECT bookingid, t // 5 AS block, out_unit, avg({response}) AS value
@@ -96,6 +98,30 @@ FROM ({_forest_scores("forest", f"SELECT * EXCLUDE (merge_action) FROM ({MERGED_
 LEFT JOIN ({FOREST_SCORES}) earlier USING (bookingid)
 """
 
+PUBLISHED_EDITIONS = f"""
+SELECT *, row_number() OVER (PARTITION BY edition ORDER BY bookingid) AS line_no FROM (
+    SELECT edition, bookingid, score AS prediction FROM ({MERGED_FOREST_SCORES})
+    UNPIVOT (score FOR edition IN (previous_prediction AS 'first', prediction AS 'latest'))
+)
+"""
+
+_VARIED_TRIPS = f"""
+SELECT case_no AS bookingid, {each("if(feature = '@', typical_value, @) AS @", TRIP_FEATURES)}
+FROM cases JOIN trips USING (bookingid)
+"""
+
+SCORE_REASONS = f"""
+WITH trips AS MATERIALIZED ({features()}), cases AS MATERIALIZED (
+    SELECT *, median(value) OVER (PARTITION BY feature) AS typical_value, row_number() OVER () AS case_no FROM (
+        SELECT bookingid, feature, if(isfinite(given), given, 0) AS value
+        FROM trips UNPIVOT INCLUDE NULLS (given FOR feature IN (COLUMNS(* EXCLUDE (bookingid))))
+    )
+)
+SELECT cases.bookingid, feature, value, typical_value, own.prediction, own.prediction - varied.prediction AS effect
+FROM cases JOIN ({_forest_scores("forest", "FROM trips")}) own USING (bookingid)
+JOIN ({_forest_scores("forest", _VARIED_TRIPS)}) varied ON varied.bookingid = case_no
+"""
+
 LOADER_VERDICTS = """
 WITH loaders(loader, tag) AS (VALUES ('rf', 'aggregation_v0'), ('cnn', 'cnn-v0'), ('cnn-rf-stack', 'cnn-rf-v0'))
 SELECT model_name, loader, if(model_type = tag, 'ok', 'mismatched_tag') AS status FROM saved_models, loaders

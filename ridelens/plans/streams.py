@@ -23,7 +23,7 @@ def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def stream_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What the readings table holds of each trip once all delivered files have landed."""
     files = delivered_folder(spark, folder, FEATURES).feature_files()
-    job = ingest_files(files, scratch_folder(spark), math.ceil(len(files.file_paths()) / BATCHES))
+    job = ingest_files(files, scratch_folder(spark), math.ceil(files.files.count() / BATCHES))
     return trip_pieces(job.catch_up())
 
 

@@ -34,3 +34,12 @@ def trip_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = TripTable(spark, scratch_folder(spark), features.trip_features, read_table(spark, folder, "readings"))
     table.merge(read_table(spark, folder, "late_readings"), "late")
     return table.merge_report("late").drop("previous")
+
+
+def trip_features_second_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feature table after two late deliveries in a row, and what the second did to each trip."""
+    path, first = scratch_folder(spark), read_table(spark, folder, "readings")
+    for delivery in ("late_readings", "second_late_readings"):
+        table = TripTable(spark, path, features.trip_features, first)
+        table.merge(read_table(spark, folder, delivery), delivery)
+    return table.merge_report(delivery).drop("previous")

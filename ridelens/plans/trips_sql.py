@@ -30,6 +30,19 @@ def steps(table: str = "readings") -> str:
     LEFT JOIN listed USING (bookingid, t)"""
 
 
+def _merged_features(*tables: str) -> str:
+    """The features over several deliveries, and what the last one did to each trip."""
+    deliveries = " UNION ALL BY NAME ".join(f"SELECT *, {no} AS delivery FROM {name}" for no, name in enumerate(tables))
+    return f"""
+    WITH together AS (
+        SELECT * EXCLUDE (delivery) REPLACE (row_number() OVER (ORDER BY delivery, row_no) AS row_no) FROM ({deliveries})
+    )
+    SELECT *, CASE WHEN bookingid NOT IN ({each("SELECT bookingid FROM @", tables[:-1], " UNION ")}) THEN 'inserted'
+                   WHEN bookingid IN (SELECT bookingid FROM {tables[-1]}) THEN 'updated'
+                   ELSE 'unchanged' END AS merge_action
+    FROM ({features("together")})"""
+
+
 TRIP_FEATURES = features()
 
 LABELLED_TRIP_FEATURES = f"SELECT * FROM ({TRIP_FEATURES}) JOIN ({RESOLVED_LABELS}) USING (bookingid)"
@@ -46,13 +59,5 @@ SELECT bookingid, (count(*) FILTER (real))::INT AS kept_readings, list(channels
 FROM ({steps()}) GROUP BY bookingid
 """
 
-MERGED_TRIP_FEATURES = f"""
-WITH together AS (
-    SELECT * EXCLUDE (delivery) REPLACE (row_number() OVER (ORDER BY delivery, row_no) AS row_no)
-    FROM (SELECT *, 0 AS delivery FROM readings UNION ALL BY NAME SELECT *, 1 AS delivery FROM late_readings)
-)
-SELECT *, CASE WHEN bookingid NOT IN (SELECT bookingid FROM readings) THEN 'inserted'
-               WHEN bookingid IN (SELECT bookingid FROM late_readings) THEN 'updated'
-               ELSE 'unchanged' END AS merge_action
-FROM ({features("together")})
-"""
+MERGED_TRIP_FEATURES = _merged_features("readings", "late_readings")
+TWICE_MERGED_TRIP_FEATURES = _merged_features("readings", "late_readings", "second_late_readings")

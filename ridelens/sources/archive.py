@@ -1,41 +1,32 @@
 """Deliveries that come as a table of files (`file_path`, `file_text`) rather than as a folder."""
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import total
-from ridelens.sources.storage import Location
+from ridelens.sources.listing import connect, folder_uri
 
-
-def escape_name(name: str) -> str:
-    """A file name that stays inside its folder and that every file system and Spark accept.
-
-    It is percent-encoded. So are a leading underscore, for which Spark would hide the file, and the
-    dot of a `.crc` ending, for which Hadoop would take a stray file as another one's checksum.
-    """
-    special = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
-    return special.get(name) or re.sub(r"^_|\.(?=crc$)", lambda sign: f"%{ord(sign[0]):X}", quote(name, safe=""))
+# Parts of a path that name no entry of a folder, and the hidden names that they get instead.
+_NO_ENTRY = {"": ".empty", ".": ".dot", "..": ".dots"}
 
 
 def unpack(files: DataFrame, folder: str) -> int:
     """Write each row as a file under `folder`, from the executors, and return the number of files.
 
-    A repeated task writes the same files again, so losing an executor does no harm.
+    Names stay as they are, but no path can lead out of the folder. A repeated task writes the same
+    files again, so losing an executor does no harm.
     """
-    root = re.sub("^s3[an]:", "s3:", Location(files.sparkSession, folder).qualified())
+    root = folder_uri(files.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = pyarrow.fs.FileSystem.from_uri(quote(root, safe=":/@"))
+        system, base = connect(root)
         folders = set()
         for batch in batches:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                target = "/".join([base, *map(escape_name, path.split("/"))])
+                target = base + "/".join(_NO_ENTRY.get(name, name) for name in path.split("/"))
                 parent = target.rpartition("/")[0]
                 if parent not in folders:
                     system.create_dir(parent)

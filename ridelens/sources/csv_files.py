@@ -1,202 +1,150 @@
 """Headered CSV files whose columns bind by name, so that every file may have its own header.
 
 Spark's CSV source binds a declared schema by position, which silently swaps the sensors of a shard
-with another column order. Here files are scanned as text, split by split, and each line is matched
-with its own file's header. Quoted fields may hold commas and doubled quotes, but no line breaks.
+with another column order. Here the task that reads a split also reads its file's header, so lines are
+parsed where they are read, without a join or a shuffle. Quoted fields may hold commas and doubled
+quotes, but no line breaks.
 """
 
+import glob
 import operator
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from pathlib import PurePosixPath
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.numeric import nan_to_null
-from ridelens.operators.slicing import lookup_join
-from ridelens.schema import ROW, TRIP, MissingColumnsError
-from ridelens.sources.storage import Location, checkpoint, input_files
-from ridelens.sources.tables import literal_table
+from ridelens.operators.ranking import smallest
+from ridelens.schema import ROW, TRIP
+from ridelens.sources.listing import FILE, FILE_NO, find_files, folder_uri, read_chunks
+from ridelens.sources.storage import Location, checkpoint
 
-FILE = "file_path"
 BAD_LINE = "bad_line"
-IS_HEADER = "is_header"
 
 _QUOTED_OR_BARE_FIELD = r' *+"((?:[^"]++|"")*+)" *+,|([^,]*+),'
-_INTEGER = r" *[+-]?\d+ *"
 _NUMBER_OR_MISSING = r" *(?i:[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|na|null)? *"
 _PLAIN_LINE = r"^[-+.,0-9eE]*+\z"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """One CSV file, or the visible files directly inside a folder whose names match `pattern`.
+    """The files under the folder `path` that match `pattern`, which may have wildcards in folder names too.
 
     `columns` declares the schema: each is read as a double, beside the 64-bit trip id.
-    `file_limit` keeps the first files in name order and leaves the others unread.
-    `escaped_names` is for folders whose file names are percent-encoded, as `unpack` leaves them.
+    `file_limit` keeps the first files in path order and leaves the others unread.
+    With `optional_id`, a line may leave the trip id empty like any other field.
     """
 
     spark: SparkSession
     path: str
     columns: Sequence[str]
     file_limit: int | None = None
-    escaped_names: bool = False
     pattern: str = "*.csv"
+    optional_id: bool = False
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, columns: Sequence[str], **options) -> "CsvFiles":
+        """One file, the `*.csv` of a folder, or whatever a pattern such as `data/*/features/*.csv` matches."""
+        if Location(spark, path).is_file():
+            folder, slash, name = path.rpartition("/")
+            return cls(spark, folder or slash or ".", columns, pattern=glob.escape(name), **options)
+        wild = re.search(r"[^/]*[*?[].*", path)
+        if not wild or Location(spark, path).exists():
+            return cls(spark, path, columns, **options)
+        return cls(spark, path[: wild.start()] or ".", columns, pattern=wild[0], **options)
+
+    def find(self) -> DataFrame:
+        """The `file_path` under `path`, `file_no` and `size` of all files that match now, empty ones included."""
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"there is nothing at {self.path}")
+        return find_files(self.spark, self._root, self.pattern)
 
-    def file_paths(self) -> list[str]:
-        """The files that are read, empty ones included, each as `<folder name>/<file name>`."""
-        folder = _path_in(self._folder_uri)
-        names = [path.name for path in map(_path_in, input_files(self._text)) if path.parent == folder]
-        ordered = sorted(map(unquote, names) if self.escaped_names else names)
-        return [self._prefix + name for name in ordered[: self.file_limit]]
-
-    def scan(self) -> DataFrame:
-        """All non-empty lines, parsed. `good_rows` and `bad_lines` take the result apart."""
-        return self.parse(self._chosen_lines)
-
-    def read(self) -> DataFrame:
-        """The values of the good lines."""
-        return good_rows(self.scan())
-
-    def require_columns(self) -> None:
-        """Raise if there are headers and none names a declared column. Single files may lack one."""
-        wanted = (TRIP, *self.columns)
-        found = self._headers(self._chosen_lines).agg(*(F.max(F.array_contains("names", name)) for name in wanted))
-        missing = [name for name, somewhere in zip(wanted, found.first()) if somewhere is False]
-        if missing:
-            raise MissingColumnsError(self.path, missing)
-
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the lines of files as they land in the folder; `parse` each batch of it."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        # By default a stream skips files whose time is over a week before that of the newest one.
-        return self._lines(self.spark.readStream.options(maxFileAge="36500d", **self._options, **limit).text(self.path))
+    @cached_property
+    def files(self) -> DataFrame:
+        """The files that are read: those within the limit of what `find` gave when this was first asked for."""
+        found = checkpoint(self.find())
+        if self.file_limit is None:
+            return found
+        return found.where(smallest(found, F.col(FILE_NO), lambda _: self.file_limit))
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Turn the lines of whole files into `file_path`, `row_no`, the trip id and `columns`.
+    def scan(self, files: DataFrame | None = None) -> DataFrame:
+        """Turn the non-empty lines of all files, or of the given ones, into `file_path`, `row_no` and their values.
 
         Unknown columns are dropped; absent columns and empty, NaN, NA or null fields are null. A line
         keeps its text in `bad_line` if it has more fields than its header, no 64-bit trip id, or a word
-        for a number. `row_no` is a struct that sorts by file name and then by line.
+        for a number. `row_no` is a pair of numbers that sorts by file path and then by line.
         """
-        return self._parse(lines, self._headers(lines))
-
-    def audit(self) -> DataFrame:
-        """One row per file: its good and bad lines, its trips, and how its header departs from the schema."""
-        headers = checkpoint(self._headers(self._chosen_lines))
-        counts = _line_counts(self._parse(self._chosen_lines, headers))
-        files = literal_table(self.spark, zip(self.file_paths()), f"{FILE} string")
-        found = files.join(counts, FILE, "left").join(headers, FILE, "left").fillna(0)
-        names, expected = F.coalesce("names", F.array()), F.lit([TRIP, *self.columns])
-        unknown = F.filter(names, lambda name: ~F.array_contains(expected, name))
-        return found.select(
-            *counts.columns,
-            F.sort_array(F.array_except(expected, names)).alias("missing_columns"),
-            F.sort_array(F.transform(unknown, F.lower)).alias("unknown_columns"),
-            (names == expected).alias("standard_header"),
-        )
-
-    def _parse(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
-        wanted = (TRIP, *self.columns)
-        places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in wanted))
-        layouts = headers.select(
-            "file", FILE, F.xxhash64("header").alias("header"), F.size("names").alias("width"), places.alias("places")
-        )
-        matched = lookup_join(_numbered(lines), layouts, ["file"], "left").withColumn("fields", _fields(F.col("line")))
-
-        texts = {name: F.get("fields", F.col("places")[no]) for no, name in enumerate(wanted)}
+        wanted, names = (TRIP, *self.columns), F.col("names")
+        chunks = read_chunks(self.files if files is None else files, self._root).withColumn("names", _header_names())
+        places = {f"{name}_at": F.array_position(names, name).cast("int") - 1 for name in wanted}
+        bound = chunks.withColumns(places | {"width": F.size(names)})
+        piece = F.col("piece")
+        line = F.when(piece.endswith("\r"), F.left(piece, F.length(piece) - 1)).otherwise(piece)
+        pieces = bound.select("*", F.posexplode(F.split(F.col("lines").cast("string"), "\n")).alias("no", "piece"))
+        lines = pieces.where(~piece.isin("", "\r")).withColumn("line", line).withColumn("fields", _fields(F.col("line")))
+
+        texts = {name: F.get("fields", f"{name}_at") for name in wanted}
         values = {name: text.try_cast("bigint" if name == TRIP else "double") for name, text in texts.items()}
         # Casts also take forms such as "1d" or "inf". A plain line has none, and so is spared the full pattern.
         all_cast = reduce(operator.and_, (F.isnotnull(name) | (texts[name] == "") for name in self.columns))
-        spelled_out = F.concat_ws("\n", *texts.values()).rlike(rf"^{_INTEGER}(?:\n{_NUMBER_OR_MISSING})*\z")
+        spelled_out = F.concat_ws("\n", F.lit(""), *texts.values()).rlike(rf"^(?:\n{_NUMBER_OR_MISSING})*\z")
         well_formed = (all_cast & F.col("line").rlike(_PLAIN_LINE)) | spelled_out
-        good = (F.size("fields") <= F.col("width")) & F.isnotnull(TRIP) & well_formed
+        identified = F.isnotnull(TRIP) | (F.lit(self.optional_id) & ~texts[TRIP].rlike(r"\d"))
+        good = (F.size("fields") <= F.col("width")) & identified & well_formed
         # Filters cannot pass a generator. Without it, each part of the condition would split the line anew.
-        judged = matched.withColumns(values).withColumn("bad", F.explode(F.array(~good.eqNullSafe(True))))
-        path = F.coalesce(FILE, self._path_of(F.col("file"))).alias(FILE)
+        judged = lines.withColumns(values).withColumn("bad", F.explode(F.array(~good.eqNullSafe(True))))
         return judged.select(
-            path,
-            F.struct(path, "block", "line_id").alias(ROW),
+            FILE,
+            F.struct(FILE_NO, (F.col("offset") + F.col("no")).alias("place")).alias(ROW),
             TRIP,
             *(nan_to_null(name).alias(name) for name in self.columns),
             F.when(F.col("bad"), F.col("line")).alias(BAD_LINE),
-            (F.col("bad") & F.xxhash64("line").eqNullSafe(F.col("header"))).alias(IS_HEADER),
         )
 
-    @cached_property
-    def _is_file(self) -> bool:
-        return Location(self.spark, self.path).is_file()
-
-    @cached_property
-    def _folder_uri(self) -> str:
-        """The folder of the files, spelled as in Spark's file metadata, with a final slash."""
-        uri = Location(self.spark, self.path).uri().rstrip("/")
-        return (uri.rpartition("/")[0] if self._is_file else uri) + "/"
-
-    @property
-    def _prefix(self) -> str:
-        return f"{_path_in(self._folder_uri).name}/"
-
-    @property
-    def _options(self) -> dict[str, str]:
-        """Recursive lookup keeps subfolders from being taken for partitions; `_lines` then prunes them."""
-        in_folder = {"pathGlobFilter": self.pattern, "recursiveFileLookup": "true"}
-        return {"lineSep": "\n"} | ({} if self._is_file else in_folder)
+    def read(self) -> DataFrame:
+        """The values of the good lines."""
+        return good_rows(self.scan())
 
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self.spark.read.options(**self._options).text(self.path)
+    def missing_columns(self) -> list[str]:
+        """The declared columns that no header names, if there are any headers. Single files may lack others."""
+        wanted, headers = (TRIP, *self.columns), self._headers().where(F.size("names") > 0)
+        found = headers.agg(*(F.max(F.array_contains("names", name)) for name in wanted))
+        return [name for name, somewhere in zip(wanted, found.first()) if somewhere is False]
 
-    @cached_property
-    def _chosen_lines(self) -> DataFrame:
-        lines = self._lines(self._text)
-        if self.file_limit is None:
-            return lines
-        return lines.where(self._path_of(F.col("file")) <= max(self.file_paths(), default=""))
-
-    def _lines(self, text: DataFrame) -> DataFrame:
-        """Conditions on `_metadata` are settled per file, before the file is opened."""
-        path, name, line = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("value")
-        directly_inside = F.octet_length(path) - F.octet_length(name) <= len(self._folder_uri.encode())
-        return text.where(directly_inside & ~line.isin("", "\r")).select(
-            name.alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    def audit(self) -> DataFrame:
+        """One row per file: its good and bad lines, its trips, and how its header departs from the schema."""
+        counts = _line_counts(self.scan())
+        names, expected = F.col("names"), F.lit([TRIP, *self.columns])
+        unknown = F.filter(names, lambda name: ~F.array_contains(expected, name))
+        return self._headers().join(counts, FILE, "left").fillna(0).select(
+            *counts.columns,
+            F.sort_array(F.array_except(expected, names)).alias("missing_columns"),
+            F.sort_array(F.transform(unknown, F.lower)).alias("unknown_columns"),
+            (names == expected).alias("standard_header"),
         )
 
-    def _path_of(self, uri_name: Column) -> Column:
-        name = F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
-        return F.concat(F.lit(self._prefix), F.url_decode(name) if self.escaped_names else name)
+    @property
+    def _root(self) -> str:
+        return folder_uri(self.spark, self.path)
 
-    def _headers(self, lines: DataFrame) -> DataFrame:
-        """Each file's first line, looked for in its first split, with the lower-cased `names` in it."""
-        beginnings = _numbered(lines.where(F.col("block") == 0))
-        first = beginnings.groupBy("file").agg(F.min_by("line", "line_id").alias("header"))
-        names = F.transform(_fields(F.col("header")), lambda name: _ascii_lower(F.trim(name)))
-        return first.withColumns({FILE: self._path_of(F.col("file")), "names": names})
+    def _headers(self) -> DataFrame:
+        """The `names` in each file's header, for which no more than that line is read."""
+        return read_chunks(self.files, self._root, headers_only=True).select(FILE, _header_names().alias("names"))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The typed values of the good lines of a scan."""
-    return parsed.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE, IS_HEADER)
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The path and text of the bad lines of a scan. A header is one only where it is repeated."""
-    headers = parsed.where(F.col(IS_HEADER)).select(FILE, BAD_LINE).distinct()
-    return parsed.select(FILE, BAD_LINE).dropna().exceptAll(headers)
+    return parsed.where(F.col(BAD_LINE).isNull()).drop(BAD_LINE)
 
 
 def _line_counts(parsed: DataFrame) -> DataFrame:
     good = F.isnull(BAD_LINE)
     per_trip = parsed.groupBy(FILE, F.when(good, F.col(TRIP)).alias(TRIP)).agg(
-        F.count_if(good).alias("good"),
-        (F.count_if(~good) - F.max(F.col(IS_HEADER).cast("int"))).alias("bad"),
+        F.count_if(good).alias("good"), F.count_if(~good).alias("bad")
     )
     return per_trip.groupBy(FILE).agg(
         F.sum("good").alias("good_lines"),
@@ -205,9 +153,9 @@ def _line_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Ids that rise through each split. Taken straight from the scan, they are the same on a retry."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+def _header_names() -> Column:
+    header = F.col("header").cast("string")
+    return F.when(header == "", F.array()).otherwise(F.transform(_fields(header), lambda name: _ascii_lower(F.trim(name))))
 
 
 def _fields(line: Column) -> Column:
@@ -220,7 +168,3 @@ def _fields(line: Column) -> Column:
 def _ascii_lower(text: Column) -> Column:
     """Enough to match declared names, and spares each executor the seconds that loading Unicode case tables takes."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _path_in(uri: str) -> PurePosixPath:
-    return PurePosixPath(unquote(urlsplit(uri).path))

@@ -8,32 +8,35 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelens.schema import LABEL, ROW, SENSORS, TRIP, Dataset
+from ridelens.schema import LABEL, READING_COLUMNS, ROW, SENSORS, TRIP, Dataset, MissingColumnsError
 from ridelens.sources.archive import unpack
-from ridelens.sources.csv_files import BAD_LINE, FILE, IS_HEADER, CsvFiles, bad_lines, good_rows
+from ridelens.sources.csv_files import BAD_LINE, CsvFiles, good_rows
+from ridelens.sources.listing import FILE, FILE_NO
 from ridelens.sources.storage import Location, scratch_folder, stage
 from ridelens.sources.tables import read_table
-from ridelens.sources.versions import AppendTable
+from ridelens.sources.versions import VERSION, AppendTable
 
 log = logging.getLogger(__name__)
 
-FEATURES, LABELS, LANDED_READINGS = "features", "labels", "readings"
+FEATURES, LABELS, LANDED = "features", "labels", "landed"
 
 
-def load_files(files: CsvFiles) -> DataFrame:
+def load_files(files: CsvFiles, all_columns: bool = True) -> DataFrame:
     """The good lines of CSV files, parsed once into scratch Parquet since jobs go over their input repeatedly.
 
-    Bad lines are counted in a warning, and a column that no file has is an error.
+    Bad lines are counted in a warning. A column that no file has is an error if `all_columns` are needed,
+    and otherwise a warning.
     """
     seen = Observation()
-    bad = F.count_if(F.col(BAD_LINE).isNotNull() & ~F.col(IS_HEADER)).alias(BAD_LINE)
-    filled = (F.count(name).alias(name) for name in (TRIP, *files.columns))
-    rows = stage(good_rows(files.scan().observe(seen, bad, *filled)))
+    filled = (F.count(name).alias(name) for name in (BAD_LINE, TRIP, *files.columns))
+    rows = stage(good_rows(files.scan().observe(seen, *filled)).drop(FILE))
     counts = dict(seen.get)
     if bad_count := counts.pop(BAD_LINE):
         log.warning("skipped %d bad line(s) in %s", bad_count, files.path)
-    if not all(counts.values()):
-        files.require_columns()
+    if not all(counts.values()) and (missing := files.missing_columns()):
+        if all_columns:
+            raise MissingColumnsError(files.path, missing)
+        log.warning("no file in %s has the column(s) %s", files.path, ", ".join(missing))
     return rows
 
 
@@ -44,11 +47,17 @@ def union_shards(*shards: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataFolder:
-    """The input of the train, predict and report jobs. CSV subfolders are used where they exist."""
+    """The input of the train, predict and report jobs. CSV subfolders are used where they exist.
+
+    The patterns name other CSV files under `path` instead, such as `*/features/*.csv` for one folder per day.
+    `file_limit` reads only the first feature files, for a quick look.
+    """
 
     spark: SparkSession
     path: str
-    escaped_names: bool = False
+    feature_pattern: str | None = None
+    label_pattern: str | None = None
+    file_limit: int | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, folder: "str | DataFolder") -> "DataFolder":
@@ -62,28 +71,30 @@ class DataFolder:
         for part in parts:
             (folder / part).make_folder()
         unpack(files.where(F.substring_index(FILE, "/", 1).isin(*parts) & F.col(FILE).contains("/")), folder.path)
-        return cls(files.sparkSession, folder.path, escaped_names=True)
+        return cls(files.sparkSession, folder.path)
 
-    def feature_files(self, file_limit: int | None = None) -> CsvFiles:
-        """The files of `features/`, or the first few of them."""
-        return CsvFiles(self.spark, f"{self.path}/{FEATURES}", SENSORS, file_limit, self.escaped_names)
+    def feature_files(self) -> CsvFiles:
+        """The CSV files with readings."""
+        return CsvFiles(self.spark, self.path, SENSORS, self.file_limit, self.feature_pattern or f"{FEATURES}/*.csv")
 
     def label_files(self) -> CsvFiles:
-        """The files of `labels/`."""
-        return CsvFiles(self.spark, f"{self.path}/{LABELS}", [LABEL], escaped_names=self.escaped_names)
-
-    def readings(self) -> DataFrame:
-        """The raw readings: from CSV files, from a `LandingZone` at this path, or from the Parquet table."""
-        if self._has(FEATURES):
-            return load_files(self.feature_files())
-        if self._has(LANDED_READINGS):
+        """The CSV files with labels."""
+        return CsvFiles(self.spark, self.path, [LABEL], pattern=self.label_pattern or f"{LABELS}/*.csv")
+
+    def readings(self, all_columns: bool = True) -> DataFrame:
+        """The raw readings: by `load_files`, from a `LandingZone` at this path, or from the Parquet table."""
+        if self.feature_pattern or self._has(FEATURES):
+            return load_files(self.feature_files(), all_columns)
+        if self.file_limit is not None:
+            raise ValueError(f"a file limit needs CSV files, and {self.path} has no {FEATURES} folder")
+        if self._has(LANDED):
             return LandingZone(self.spark, self.path).readings()
         return read_table(self.spark, self.path, "readings")
 
-    def labels(self) -> DataFrame:
+    def labels(self, all_columns: bool = True) -> DataFrame:
         """The raw label rows."""
-        if self._has(LABELS):
-            return load_files(self.label_files()).select(TRIP, LABEL)
+        if self.label_pattern or self._has(LABELS):
+            return load_files(self.label_files(), all_columns).select(TRIP, LABEL)
         return read_table(self.spark, self.path, "trip_labels")
 
     def dataset(self) -> Dataset:
@@ -95,37 +106,37 @@ class DataFolder:
 
 
 class LandingZone:
-    """Where feature files end up: a `readings` table of their good lines and a `bad_lines` table."""
+    """Where feature files end up: one table, partitioned into their good lines, their bad lines and their paths."""
 
-    READINGS_SCHEMA = ", ".join(
-        [f"{FILE} string", f"{ROW} struct<{FILE}: string, block: bigint, line_id: bigint>", f"{TRIP} bigint"]
+    _SCHEMA = ", ".join(
+        [f"{FILE} string", f"{ROW} struct<{FILE_NO}: bigint, place: bigint>", f"{TRIP} bigint"]
         + [f"{name} double" for name in SENSORS]
+        + [f"{BAD_LINE} string", f"{VERSION} int"]
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._readings = AppendTable(spark, f"{path}/{LANDED_READINGS}")
-        self._bad_lines = AppendTable(spark, f"{path}/bad_lines")
-
-    def take(self, parsed: DataFrame, tag: str) -> None:
-        """Append a parsed batch of files to both tables, once per tag."""
-        parsed.persist()
-        try:
-            self._readings.append(good_rows(parsed), tag)
-            self._bad_lines.append(bad_lines(parsed), tag)
-        finally:
-            parsed.unpersist()
-
-    def take_files(self, files: CsvFiles, tag: str) -> int:
-        """Scan and append files, and report how many there were."""
-        self.take(files.scan(), tag)
-        count = len(files.file_paths())
-        log.info("read %d file(s) from %s", count, files.path)
+        self._table = AppendTable(spark, f"{path}/{LANDED}", partition="kind")
+
+    def take_files(self, source: CsvFiles, tag: str, files: DataFrame | None = None) -> int:
+        """Append all files of `source`, or the given ones, in one pass and once per tag; returns their number."""
+        files = source.files if files is None else files
+        lines = source.scan(files).withColumn("kind", F.when(F.isnull(BAD_LINE), "good").otherwise("bad"))
+        self._table.append(union_shards(lines, files.select(FILE, F.lit("file").alias("kind"))), tag)
+        count = files.count()
+        log.info("read %d file(s) matching %s in %s", count, source.pattern, source.path)
         return count
 
     def readings(self) -> DataFrame:
-        """All good lines so far."""
-        return self._readings.scan(StructType.fromDDL(self.READINGS_SCHEMA))
+        """All good lines so far. `row_no` sorts them by batch, by file and by line."""
+        return self._part("good").select(FILE, F.struct(VERSION, f"{ROW}.*").alias(ROW), *READING_COLUMNS)
 
     def bad_lines(self) -> DataFrame:
         """The path and text of all lines that were set aside."""
-        return self._bad_lines.scan(StructType.fromDDL(f"{FILE} string, {BAD_LINE} string"))
+        return self._part("bad").select(FILE, BAD_LINE)
+
+    def files(self) -> DataFrame:
+        """The paths of all files so far."""
+        return self._part("file").select(FILE)
+
+    def _part(self, kind: str) -> DataFrame:
+        return self._table.scan_partition(kind, StructType.fromDDL(self._SCHEMA))

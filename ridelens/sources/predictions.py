@@ -1,5 +1,7 @@
 """Prediction files: CSV with the header `bookingID,prediction`, ascending by trip across all parts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ HEADER = ("bookingID", "prediction")
 
 def write_predictions(predictions: DataFrame, path: str) -> str:
     """Publish one prediction per trip at `path`, replacing an earlier run's; returns the folder of the files."""
+    return publish(predictions.sparkSession, path, partial(export_predictions, predictions))
+
+
+def export_predictions(predictions: DataFrame, folder: str) -> None:
+    """Write one prediction per trip as CSV files directly into a new folder, for tools that know only that path."""
     # A global sort goes over its input twice, which would otherwise score every trip twice.
-    ordered = checkpoint(predictions.select(TRIP, PREDICTION)).orderBy(TRIP).toDF(*HEADER)
-    return publish(predictions.sparkSession, path, lambda folder: ordered.write.csv(folder, header=True))
+    checkpoint(predictions.select(TRIP, PREDICTION)).orderBy(TRIP).toDF(*HEADER).write.csv(folder, header=True)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -25,19 +31,23 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     Rows from CSV carry a `row_no` that sorts them by file name and then by line.
     """
     own = published(spark, path)
-    if own is None:
-        return _read_per_trip(spark, path, PREDICTION)
-    rows = spark.read.csv(own, f"{TRIP} bigint, {PREDICTION} double", header=True, enforceSchema=False, mode="FAILFAST")
+    return _read_per_trip(spark, path, PREDICTION) if own is None else read_exported(spark, own)
+
+
+def read_exported(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of `export_predictions`, by Spark's own CSV reader, with a `row_no` that sorts them as written."""
+    schema = f"{TRIP} bigint, {PREDICTION} double"
+    rows = spark.read.csv(folder, schema, header=True, enforceSchema=False, mode="FAILFAST")
     line_id = F.monotonically_increasing_id().alias("line_id")
     return rows.withColumn(ROW, F.struct("_metadata.file_name", "_metadata.file_block_start", line_id))
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Raw label rows from a CSV file or folder, or from a `.parquet` table."""
+    """Raw label rows, those without an id too, from a CSV file, folder or pattern, or from a `.parquet` table."""
     return _read_per_trip(spark, path, LABEL).select(TRIP, LABEL)
 
 
 def _read_per_trip(spark: SparkSession, path: str, column: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return require_columns(spark.read.parquet(path), (TRIP, column), path)
-    return load_files(CsvFiles(spark, path, [column]))
+    return load_files(CsvFiles.at(spark, path, [column], optional_id=True))

@@ -34,10 +34,6 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
-    def uri(self) -> str:
-        """`qualified`, percent-encoded."""
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.qualified()).toUri().toString()
-
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         system, path = self._resolve()
@@ -59,6 +55,12 @@ class Location:
         _, *entries = apache.commons.lang3.ArrayUtils.toString(paths).split(self.qualified().rstrip("/") + "/")
         return sorted(entry[:-1] for entry in entries)
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files in this folder and below it, and their bytes."""
+        system, path = self._resolve()
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents."""
         system, path = self._resolve()
@@ -83,11 +85,6 @@ class Location:
             stream.close()
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """`df.inputFiles()` in one call to the JVM instead of two per file. Empty files are included."""
-    return df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", df._jdf.inputFiles()).split()
-
-
 def use_shared_folder(spark: SparkSession) -> Location:
     """Point checkpoints at the folder named by `spark.checkpoint.dir`, and return that folder.
 

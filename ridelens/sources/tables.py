@@ -12,6 +12,7 @@ from ridelens.schema import LABEL, PREDICTION, READING_COLUMNS, ROW, ROW_SCORE,
 REQUIRED_COLUMNS = {
     "readings": READING_COLUMNS,
     "late_readings": READING_COLUMNS,
+    "second_late_readings": READING_COLUMNS,
     "trip_labels": (TRIP, LABEL),
     "outside_scores": (TRIP, PREDICTION),
     "outside_reading_scores": (ROW, TRIP, ROW_SCORE),

@@ -6,7 +6,8 @@ time may write to a folder.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -15,22 +16,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelens.operators.key_filter import rows_near
 from ridelens.session import run_together
 from ridelens.sources.storage import Location
 
 VERSION = "_version"
 
 _FOLDER = re.compile(r"_?v(\d+)\b")
-_MARKER = re.compile(r"_(v(\d+))\.(full|part)\.(.*)")
+_MARKER = re.compile(r"_(v(\d+))\.(?:(full)|part|from(\d+)-(\d+))\.(.*)")
 
 
 class Version(NamedTuple):
-    """A finished write. A `full` one replaces all before it; any other adds to them."""
+    """A finished write of `size` bytes. It replaces the versions from number `since` on, and adds to older ones."""
 
     number: int
     path: str
-    full: bool
+    since: int
     tag: str
+    size: int = 0
 
 
 class VersionedFolder:
@@ -39,35 +42,57 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
+        self._listing: list[str] | None = None
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Go by one listing of the folder for the length of a block, which is safe for its only writer."""
+        outer, self._listing = self._listing, self._names()
+        try:
+            yield
+        finally:
+            self._listing = outer
 
     def history(self) -> list[Version]:
         """All finished versions, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, self.folder.names()))
-        return sorted(Version(int(m[2]), (self.folder / m[1]).path, m[3] == "full", unquote(m[4])) for m in markers)
+        markers = (found.groups() for found in map(_MARKER.fullmatch, self._names()) if found)
+        return sorted(
+            Version(int(number), (self.folder / name).path, 1 if full else int(since or number), unquote(tag), int(size or 0))
+            for name, number, full, since, size, tag in markers
+        )
 
     def live(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the content, now or as of a version number. Older ones may be expired."""
-        history = [version for version in self.history() if as_of is None or version.number <= as_of]
-        return history[max((place for place, version in enumerate(history) if version.full), default=0) :]
+        live = []
+        for version in reversed(self.history()):
+            if (as_of is None or version.number <= as_of) and (not live or version.number < live[-1].since):
+                live.append(version)
+        return live[::-1]
 
     def find(self, tag: str) -> Version | None:
         """The finished version with this tag, if there is one."""
         return next((version for version in self.history() if version.tag == tag), None)
 
-    def commit(self, write: Callable[[Version], None], full: bool, tag: str = "") -> Version:
-        """Let `write` fill a new version folder, then mark it finished."""
-        taken = [int(found[1]) for found in map(_FOLDER.match, self.folder.names()) if found]
-        number = max(taken, default=0) + 1
-        name = f"v{number:06d}"
-        version = Version(number, (self.folder / name).path, full, tag)
+    def commit(self, write: Callable[[Version], None], tag: str, since: int | None = None) -> Version:
+        """Let `write` fill a new version folder, then mark it finished. It replaces the versions from `since` on."""
+        names = self._names()
+        number = max((int(found[1]) for found in map(_FOLDER.match, names) if found), default=0) + 1
+        target = self.folder / f"v{number:06d}"
+        version = Version(number, target.path, since or number, tag)
         write(version)
-        (self.folder / f"_{name}.{'full' if full else 'part'}.{quote(tag, safe='')}").create()
-        return version
+        _, size = target.usage()
+        marker = f"_v{number:06d}.from{version.since}-{size}.{quote(tag, safe='')}"
+        (self.folder / marker).create()
+        names.append(marker)
+        return version._replace(size=size)
+
+    def _names(self) -> list[str]:
+        return self.folder.names() if self._listing is None else self._listing
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Replace the output at `path` by what `write` puts into the folder it is given; returns that folder."""
-    return VersionedFolder(spark, path).commit(lambda version: write(version.path), full=True, tag="done").path
+    return VersionedFolder(spark, path).commit(lambda version: write(version.path), "done", since=1).path
 
 
 def publish_tables(
@@ -99,48 +124,75 @@ def published(spark: SparkSession, path: str) -> str | None:
 
 
 class AppendTable(VersionedFolder):
-    """A Parquet table that takes each tagged batch of rows exactly once, however often it is offered."""
+    """A Parquet table that takes each tagged batch of rows exactly once, however often it is offered.
+
+    With a `partition` column, each batch is split by its values, and the table is read by `scan_partition`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+        super().__init__(spark, path)
+        self._partition = partition
 
     def append(self, rows: DataFrame, tag: str) -> Version:
         """Add the rows unless a batch with this tag is there already."""
-        return self.find(tag) or self._write(rows, tag, full=False)
+        with self.listed_once():
+            return self.find(tag) or self._write(rows, tag)
 
-    def scan(self, schema: StructType | None = None, as_of: int | None = None) -> DataFrame:
-        """All live rows with their `VERSION`, or only the columns of `schema`, which an empty table needs."""
-        paths = [version.path for version in self.live(as_of)]
-        if schema is None and not paths:
+    def scan(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        """The rows of the live versions, or of the given ones, with their `VERSION`."""
+        paths = [version.path for version in (self.live() if versions is None else versions)]
+        if not paths:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(*paths)
+        return self.spark.read.parquet(*paths)
+
+    def scan_partition(self, value: str, schema: StructType) -> DataFrame:
+        """The live rows with one value of the partition column, even if there are none. No other file is opened."""
+        rows = self.spark.read.schema(schema).parquet(*(each.path for each in self.live()), recursiveFileLookup=True)
+        return rows.where(F.col("_metadata.file_path").rlike(f"/{self._partition}={value}/[^/]*$"))
+
+    def _write(self, rows: DataFrame, tag: str, since: int | None = None) -> Version:
+        def write(new: Version) -> None:
+            rows.withColumn(VERSION, F.lit(new.number)).write.parquet(new.path, partitionBy=self._partition)
 
-    def _write(self, rows: DataFrame, tag: str, full: bool) -> Version:
-        return self.commit(lambda new: rows.withColumn(VERSION, F.lit(new.number)).write.parquet(new.path), full, tag)
+        return self.commit(write, tag, since)
 
 
 class KeyedTable(AppendTable):
-    """A Parquet table with one row per key.
+    """A Parquet table with one row per key, stored in the order of its keys so that lookups skip most pages.
 
-    An upsert writes only the changed rows, and a read takes the newest row of each key. After
-    `compact_after` upserts the next one rewrites the table, which bounds what a read must merge.
+    An upsert writes only the changed rows, and a read takes the newest row of each key. A version is rewritten,
+    together with the newer ones, once those hold `compact_ratio` times its bytes. So small upserts leave a large
+    table alone, and both the rewrites of a row and the versions to merge grow with the logarithm of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 24):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_ratio: float = 3):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.compact_after = compact_after
+        self.compact_ratio = compact_ratio
 
     def upsert(self, changes: DataFrame, tag: str) -> Version:
         """Insert or replace rows, one per key. A tag that was applied before changes nothing."""
-        if self.find(tag) or len(self.live()) < self.compact_after:
-            return self.append(changes, tag)
-        merged = self.scan().unionByName(changes, allowMissingColumns=True)
-        return self._write(self._newest(merged), tag, full=True)
+        with self.listed_once():
+            if applied := self.find(tag):
+                return applied
+            if outgrown := self._outgrown():
+                changes = self._newest(self.scan(outgrown).unionByName(changes, allowMissingColumns=True))
+            return self._write(changes.sortWithinPartitions(*self.keys), tag, outgrown[0].number if outgrown else None)
 
     def read(self, keys: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        """The rows now or as of a version number; all of them, or those with the given keys."""
-        rows = self.scan(as_of=as_of)
+        """The rows now or as of a version number: all, or those whose first key column occurs in `keys`."""
+        live = self.live(as_of)
+        rows = self.scan(live)
         if keys is not None:
-            rows = rows.join(keys, self.keys, "left_semi")
-        return self._newest(rows) if len(self.live(as_of)) > 1 else rows.drop(VERSION)
+            rows = rows_near(rows, keys, self.keys[0]).join(keys, self.keys[0], "left_semi")
+        return self._newest(rows) if len(live) > 1 else rows.drop(VERSION)
+
+    def _outgrown(self) -> list[Version]:
+        """The live versions from the oldest one that the newer ones outweigh."""
+        live = self.live()
+        while live and sum(newer.size for newer in live[1:]) <= self.compact_ratio * live[0].size:
+            del live[0]
+        return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Rows without a version have not been stored yet, and so are the newest."""

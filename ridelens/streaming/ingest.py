@@ -1,20 +1,48 @@
 """Taking in feature files as they land in a folder."""
 
+import glob
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridelens.operators.ranking import with_rank
 from ridelens.sources.csv_files import CsvFiles
 from ridelens.sources.delivery import LandingZone
+from ridelens.sources.listing import FILE, FILE_NO
+from ridelens.sources.storage import Location, checkpoint
 from ridelens.streaming.runner import StreamJob
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def ingest_files(files: CsvFiles, path: str, files_per_batch: int | None = None) -> StreamJob:
     """Append each new file to the `LandingZone` at `path` exactly once; the job's result is its readings.
 
-    A file must be complete when it appears, so write it under another name and then rename it.
+    A file must be complete when it appears, so write it under a name with a leading dot and then rename it.
+    Spark's stream does not see names with a leading underscore. Those files are fetched whenever the job
+    starts and after each batch.
     """
-    zone = LandingZone(files.spark, path)
+    zone, (folder, slash, pattern) = LandingZone(files.spark, path), files.pattern.rpartition("/")
+    if glob.escape(folder) != folder or files.file_limit is not None:
+        raise ValueError("a stream watches one whole folder, without wildcards in its path or a file limit")
+
+    def take_underscored() -> None:
+        found = files.find().where(F.col(FILE).startswith(f"{folder}{slash}_"))
+        if not found.isEmpty() and not (new := checkpoint(found.join(zone.files(), FILE, "anti"))).isEmpty():
+            zone.take_files(files, f"underscored {uuid.uuid4().hex}", new)
 
-    def take_batch(lines: DataFrame, tag: str) -> None:
-        zone.take(files.parse(lines), tag)
+    def take_batch(arrived: DataFrame, tag: str) -> None:
+        zone.take_files(files, tag, checkpoint(with_rank(arrived, FILE_NO, FILE)))
+        take_underscored()
 
-    return StreamJob(files.watch(files_per_batch), path, take_batch, zone.readings)
+    # By default a stream skips files whose time is over a week before that of the newest one. Recursive lookup
+    # keeps subfolders from being taken for partitions. The stream carries names and sizes, never contents.
+    options = {"pathGlobFilter": pattern, "maxFileAge": "36500d", "recursiveFileLookup": "true"}
+    options |= {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    watched = Location(files.spark, files.path) / folder
+    stream = files.spark.readStream.load(watched.path, "binaryFile", _FILE_SCHEMA, **options)
+    name = F.substr(F.col("path"), F.lit(len(watched.qualified().rstrip("/")) + 2))
+    arriving = stream.where(~name.contains("/") & ~name.startswith("_"))
+    names = arriving.select(F.concat(F.lit(folder + slash), name).alias(FILE), F.col("length").alias("size"))
+    return StreamJob(names, path, take_batch, zone.readings, prepare=take_underscored)

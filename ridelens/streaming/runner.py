@@ -7,9 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.sources.storage import input_files, scratch_folder
+from ridelens.sources.storage import Location, scratch_folder
 from ridelens.sources.versions import KeyedTable
 
+# No trip is ever forgotten, so state is kept on disk, and a batch saves only its changes to it. A session that
+# sets these itself has the last word.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -18,15 +27,22 @@ class StreamJob:
     Progress and tables live together under `path`; a job built again on that path goes on where it
     stopped. Spark may offer a batch twice, so `take_batch` gets a tag by which to store it only once.
     There is no watermark: trip time is not wall-clock time, and no reading is dropped as late.
+    `prepare` runs before every start.
     """
 
     stream: DataFrame
     path: str
     take_batch: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
+    prepare: Callable[[], None] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query; `trigger` is passed on to Spark, for example `processingTime="1 minute"`."""
+        settings = self.stream.sparkSession.conf
+        for key, value in STATE_SETTINGS.items():
+            settings.set(key, settings.get(key, value))
+        if self.prepare:
+            self.prepare()
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.path}/progress")
         writer = writer.foreachBatch(lambda batch, number: self.take_batch(batch, f"batch {number}"))
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -41,6 +57,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str) -> Stream
     """A job that upserts the changed rows of a streaming aggregate into a table after each batch."""
     table = KeyedTable(aggregate.sparkSession, f"{path}/table", keys)
 
+    @table.listed_once()
     def upsert(changes: DataFrame, tag: str) -> None:
         if table.find(tag):
             # The table has this batch, but Spark saves the aggregate's state only if the batch is run.
@@ -56,5 +73,5 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     spark, folder = table.sparkSession, f"{scratch_folder(table.sparkSession)}/batches"
     rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(input_files(spark.read.schema(table.schema).parquet(folder)))
-    return spark.readStream.load(folder, "parquet", table.schema, maxFilesPerTrigger=math.ceil(files / batches))
+    files, _ = Location(spark, folder).usage()
+    return spark.readStream.load(folder, "parquet", table.schema, maxFilesPerTrigger=max(1, round(files / batches)))

@@ -80,6 +80,7 @@ def live_top_scores(scores: DataFrame, path: str, k: int = TOP_K) -> StreamJob:
     """
     table = KeyedTable(scores.sparkSession, f"{path}/table", [TRIP])
 
+    @table.listed_once()
     def upsert(batch: DataFrame, tag: str) -> None:
         counts = batch.groupBy(TRIP).agg(F.count("*").alias("scored_readings"))
         if table.live():

@@ -12,7 +12,8 @@ from ridelens.schema import SENSORS
 NAN, INF = math.nan, math.inf
 OPEN_TRIP = 2**40 + 1
 MODEL_TABLES = ("saved_models", "forest_nodes", "network_weights")
-DATA_TABLES = ("readings", "late_readings", "trip_labels", "outside_scores", "outside_reading_scores", "data_files")
+READING_TABLES = ("readings", "late_readings", "second_late_readings")
+DATA_TABLES = (*READING_TABLES, "trip_labels", "outside_scores", "outside_reading_scores", "data_files")
 HEADER = "bookingID,Accuracy,Bearing,acceleration_x,acceleration_y,acceleration_z,gyro_x,gyro_y,gyro_z,second,Speed"
 
 AWKWARD_FILES = {
@@ -42,6 +43,9 @@ AWKWARD_FILES = {
     "features/day=1/nested.csv": f"{HEADER}\n9,0,0,0,0,0,0,0,0,0,0\n",
     "features/../features/escape.csv": f"{HEADER}\n9,0,0,0,0,0,0,0,0,0,0\n",
     "backup/features/plain.csv": f"{HEADER}\n9,0,0,0,0,0,0,0,0,0,0\n",
+    ".trash/features/plain.csv": f"{HEADER}\n9,0,0,0,0,0,0,0,0,0,0\n",
+    "fresh/shard-000004-a.csv": f"{HEADER}\n8,0,0,0,0,0,0,0,0,0,0\n",
+    "fresh/shard-000005-a.csv": f"{HEADER}\n9,0,0,0,0,0,0,0,0,0,0\n",
     "labels/a.csv": "bookingID,label\r\n1,0\r\n1,1\r\n2,0\r\n2,0\r\n3,\r\n3,2\r\n4,unsure\r\n,1\r\n5,1,1\r\n",
     "labels/b.csv": '"label",bookingid\n0,5\n1,77\n',
 }
@@ -62,7 +66,9 @@ def write_awkward_tables(folder, models_from):
     row_scores = [(*reading, chance.choice([None, NAN, 0.5, 0.5, chance.random()])) for reading in scored]
 
     reading_columns = {"row_no": pa.int64(), "bookingid": pa.int64()} | dict.fromkeys(SENSORS, pa.float64())
-    for name, rows in (("readings", readings), ("late_readings", _numbered(late, chance))):
+    late = _numbered(late, chance)
+    later = [_reading(chance, trip, second) for trip in (3, 9, 900, 902, OPEN_TRIP) for second in (40.0, None)] + late[:4]
+    for name, rows in zip(READING_TABLES, (readings, late, _numbered(later, chance))):
         _write(folder, name, [[row[column] for column in reading_columns] for row in rows], **reading_columns)
     _write(folder, "trip_labels", labels, bookingid=pa.int64(), label=pa.int32())
     _write(folder, "outside_scores", scores, bookingid=pa.int64(), prediction=pa.float64())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelens.jobs import incremental
 from ridelens.jobs.incremental import TripTable
 from ridelens.sources.versions import KeyedTable
-from tests.support import readings_of
+from tests.support import physical_plan, readings_of, settings
 
 
 def speeds_in_input_order(readings):
@@ -54,10 +54,33 @@ def test_a_merge_that_stopped_midway_can_be_run_again(open_table, monday, monkey
     assert dict(open_table().table.read().collect()) == {1: [10], 2: [20, 21], 3: [30]}
 
 
-def test_later_deliveries_build_on_earlier_ones_when_the_log_is_narrowed(spark, open_table, monday, monkeypatch):
-    monkeypatch.setattr(incremental, "DELIVERIES_READ_WHOLE", 0)
+@pytest.fixture
+def joined(monkeypatch):
+    """The readings that each merge hands to its exact join, which is the first step that shuffles them."""
+    seen, keep_trips = [], incremental.keep_trips
+    monkeypatch.setattr(incremental, "keep_trips", lambda rows, trips: seen.append(rows) or keep_trips(rows, trips))
+    return seen
+
+
+def test_a_merge_shuffles_little_more_than_the_readings_that_it_touches(spark, tmp_path, joined):
+    first = readings_of(spark, bookingid=[no // 4 for no in range(20_000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = TripTable(spark, str(tmp_path), speeds_in_input_order, first)
+        table.merge(readings_of(spark, bookingid=range(0, 5000, 50)), "monday")
+        assert "SortMergeJoin" not in physical_plan(joined[0])
+    assert 500 <= joined[0].count() <= 520
+
+
+def test_a_merge_opens_only_the_deliveries_that_hold_its_trips(spark, tmp_path, joined):
+    for day, trips in enumerate([[1, 9], [5], [9, 2], []]):
+        TripTable(spark, str(tmp_path), speeds_in_input_order).merge(readings_of(spark, bookingid=trips), str(day))
+    assert {path.split("/")[-2] for path in joined[2].inputFiles()} == {"v000001", "v000003"}
+
+
+def test_later_deliveries_build_on_earlier_ones_and_none_counts_twice(spark, open_table, monday):
     table = open_table()
     table.merge(monday, "monday")
     table.merge(readings_of(spark, bookingid=[4, 1], speed=[40, 11]), "tuesday")
     table.merge(readings_of(spark, bookingid=[3, 4], speed=[31, 41]), "wednesday")
+    table.merge(monday, "monday")
     assert dict(table.table.read().collect()) == {1: [10, 11], 2: [20, 21], 3: [30, 31], 4: [40, 41]}

@@ -3,21 +3,26 @@
 import json
 from collections import Counter
 from pathlib import Path
+from statistics import mean
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from ridelens.cli import main
 from ridelens.jobs import reading_stack, release
 from ridelens.jobs.compare import compare_models
+from ridelens.jobs.evaluate import evaluate
 from ridelens.jobs.explore import write_report
 from ridelens.jobs.predict import predict
 from ridelens.jobs.train import train
 from ridelens.models.forest import ForestSettings
 from ridelens.models.reading_models import BoostingSettings
 from ridelens.models.trip_models import ForestModel
-from ridelens.operators.sampling import stable_side
+from ridelens.operators.joins import trip_ids
+from ridelens.operators.sampling import stable_side, study_side
 from ridelens.plans import training
 from ridelens.schema import MissingColumnsError
+from ridelens.sources.predictions import read_predictions
 from ridelens.sources.tables import read_dataset
 from ridelens.sources.versions import VersionedFolder
 from tests.planted import planted_trips, write_as_csv, write_as_tables
@@ -85,6 +90,22 @@ def test_jobs_refuse_bad_input_before_any_work(spark, small_folder, tmp_path):
     assert not Path(output).exists()
 
 
+def test_predict_reads_every_file_of_a_real_folder_and_only_warns_of_an_absent_sensor(spark, small_folder, tmp_path, caplog):
+    (tmp_path / "features").mkdir()
+    for trip, name in enumerate(["_a.csv", "b.csv"]):
+        (tmp_path / "features" / name).write_text(f"bookingID,second\n{trip},0\n")
+    (report,) = predict(spark, str(tmp_path), small_folder, str(tmp_path / "out"), "forest")
+    assert column(read_predictions(spark, report.path), "bookingid") == [0, 1]
+    assert "gyro_z, speed" in caplog.text
+
+
+def test_evaluation_is_the_same_from_csv_and_from_parquet(spark, awkward_folder, tmp_path):
+    tables = [f"{awkward_folder}/{name}.parquet" for name in ("outside_scores", "trip_labels")]
+    for no, table in enumerate(tables):
+        spark.read.parquet(table).write.csv(f"{tmp_path}/{no}", header=True)
+    assert evaluate(spark, f"{tmp_path}/0", f"{tmp_path}/1") == evaluate(spark, *tables)
+
+
 def test_training_without_both_labels_publishes_nothing(spark, tmp_path):
     readings, labels = planted_trips(6)
     with pytest.raises(ValueError, match="both safe and unsafe"):
@@ -109,6 +130,18 @@ def test_boosted_trees_score_every_reading(spark, planted_folder):
     assert test_auc > 0.95
 
 
+def test_the_bound_on_boosting_applies_to_the_fit_alone(spark, planted_folder, monkeypatch):
+    def note_and_fit(booster, examples):
+        seen.append((examples.count(), examples.rdd.getNumPartitions()))
+        return fit(booster, examples)
+
+    seen, fit, data = [], GBTClassifier.fit, read_dataset(spark, planted_folder)
+    monkeypatch.setattr(GBTClassifier, "fit", note_and_fit)
+    scored = reading_stack.score_readings(data, stable_side(), BoostingSettings(trees=2, max_train_rows=700, tasks=11))
+    assert seen == [(700, 11)]
+    assert scored.scores.where("row_prob IS NOT NULL").count() == data.readings.count()
+
+
 def test_the_two_stage_model_copes_with_awkward_tables(spark, awkward_folder):
     scores, _, test_auc = reading_stack.score_trips(read_dataset(spark, awkward_folder), stable_side(), FEW_TREES)
     rows = scores.collect()
@@ -142,11 +175,56 @@ def test_a_stopped_release_goes_on_without_training_again(spark, planted_folder,
     assert finished.evaluation.trips == 40 and finished.evaluation.auc > 0.95
 
 
-def test_the_three_commands_on_csv_folders(spark, tmp_path, capsys):
-    def run(*arguments):
+def test_tuning_chooses_by_the_scores_of_trips_that_each_forest_never_saw(spark, planted_folder):
+    rows = training.forest_tuning_job(spark, planted_folder).collect()
+    dealt = [row for row in rows if row.split == "train" and row.label is not None]
+    sizes = Counter(row.fold for row in dealt)
+    assert set(sizes) == {0, 1, 2} and max(sizes.values()) - min(sizes.values()) <= 1
+    assert all(row[3:7] == (None,) * 4 for row in rows if row not in dealt)
+    # Leaves of 225 allow no split here, so such a forest gives every trip the unsafe share of what it learned from.
+    for fold in sizes:
+        (score,) = {row.heldout_225 for row in dealt if row.fold == fold}
+        assert score == pytest.approx(mean(row.label for row in dealt if row.fold != fold), abs=0.015)
+    labels = [row.label for row in dealt]
+    _, best = max((pairwise_auc(labels, [row[f"heldout_{size}"] for row in dealt]), size) for size in (25, 75, 225))
+    assert {row.best_leaf for row in rows} == {best}
+    assert_reports_a_good_auc(rows, "validation")
+
+
+@pytest.mark.parametrize(
+    ("job", "floor"), [(training.train_forest_job, 0.78), (training.train_network_job, 0.65), (training.train_stack_job, 0.78)]
+)
+def test_models_rank_thousands_of_sample_trips_well(spark, large_folder, job, floor):
+    rows = job(spark, large_folder).collect()
+    assert len(rows) >= 3000
+    assert_reports_a_good_auc(rows, "validation", floor=floor)
+
+
+def test_the_full_two_stage_model_ranks_thousands_of_sample_trips_well(spark, large_folder):
+    data = read_dataset(spark, large_folder)
+    _, reading_auc, trip_auc = reading_stack.score_trips(data, study_side(trip_ids(data.readings)))
+    assert reading_auc > 0.68 and trip_auc > 0.72
+
+
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command and give what it printed."""
+
+    def run_command(*arguments):
         main([str(argument) for argument in arguments])
         return json.loads(capsys.readouterr().out)
 
+    return run_command
+
+
+def test_a_command_takes_daily_folders_by_pattern_and_a_file_limit(run, tmp_path):
+    days = [write_as_csv(tmp_path / f"day-{no}", *planted_trips(5, seed=no)) for no in range(3)]
+    for limit, trips in ([], 15), (["--file-limit", 2], 5):
+        *_, speed = run("drift", tmp_path, days[0], "--features", "day-*/features/*.csv", *limit)
+        assert (speed["feature"], speed["train_trips"], speed["ks_distance"] == 0) == ("speed_max", trips, trips == 5)
+
+
+def test_the_commands_in_a_row_on_csv_folders(spark, run, tmp_path):
     data = write_as_csv(tmp_path / "data", *planted_trips(400))
     trained = run("train", data, tmp_path / "model", "--type", "rf", "--validate", 0.3)
     assert trained["validation_trips"] == 120 and trained["validation_auc"] > 0.95
@@ -154,3 +232,6 @@ def test_the_three_commands_on_csv_folders(spark, tmp_path, capsys):
     (scored,) = run("predict", data, tmp_path / "model", tmp_path / "scores")
     assert scored["model_type"] == "aggregation_v0"
     assert run("evaluate", scored["files"], f"{data}/labels")["auc"] > 0.95
+
+    run("export", scored["path"], tmp_path / "plain")
+    assert spark.read.csv(str(tmp_path / "plain"), header=True, recursiveFileLookup=True).count() == 400

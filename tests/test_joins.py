@@ -3,7 +3,7 @@
 import pytest
 
 from ridelens.models.reading_models import reading_inputs
-from ridelens.operators import joins
+from ridelens.operators import joins, key_filter
 from ridelens.operators.labels import resolve_labels
 from ridelens.operators.top_scores import top_scores_wide
 from ridelens.sources.tables import literal_table
@@ -45,3 +45,14 @@ def test_the_guard_stops_a_join_that_would_swell(readings, labels):
 def test_equal_top_scores_each_take_a_place(spark):
     scores = literal_table(spark, [(1, 0.2), (1, 0.9), (1, 0.9)], "bookingid bigint, row_prob double")
     assert top_scores_wide(scores).first() == (1, 0.9, 0.9, 0.2, 0, 0)
+
+
+@pytest.mark.parametrize("words", [1, key_filter.MAX_WORDS])
+def test_the_key_filter_loses_no_row_even_when_it_is_full(spark, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", words)
+    rows = spark.range(2000).selectExpr("nullif(id, 1999) AS key", "'mine' AS word", "'mine' AS bits")
+    keys = spark.range(0, 2000, 4).toDF("key")
+    passing = {row.key for row in key_filter.prefilter(rows, keys, "key").collect()}
+    assert passing >= set(range(0, 2000, 4)) and len(passing) == (2000 if words == 1 else 500)
+    left = key_filter.without_keys(rows, keys, "key").collect()
+    assert len(left) == 1500 and all(row.key is None or row.key % 4 for row in left)

@@ -45,6 +45,7 @@ STATED_IN_SQL = {
     trips.trip_profiles: trips_sql.TRIP_PROFILES,
     trips.trip_sequences: trips_sql.TRIP_SEQUENCES,
     trips.trip_features_upsert: trips_sql.MERGED_TRIP_FEATURES,
+    trips.trip_features_second_upsert: trips_sql.TWICE_MERGED_TRIP_FEATURES,
     labels.resolved_labels: labels_sql.RESOLVED_LABELS,
     labels.label_balance: labels_sql.LABEL_BALANCE,
     labels.duplicate_labels: labels_sql.DUPLICATE_LABELS,
@@ -74,10 +75,13 @@ STATED_IN_SQL = {
     evaluation.reading_level_auc: evaluation_sql.READING_LEVEL_AUC,
     evaluation.top_scored_readings: evaluation_sql.TOP_SCORED_READINGS,
     evaluation.top_scores_wide: evaluation_sql.TOP_SCORES,
+    evaluation.unsafe_episodes: evaluation_sql.UNSAFE_EPISODES,
     files.feature_folder_scan: files_sql.FOLDER_READINGS,
     files.feature_bad_lines: files_sql.BAD_LINES,
+    files.feature_glob_scan: files_sql.READINGS_BY_PATTERN,
     files.feature_folder_first_files: files_sql.TRIPS_OF_FIRST_FILES,
     files.feature_file_audit: files_sql.FILE_AUDIT,
+    files.feature_drift_job: files_sql.FEATURE_DRIFT,
     files.label_folder_scan: files_sql.FOLDER_LABELS,
     files.prediction_csv_export: files_sql.PREDICTION_LINES,
     scoring.saved_model_check: scoring_sql.LOADER_VERDICTS,
@@ -88,6 +92,8 @@ STATED_IN_SQL = {
     scoring.stack_features: scoring_sql.STACK_FEATURES,
     scoring.predict_job: scoring_sql.FOLDER_PREDICTIONS,
     scoring.prediction_upsert: scoring_sql.MERGED_FOREST_SCORES,
+    scoring.prediction_publish_job: scoring_sql.PUBLISHED_EDITIONS,
+    scoring.trip_score_reasons: scoring_sql.SCORE_REASONS,
     streams.stream_folder_ingest: streams_sql.INGESTED_TRIPS,
     streams.stream_trip_summary: streams_sql.TRIP_SUMMARY,
     streams.stream_label_upsert: streams_sql.LABEL_SUMMARY,

@@ -123,6 +123,14 @@ def test_projection_sample_of_few_trips_is_the_whole_projection(spark, awkward_f
     assert [tuple(row) for row in sample] == [pytest.approx((slot, *row)) for slot, row in enumerate(whole, start=1)]
 
 
+def test_projection_sample_of_many_trips_is_cut_to_two_thousand(spark, large_folder):
+    sample = sorted(plans.projection_sample(spark, large_folder).collect())
+    whole = {row.bookingid: tuple(row) for row in exploration.trip_projection(spark, large_folder).collect()}
+    drawn = sorted({row.bookingid for row in sample})
+    assert len(drawn) == 2000 < len(whole)
+    assert [tuple(row) for row in sample] == [pytest.approx((slot, *whole[trip])) for slot, trip in enumerate(drawn, start=1)]
+
+
 def test_random_baseline_is_uniform_and_no_better_than_chance(spark, medium_folder):
     rows = evaluation.random_baseline(spark, medium_folder).collect()
     labels, scores = [row.label for row in rows], [row.prediction for row in rows]

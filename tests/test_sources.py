@@ -1,11 +1,13 @@
 """CSV folders, prediction files, versioned outputs and scratch space."""
 
+import gzip
 import math
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from ridelens.plans.files import label_folder_scan
 from ridelens.schema import SENSORS, MissingColumnsError
 from ridelens.sources import storage
 from ridelens.sources.archive import unpack
@@ -14,7 +16,7 @@ from ridelens.sources.delivery import DataFolder, LandingZone, union_shards
 from ridelens.sources.predictions import read_predictions, write_predictions
 from ridelens.sources.tables import literal_table
 from ridelens.sources.versions import KeyedTable, publish, published
-from tests.support import column, settings
+from tests.support import column, physical_plan, settings
 
 SCORES = "bookingid bigint, prediction double"
 
@@ -33,10 +35,59 @@ def test_files_past_the_limit_are_not_opened(spark, tmp_path):
     # Made up for the test: this is no gzip data, so opening the file would fail.
     (tmp_path / "2.csv.gz").write_text("bookingID\n2\n")
     files = CsvFiles(spark, str(tmp_path), SENSORS, file_limit=1, pattern="*.csv*")
-    assert files.file_paths() == [f"{tmp_path.name}/1.csv"]
+    assert column(files.files, "file_path", "file_no") == ["1.csv"]
     assert column(files.read(), "bookingid") == [1]
 
 
+def test_lines_cross_chunks_and_compressed_files_are_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ridelens.sources.listing.CHUNK_BYTES", 16)
+    text = "\n\r\nbookingID,Speed\r\n" + "".join(f"1,{' ' * (no % 40)}{no}\n" for no in range(100))
+    (tmp_path / "a.csv").write_text(text)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "70"}):
+        rows = CsvFiles(spark, str(tmp_path), ["speed"], pattern="*.csv*").read()
+    assert column(rows, "speed") == list(range(100)) * 2
+
+
+def test_lines_are_parsed_without_a_sort_a_join_or_a_shuffle(spark, tmp_path, tiny_slices, monkeypatch):
+    monkeypatch.setattr("ridelens.operators.slicing.MAX_BROADCAST_ROWS", 0)
+    for no in range(3):
+        (tmp_path / f"{no}.csv").write_text("bookingID\n1\n")
+    after_reading, _ = physical_plan(CsvFiles(spark, str(tmp_path), SENSORS).scan()).split("MapInArrow")
+    assert not [node for node in ("Sort", "Join", "Exchange", "InMemory") if node in after_reading]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "found"),
+    [("d1/features", [0, 1, 2]), ("*/features/?.csv", [4, 1]), ("d[0-5]*/*/*/*.csv", [6]), ("d1/[x].csv", [7]), ("x*/*", [])],
+)
+def test_paths_and_patterns_find_any_name_but_a_hidden_one(spark, tmp_path, pattern, found):
+    paths = ["d1/features/_a.csv", "d1/features/b.csv", f"d1/features/{'再送' * 30}.csv", "d1/features/.c.csv"]
+    paths += ["d1.b/features/a.csv", ".d/features/a.csv", "d1/features/e.csv/f.csv", "d1/[x].csv"]
+    for no, path in enumerate(paths):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(f"bookingID\n{no}\n")
+    assert column(CsvFiles.at(spark, f"{tmp_path}/{pattern}", SENSORS).read(), "bookingid") == found
+
+
+def test_unpacking_keeps_long_names_beyond_ascii(spark):
+    path = f"features/_{'再送' * 30}.csv"
+    folder = DataFolder.unpacked(literal_table(spark, [(path, "bookingID\n1")], "file_path string, file_text string"))
+    assert Path(folder.path, path).exists()
+    assert column(folder.feature_files().read(), "file_path") == [path]
+
+
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        CsvFiles(spark, str(tmp_path / "absent"), SENSORS).read()
+
+
+def test_label_files_without_a_label_column_give_no_labels(spark, tmp_path):
+    files = literal_table(spark, [("labels/a.csv", "bookingID\n1")], "file_path string, file_text string")
+    files.write.parquet(str(tmp_path / "data_files.parquet"))
+    assert label_folder_scan(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_column_that_no_file_has_is_refused(spark, tmp_path):
     (tmp_path / "features").mkdir()
     (tmp_path / "features" / "a.csv").write_text(f"bookingID,{','.join(SENSORS[1:])}\n1\n")
@@ -50,7 +101,7 @@ def test_landing_the_same_delivery_twice_adds_nothing(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path / "zone"))
     assert [zone.take_files(CsvFiles(spark, str(tmp_path), SENSORS), "monday") for _ in range(2)] == [2, 2]
     assert column(zone.readings(), "speed") == [2]
-    assert zone.bad_lines().collect() == [(f"{tmp_path.name}/a.csv", "1,fast")]
+    assert zone.bad_lines().collect() == [("a.csv", "1,fast")]
 
 
 def test_unpacked_files_cannot_leave_their_folder(spark, tmp_path):
@@ -90,7 +141,7 @@ def test_a_rerun_replaces_the_output_but_a_failed_one_does_not(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_apply_once_and_get_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["bookingid"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), ["bookingid"], compact_ratio=0.5)
     for tag, rows in [("a", [(1, 0.1), (2, 0.2)]), ("b/c", [(2, 0.3)]), ("a", [(1, 0.9)]), ("d", [(3, 0.4), (2, 0.5)])]:
         table.upsert(literal_table(spark, rows, SCORES), tag)
     table.upsert(literal_table(spark, [(2, 0.9)], SCORES), "b/c")
@@ -99,6 +150,18 @@ def test_upserts_replace_by_key_apply_once_and_get_compacted(spark, tmp_path):
     assert sorted(table.read(as_of=2).collect()) == [(1, 0.1), (2, 0.3)]
 
 
+def test_small_upserts_are_merged_with_each_other_and_leave_a_large_table_alone(spark, tmp_path, monkeypatch):
+    table, listings, names = KeyedTable(spark, str(tmp_path), ["bookingid"]), [], storage.Location.names
+    large = table.upsert(spark.range(20_000).selectExpr("id AS bookingid", "sin(id) AS prediction"), "large")
+    monkeypatch.setattr(storage.Location, "names", lambda folder: listings.append(folder) or names(folder))
+    for no in range(12):
+        table.upsert(literal_table(spark, [(no % 2, no)], SCORES), f"small {no}")
+    assert len(listings) == 12
+    assert table.live()[0] == large and len(table.live()) <= 6
+    assert sorted(table.read(literal_table(spark, zip([1, 0, -1]), "bookingid int")).collect()) == [(0, 10), (1, 11)]
+    assert table.read().count() == 20_000
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -11,6 +11,7 @@ from ridelens.sources.delivery import DataFolder, LandingZone
 from ridelens.sources.tables import literal_table
 from ridelens.streaming import trips
 from ridelens.streaming.ingest import ingest_files
+from ridelens.streaming.runner import replay
 from tests.support import LABEL_SCHEMA, column, readings_of
 
 
@@ -62,6 +63,12 @@ def test_summaries_equal_the_batch_result(spark, across_a_crash):
     assert tuple(after) == pytest.approx(tuple(trips.trip_summary(first.union(second)).first()))
 
 
+def test_state_is_kept_off_the_heap(spark, tmp_path):
+    query = trips.live_labels(replay(literal_table(spark, [(1, 1)], LABEL_SCHEMA)), str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_padding_is_not_taken_for_a_top_score(spark, across_a_crash):
     batches = ([(1, -0.5), (1, 0.9)], [(1, 0.9), (1, -0.25)])
     first, second = (literal_table(spark, rows, "bookingid bigint, row_prob double") for rows in batches)
@@ -90,3 +97,11 @@ def test_each_file_is_taken_in_once_even_if_it_looks_old(spark, tmp_path):
     assert column(job().catch_up(), "speed") == [1, 2]
     assert DataFolder(spark, str(tmp_path / "job")).readings().count() == 2
     assert LandingZone(spark, str(tmp_path / "job")).bad_lines().collect() == [("features/a.csv", "1,fast")]
+
+
+def test_files_with_a_leading_underscore_are_taken_in_once_too(spark, tmp_path):
+    (tmp_path / "features").mkdir()
+    for no, name in enumerate(["_a.csv", "b.csv", "_c=d.csv"]):
+        (tmp_path / "features" / name).write_text(f"bookingID\n{no}\n")
+        landed = ingest_files(DataFolder(spark, str(tmp_path)).feature_files(), str(tmp_path / "job")).catch_up()
+        assert column(landed, "bookingid") == list(range(no + 1))
