@@ -23,10 +23,10 @@ def feature_drift(
     of each other count as equal. It is null if a side has no finite value.
     """
     train, fresh = (
-        feature_values(trips, features).select("feature", F.lit(side).alias("side"), finite_or_null("value").alias("value"))
+        feature_values(trips, features).withColumn("side", F.lit(side))
         for side, trips in zip(SIDES, (training, delivered))
     )
-    values = stage(train.union(fresh))
+    values = stage(train.union(fresh).withColumn("value", finite_or_null("value")))
 
     # Each value is counted a second time a little higher up, where the other side's near ties have been counted too.
     points = values.dropna().withColumn("lifted", F.explode(F.lit([False, True])))

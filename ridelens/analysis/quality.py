@@ -108,7 +108,8 @@ def sensor_quantiles(
     ]
     cohort = F.when(F.col(LABEL) == SAFE, "safe").when(F.col(LABEL) == UNSAFE, "unsafe").otherwise("unlabelled")
     lanes = {"cohort": cohort, "lane": F.spark_partition_id() % SKETCH_LANES}
-    merged = label_readings(readings, labels, "left").withColumns(lanes).groupBy(*lanes).agg(F.array(*sketches).alias("all"))
+    labelled = label_readings(readings, labels, "left").withColumns(lanes)
+    merged = labelled.groupBy(*lanes).agg(F.array(*sketches).alias("all"))
     values = merged.select("cohort", F.inline_outer("all")).withColumn("value", F.explode("ranked"))
     so_far = F.sum("weight").over(Window.partitionBy("cohort", "sensor").orderBy("value"))
     whole = F.sum("weight").over(Window.partitionBy("cohort", "sensor"))

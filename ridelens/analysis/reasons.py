@@ -24,11 +24,11 @@ def score_reasons(forest: Forest, trips: DataFrame) -> DataFrame:
     ranked = running_counts(feature_values(scored, list(inputs.values())), "feature", "value", {"trips": F.lit(True)})
     typical = dict(ranked.groupBy("feature").agg(median("value", "trips")).collect())
 
-    cases = [
-        F.struct(F.lit(name).alias("feature"), F.col(own).alias("value"), F.lit(typical.get(own, 0.0)).alias("typical_value"))
-        for name, own in inputs.items()
-    ]
-    replaced = {own: F.when(F.col("feature") == name, F.col("typical_value")).otherwise(F.col(own)) for name, own in inputs.items()}
+    cases, replaced = [], {}
+    for name, own in inputs.items():
+        usual = F.lit(typical.get(own, 0.0))
+        cases.append(F.struct(F.lit(name).alias("feature"), F.col(own).alias("value"), usual.alias("typical_value")))
+        replaced[own] = F.when(F.col("feature") == name, usual).otherwise(F.col(own))
     varied = forest.score(scored.select("*", F.inline(F.array(*cases))).withColumns(replaced), "without")
     effect = (F.col(PREDICTION) - F.col("without")).alias("effect")
     return varied.select(TRIP, "feature", "value", "typical_value", PREDICTION, effect)

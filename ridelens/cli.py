@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         for path, meaning in paths.items():
             sub.add_argument(path, help=meaning)
         if "data" in paths:
-            sub.add_argument("--features", metavar="PATTERN", help="feature files under data, such as '*/features/*.csv'")
+            sub.add_argument("--features", metavar="PATTERN", help="files under data, such as '*/features/*.csv'")
             sub.add_argument("--labels", metavar="PATTERN", help="label files under data")
             sub.add_argument("--file-limit", type=int, metavar="FILES", help="read only the first feature files")
         return sub

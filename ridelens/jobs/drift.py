@@ -7,7 +7,9 @@ from ridelens.operators.features import trip_features
 from ridelens.sources.delivery import DataFolder
 
 
-def check_drift(spark: SparkSession, training_folder: str | DataFolder, delivered_folder: str | DataFolder) -> DataFrame:
+def check_drift(
+    spark: SparkSession, training_folder: str | DataFolder, delivered_folder: str | DataFolder
+) -> DataFrame:
     """The `feature_drift` of all trips of two folders. A sensor that the delivery lacks shows as unusable features."""
     training = DataFolder.of(spark, training_folder).readings()
     delivered = DataFolder.of(spark, delivered_folder).readings(all_columns=False)

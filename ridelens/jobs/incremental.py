@@ -77,7 +77,7 @@ class TripTable:
         return compared.withColumn("merge_action", action).drop("_touched")
 
     def _history_of(self, trips: DataFrame) -> DataFrame:
-        """The first readings and the deliveries that hold any of the trips, once the index has caught up with the log."""
+        """The first readings and the deliveries that hold any of the trips. The index is brought up to date first."""
         logged, indexed = self._deliveries.live(), {version.tag for version in self._index.history()}
         for version in logged:
             if version.tag not in indexed:

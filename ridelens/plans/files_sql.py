@@ -47,13 +47,16 @@ def _parsed_lines(pattern: str, columns: tuple[str, ...]) -> str:
     FROM (SELECT *, {texts} FROM ({_split_lines(pattern)}) WHERE line_no > 1)"""
 
 
+def _readings(pattern: str) -> str:
+    return f"SELECT file_path, {each('@', READING_COLUMNS)} FROM ({_parsed_lines(pattern, SENSORS)}) WHERE good"
+
+
 _FEATURE_LINES = _parsed_lines("features/*.csv", SENSORS)
 
-FOLDER_READINGS = f"SELECT file_path, {each('@', READING_COLUMNS)} FROM ({_FEATURE_LINES}) WHERE good"
+FOLDER_READINGS = _readings("features/*.csv")
 
 READINGS_BY_PATTERN = " UNION ALL ".join(
-    f"SELECT '{pattern}' AS pattern, file_path, {each('@', READING_COLUMNS)} FROM ({_parsed_lines(pattern, SENSORS)}) WHERE good"
-    for pattern in PATH_PATTERNS
+    f"SELECT '{pattern}' AS pattern, * FROM ({_readings(pattern)})" for pattern in PATH_PATTERNS
 )
 
 BAD_LINES = f"SELECT file_path, line AS bad_line FROM ({_FEATURE_LINES}) WHERE NOT good"
@@ -90,7 +93,8 @@ GROUP BY bookingid
 FILE_AUDIT = f"""
 WITH headers AS (
     SELECT file_path, coalesce(names, []) AS found, [{each("'@'", READING_COLUMNS)}] AS expected
-    FROM ({_files("features/*.csv")}) LEFT JOIN (FROM ({_split_lines("features/*.csv")}) WHERE line_no = 1) USING (file_path)
+    FROM ({_files("features/*.csv")})
+    LEFT JOIN (FROM ({_split_lines("features/*.csv")}) WHERE line_no = 1) USING (file_path)
 )
 SELECT file_path, count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT good) AS bad_lines,
        count(DISTINCT bookingid) FILTER (good) AS trips,

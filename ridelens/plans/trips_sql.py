@@ -35,7 +35,8 @@ def _merged_features(*tables: str) -> str:
     deliveries = " UNION ALL BY NAME ".join(f"SELECT *, {no} AS delivery FROM {name}" for no, name in enumerate(tables))
     return f"""
     WITH together AS (
-        SELECT * EXCLUDE (delivery) REPLACE (row_number() OVER (ORDER BY delivery, row_no) AS row_no) FROM ({deliveries})
+        SELECT * EXCLUDE (delivery) REPLACE (row_number() OVER (ORDER BY delivery, row_no) AS row_no)
+        FROM ({deliveries})
     )
     SELECT *, CASE WHEN bookingid NOT IN ({each("SELECT bookingid FROM @", tables[:-1], " UNION ")}) THEN 'inserted'
                    WHEN bookingid IN (SELECT bookingid FROM {tables[-1]}) THEN 'updated'

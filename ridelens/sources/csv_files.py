@@ -85,7 +85,7 @@ class CsvFiles:
         piece = F.col("piece")
         line = F.when(piece.endswith("\r"), F.left(piece, F.length(piece) - 1)).otherwise(piece)
         pieces = bound.select("*", F.posexplode(F.split(F.col("lines").cast("string"), "\n")).alias("no", "piece"))
-        lines = pieces.where(~piece.isin("", "\r")).withColumn("line", line).withColumn("fields", _fields(F.col("line")))
+        lines = pieces.where(~piece.isin("", "\r")).withColumns({"line": line, "fields": _fields(line)})
 
         texts = {name: F.get("fields", f"{name}_at") for name in wanted}
         values = {name: text.try_cast("bigint" if name == TRIP else "double") for name, text in texts.items()}
@@ -155,7 +155,8 @@ def _line_counts(parsed: DataFrame) -> DataFrame:
 
 def _header_names() -> Column:
     header = F.col("header").cast("string")
-    return F.when(header == "", F.array()).otherwise(F.transform(_fields(header), lambda name: _ascii_lower(F.trim(name))))
+    names = F.transform(_fields(header), lambda name: _ascii_lower(F.trim(name)))
+    return F.when(header == "", F.array()).otherwise(names)
 
 
 def _fields(line: Column) -> Column:

@@ -23,6 +23,7 @@ from ridelens.sources.storage import Location
 VERSION = "_version"
 
 _FOLDER = re.compile(r"_?v(\d+)\b")
+# As in `_v000007.from3-<bytes>.<tag>`. Folders written by release 0.1 say only `full` or `part` in the middle.
 _MARKER = re.compile(r"_(v(\d+))\.(?:(full)|part|from(\d+)-(\d+))\.(.*)")
 
 
@@ -55,11 +56,12 @@ class VersionedFolder:
 
     def history(self) -> list[Version]:
         """All finished versions, oldest first."""
-        markers = (found.groups() for found in map(_MARKER.fullmatch, self._names()) if found)
-        return sorted(
-            Version(int(number), (self.folder / name).path, 1 if full else int(since or number), unquote(tag), int(size or 0))
-            for name, number, full, since, size, tag in markers
-        )
+        versions = []
+        for marker in filter(None, map(_MARKER.fullmatch, self._names())):
+            name, number, full, since, size, tag = marker.groups()
+            since = 1 if full else int(since or number)
+            versions.append(Version(int(number), (self.folder / name).path, since, unquote(tag), int(size or 0)))
+        return sorted(versions)
 
     def live(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the content, now or as of a version number. Older ones may be expired."""

@@ -67,14 +67,16 @@ def write_awkward_tables(folder, models_from):
 
     reading_columns = {"row_no": pa.int64(), "bookingid": pa.int64()} | dict.fromkeys(SENSORS, pa.float64())
     late = _numbered(late, chance)
-    later = [_reading(chance, trip, second) for trip in (3, 9, 900, 902, OPEN_TRIP) for second in (40.0, None)] + late[:4]
+    later = [_reading(chance, trip, second) for trip in (3, 9, 900, 902, OPEN_TRIP) for second in (40.0, None)]
+    later += late[:4]
     for name, rows in zip(READING_TABLES, (readings, late, _numbered(later, chance))):
-        _write(folder, name, [[row[column] for column in reading_columns] for row in rows], **reading_columns)
-    _write(folder, "trip_labels", labels, bookingid=pa.int64(), label=pa.int32())
-    _write(folder, "outside_scores", scores, bookingid=pa.int64(), prediction=pa.float64())
+        write_table(folder, name, [[row[column] for column in reading_columns] for row in rows], **reading_columns)
+    write_table(folder, "trip_labels", labels, bookingid=pa.int64(), label=pa.int32())
+    write_table(folder, "outside_scores", scores, bookingid=pa.int64(), prediction=pa.float64())
     row_scores.append((10**9, 998, -0.5))
-    _write(folder, "outside_reading_scores", row_scores, row_no=pa.int64(), bookingid=pa.int64(), row_prob=pa.float64())
-    _write(folder, "data_files", AWKWARD_FILES.items(), file_path=pa.string(), file_text=pa.string())
+    score_columns = {"row_no": pa.int64(), "bookingid": pa.int64(), "row_prob": pa.float64()}
+    write_table(folder, "outside_reading_scores", row_scores, **score_columns)
+    write_table(folder, "data_files", AWKWARD_FILES.items(), file_path=pa.string(), file_text=pa.string())
     return _with_models(folder, models_from)
 
 
@@ -122,7 +124,8 @@ def _numbered(rows, chance):
     return [row | {"row_no": no} for row, no in zip(rows, chance.sample(range(len(rows) * 2), len(rows)))]
 
 
-def _write(folder, name, rows, **columns):
+def write_table(folder, name, rows, **columns):
+    """One Parquet table with the given columns and types."""
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
     pq.write_table(table, folder / f"{name}.parquet")
 

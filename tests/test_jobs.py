@@ -90,7 +90,7 @@ def test_jobs_refuse_bad_input_before_any_work(spark, small_folder, tmp_path):
     assert not Path(output).exists()
 
 
-def test_predict_reads_every_file_of_a_real_folder_and_only_warns_of_an_absent_sensor(spark, small_folder, tmp_path, caplog):
+def test_predict_reads_every_file_and_only_warns_of_an_absent_sensor(spark, small_folder, tmp_path, caplog):
     (tmp_path / "features").mkdir()
     for trip, name in enumerate(["_a.csv", "b.csv"]):
         (tmp_path / "features" / name).write_text(f"bookingID,second\n{trip},0\n")
@@ -192,7 +192,8 @@ def test_tuning_chooses_by_the_scores_of_trips_that_each_forest_never_saw(spark,
 
 
 @pytest.mark.parametrize(
-    ("job", "floor"), [(training.train_forest_job, 0.78), (training.train_network_job, 0.65), (training.train_stack_job, 0.78)]
+    ("job", "floor"),
+    [(training.train_forest_job, 0.78), (training.train_network_job, 0.65), (training.train_stack_job, 0.78)],
 )
 def test_models_rank_thousands_of_sample_trips_well(spark, large_folder, job, floor):
     rows = job(spark, large_folder).collect()

@@ -24,7 +24,9 @@ def test_trip_tables_take_one_shuffle_one_sort_and_one_window(spark, small_folde
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize(("operator", "sliced", "scans"), [(enrich, False, 2), (enrich, True, 4), (trip_features, True, 3)])
+@pytest.mark.parametrize(
+    ("operator", "sliced", "scans"), [(enrich, False, 2), (enrich, True, 4), (trip_features, True, 3)]
+)
 def test_the_scans_of_the_readings_in_all_jobs_of_an_operator(spark, small_folder, operator, sliced, scans):
     def count_rows(batches):
         for batch in batches:

@@ -5,15 +5,7 @@ import pytest
 from ridelens.models import network_training
 from ridelens.models.network_training import NetworkSettings, train_network
 from ridelens.plans import evaluation, evaluation_sql, files, files_sql, trips, trips_sql
-from tests.support import assert_matches_sql
-
-
-def lose_executors(spark):
-    """Forget all shuffle outputs and cached blocks, as Spark does when the executors that held them die."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().removeRdd(rdd_id)
+from tests.support import assert_matches_sql, lose_executors
 
 
 @pytest.mark.parametrize(

@@ -128,7 +128,8 @@ def test_projection_sample_of_many_trips_is_cut_to_two_thousand(spark, large_fol
     whole = {row.bookingid: tuple(row) for row in exploration.trip_projection(spark, large_folder).collect()}
     drawn = sorted({row.bookingid for row in sample})
     assert len(drawn) == 2000 < len(whole)
-    assert [tuple(row) for row in sample] == [pytest.approx((slot, *whole[trip])) for slot, trip in enumerate(drawn, start=1)]
+    expected = [pytest.approx((slot, *whole[trip])) for slot, trip in enumerate(drawn, start=1)]
+    assert [tuple(row) for row in sample] == expected
 
 
 def test_random_baseline_is_uniform_and_no_better_than_chance(spark, medium_folder):

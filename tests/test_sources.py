@@ -59,7 +59,13 @@ def test_lines_are_parsed_without_a_sort_a_join_or_a_shuffle(spark, tmp_path, ti
 
 @pytest.mark.parametrize(
     ("pattern", "found"),
-    [("d1/features", [0, 1, 2]), ("*/features/?.csv", [4, 1]), ("d[0-5]*/*/*/*.csv", [6]), ("d1/[x].csv", [7]), ("x*/*", [])],
+    [
+        ("d1/features", [0, 1, 2]),
+        ("*/features/?.csv", [4, 1]),
+        ("d[0-5]*/*/*/*.csv", [6]),
+        ("d1/[x].csv", [7]),
+        ("x*/*", []),
+    ],
 )
 def test_paths_and_patterns_find_any_name_but_a_hidden_one(spark, tmp_path, pattern, found):
     paths = ["d1/features/_a.csv", "d1/features/b.csv", f"d1/features/{'再送' * 30}.csv", "d1/features/.c.csv"]

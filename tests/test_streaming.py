@@ -64,7 +64,8 @@ def test_summaries_equal_the_batch_result(spark, across_a_crash):
 
 
 def test_state_is_kept_off_the_heap(spark, tmp_path):
-    query = trips.live_labels(replay(literal_table(spark, [(1, 1)], LABEL_SCHEMA)), str(tmp_path)).start(availableNow=True)
+    labels = replay(literal_table(spark, [(1, 1)], LABEL_SCHEMA))
+    query = trips.live_labels(labels, str(tmp_path)).start(availableNow=True)
     query.awaitTermination()
     assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
 
