@@ -1,7 +1,7 @@
 """Connected components of a graph of ids."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.sources.storage import checkpoint
@@ -14,8 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     it; the link to the parent skips on to the grandparent, and every other link moves to the parents of its
     ends. Paths halve each round, until only stars are left. Rounds are checkpointed on shared storage.
     """
-    ends = links.toDF("left", "right").where("left != right")
-    links = ends.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
+    links = links.toDF("one", "other").where("one != other").select(*_downwards(F.col("one"), F.col("other")))
     while True:
         # Stored, the parents reach both joins by a plain shuffle, which lets Spark split the partition of a hub.
         parents = checkpoint(links.groupBy("node").agg(F.min("root").alias("parent")))
@@ -23,12 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")
         moved = (near != F.col("node")) | (far != F.col("root"))
-        relinked = joined.where(near != far).groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
+        relinked = joined.where(near != far).groupBy(*_downwards(near, far))
         links = checkpoint(relinked.agg(F.bool_or(moved).alias("moved")))
         if not links.agg(F.bool_or("moved")).first()[0]:
             return links.drop("moved")
 
 
+def _downwards(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+
+
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest node that each of `size` nodes can reach, for a graph that fits in one task."""
     roots = np.arange(size)

@@ -52,7 +52,8 @@ class PieceTrie:
         self.children = np.zeros((self.inner, self.END + 1), np.min_scalar_type(len(nodes)))
         self.piece_at = np.full(len(nodes) + 1, -1)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-        parents, last_bytes, children = zip(*((nodes[text[:-1]], text[-1], node) for text, node in nodes.items() if text))
+        edges = [(nodes[text[:-1]], text[-1], node) for text, node in nodes.items() if text]
+        parents, last_bytes, children = zip(*edges)
         self.children[parents, last_bytes] = children
 
 
@@ -122,7 +123,9 @@ class LanguageModel:
     probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, pieces: tuple[bytes, ...], language: str = "lang", rounds: int = 3) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, pieces: tuple[bytes, ...], language: str = "lang", rounds: int = 3
+    ) -> "LanguageModel":
         """Learn from the whole text of every row whose `language` is not null; repeated rows count again.
 
         A language whose texts hold no word is not learned, so an empty table gives a model without languages.

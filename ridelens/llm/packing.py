@@ -45,7 +45,8 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     gives no rows. Planning takes the same few seconds for any number of pieces, but grows with `capacity`.
     """
     spark = pieces.sparkSession
-    draw = F.xxhash64(ID, "piece").alias("draw")
+    # Pieces are ranked by this hash, so a task that is run again gives them the same places.
+    draw = F.xxhash64(ID, "piece", *{IDS}.intersection(pieces.columns)).alias("draw")
     rows = pieces.drop("sequence_id", "offset").select(F.col("length").cast("bigint"), draw, F.struct("*").alias("row"))
     rows = stage(rows)
     histogram = np.zeros(capacity + 1, np.int64)
@@ -76,7 +77,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("offset", ID, IDS))).alias("pieces")
     ids = F.aggregate(f"pieces.{IDS}", F.lit(b""), lambda so_far, more: F.concat(so_far, more)).alias(IDS)
     sequences = placed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids, F.col(f"pieces.{ID}").alias("doc_ids"), F.col("pieces.offset").alias("offsets"))
+    doc_ids, offsets = F.col(f"pieces.{ID}").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids, doc_ids, offsets)
 
 
 def _slots(plan: dict[Configuration, int], slice_sizes: list[tuple[int, int, int]]) -> list[tuple]:

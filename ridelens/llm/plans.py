@@ -108,7 +108,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = encode_texts(ids_and_texts(read_documents(spark, folder)), ranks)
     decoded = annotate(decode_ids(encoded, ranks), _decimal_digests, "ids_sha256 string", column=IDS)
-    return decoded.select(ID, token_count().alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return decoded.select(ID, token_count().alias("n_tokens"), "ids_sha256", digest)
 
 
 def _decimal_digests(column: pa.Array) -> list[list[str]]:

@@ -124,7 +124,8 @@ def _ngrams(texts: pa.Array, settings: QualitySettings) -> Iterator[tuple[np.nda
 
 def _bags(texts: pa.Array, settings: QualitySettings) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and their shares of its n-grams."""
-    keys = np.concatenate([owners(np.diff(offsets)) << 32 | buckets for buckets, offsets, _ in _ngrams(texts, settings)])
+    ngrams = _ngrams(texts, settings)
+    keys = np.concatenate([owners(np.diff(offsets)) << 32 | buckets for buckets, offsets, _ in ngrams])
     keys, uses = np.unique(keys[keys & 0xFFFFFFFF < 1 << settings.bucket_bits], return_counts=True)
     text = keys >> 32
     shares, cuts = uses / np.bincount(text, uses)[text], np.searchsorted(text, np.arange(1, len(texts)))

@@ -65,7 +65,8 @@ class ShingleSets(NamedTuple):
         common = holders > _SPARSE_HOLDERS
         texts, columns = texts[common], np.cumsum(changes(tokens[common])) - 1
         for first in range(0, columns.max(initial=-1) + 1, _SLAB):
-            within, slab = slice(*np.searchsorted(columns, [first, first + _SLAB])), np.zeros((count, _SLAB), np.float32)
+            within = slice(*np.searchsorted(columns, [first, first + _SLAB]))
+            slab = np.zeros((count, _SLAB), np.float32)
             slab[texts[within], columns[within] - first] = 1
             shared += (slab @ slab.T).astype(np.int32)
         return np.triu(shared, 1)

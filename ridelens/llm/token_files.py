@@ -46,7 +46,8 @@ def write_token_files(
             first_ids, first_tokens = bounds.value
             shard = np.searchsorted(first_ids, numbers(block[ID].fill_null(_SMALLEST_ID)), "right") - 1
             data, byte_offsets, checkpoints = code().encode(*from_binary(block[IDS], TOKEN))
-            per_row = pa.LargeListArray.from_arrays(offsets_of(code().blocks_in(numbers(block["n_tokens"]))), checkpoints)
+            blocks = code().blocks_in(numbers(block["n_tokens"]))
+            per_row = pa.LargeListArray.from_arrays(offsets_of(blocks), checkpoints)
             return shard, block[ID], first_tokens[shard], block["n_tokens"], per_row, to_binary(data, byte_offsets)
 
         schema = f"shard int, {ID} bigint, start bigint, n_tokens bigint, checkpoints array<bigint>, payload binary"

@@ -107,7 +107,8 @@ class ToxicityClassifier:
         model, names = self.label_model, self.panel.names
         parents = [names[parent] for parent in model.parents]
         rows = zip(names, model.votes.tolist(), model.accuracies().tolist(), parents, model.correlations().tolist())
-        return literal_table(spark, rows, "voter string, vote int, accuracy double, depends_on string, correlation double")
+        schema = "voter string, vote int, accuracy double, depends_on string, correlation double"
+        return literal_table(spark, rows, schema)
 
 
 def _count_votes(docs: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -42,6 +42,7 @@ SPARSE_WORDS = 400
 
 MAX_MINED_TERMS = 50_000
 MIN_PRECISION, HIGH_PRECISION = 0.7, 0.95
+SIGNIFICANCE = 0.05
 MAX_USES_PER_DOCUMENT = 3
 _PHRASE_WORDS = 4
 
@@ -62,7 +63,7 @@ class Panel:
         for size in TERM_SIZES:
             lists = [{b" " + term for own_size, term in lexicon if own_size == size} for lexicon in lexicons.values()]
             terms = sorted(set().union(*lists))
-            listed = np.array([[term in each for each in lists] for term in terms], bool).reshape(len(terms), len(lists))
+            listed = np.array([[term in each for term in terms] for each in lists], bool).T
             self._tables.append((pa.array(terms, pa.large_binary()), listed))
 
     def read(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -81,7 +82,8 @@ class Panel:
         matches = [numbers(pc.match_substring_regex(lowered, pattern)) for pattern in self._patterns]
         hits = sum(matches, np.bincount(text, minlength=len(texts)))
         dense = (hits > 1) & (hits * SPARSE_WORDS >= words.counts)
-        cast = np.column_stack([by_lexicon > 0, by_lexicon > 1, *matches, hits > 2, dense, (hits > 0) & ~dense, hits == 0])
+        stray = (hits > 0) & ~dense
+        cast = np.column_stack([by_lexicon > 0, by_lexicon > 1, *matches, hits > 2, dense, stray, hits == 0])
         return words, cast, hits
 
 
@@ -106,21 +108,25 @@ def mine_lexicons(labelled: DataFrame) -> dict[str, Lexicon]:
 
         return F.least(different("before"), different("after"), MAX_USES_PER_DOCUMENT * different("documents"))
 
-    toxic, clean = F.col("toxic"), F.col("clean")
     counted = seen.groupBy("size", "term").agg(support(1).alias("toxic"), support(0).alias("clean"))
-    with staged(counted.where(toxic + clean > MAX_USES_PER_DOCUMENT)) as terms:
-        tried, base = terms.agg(F.count("*"), F.sum(toxic) / F.sum(toxic + clean)).first()
-        rows = []
-        if tried and 0 < base < 1:
-            precision = toxic / (toxic + clean)
-            surprise = toxic * F.log(precision / base) + F.coalesce(clean * F.log((1 - precision) / (1 - base)), F.lit(0))
-            telling = terms.where((precision >= max(MIN_PRECISION, base)) & (surprise >= math.log(tried) + 3))
-            rows = telling.orderBy(surprise.desc(), "size", "term").select("size", "term", precision).take(MAX_MINED_TERMS)
-    return {
-        "mined_words": [(size, bytes(term)) for size, term, share in rows if not size and share >= HIGH_PRECISION],
-        "mined_likely_words": [(size, bytes(term)) for size, term, share in rows if not size and share < HIGH_PRECISION],
-        "mined_stems": [(size, bytes(term)) for size, term, _ in rows if size],
-    }
+    mined = {"mined_words": [], "mined_likely_words": [], "mined_stems": []}
+    with staged(counted.where(f"toxic + clean > {MAX_USES_PER_DOCUMENT}")) as terms:
+        for size, term, precision in _telling(terms):
+            name = "mined_stems" if size else "mined_words" if precision >= HIGH_PRECISION else "mined_likely_words"
+            mined[name].append((size, bytes(term)))
+    return mined
+
+
+def _telling(terms: DataFrame) -> list[tuple[int, bytes, float]]:
+    """The size, bytes and precision of the terms that pass a likelihood-ratio test, corrected for all those tried."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    tried, base = terms.agg(F.count("*"), F.sum(toxic) / F.sum(toxic + clean)).first()
+    if not tried or base in (0, 1):
+        return []
+    precision = toxic / (toxic + clean)
+    surprise = toxic * F.log(precision / base) + F.coalesce(clean * F.log((1 - precision) / (1 - base)), F.lit(0))
+    passing = terms.where((precision >= max(MIN_PRECISION, base)) & (surprise >= math.log(tried / SIGNIFICANCE)))
+    return passing.orderBy(surprise.desc(), "size", "term").select("size", "term", precision).take(MAX_MINED_TERMS)
 
 
 def _terms(words: Words) -> Iterator[pa.Array]:

@@ -3,10 +3,10 @@
 import random
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 
 from ridelens.llm.lookups import BLOCK_BYTES_SETTING, FAN_OUT_SETTING
 from ridelens.sources.tables import literal_table
+from tests.awkward import write_table
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -25,9 +25,9 @@ ODD_TEXTS = [
     "one",
     " one ",
     "12 345 !?",
-    "It's  a\ttest,\n\n we'll see   non breaking   wide\x1c\x85 spaces  ",
-    "Ünïcödé İstanbul ΣΊΣΥΦΟΣ é ́ 日本語のテキスト。 🙂🙂 «quoted»",
-    "nul\x00byte <|endoftext|> #*$%&|<> ﻿",
+    "It's  a\ttest,\n\n we'll see \u00a0 non\u00a0breaking  \u2003wide\x1c\x85 spaces\u2028 ",
+    "Ünïcödé İstanbul ΣΊΣΥΦΟΣ e\u0301 \u0301 日本語のテキスト。 🙂🙂 «quoted»",
+    "nul\x00byte <|endoftext|> #*$%&|<> \ufeff",
     "x" * 30_000,
     "again " * 3_000,
     "line\nline\n\n\nline \nline\r\n \n \n",
@@ -86,10 +86,10 @@ def in_order(rows):
 
 def write_corpus(folder, texts, labels=()):
     """A folder with a `documents` table of the texts and a `labels` table of (id, quality, toxic)."""
-    columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
-    rows = [(no, text, [None, "aa"][no % 9 > 0], [None, "a", "b"][no % 3], len(text or "")) for no, text in enumerate(texts)]
-    label_columns = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
-    for name, table, schema in (("documents", rows, columns | {"n_chars": pa.int64()}), ("labels", labels, label_columns)):
-        records = [dict(zip(schema, row)) for row in table]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(schema)), folder / f"{name}.parquet")
+    rows = [
+        (no, text, "aa" if no % 9 else None, [None, "a", "b"][no % 3], len(text or "")) for no, text in enumerate(texts)
+    ]
+    strings = dict.fromkeys(["text", "lang", "source"], pa.string())
+    write_table(folder, "documents", rows, doc_id=pa.int64(), **strings, n_chars=pa.int64())
+    write_table(folder, "labels", labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32())
     return str(folder)

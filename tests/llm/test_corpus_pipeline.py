@@ -17,7 +17,7 @@ def test_planted_cases_go_and_clean_documents_arrive_whole(spark, tmp_path, monk
     # Made up for the test: abuse, copies and borrowed passages among invented prose.
     toxic = [prose(chance, 60) + chance.sample(["idiot", "vile", "vermin", "jerk"], 3) for _ in range(10)]
     own = prose(chance, 100)
-    planted = [[f"{word} " for word in clean[0][:-1]] + clean[0][-1:], clean[1] + ["more"], own + clean[2][:60], clean[3][:70]]
+    planted = [["\n".join(clean[0])], clean[1] + ["more"], own + clean[2][:60], clean[3][:70]]
     texts = [" ".join(words) for words in clean + toxic + planted]
     folder = write_corpus(tmp_path, texts, [(no, 1, int(no >= 40)) for no in range(20, 45)])
     outputs, stage = [], corpus_pipeline.stage

@@ -36,7 +36,7 @@ def test_a_third_of_all_rows_in_one_group_is_folded_over_several_levels(spark, m
     levels, resolve = [], exact_dedup._resolve
     monkeypatch.setattr(exact_dedup, "_resolve", lambda *arguments: levels.append(arguments[1]) or resolve(*arguments))
     rows = [(900 - no, f"hot{' ' * (no % 4 + 1)}text" if no % 3 == 0 else f"text\n{no % 401}") for no in range(900)]
-    rows += [(None, "hot\ttext"), (1000, " hot text"), (1001, "Hot text"), (1002, "hot text")]
+    rows += [(None, "hot\ttext"), (1000, " hot text"), (1001, "Hot text"), (1002, "hot\u00a0text")]
     found = find_exact_copies(documents(spark, rows), bucket_bytes=1200)
     assert in_order(found.collect()) == in_order(verdicts(rows))
     assert max(levels) >= 2

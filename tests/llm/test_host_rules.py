@@ -17,7 +17,7 @@ def test_measures_count_code_points_symbols_lines_and_covered_words(spark):
     cases = {
         None: (0, 0, 0, 0, 0, 0),
         " \n\n \n ": (0, 0, 0, 0, 0, 0),
-        "né #1 <b> 🙂": (3, 9, 3, 0, 0, 1),
+        "né #1\u00a0<b> 🙂": (3, 9, 3, 0, 0, 1),
         "x\nx\n\n\nx \nx\r\nx": (5, 5, 0, 2, 0, 5),
         f"{eight} i\n{eight} j": (18, 18, 0, 0, 16, 2),
         eight: (8, 8, 0, 0, 0, 1),
@@ -32,7 +32,8 @@ def test_the_prior_recovers_the_beta_that_the_rates_came_from(spark):
     random = np.random.default_rng(0)
     sizes = np.append(random.integers(1, 60, 20_000), 10**9)
     hosts = zip(sizes.tolist(), random.binomial(sizes, random.beta(2, 8, len(sizes))).tolist())
-    assert beta_prior(literal_table(spark, hosts, "documents bigint, failures bigint")) == pytest.approx((2, 8), rel=0.1)
+    prior = beta_prior(literal_table(spark, hosts, "documents bigint, failures bigint"))
+    assert prior == pytest.approx((2, 8), rel=0.1)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
@@ -42,7 +43,8 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_given_the_benefit(sp
     pages |= {"http://WWW.Spam.test/a?b": (40, 160), "https://small.test:81": (1, 2), "no url": (2, 9), None: (1, 0)}
     rows = [(0, text, url) for url, (good, bad) in pages.items() for text in [GOOD] * good + [SHORT] * bad]
     with settings(spark, TINY_SLICES):
-        judged = apply_host_rules(literal_table(spark, rows, "doc_id bigint, text string, url string"), url_domain("url"))
+        docs = literal_table(spark, rows, "doc_id bigint, text string, url string")
+        judged = apply_host_rules(docs, url_domain("url"))
         kept = dict(judged.groupBy("host").agg(F.count_if("kept")).collect())
     assert kept == {f"site{no}.test": 18 for no in range(20)} | {"spam.test": 0, "small.test": 1, None: 3}
 

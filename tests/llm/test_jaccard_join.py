@@ -36,7 +36,9 @@ def all_pairs(texts, width, threshold):
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile"), [(5, 0.8, 1 << 18), (4, 0.85, 2000), (2, 0.5, 4000), (3, 1, 600)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile"), [(5, 0.8, 1 << 18), (4, 0.85, 2000), (2, 0.5, 4000), (3, 1, 600)]
+)
 def test_components_are_those_of_all_pairs(spark, many_blocks, width, threshold, tile):
     texts = dict(enumerate(overlapping_texts(seed=width)))
     found = similarity_components(documents(spark, texts.items()), width, threshold, tile)

@@ -49,7 +49,7 @@ def pieces():
 
 @pytest.fixture(scope="module")
 def model(spark, pieces):
-    unusable = literal_table(spark, [(None, "aa"), ("12 !", "digits"), ("unlabelled", None)], "text string, lang string")
+    unusable = literal_table(spark, [(None, "aa"), ("12 !", "digits"), ("unknown", None)], "text string, lang string")
     return LanguageModel.fit(samples(spark, 0, words=30).union(unusable), pieces)
 
 

@@ -65,7 +65,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
         for row in placed.collect()
     ]
     cuts = [(doc_id, ids, at) for doc_id, ids in rows for at in range(0, len(ids or b""), 128)]
-    assert in_order(found) == in_order((doc_id, at // 128, at // 4, ids[at : at + 128], "mine") for doc_id, ids, at in cuts)
+    expected = [(doc_id, at // 128, at // 4, ids[at : at + 128], "mine") for doc_id, ids, at in cuts]
+    assert in_order(found) == in_order(expected)
     filled = Counter(len(ids) // 4 for ids in sequences.values())
     tokens = sum(len(ids or b"") for _, ids in rows) // 4
     assert max(filled) == 32 and sum(filled.elements()) == tokens and len(sequences) <= math.ceil(tokens / 32) + 1

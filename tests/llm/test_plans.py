@@ -48,11 +48,12 @@ def folders(tmp_path_factory, medium_folder):
 def started(request, spark, folders):
     """The selected cases, run side by side, since at this size they mostly wait for planning."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toArrow()
+
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {
-            (case["query"], case["tables"]): pool.submit(lambda query, tables: query(spark, folders[tables]).toArrow(), **case)
-            for case in cases
-        }
+        yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
@@ -74,7 +75,7 @@ def rows_of(table):
 def token_ids(texts, name, end_id):
     library = Tokenizer.from_file(tokenizer_file(name))
     library.encode_special_tokens = True
-    return [np.array([*each.ids, end_id], "<u4") for each in library.encode_batch(list(texts), add_special_tokens=False)]
+    return [np.array([*library.encode(text, add_special_tokens=False).ids, end_id], "<u4") for text in texts]
 
 
 @each_of(STATED_IN_SQL)
@@ -97,7 +98,8 @@ def test_all_documents_are_scored_and_held_out_samples_are_right(result, texts,
 @each_of([plans.token_file_round_trip])
 def test_token_files_hold_the_ids_of_the_library(result, texts):
     ids = token_ids(texts.values(), "byte_bpe_50k.json", 2)
-    assert rows_of(result) == list(zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids)))
+    starts = accumulate(map(len, ids), initial=0)
+    assert rows_of(result) == list(zip(texts, starts, map(len, ids), map(zlib.crc32, ids)))
 
 
 @each_of([plans.packed_pieces])

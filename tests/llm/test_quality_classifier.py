@@ -25,7 +25,8 @@ SPOILERS = [
 def corpus(spark):
     """Documents of which every fourth is junk, and labels for the first 300."""
     chance = random.Random(0)
-    rows = [(no, (" ".join if no % 4 else SPOILERS[no % 3])(prose(chance, chance.randint(20, 200)))) for no in range(420)]
+    styles = [" ".join if no % 4 else SPOILERS[no % 3] for no in range(420)]
+    rows = enumerate(style(prose(chance, chance.randint(20, 200))) for style in styles)
     return documents(spark, rows), literal_table(spark, [(no, int(no % 4 > 0)) for no in range(300)], LABELS)
 
 
@@ -65,7 +66,8 @@ def test_the_bound_limits_the_fit_and_not_the_scores(corpus):
 
 
 def test_only_clear_labels_of_known_documents_count(spark, odd_docs):
-    labels = literal_table(spark, [(5, 0), (5, 1), (-5, None), (-5, 2), (None, 1), (77, 0), (ODD_ROWS[0][0], 0)], LABELS)
+    rows = [(5, 0), (5, 1), (-5, None), (-5, 2), (None, 1), (77, 0), (ODD_ROWS[0][0], 0)]
+    labels = literal_table(spark, rows, LABELS)
     assert sorted(sample_labels(odd_docs, labels, "quality", 9).collect()) == [(5, 1), (ODD_ROWS[0][0], 0)]
     scores = dict(QualityClassifier.fit(odd_docs, labels).score(odd_docs).select("text", "predicted").collect())
     assert (scores["twice the same"], scores[None], scores[""]) == (1, 0, 0)

@@ -55,7 +55,8 @@ def written(spark, tmp_path_factory):
     """A folder of several files, and its rows of id and token ids in order."""
     random, path = np.random.default_rng(0), str(tmp_path_factory.mktemp("tokens") / "corpus")
     sizes = [3, 0, 1, 16, 17, 100_000, *random.integers(0, 300, 60)]
-    rows = [(2**33 * (no - 9), (random.zipf(1.2, size) % 70_000).astype(TOKEN).tobytes()) for no, size in enumerate(sizes)]
+    contents = [(random.zipf(1.2, size) % 70_000).astype(TOKEN).tobytes() for size in sizes]
+    rows = [(2**33 * no, ids) for no, ids in enumerate(contents, start=-9)]
     rows = [(None, rows[9][1]), *rows[:20], *rows[19:]]
     shuffled = [(doc_id, ids or None, "mine", "mine") for doc_id, ids in rows[::-1]]
     write_token_files(literal_table(spark, shuffled, TOKENIZED).repartition(3), path, max_code_bits=15, block_tokens=16)
@@ -65,7 +66,8 @@ def written(spark, tmp_path_factory):
 def test_documents_read_back_with_their_places(spark, written):
     path, rows = written
     sizes = [len(ids) // 4 for _, ids in rows]
-    expected = [(doc_id, start, size, ids) for (doc_id, ids), start, size in zip(rows, accumulate(sizes, initial=0), sizes)]
+    starts = accumulate(sizes, initial=0)
+    expected = [(doc_id, start, size, ids) for (doc_id, ids), start, size in zip(rows, starts, sizes)]
     assert in_order((*row[:3], bytes(row.ids)) for row in read_token_files(spark, path).collect()) == in_order(expected)
 
 

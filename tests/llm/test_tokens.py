@@ -18,7 +18,7 @@ from ridelens.llm.tokens import TOKEN, TextEncoder, tokenize, tokenizer_file
 from ridelens.sources.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, overlapping_texts
 
-TRICKY = st.text("aAsét'1. \n\t\r\x1c\x85   　́Σ日", max_size=25)
+TRICKY = st.text("aAsét'1. \n\t\r\x1c\x85\u00a0\u1680\u2003\u3000\u0301Σ日", max_size=25)
 
 
 def listed(ids):
@@ -96,7 +96,8 @@ def test_each_distinct_word_is_encoded_once_across_blocks(spark, many_blocks, ra
 
 
 def test_texts_without_words_and_empty_tables(spark, no_docs, ranks):
-    assert [bytes(row.ids) for row in encode_texts(documents(spark, [(1, None), (2, "")]), ranks).collect()] == [b""] * 2
+    blank = documents(spark, [(1, None), (2, "")])
+    assert [row.ids for row in encode_texts(blank, ranks).collect()] == [b""] * 2
     assert decode_ids(encode_texts(no_docs, ranks), ranks).isEmpty()
 
 

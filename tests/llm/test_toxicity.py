@@ -56,7 +56,8 @@ def corpus(spark):
         words = prose(chance, chance.randint(30, 300), language)
         words += chance.choices(ABUSE[language], k=chance.randint(2, 5) if no % 5 == 0 else no % 37 == 0)
         rows.append((no, " ".join(chance.sample(words, len(words)))))
-    return documents(spark, rows), literal_table(spark, [(no, int(no % 5 == 0)) for no in range(400)], "doc_id long, toxic int")
+    labels = [(no, int(no % 5 == 0)) for no in range(400)]
+    return documents(spark, rows), literal_table(spark, labels, "doc_id bigint, toxic int")
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,7 @@ def test_copies_of_one_abusive_document_do_not_taint_its_ordinary_words(spark, c
     original = prose(chance, 150, "cc") + ABUSE["bb"]
     copies = [(1000 + no, " ".join(edited(chance, original, no % 4)), 1) for no in range(200)]
     labelled = corpus[0].join(corpus[1], "doc_id").toDF("doc_id", "text", "label")
-    mined = {term for terms in mine_lexicons(labelled.union(literal_table(spark, copies, labelled.schema))).values() for term in terms}
+    mined = set().union(*mine_lexicons(labelled.union(literal_table(spark, copies, labelled.schema))).values())
     assert {(0, b"snarp"), (5, b"grolk")} <= mined
     assert all(term.decode(errors="ignore") in " ".join(ABUSE["aa"] + ABUSE["bb"]).lower() for _, term in mined)
 
