@@ -4,17 +4,20 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the in
 that the stage before it kept. All but the last return the columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.documents import ID, ROW, TEXT, bundled, unbundled
 from ridelens.llm.exact_dedup import drop_exact_copies
 from ridelens.llm.jaccard_join import drop_near_copies
-from ridelens.llm.packing import assign_sequences
+from ridelens.llm.packing import assemble_sequences, assign_sequences
 from ridelens.llm.plans import SEQUENCE_TOKENS, read_documents, toxicity_fold, training_labels, training_pieces
 from ridelens.llm.substring_dedup import remove_repeated_passages
 from ridelens.llm.tokens import IDS
 from ridelens.llm.toxicity import ToxicityClassifier
+from ridelens.session import build_session
 from ridelens.sources.storage import stage
 
 
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per sequence."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, tokenise and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
