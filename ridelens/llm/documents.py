@@ -20,6 +20,9 @@ MEGABYTE = 1 << 20
 # What a row counts for besides its text, so that a block of short texts is bounded too.
 ROW_BYTES = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * MEGABYTE
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just the two columns that operators work on, in their standard types."""
@@ -94,8 +97,13 @@ def map_blocks(
 def annotate(
     df: DataFrame, measure: Callable[[pa.Array], Sequence], schema: str, limit: int = MEGABYTE, column: str = TEXT
 ) -> DataFrame:
-    """Add the columns of `schema`, which `measure` derives from blocks of one column. Only that goes to Python."""
-    layout = arrow_schema(schema)
+    """Add the columns of `schema`, which `measure` derives from blocks of one column. Only that goes to Python.
+
+    A worker holds a whole Arrow batch and its results, so batches are kept to `BATCH_BYTES` unless the session
+    has a size of its own.
+    """
+    layout, settings = arrow_schema(schema), df.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
 
     @F.arrow_udf(schema)
     def measured(values: pa.Array) -> pa.Array:
