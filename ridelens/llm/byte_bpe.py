@@ -43,28 +43,33 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
     empty text has no ids, and an empty table gives no rows.
     """
     rows, shipped = bundled(docs), docs.sparkSession.sparkContext.broadcast(ranks)
+    narrow = np.min_scalar_type(max(ranks.values()))
 
     def explode(block):
         split = regex.compile(pattern).findall
         per_text = [pa.array(split(text or ""), pa.large_string()) for text in block[TEXT].to_pylist()]
         words = pa.concat_arrays(per_text).dictionary_encode()
-        data, offsets = from_binary(words.dictionary)
+        # With the common words numbered first and each byte of the numbers in a column, positions compress well.
+        commonest = np.argsort(-np.bincount(numbers(words.indices)), kind="stable")
+        planes = np.argsort(commonest).astype(np.int32)[numbers(words.indices)].view(np.uint8).reshape(-1, 4).T
         texts = pa.table({ROW: block[ROW], "words": [len(found) for found in per_text]})
-        context = [texts, pa.table({"word": words.indices})]
-        return Request(pa.table({"word": words.dictionary}), hash_spans(data, offsets[:-1], offsets[1:]), context)
+        context, distinct = [texts, pa.table(list(planes), names=list("abcd"))], words.dictionary.take(commonest)
+        data, offsets = from_binary(distinct)
+        return Request(pa.table({"word": distinct}), hash_spans(data, offsets[:-1], offsets[1:]), context)
 
     def encode_once(bucket):
         words, ids, sizes, table = flat(bucket["word"]).dictionary_encode(), [], [], shipped.value
         for word in words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False):
             ids += (encoded := merge_bytes(word, table))
             sizes.append(len(encoded))
-        return pa.table({IDS: to_binary(np.array(ids, TOKEN), offsets_of(np.array(sizes))).take(words.indices)})
+        return pa.table({IDS: to_binary(np.array(ids, narrow), offsets_of(np.array(sizes))).take(words.indices)})
 
     def reassemble(encoded, texts, positions):
         if encoded is None:
             return texts[ROW], [b""] * len(texts)
-        offsets = offsets_of(numbers(texts["words"]))
-        return texts[ROW], to_binary(*gather(flat(encoded[IDS]), numbers(positions["word"]), offsets, TOKEN))
+        words = np.column_stack([numbers(plane) for plane in positions.columns]).view(np.int32).ravel()
+        ids, offsets = gather(flat(encoded[IDS]), words, offsets_of(numbers(texts["words"])), narrow)
+        return texts[ROW], to_binary(ids.astype(TOKEN), offsets)
 
     schema = StructType([rows.schema[ROW], *StructType.fromDDL(f"{IDS} binary")])
     return unbundled(look_up(rows, explode, encode_once, reassemble, schema, text_bytes(rows)), docs)
