@@ -25,7 +25,7 @@ from ridelens.llm.pigeonhole import Bands, allocate
 from ridelens.llm.shingles import ShingleSets, lower_words
 from ridelens.llm.verification import TILE_SHINGLES, verify_cells
 from ridelens.operators.key_filter import prefilter, without_keys
-from ridelens.operators.slicing import salted_join
+from ridelens.operators.slicing import lookup_join, salted_join
 from ridelens.sources.storage import checkpoint, stage, staged
 
 # How a block holds a signature. The index consists of the first and the third.
@@ -62,7 +62,8 @@ def _components(docs: DataFrame, width: int, bands: Bands, tile_shingles: int) -
     texts = screened.where("resides OR visits").groupBy("digest", "resides", "visits").agg(F.min(ID).alias(ID))
     texts = checkpoint(texts)
     with ExitStack() as scratch:
-        contested = scratch.enter_context(staged(prefilter(docs, texts, ID).join(texts.drop("digest"), ID)))
+        contested = lookup_join(prefilter(docs, texts, ID), texts.drop("digest"), [ID], "inner")
+        contested = scratch.enter_context(staged(contested))
         size = text_bytes(contested)
         members = scratch.enter_context(staged(_assign_cells(_choose_lists(contested, size, width, bands), size, bands)))
         roots = connected_components(verify_cells(members, contested, width, bands, tile_shingles))

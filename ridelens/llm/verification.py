@@ -89,5 +89,5 @@ def _compare(tiled: DataFrame, docs: DataFrame, width: int, bands: Bands) -> Dat
         kinds = numbers(tile["kind"]) | _ANCHORED * np.isin(roots, roots[numbers(tile["anchor"])])
         return pa.table([tile["cell"], tile[ID], tile["weight"], kinds, tile[ID].take(roots)], schema=layout)
 
-    texts = tiled.select("cell", "tile", ID, "weight", "kind", "anchor").join(docs.select(ID, TEXT), ID)
+    texts = lookup_join(docs.select(ID, TEXT), tiled.select("cell", "tile", ID, "weight", "kind", "anchor"), [ID], "inner")
     return texts.groupBy("cell", "tile").applyInArrow(compare, _COMPARED)
