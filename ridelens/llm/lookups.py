@@ -13,9 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,13 @@ BLOCK_BYTES_SETTING = "spark.ridelens.llm.blockBytes"
 # With more buckets than this, parcels would be tiny, so they are pooled in a further shuffle each way.
 DEFAULT_FAN_OUT = 4096
 
-_PARCELS = "address bigint, waits boolean, parcel binary"
+# A task is worth starting for this much of the corpus, and takes no more buckets than this.
+_LEAST_TASK_BYTES = 1 << 18
+_MOST_TASK_BUCKETS = 8
+# Steps of the plastic-number sequence, which deals (partition, block) pairs out far more evenly than a hash.
+_EVEN_STEPS = (0.7548776662466927, 0.5698402909980532)
+
+_PARCELS = "address int, waits boolean, parcel binary"
 _BLOCK, _BUCKET = "_block", "_bucket"
 
 
@@ -58,48 +64,27 @@ def look_up(
     `answer` returns one row per question. `finish(answers, *context)` gets them in the order of the block's
     questions, or None if it had none, and returns the columns of `schema`. There are as many buckets as
     blocks, so a task's memory follows `block_bytes` and not `total_bytes`, the size of the `payload` column.
+    A partition of `docs` must hold the same rows whenever it is computed, as that of a stored table does.
     """
-    settings, layout = docs.sparkSession.conf, arrow_schema(schema)
-    block_bytes = int(settings.get(BLOCK_BYTES_SETTING, str(block_bytes)))
-    wanted = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs), 2)
-    hops = math.ceil(math.log(wanted, int(settings.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))))
-    fan_out = math.ceil(wanted ** (1 / hops))
-    buckets, spans = fan_out**hops, [fan_out**hop for hop in reversed(range(hops))]
-
-    def parcels(rows: pa.Table, column: str, span: int, sender: int) -> pa.Table:
-        """One parcel for each `span` consecutive destinations. Senders take turns among its addresses."""
-        groups = (numbers(rows[column]) % buckets // span).astype(np.min_scalar_type(buckets))
-        order = np.argsort(groups, kind="stable")
-        starts = np.flatnonzero(changes(groups[order]))
-        rows = rows.take(order)
-        packed = _pack(rows[start:end] for start, end in zip(starts, [*starts[1:], len(rows)]))
-        return _parcel_rows(groups[order[starts]].astype(np.int64) * span + sender % span, False, packed)
-
-    def relay(sent: DataFrame, column: str, span: int) -> DataFrame:
-        def pool(key, group):
-            return parcels(_unpack_together(group), column, span, key[0].as_py())
-
-        return sent.groupBy("address").applyInArrow(pool, _PARCELS)
-
-    def delivered(sent: DataFrame, column: str):
-        for span in spans[1:]:
-            sent = relay(sent, column, span)
-        return sent.groupBy("address")
+    block_bytes = int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(block_bytes)))
+    routes, layout = _plan_routes(docs, total_bytes, block_bytes), arrow_schema(schema)
 
     def send(batches):
-        for block in blocks(batches, block_bytes, payload):
-            name = xxhash.xxh3_64_intdigest(str(block[_BLOCK][0])) >> 1
-            questions, hashes, context = ask(block.drop_columns(_BLOCK))
-            route = pa.table({_BLOCK: np.full(len(hashes), name), _BUCKET: (hashes % buckets).astype(np.int32)})
-            yield from parcels(_beside(questions, route), _BUCKET, spans[0], name).to_batches()
+        partition = TaskContext.get().partitionId()
+        for number, block in enumerate(blocks(batches, block_bytes, payload)):
+            home = int(np.dot((partition, number), _EVEN_STEPS) % 1 * routes.addresses)
+            name = (partition << 16 | number) * routes.addresses + home
+            questions, hashes, context = ask(block)
+            route = pa.table({_BLOCK: np.full(len(hashes), name), _BUCKET: routes.address_of(hashes)})
+            yield from routes.parcels(_beside(questions, route), _BUCKET, sender=home).to_batches()
             parts = _pack([route.select([_BUCKET]), *context])
             waiting = pa.table({_BLOCK: [name] * len(parts), "parcel": parts})
-            yield from _parcel_rows([name % buckets], True, _pack([waiting])).to_batches()
+            yield from _parcel_rows([home], True, _pack([waiting])).to_batches()
 
     def respond(key, group):
         asked = _unpack_together(group)
         answers = _beside(answer(asked.drop_columns([_BLOCK, _BUCKET])), asked.select([_BLOCK, _BUCKET]))
-        return parcels(answers, _BLOCK, spans[0], key[0].as_py())
+        return routes.parcels(answers, _BLOCK, sender=key[0].as_py())
 
     def resume(waiting, replies):
         answers, finished = _unpack_together(replies) if len(replies) else None, []
@@ -110,12 +95,55 @@ def look_up(
         return pa.concat_tables(finished)
 
     # Sorted, a task that is run again after a lost executor forms the same blocks under the same names.
-    ordered = docs.sortWithinPartitions(ID, payload).withColumn(_BLOCK, F.monotonically_increasing_id())
-    sent = ordered.mapInArrow(send, _PARCELS).repartition("address")
+    sent = routes.shuffle(docs.sortWithinPartitions(ID, payload).mapInArrow(send, _PARCELS))
     # The partition id keeps the filters above the shuffle, so that both sides share it and `ask` runs once.
     waits = F.when(F.spark_partition_id() >= 0, F.col("waits"))
-    replies = delivered(sent.where(~waits), _BUCKET).applyInArrow(respond, _PARCELS)
-    return sent.where(waits).groupBy("address").cogroup(delivered(replies, _BLOCK)).applyInArrow(resume, schema)
+    replies = routes.shuffle(routes.deliver(sent.where(~waits), _BUCKET).applyInArrow(respond, _PARCELS))
+    return sent.where(waits).groupBy("address").cogroup(routes.deliver(replies, _BLOCK)).applyInArrow(resume, schema)
+
+
+class _Routes(NamedTuple):
+    """How parcels reach their addresses: those of a hop are pooled for `spans[hop]` consecutive ones."""
+
+    addresses: int
+    spans: list[int]
+    tasks: int
+
+    def address_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys % self.addresses).astype(np.min_scalar_type(self.addresses))
+
+    def parcels(self, rows: pa.Table, key: str, sender: int, hop: int = 0) -> pa.Table:
+        """One parcel for each span that rows are bound for. Senders take turns among the addresses of a span."""
+        span = self.spans[hop]
+        groups = self.address_of(numbers(rows[key])) // span
+        order = np.argsort(groups, kind="stable")
+        rows, starts = rows.take(order), np.flatnonzero(changes(groups[order]))
+        packed = _pack(rows[start:end] for start, end in zip(starts, [*starts[1:], len(rows)]))
+        return _parcel_rows(groups[order[starts]] * span + sender % span, False, packed)
+
+    def shuffle(self, parcels: DataFrame) -> DataFrame:
+        return parcels.repartitionById(self.tasks, "address")
+
+    def deliver(self, shuffled: DataFrame, key: str) -> GroupedData:
+        """Take parcels that have made their first hop over any further ones."""
+        for hop in range(1, len(self.spans)):
+            shuffled = self._relay(shuffled, key, hop)
+        return shuffled.groupBy("address")
+
+    def _relay(self, shuffled: DataFrame, key: str, hop: int) -> DataFrame:
+        def pool(address, group):
+            return self.parcels(_unpack_together(group), key, address[0].as_py(), hop)
+
+        return self.shuffle(shuffled.groupBy("address").applyInArrow(pool, _PARCELS))
+
+
+def _plan_routes(docs: DataFrame, total_bytes: int, block_bytes: int) -> _Routes:
+    tasks = min(total_bytes // _LEAST_TASK_BYTES + 2, shuffle_partitions(docs))
+    wanted = max(math.ceil(total_bytes / block_bytes), tasks, 2)
+    hops = math.ceil(math.log(wanted, int(docs.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))))
+    fan_out = math.ceil(wanted ** (1 / hops))
+    addresses, *spans = (fan_out**power for power in range(hops, -1, -1))
+    return _Routes(addresses, spans, max(tasks, addresses // _MOST_TASK_BUCKETS))
 
 
 def _in_order(answers: pa.Table, block: pa.Scalar, route: pa.Table) -> pa.Table:
@@ -131,7 +159,7 @@ def _beside(left: pa.Table, right: pa.Table) -> pa.Table:
 
 
 def _parcel_rows(addresses: Sequence[int], waits: bool, parcels: pa.Array) -> pa.Table:
-    columns = [np.asarray(addresses, np.int64), np.full(len(parcels), waits), parcels]
+    columns = [np.asarray(addresses, np.int32), np.full(len(parcels), waits), parcels]
     return pa.table(columns, names=["address", "waits", "parcel"])
 
 

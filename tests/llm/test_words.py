@@ -14,8 +14,9 @@ from ridelens.llm.documents import blocks, identified, text_bytes
 from ridelens.llm.lookups import Request, look_up
 from ridelens.llm.words import WordMemo, Words, letter_like
 from tests.llm.corpora import ODD_ROWS, documents, overlapping_texts
+from tests.support import physical_plan
 
-TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c \x00", max_size=30), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x1c\u00a0\x00", max_size=30), max_size=6)
 
 
 @given(TEXTS)
@@ -97,3 +98,4 @@ def test_answers_return_to_their_questions_through_pooled_parcels_and_blocks_ask
     uses = Counter(word for text in texts for word in text.split())
     assert dict(found.collect()) == {no: sum(uses[word] for word in text.split()) for no, text in enumerate(texts)}
     assert blocks_asked.value == len(texts)
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(found)
