@@ -1,12 +1,16 @@
 """Exact comparison of the documents that the Jaccard join has brought together in cells.
 
-A task compares the texts of one *tile* of bounded size, and returns one link per document rather than one
-per similar pair. Most cells are a single tile. A crowded one is cut into several, each with the cell's
-best connected document, its *anchor*. Whatever links to the anchor there is one component already, and needs
-no comparison within itself: that takes a large family of near copies in linear time. What remains open is
-compared exactly, tile against tile.
+A task compares the texts of one *tile* of bounded size. Most cells are a single tile. A crowded one is cut
+into several parts, which are compared tile against tile.
+
+Where only components matter, each part first meets the cell's best connected document, its *anchor*. Whatever
+links to the anchor there is one component already, and needs no comparison within itself: that takes a large
+family of near copies in linear time. Tasks then return one link per document rather than one per pair.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,66 +32,91 @@ MIN_WEIGHT = 256
 _ANCHORED, _ONLY_INDEXED = 1, 2
 _KINDS = 4
 
-_COMPARED = f"cell bigint, {ID} bigint, weight bigint, kind int, root bigint"
-
-
-def verify_cells(members: DataFrame, docs: DataFrame, width: int, bands: Bands, tile_shingles: int) -> DataFrame:
-    """Links that connect every similar pair in a cell of which at least one `probes`, and only similar documents."""
-    weight = F.greatest("n_shingles", F.lit(MIN_WEIGHT)).alias("weight")
-    members = members.select("cell", ID, "rank", weight, F.when(F.col("probes"), 0).otherwise(_ONLY_INDEXED).alias("kind"))
-    anchor = F.max_by(ID, F.struct("rank", ID)).alias("anchor")
-    cells = members.groupBy("cell").agg(_parts(F.col("weight"), tile_shingles).alias("parts"), anchor)
-    crowded = checkpoint(cells.where("parts > 1"))
-
-    is_anchor, parts = F.col(ID).eqNullSafe(F.col("anchor")), F.coalesce("parts", F.lit(1))
-    tile = F.explode(F.when(is_anchor, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(_part_among(parts))))
-    tiled = lookup_join(members, crowded, ["cell"], "left").withColumn("tile", tile).withColumn("anchor", is_anchor)
-    compared = checkpoint(_compare(tiled, docs, width, bands))
-    if crowded.count():
-        crowds = lookup_join(compared, crowded.select("cell"), ["cell"], "semi").drop("root").distinct()
-        compared = compared.union(checkpoint(_compare(_pair_parts(crowds, tile_shingles), docs, width, bands)))
-    return compared.select(ID, "root")
-
-
-def _parts(weight: Column, tile_shingles: int) -> Column:
-    """Into how many parts members are cut. However long, two texts fit in one."""
-    return F.ceil(F.sum(F.least(weight, F.lit(tile_shingles // 2))) / tile_shingles)
+_ROOTED = f"cell bigint, {ID} bigint, weight bigint, kind int, root bigint"
+_PAIRS = f"{ID} bigint, other_id bigint, similarity double"
+
+
+@dataclass(frozen=True)
+class Verifier:
+    """Finds the similar pairs in each cell of which at least one member `probes`, from the texts of `docs`."""
+
+    docs: DataFrame
+    width: int
+    bands: Bands
+    tile_shingles: int
+
+    def all_links(self, members: DataFrame) -> DataFrame:
+        """Every such pair once, with its similarity."""
+        found = self._per_tile(self._pair_parts(_weighed(members)), _list_pairs, _PAIRS)
+        return checkpoint(found.distinct())
+
+    def spanning_links(self, members: DataFrame) -> DataFrame:
+        """Enough links to connect every such pair, and none between documents that no chain of pairs connects."""
+        members, anchor = _weighed(members), F.max_by(ID, F.struct("rank", ID)).alias("anchor")
+        cells = members.groupBy("cell").agg(self._parts(F.col("weight")).alias("parts"), anchor)
+        crowded = checkpoint(cells.where("parts > 1"))
+
+        is_anchor, parts = F.col(ID).eqNullSafe(F.col("anchor")), F.coalesce("parts", F.lit(1))
+        tile = F.explode(F.when(is_anchor, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(_part_among(parts))))
+        tiled = lookup_join(members, crowded, ["cell"], "left").withColumn("tile", tile).withColumn("anchor", is_anchor)
+        rooted = checkpoint(self._per_tile(tiled, _find_roots, _ROOTED))
+        if crowded.count():
+            crowds = lookup_join(rooted, crowded.select("cell"), ["cell"], "semi").drop("root").distinct()
+            rooted = rooted.union(checkpoint(self._per_tile(self._pair_parts(crowds), _find_roots, _ROOTED)))
+        return rooted.select(ID, "root")
+
+    def _parts(self, weight: Column) -> Column:
+        """Aggregate: into how many parts members are cut. However long, two texts fit in one."""
+        return F.ceil(F.sum(F.least(weight, F.lit(self.tile_shingles // 2))) / self.tile_shingles)
+
+    def _pair_parts(self, members: DataFrame) -> DataFrame:
+        """Cut each kind of member into parts, and make a tile of every two parts that may hold an open pair."""
+        kind = F.col("kind")
+        per_kind = [self._parts(F.when(kind == each, F.col("weight")).otherwise(0)) for each in range(_KINDS)]
+        sized = lookup_join(members, members.groupBy("cell").agg(F.array(*per_kind).alias("parts")), ["cell"], "inner")
+
+        # Part `n` of a kind has the number `n * _KINDS + kind`.
+        def is_partner(number):
+            other = (number % _KINDS).cast("int")
+            return (number < F.get("parts", other) * _KINDS) & (kind.bitwiseAND(other) == 0)
+
+        own = _part_among(F.get("parts", kind)) * _KINDS + kind
+        partner = F.explode(F.filter(F.sequence(F.lit(0), F.array_max("parts") * _KINDS), is_partner))
+        tile = F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner")
+        return sized.withColumn("partner", partner).withColumns({"tile": tile, "anchor": F.lit(False)})
+
+    def _per_tile(self, tiled: DataFrame, report: Callable, schema: str) -> DataFrame:
+        """Compare each tile's texts. `report(tile, left, right, similarity)` turns its links into columns."""
+        width, bands, layout = self.width, self.bands, arrow_schema(schema)
+
+        def compare(tile):
+            tile = tile.sort_by(ID)
+            sets = ShingleSets.numbered(lower_words(tile[TEXT]), width)
+            overlaps = sets.overlaps()
+            left, right = np.nonzero(bands.similar(overlaps.astype(np.int64), sets.sizes[:, None], sets.sizes))
+            similarity = overlaps[left, right] / (sets.sizes[left] + sets.sizes[right] - overlaps[left, right])
+            return pa.table(report(tile, left, right, similarity), schema=layout)
+
+        places = tiled.select("cell", "tile", ID, "weight", "kind", "anchor")
+        texts = lookup_join(self.docs.select(ID, TEXT), places, [ID], "inner")
+        return texts.groupBy("cell", "tile").applyInArrow(compare, schema)
+
+
+def _weighed(members: DataFrame) -> DataFrame:
+    kind = F.when(F.col("probes"), 0).otherwise(_ONLY_INDEXED)
+    return members.withColumns({"weight": F.greatest("n_shingles", F.lit(MIN_WEIGHT)), "kind": kind})
 
 
 def _part_among(parts: Column) -> Column:
     return F.pmod(F.xxhash64(ID), parts)
 
 
-def _pair_parts(crowds: DataFrame, tile_shingles: int) -> DataFrame:
-    """Cut each kind of member into parts, and make a tile of every two parts that may hold an open pair."""
-    kind = F.col("kind")
-    per_kind = [_parts(F.when(kind == each, F.col("weight")).otherwise(0), tile_shingles) for each in range(_KINDS)]
-    sized = lookup_join(crowds, crowds.groupBy("cell").agg(F.array(*per_kind).alias("parts")), ["cell"], "inner")
-
-    # Part `n` of a kind has the number `n * _KINDS + kind`.
-    def is_partner(number):
-        other = (number % _KINDS).cast("int")
-        return (number < F.get("parts", other) * _KINDS) & (kind.bitwiseAND(other) == 0)
-
-    own = _part_among(F.get("parts", kind)) * _KINDS + kind
-    partner = F.explode(F.filter(F.sequence(F.lit(0), F.array_max("parts") * _KINDS), is_partner))
-    tile = F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner")
-    return sized.withColumn("partner", partner).withColumns({"tile": tile, "anchor": F.lit(False)})
-
-
-def _compare(tiled: DataFrame, docs: DataFrame, width: int, bands: Bands) -> DataFrame:
-    """Each member of each tile with its `root`: the smallest id that it is linked to within the tile."""
-    layout = arrow_schema(_COMPARED)
+def _list_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> list:
+    return [tile[ID].take(left), tile[ID].take(right), similarity]
 
-    def compare(tile):
-        tile = tile.sort_by(ID)
-        sets = ShingleSets.numbered(lower_words(tile[TEXT]), width)
-        overlaps = sets.overlaps()
-        left, right = np.nonzero(overlaps)
-        similar = bands.similar(overlaps[left, right].astype(np.int64), sets.sizes[left], sets.sizes[right])
-        roots = local_roots(len(tile), left[similar], right[similar])
-        kinds = numbers(tile["kind"]) | _ANCHORED * np.isin(roots, roots[numbers(tile["anchor"])])
-        return pa.table([tile["cell"], tile[ID], tile["weight"], kinds, tile[ID].take(roots)], schema=layout)
 
-    texts = lookup_join(docs.select(ID, TEXT), tiled.select("cell", "tile", ID, "weight", "kind", "anchor"), [ID], "inner")
-    return texts.groupBy("cell", "tile").applyInArrow(compare, _COMPARED)
+def _find_roots(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> list:
+    """Each member with the smallest id that it is linked to within the tile, flagged if the anchor is too."""
+    roots = local_roots(len(tile), left, right)
+    kinds = numbers(tile["kind"]) | _ANCHORED * np.isin(roots, roots[numbers(tile["anchor"])])
+    return [tile["cell"], tile[ID], tile["weight"], kinds, tile[ID].take(roots)]

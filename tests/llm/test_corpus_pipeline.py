@@ -46,5 +46,6 @@ def test_every_odd_row_is_packed(spark, odd_docs):
     assert STAGES["packing"](spark, odd_docs, "unused").where("piece = 0").count() == len(ODD_ROWS)
 
 
-def test_no_documents_give_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    corpus_pipeline.main([write_corpus(tmp_path, []), str(tmp_path / "packed")])
+    assert spark.read.parquet(str(tmp_path / "packed")).isEmpty()

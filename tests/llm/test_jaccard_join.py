@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ridelens.llm.components import connected_components, local_roots
-from ridelens.llm.jaccard_join import drop_near_copies, similarity_components
+from ridelens.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_components
 from ridelens.llm.pigeonhole import Bands, allocate
 from ridelens.llm.shingles import ShingleSets, lower_words
 from ridelens.sources.tables import literal_table
@@ -45,6 +45,17 @@ def test_components_are_those_of_all_pairs(spark, many_blocks, width, threshold,
     assert sorted(found.collect()) == all_pairs(texts, width, threshold)
 
 
+@pytest.mark.parametrize("tile", [1 << 18, 3000])
+def test_every_link_between_different_texts_is_listed_once(spark, tile):
+    texts, first = dict(enumerate(overlapping_texts())), {}
+    stands_for = {no: first.setdefault(tuple(text.lower().split()) or no, no) for no, text in texts.items()}
+    sets = {doc_id: shingles(texts[doc_id], 3) for doc_id in first.values() if texts[doc_id]}
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    pairs, members = similar_pairs(documents(spark, texts.items()), 3, 0.75, tile)
+    assert sorted(pairs.collect()) == [pair for pair in expected if pair[2] >= 0.75]
+    assert dict(members.drop("n_shingles").collect()) == stands_for
+
+
 def test_lone_pairs_link_exactly_from_the_threshold_on(spark):
     texts = []
     for size in range(1, 90):
