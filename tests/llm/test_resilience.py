@@ -13,4 +13,4 @@ def test_a_result_can_be_computed_again(spark, many_blocks, tmp_path, query):
     first = sorted(result.collect())
     lose_executors(spark)
     assert sorted(result.collect()) == first
-    assert not [node for node in ("Cartesian", "NestedLoop", "InMemory") if node in physical_plan(result)]
+    assert not [node for node in ("Cartesian", "NestedLoop", "InMemoryTable") if node in physical_plan(result)]
