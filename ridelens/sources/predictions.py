@@ -9,7 +9,7 @@ from ridelens.schema import LABEL, PREDICTION, ROW, TRIP, require_columns
 from ridelens.sources.csv_files import CsvFiles
 from ridelens.sources.delivery import load_files
 from ridelens.sources.storage import checkpoint
-from ridelens.sources.versions import publish, published
+from ridelens.sources.versions import KeyedTable, publish, published
 
 HEADER = ("bookingID", "prediction")
 
@@ -26,10 +26,13 @@ def export_predictions(predictions: DataFrame, folder: str) -> None:
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """The output of `write_predictions`, any other CSV file or folder, or a `.parquet` table.
+    """The output of `write_predictions`, a stored trip table, any other CSV file or folder, or a `.parquet` table.
 
     Rows from CSV carry a `row_no` that sorts them by file name and then by line.
     """
+    stored = KeyedTable(spark, f"{path}/table", [TRIP])
+    if stored.live():
+        return stored.read()
     own = published(spark, path)
     return _read_per_trip(spark, path, PREDICTION) if own is None else read_exported(spark, own)
 

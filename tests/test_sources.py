@@ -146,6 +146,12 @@ def test_a_rerun_replaces_the_output_but_a_failed_one_does_not(spark, tmp_path):
     assert column(read_predictions(spark, path), "bookingid") == [2]
 
 
+def test_the_predictions_of_a_stored_trip_table_are_its_newest(spark, tmp_path):
+    for tag, score in (("first", 0.1), ("late", 0.2)):
+        KeyedTable(spark, f"{tmp_path}/table", ["bookingid"]).upsert(literal_table(spark, [(1, score)], SCORES), tag)
+    assert read_predictions(spark, str(tmp_path)).collect() == [(1, 0.2)]
+
+
 def test_upserts_replace_by_key_apply_once_and_get_compacted(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["bookingid"], compact_ratio=0.5)
     for tag, rows in [("a", [(1, 0.1), (2, 0.2)]), ("b/c", [(2, 0.3)]), ("a", [(1, 0.9)]), ("d", [(3, 0.4), (2, 0.5)])]:
