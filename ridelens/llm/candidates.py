@@ -100,10 +100,13 @@ def choose_lists(contested: DataFrame, size: int, width: int, bands: Bands) -> D
         equal, larger = signatures & ~_PROBES, mix(signatures) & ~_PROBES
         sought = (exact > 0) | ((visiting_subsets | deletions | visiting_deletions)[whole] > 0)
         token_sets, is_subset = set_of[cut.segments], (subsets | visiting_subsets)[shortened] > 0
+        # Each kind of entry as (sets, lists, which of them apply). Lists that can hold no partner are left out.
         entries = (
+            # One unit probes for equal subsets, and a second for those one token larger or smaller.
             (set_of, equal[whole] | _PROBES, (units > 0) & (exact > 0)),
             (set_of, larger[whole] | _PROBES, (units == 2) & (deletions[whole] > 0)),
             (token_sets, equal[shortened] | _PROBES, (units == 2)[cut.segments] & (subsets[shortened] > 0)),
+            # A resident stands in the lists of its subsets, and in those of their deletions.
             (set_of, equal[whole], resides & sought),
             (token_sets, larger[shortened], resides[cut.segments] & is_subset),
         )

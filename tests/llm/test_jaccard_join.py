@@ -67,12 +67,18 @@ def test_lone_pairs_link_exactly_from_the_threshold_on(spark):
     assert sorted(similarity_components(documents(spark, texts.items()), 1, 0.8).collect()) == all_pairs(texts, 1, 0.8)
 
 
-def test_no_link_is_lost_where_common_segments_force_probes_by_deletion(spark):
-    chance = random.Random(1)
+def test_no_link_is_lost_where_common_segments_force_probes_by_deletion(spark, monkeypatch):
+    def count_second_units(*costs):
+        second_units.add(int((allocate(*costs) == 2).sum()))
+        return allocate(*costs)
+
+    chance, second_units = random.Random(1), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("ridelens.llm.candidates.allocate", count_second_units)
     texts = {no: " ".join(map(str, chance.sample(range(22), chance.randint(7, 15)))) for no in range(900)}
     expected = all_pairs(texts, 1, 0.75)
     assert 30 < sum(doc_id != root for doc_id, _, root in expected) < 450
     assert sorted(similarity_components(documents(spark, texts.items()), 1, 0.75).collect()) == expected
+    assert second_units.value > 100
 
 
 def test_odd_rows_are_settled_by_id_and_blank_texts_link_with_nothing(odd_docs):

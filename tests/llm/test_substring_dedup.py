@@ -48,6 +48,13 @@ def test_odd_rows_keep_their_other_columns(odd_docs):
     assert shortened.where("text IS NULL AND row = 'mine' AND `a.b` = 'mine' AND _block = 'mine'").count() == 2
 
 
+def test_columns_of_any_type_come_back_as_they_were(spark):
+    extras = ["map('k', array(1.5)) AS tags", "timestamp'2024-01-02 03:04:05' AS seen", "NULL AS void", "1.25 AS price"]
+    docs = spark.range(2).selectExpr("int(id) AS doc_id", "string(id) AS text", *extras)
+    shortened = remove_repeated_passages(docs).drop("n_words", "n_removed")
+    assert shortened.dtypes == docs.dtypes and in_order(shortened.collect()) == in_order(docs.collect())
+
+
 def test_a_line_in_every_document_attracts_no_window_to_its_bucket(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "SAMPLE_SHARE", 0.5)
     chance = random.Random(0)
