@@ -60,6 +60,10 @@ class Bands:
         """The size of the largest set that can be similar to one of this size."""
         return size * self._under // self._over
 
+    def smallest_partner(self, size):
+        """The size of the smallest, which is also the least that any partner shares with it."""
+        return -(-size * self._over // self._under)
+
     def max_difference(self, size, other_size):
         """The most tokens that only one of two similar sets of these sizes can hold."""
         return (size + other_size) * (self._under - self._over) // (self._under + self._over)

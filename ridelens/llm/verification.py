@@ -26,7 +26,7 @@ from ridelens.sources.storage import checkpoint
 
 TILE_SHINGLES = 1 << 18
 # A document weighs this much at least, which bounds the side of a tile's matrix of overlaps.
-MIN_WEIGHT = 256
+MIN_WEIGHT = 512
 
 # Two members of a cell need no comparison if they have one of these flags in common.
 _ANCHORED, _ONLY_INDEXED = 1, 2
@@ -93,7 +93,9 @@ class Verifier:
             tile = tile.sort_by(ID)
             sets = ShingleSets.numbered(lower_words(tile[TEXT]), width)
             overlaps = sets.overlaps()
-            left, right = np.nonzero(bands.similar(overlaps.astype(np.int64), sets.sizes[:, None], sets.sizes))
+            left, right = np.nonzero(overlaps >= bands.smallest_partner(sets.sizes))
+            linked = bands.similar(overlaps[left, right].astype(np.int64), sets.sizes[left], sets.sizes[right])
+            left, right = left[linked], right[linked]
             similarity = overlaps[left, right] / (sets.sizes[left] + sets.sizes[right] - overlaps[left, right])
             return pa.table(report(tile, left, right, similarity), schema=layout)
 
