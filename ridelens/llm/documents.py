@@ -1,5 +1,7 @@
 """The documents table, and running array code over it in blocks of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -72,8 +74,18 @@ def blocks(batches: Iterable[pa.RecordBatch], limit: int = MEGABYTE, column: str
             if room <= 0:
                 yield pa.concat_batches(pending)
                 pending, room = [], limit
+                if limit > MEGABYTE:
+                    release_memory()
     if pending:
         yield pa.concat_batches(pending)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed Arrow and NumPy buffers to the system. Workers outlive their tasks, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelens.llm.arrays import changes, numbers
-from ridelens.llm.documents import ID, MEGABYTE, TEXT, arrow_schema, blocks
+from ridelens.llm.documents import ID, MEGABYTE, TEXT, arrow_schema, blocks, release_memory
 from ridelens.session import shuffle_partitions
 
 FAN_OUT_SETTING = "spark.ridelens.llm.fanOut"
@@ -92,6 +92,7 @@ def look_up(
             route, *context = _unpack(block)
             own = _in_order(answers, block[_BLOCK][0], route) if len(route) else None
             finished.append(pa.table(list(finish(own, *context)), schema=layout))
+        release_memory()
         return pa.concat_tables(finished)
 
     # Sorted, a task that is run again after a lost executor forms the same blocks under the same names.
