@@ -1,6 +1,8 @@
 """Token ids for whole texts. Everywhere in this package, `ids` is a binary column of little-endian uint32."""
 
 import os
+from array import array
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ridelens.llm.arrays import from_binary, gather, numbers, offsets_of, to_binary
 from ridelens.llm.documents import ID, MEGABYTE, TEXT, ids_and_texts, map_blocks, per_worker
-from ridelens.llm.words import WordMemo, not_space
+from ridelens.llm.words import WordMemo, ascii_letter, not_space
 
 IDS = "ids"
 TOKEN = np.dtype("<u4")
@@ -19,7 +21,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The UTF-8 lead bytes of the white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's  a test,\n\n of 12 345 words:\t\tÉté\r\nvon A.  B \n"
+_PROBE = "It's  a test,\n\n of 12 345 words:\t\tÉté\r\nvon A. \N{NO-BREAK SPACE}B.\nC, e.g. d \n"
 _ENCODE_BATCH = 512
 
 
@@ -48,7 +50,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         ids, offsets = encoder().encode(block[TEXT])
         return block[ID], to_binary(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
-    return map_blocks(ids_and_texts(docs), encode, f"{ID} bigint, {IDS} binary", 4 * MEGABYTE)
+    return map_blocks(ids_and_texts(docs), encode, f"{ID} bigint, {IDS} binary", 2 * MEGABYTE)
 
 
 class TextEncoder:
@@ -61,10 +63,11 @@ class TextEncoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode_each = partial(_encode_each, tokenizer)
         self._memo = WordMemo(self._encode_each)
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._encode_by_word(probe)[0], from_binary(self._encode_each(probe), TOKEN)[0])
@@ -76,23 +79,25 @@ class TextEncoder:
         return from_binary(self._encode_each(texts.fill_null("")), TOKEN)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cuts fall before the last white space of a run, where what follows is surely not white space."""
+        """Cut before the last white space of a run, and between an ASCII letter and a full stop or comma."""
         data, offsets = from_binary(texts)
         opens = np.zeros(len(data) + 1, bool)
         opens[:-2] = ~not_space(data[:-1]) & (data[1:] > 32)
         for lead in _SPACE_LEADS:
             opens[:-2] &= data[1:] != lead
+        opens[1:-1] |= ascii_letter(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         # What follows the last byte of a text is another text.
         opens[offsets - 1], opens[offsets] = False, True
         cuts = np.flatnonzero(opens)
         words = to_binary(data, cuts).dictionary_encode()
         return gather(self._memo(words.dictionary), numbers(words.indices), np.searchsorted(cuts, offsets), TOKEN)
 
-    def _encode_each(self, strings: pa.Array) -> pa.Array:
-        strings, ids, sizes = strings.cast(pa.large_string()), [], []
-        for start in range(0, len(strings), _ENCODE_BATCH):
-            batch = strings[start : start + _ENCODE_BATCH].to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
-        return to_binary(np.array(ids, TOKEN), offsets_of(np.array(sizes, np.int64)))
+
+def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
+    strings, ids, sizes = strings.cast(pa.large_string()), array("I"), []
+    for start in range(0, len(strings), _ENCODE_BATCH):
+        batch = strings[start : start + _ENCODE_BATCH].to_numpy(zero_copy_only=False).tolist()
+        for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            sizes.append(len(encoding))
+    return to_binary(np.array(ids, TOKEN), offsets_of(np.array(sizes, np.int64)))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ridelens.llm.arrays import GOLDEN, changes, flat, from_binary, mix, numbers, offsets_of, owners, ranges, to_binary
+from ridelens.llm.arrays import GOLDEN, changes, flat, from_binary, mix, numbers, owners, ranges, to_binary
 
 SPACE = np.uint8(32)
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -23,9 +23,14 @@ def not_space(data: np.ndarray) -> np.ndarray:
     return (data != SPACE) & (data - np.uint8(9) > 4)
 
 
+def ascii_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are the letters A to Z, in either case."""
+    return (data | SPACE) - np.uint8(97) < 26
+
+
 def letter_like(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to an ASCII letter, or to a character beyond ASCII that is not a common symbol."""
-    inside = ((data | SPACE) - np.uint8(97) < 26) | (data > 127)
+    inside = ascii_letter(data) | (data > 127)
     leads = np.flatnonzero(data[:-1] >= 0xC2)
     openings = data[leads].astype(np.int32) << 8 | data[leads + 1]
     for low, high, size in _SYMBOLS:
