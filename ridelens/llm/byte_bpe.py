@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ridelens.llm.arrays import flat, from_binary, gather, numbers, offsets_of, to_binary
-from ridelens.llm.documents import ROW, TEXT, annotate, bundled, per_worker, text_bytes, unbundled
+from ridelens.llm.documents import MEGABYTE, ROW, TEXT, annotate, bundled, per_worker, text_bytes, unbundled
 from ridelens.llm.lookups import Request, look_up
 from ridelens.llm.tokens import IDS, TOKEN
 from ridelens.llm.words import hash_spans
@@ -24,6 +24,9 @@ from ridelens.llm.words import hash_spans
 # The pre-tokens of GPT-2: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The larger a block, the fewer of its words are new and have to travel.
+BLOCK_BYTES = 7 * MEGABYTE
+
 Ranks = dict[bytes, int]
 
 
@@ -72,7 +75,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
         return texts[ROW], to_binary(ids.astype(TOKEN), offsets)
 
     schema = StructType([rows.schema[ROW], *StructType.fromDDL(f"{IDS} binary")])
-    return unbundled(look_up(rows, explode, encode_once, reassemble, schema, text_bytes(rows)), docs)
+    return unbundled(look_up(rows, explode, encode_once, reassemble, schema, text_bytes(rows), BLOCK_BYTES), docs)
 
 
 def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
