@@ -31,7 +31,12 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     """
     size = capacity * TOKEN.itemsize
     last = F.floor((token_count() - 1) / capacity).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), last), lambda piece: F.substring(IDS, piece * size + 1, size))
+
+    def cut(ids):
+        return F.transform(F.sequence(F.lit(0), last), lambda piece: F.substring(ids, piece * size + 1, size))
+
+    # Bound to a variable, the ids are copied out of the row once, and not once for every piece.
+    parts = F.transform(F.array(IDS), cut)[0]
     pieces = tokenized.select(ID, F.posexplode(F.when(last >= 0, parts)).alias("piece", IDS))
     start = (F.col("piece").cast("bigint") * capacity).alias("start")
     return pieces.select(ID, "piece", start, token_count().alias("length"), IDS)

@@ -4,32 +4,57 @@ A *configuration* is a multiset of lengths that fits one sequence. The configura
 the fewest sequences, in fractions, whose configurations cover the histogram. It is solved by multiplicative
 weights: every length has a price, a knapsack finds the configuration of the highest price, some sequences of
 it are taken, and the prices of its lengths fall by a factor that follows the share of them just covered.
-The fractions are then rounded, and best fit places the pieces that this leaves over.
+
+A *pass* covers the histogram once, and the next starts from its average prices, so lengths that were left
+until late become dear. Any prices also prove a lower bound: the price of all pieces, over the most that one
+sequence can hold. Passes stop once the best cover is close to that bound. Its fractions are then rounded,
+and best fit places the pieces that this leaves over.
 """
 
+import logging
 from collections import Counter, defaultdict
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
+log = logging.getLogger(__name__)
+
 Configuration = tuple[int, ...]
 
-# One step covers at most this share of the pieces of any length.
-STEP = 0.5
-# Covering all pieces of a length multiplies its price by exp(-PRICE_DECAY).
-PRICE_DECAY = 0.002
+# For each pass: in how many steps a length is covered, and by how much that lowers the logarithm of its price.
+# The first is enough where short pieces abound. The others let prices travel far, and then settle.
+PASSES = ((2, 0.002), *((8, decay) for decay in (0.4, 0.4, 0.2, 0.2, 0.1, 0.1, 0.05, 0.05, 0.02, 0.02)))
+# A cover is good enough if it exceeds the lower bound by this share, plus one sequence.
+TOLERATED_GAP = 0.001
 # Prices start as this power of the length: long pieces are the harder ones to place.
 PRICE_POWER = 1.005
-# A table of knapsack values is used for as long as it leads to configurations this close to its optimum.
+# A table of knapsack values is used for as long as it leads to configurations this close to its optimum, or
+# within a third of one step of a price.
 PRICING_SLACK = 0.0003
 
 
+class Relaxation(NamedTuple):
+    """Fractional numbers of `sequences` that cover a histogram, and a `lower_bound` that no packing can beat."""
+
+    sequences: dict[Configuration, float]
+    lower_bound: float
+
+    @property
+    def total(self) -> float:
+        """The number of sequences in the cover."""
+        return sum(self.sequences.values())
+
+
 def plan_sequences(histogram: np.ndarray) -> dict[Configuration, int]:
     """How many sequences of each configuration hold exactly `histogram[length]` pieces of each length.
 
-    The capacity of a sequence is the last index of the histogram.
+    The capacity of a sequence is the last index of the histogram. The log tells how close to optimal the plan is.
     """
-    return round_solution(solve_relaxation(histogram), histogram)
+    relaxed = solve_relaxation(histogram)
+    plan = round_solution(relaxed.sequences, histogram)
+    log.info("planned %d sequences; no packing needs fewer than %.1f", sum(plan.values()), relaxed.lower_bound)
+    return plan
 
 
 def knapsack_values(prices: np.ndarray) -> np.ndarray:
@@ -48,21 +73,19 @@ def knapsack_values(prices: np.ndarray) -> np.ndarray:
     return values
 
 
-def solve_relaxation(histogram: np.ndarray) -> dict[Configuration, float]:
-    """Fractional numbers of sequences that cover the histogram."""
-    capacity, uncovered, solution = len(histogram) - 1, histogram.astype(float), defaultdict(float)
-    prices = ((np.arange(capacity + 1) / capacity) ** PRICE_POWER * (histogram > 0)).astype(np.float32)
-    while prices.any():
-        values = knapsack_values(prices)
-        while prices[list(configuration := _trace(prices, values))].sum() >= (1 - PRICING_SLACK) * values[-1]:
-            uses = Counter(configuration)
-            sequences = min(min(STEP * histogram[length], uncovered[length]) / count for length, count in uses.items())
-            solution[configuration] += sequences
-            for length, count in uses.items():
-                uncovered[length] -= sequences * count
-                is_covered = uncovered[length] <= 1e-12 * histogram[length]
-                prices[length] *= 0 if is_covered else np.exp(-PRICE_DECAY * sequences * count / histogram[length])
-    return solution
+def solve_relaxation(histogram: np.ndarray) -> Relaxation:
+    """The smallest cover and the highest bound that the passes find."""
+    volumes = np.arange(len(histogram)) / (len(histogram) - 1)
+    prices, bound, covers = volumes**PRICE_POWER * (histogram > 0), histogram @ volumes, []
+    if not prices.any():
+        return Relaxation({}, 0.0)
+    for steps, decay in PASSES:
+        cover, prices = _cover(histogram, prices, steps, decay)
+        covers.append(cover)
+        best, bound = min(covers, key=lambda each: each.total), max(bound, cover.lower_bound)
+        if best.total <= (1 + TOLERATED_GAP) * bound + 1:
+            break
+    return Relaxation(best.sequences, float(bound))
 
 
 def round_solution(solution: dict[Configuration, float], histogram: np.ndarray) -> dict[Configuration, int]:
@@ -83,6 +106,29 @@ def round_solution(solution: dict[Configuration, float], histogram: np.ndarray)
     return _best_fit(+plan, left, capacity)
 
 
+def _cover(histogram: np.ndarray, start: np.ndarray, steps: int, decay: float) -> tuple[Relaxation, np.ndarray]:
+    """One pass from the `start` prices, and the geometric mean of each price over the sequences that it took."""
+    prices, uncovered, solution = start.astype(np.float32), histogram.astype(float), defaultdict(float)
+    slack, bound = max(PRICING_SLACK, decay / steps / 3), 0.0
+    # How many sequences have been taken, and how many had been when the average piece of a length was placed.
+    taken, waited = 0.0, np.zeros(len(histogram))
+    while prices.any():
+        values = knapsack_values(prices)
+        bound = max(bound, histogram @ prices / values[-1])
+        while prices[list(configuration := _trace(prices, values))].sum() >= (1 - slack) * values[-1]:
+            uses = Counter(configuration)
+            stride = max(1, min(histogram[length] / count for length, count in uses.items()) / steps)
+            sequences = min(stride, *(uncovered[length] / count for length, count in uses.items()))
+            solution[configuration] += sequences
+            taken += sequences
+            for length, count in uses.items():
+                share = sequences * count / histogram[length]
+                uncovered[length] -= sequences * count
+                waited[length] += share * taken
+                prices[length] *= np.exp(-decay * share) if uncovered[length] > 1e-12 * histogram[length] else 0
+    return Relaxation(solution, bound), start * np.exp(decay * (waited / taken - 1))
+
+
 def _trace(prices: np.ndarray, values: np.ndarray) -> Configuration:
     """Follow a table of knapsack values back to a configuration, judging each next piece by its present price."""
     room, lengths = len(prices) - 1, []

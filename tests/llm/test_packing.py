@@ -35,11 +35,35 @@ def test_knapsack_values_follow_the_plain_recurrence(prices):
 def test_the_relaxation_and_the_plan_hold_every_piece_once(counts):
     histogram = np.array([0, *counts])
     relaxed, plan = solve_relaxation(histogram), plan_sequences(histogram)
-    assert all(sum(lengths) <= len(counts) for lengths in [*relaxed, *plan])
-    assert pieces_in(relaxed, len(histogram)) == pytest.approx(histogram)
+    assert all(sum(lengths) <= len(counts) for lengths in [*relaxed.sequences, *plan])
+    assert pieces_in(relaxed.sequences, len(histogram)) == pytest.approx(histogram)
     assert pieces_in(plan, len(histogram)).tolist() == histogram.tolist()
 
 
+def fewest_sequences(lengths, capacity, loads=()):
+    """By trying every piece in every sequence."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    joined = [(*loads[:no], load + first, *loads[no + 1 :]) for no, load in enumerate(loads)]
+    return min(fewest_sequences(rest, capacity, way) for way in [*joined, (*loads, first)] if max(way) <= capacity)
+
+
+@given(st.lists(st.integers(1, 30), max_size=7))
+@settings(deadline=None, database=None)
+def test_the_true_optimum_lies_between_the_bound_and_the_plan(lengths):
+    histogram, optimum = np.bincount(np.array(lengths, int), minlength=31), fewest_sequences(lengths, 30)
+    assert solve_relaxation(histogram).lower_bound - 1e-4 <= optimum <= sum(plan_sequences(histogram).values())
+
+
+def test_prices_prove_a_plan_good_where_volume_alone_cannot():
+    lengths = np.random.default_rng(0).normal(150, 15, 50_000).astype(int)
+    histogram = np.bincount(lengths, minlength=513)
+    relaxed = solve_relaxation(histogram)
+    planned = sum(round_solution(relaxed.sequences, histogram).values())
+    assert 1.05 * lengths.sum() / 512 < relaxed.lower_bound <= planned < 1.01 * relaxed.lower_bound
+
+
 def test_the_program_finds_an_optimum_that_best_fit_alone_misses():
     histogram = np.bincount([51] * 600 + [27] * 600 + [26] * 600 + [23] * 1200, minlength=101)
     assert sum(round_solution({}, histogram).values()) == 1100
@@ -72,6 +96,12 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     assert max(filled) == 32 and sum(filled.elements()) == tokens and len(sequences) <= math.ceil(tokens / 32) + 1
 
 
+def test_a_document_of_millions_of_tokens_is_cut_whole(spark):
+    huge = spark.range(1).selectExpr("id AS doc_id", "CAST(repeat('abcd', 8000001 + id) AS binary) AS ids")
+    totals = cut_pieces(huge.repartition(2), 2048).selectExpr("count(*)", "sum(length)", "max(start + length)")
+    assert totals.first() == (3907, 8_000_001, 8_000_001)
+
+
 def test_no_pieces_give_no_rows_and_overlong_ones_are_refused(spark):
     schema = "doc_id bigint, piece int, length bigint"
     assert assign_sequences(literal_table(spark, [], schema), 8).isEmpty()
