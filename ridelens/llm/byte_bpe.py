@@ -7,6 +7,7 @@ bucket, which encodes it once. The ids are joined back to the blocks and laid ou
 
 import base64
 import heapq
+import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from ridelens.llm.arrays import flat, from_binary, gather, numbers, offsets_of, to_binary
 from ridelens.llm.documents import MEGABYTE, ROW, TEXT, annotate, bundled, per_worker, text_bytes, unbundled
@@ -49,8 +52,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
     narrow = np.min_scalar_type(max(ranks.values()))
 
     def explode(block):
-        split = regex.compile(pattern).findall
-        per_text = [pa.array(split(text or ""), pa.large_string()) for text in block[TEXT].to_pylist()]
+        per_text = [pa.array(pre_tokens(text or "", pattern), pa.large_string()) for text in block[TEXT].to_pylist()]
         words = pa.concat_arrays(per_text).dictionary_encode()
         # With the common words numbered first and each byte of the numbers in a column, positions compress well.
         commonest = np.argsort(-np.bincount(numbers(words.indices)), kind="stable")
@@ -97,6 +99,17 @@ def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return annotate(encoded, decode, "decoded binary", column=IDS)
 
 
+def pre_tokens(text: str, pattern: str = SPLIT_PATTERN) -> list[str]:
+    """The matches of `pattern`, with letters and digits as tokenizer libraries know them.
+
+    `regex` is the faster engine, but its Unicode tables run ahead of theirs: it takes the newest characters for
+    letters where they see mere signs. A text with such a character is split by the engine of `tokenizers`.
+    """
+    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+        return regex.findall(pattern, text)
+    return [word for word, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text)]
+
+
 def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one pre-token: join the neighbours that form the lowest rank, leftmost first, until none can be.
 

@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "12 345 !?",
     "It's  a\ttest,\n\n we'll see \u00a0 non\u00a0breaking  \u2003wide\x1c\x85 spaces\u2028 ",
     "Ünïcödé İstanbul ΣΊΣΥΦΟΣ e\u0301 \u0301 日本語のテキスト。 🙂🙂 «quoted»",
-    "nul\x00byte <|endoftext|> #*$%&|<> \ufeff",
+    "nul\x00byte <|endoftext|> #*$%&|<> \ufeff a new letter\U000323b0's suffix",
     "x" * 30_000,
     "again " * 3_000,
     "line\nline\n\n\nline \nline\r\n \n \n",

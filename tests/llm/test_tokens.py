@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from ridelens.llm import byte_bpe
-from ridelens.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_bytes, read_ranks
+from ridelens.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_bytes, pre_tokens, read_ranks
 from ridelens.llm.tokens import TOKEN, TextEncoder, tokenize, tokenizer_file
 from ridelens.sources.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, documents, in_order, overlapping_texts
@@ -81,6 +81,17 @@ def test_merging_equals_tiktoken(ranks, by_tiktoken, word):
     assert merge_bytes(word.encode(), ranks) == by_tiktoken(word)
 
 
+def test_every_character_splits_as_in_tiktoken():
+    # Where any byte joins a "q" before it, the ids show whether a character shares that letter's pre-token.
+    tokens = [prefix + bytes([byte]) for prefix in (b"", b"q", b"7") for byte in range(256)]
+    joining = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=joining, special_tokens={})
+    for first in [*range(0, 0xD800, 64), *range(0xE000, 0x40000, 64)]:
+        text = "".join(f"q{chr(code)}7{chr(code)}" for code in range(first, first + 64))
+        ids = [token for word in pre_tokens(text) for token in merge_bytes(word.encode(), joining)]
+        assert ids == library.encode_ordinary(text), hex(first)
+
+
 def test_odd_rows_survive_the_round_trip(odd_docs, ranks, by_tiktoken):
     rows = decode_ids(encode_texts(odd_docs, ranks), ranks).collect()
     found = [(row.doc_id, listed(row.ids), bytes(row.decoded).decode(), row["a.b"]) for row in rows]
