@@ -6,17 +6,22 @@ their agreement is then not mistaken for independent evidence. Expectation-maxim
 its probabilities from nothing but the number of rows that show each pattern of votes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from ridelens.llm.training import sigmoid
 
 MAX_ROUNDS = 200
-TOLERANCE = 1e-5
+TOLERANCE = 1e-6
 # Imagined rows in every cell of a pair of voters, so that no pattern of votes is impossible.
 PSEUDO_ROWS = 0.05
 
+# Turns some patterns, given as `cast`, `rows` and `labels`, into a vector of fixed size.
+Tally = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -35,15 +40,16 @@ class LabelModel:
 
         Labelled rows together weigh at least as much as the others, so that they decide what the classes mean.
         """
-        known = ~np.isnan(labels)
-        weights = rows * np.where(known, max(1, rows[~known].sum() / max(rows[known].sum(), 1)), 1)
-        # The first guess sets the share of its voters that each side has won against the other's.
-        against, backing = (cast[:, votes == side].sum(axis=1) / max((votes == side).sum(), 1) for side in (0, 1))
-        chances = np.where(known, labels, backing / (backing + against + 1e-3))
+        return cls.fit_in_parts(votes, lambda tally: tally(cast, rows, labels))
+
+    @classmethod
+    def fit_in_parts(cls, votes: np.ndarray, add_up: Callable[[Tally], np.ndarray]) -> "LabelModel":
+        """The same for patterns that lie anywhere: once a round, `add_up` sums a tally over all their parts."""
+        pairs = _pair_shares(add_up(partial(_tally, partial(_first_guess, votes))), len(votes))
         for _ in range(MAX_ROUNDS):
-            model = cls._likeliest(votes, cast, np.stack([1 - chances, chances]) * weights)
-            before, chances = chances, np.where(known, labels, model.posterior(cast))
-            if np.abs(chances - before) @ weights <= TOLERANCE * weights.sum():
+            model = cls._likeliest(votes, pairs)
+            before, pairs = pairs, _pair_shares(add_up(partial(_tally, model.posterior)), len(votes))
+            if np.abs(pairs - before).max() <= TOLERANCE:
                 break
         return model
 
@@ -69,16 +75,33 @@ class LabelModel:
         return (self.joint[..., 1, 1] - parent * voter / shares).sum(axis=0) / np.sqrt(spreads[0] * spreads[1])
 
     @classmethod
-    def _likeliest(cls, votes: np.ndarray, cast: np.ndarray, mass: np.ndarray) -> "LabelModel":
-        """The best tree for patterns that have `mass[class, pattern]`."""
-        count = len(votes)
-        states = np.stack([~cast, cast], axis=2).reshape(len(cast), 2 * count).astype(float)
-        pairs = np.stack([(states.T * each) @ states for each in mass]).reshape(2, count, 2, count, 2)
-        pairs = pairs.transpose(0, 1, 3, 2, 4) + PSEUDO_ROWS
-        pairs /= pairs.sum(axis=(0, 3, 4), keepdims=True)
+    def _likeliest(cls, votes: np.ndarray, pairs: np.ndarray) -> "LabelModel":
+        """The best tree for some `_pair_shares`."""
         apart = pairs.sum(3, keepdims=True) * pairs.sum(4, keepdims=True) / pairs.sum((3, 4), keepdims=True)
         parents = _heaviest_tree((pairs * np.log(pairs / apart)).sum(axis=(0, 3, 4)))
-        return cls(votes, parents, pairs[:, parents, np.arange(count)])
+        return cls(votes, parents, pairs[:, parents, np.arange(len(votes))])
+
+
+def _first_guess(votes: np.ndarray, cast: np.ndarray) -> np.ndarray:
+    """Sets the share of its voters that each side has won against the other's."""
+    against, backing = (cast[:, votes == side].sum(axis=1) / max((votes == side).sum(), 1) for side in (0, 1))
+    return backing / (backing + against + 1e-3)
+
+
+def _tally(chance_of: Callable, cast: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The expected rows of each class in each state of each pair of voters, first with a label and then without."""
+    known = ~np.isnan(labels)
+    chances = np.where(known, labels, chance_of(cast))
+    states = np.stack([~cast, cast], axis=2).reshape(len(cast), 2 * cast.shape[1]).astype(float)
+    masses = (rows * group * share for group in (known, ~known) for share in (1 - chances, chances))
+    return np.ravel([(states.T * mass) @ states for mass in masses])
+
+
+def _pair_shares(tallied: np.ndarray, voters: int) -> np.ndarray:
+    """The share of all rows at `[class, one voter, another, the one votes, the other votes]`."""
+    known, unknown = tallied.reshape(2, 2, voters, 2, voters, 2).transpose(0, 1, 2, 4, 3, 5)
+    pairs = known * max(1, unknown.sum() / max(known.sum(), 1)) + unknown + PSEUDO_ROWS
+    return pairs / pairs.sum(axis=(0, 3, 4), keepdims=True)
 
 
 def _heaviest_tree(information: np.ndarray) -> np.ndarray:

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.arrays import from_binary, numbers, offsets_of, run_sums, to_binary
 from ridelens.llm.documents import ID, TEXT, annotate, blocks, ids_and_texts, map_blocks
-from ridelens.llm.label_model import LabelModel
+from ridelens.llm.label_model import LabelModel, Tally
 from ridelens.llm.toxicity_voters import LEXICONS, PATTERNS, Panel, mine_lexicons, word_lexicons
 from ridelens.llm.training import LABEL, draw, in_one_task, sample_labels, sigmoid, with_prediction
+from ridelens.sources.storage import staged
 from ridelens.sources.tables import literal_table
 
 WORD_BUCKETS = 1 << 18
-MAX_VOTE_PATTERNS = 1_000_000
+# Up to this many distinct patterns of votes are fetched once; more are tallied where they lie, round by round.
+MAX_FETCHED_PATTERNS = 50_000
 
 _ROUNDS = 15
 _RIDGE = 0.1
@@ -70,7 +72,7 @@ class ToxicityClassifier:
             labels = literal_table(docs.sparkSession, [], f"{ID} bigint, {column} int")
         known = sample_labels(docs, labels, column, settings.max_labelled_rows)
         panel = Panel(word_lexicons(settings.lexicons) | mine_lexicons(docs.join(known, ID)), settings.patterns)
-        label_model = LabelModel.fit(panel.votes, *_count_votes(docs.join(known, ID, "left"), panel))
+        label_model = _fit_label_model(docs.join(known, ID, "left"), panel)
 
         def train(batches):
             parts = [_features(block[TEXT], panel) for block in blocks(batches)]
@@ -111,21 +113,37 @@ class ToxicityClassifier:
         return literal_table(spark, rows, schema)
 
 
-def _count_votes(docs: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct patterns of votes and label in the corpus: the votes cast, the number of rows, and the label."""
+def _fit_label_model(docs: DataFrame, panel: Panel) -> LabelModel:
+    """Count the rows with each pattern of votes and label, and fit to those counts."""
     voters = len(panel.names)
-    width = (voters + 7) // 8
 
     def vote(block):
         packed = np.packbits(panel.read(block[TEXT])[1], axis=1)
-        return to_binary(packed.ravel(), np.arange(len(block) + 1) * width), block[LABEL]
+        return to_binary(packed.ravel(), np.arange(len(block) + 1) * packed.shape[1]), block[LABEL]
 
     votes = map_blocks(docs.select(TEXT, LABEL), vote, f"votes binary, {LABEL} double")
-    patterns = votes.groupBy("votes", LABEL).count().limit(MAX_VOTE_PATTERNS + 1).toArrow()
-    if len(patterns) > MAX_VOTE_PATTERNS:
-        raise ValueError(f"the voters form more than {MAX_VOTE_PATTERNS} patterns; merge some lexicons")
-    patterns = patterns.sort_by([("votes", "ascending"), (LABEL, "ascending")])
-    cast = np.unpackbits(from_binary(patterns["votes"])[0].reshape(-1, width), axis=1, count=voters)
+    with staged(votes.groupBy("votes", LABEL).count()) as patterns:
+        fetched = patterns.limit(MAX_FETCHED_PATTERNS + 1).toArrow()
+        if len(fetched) > MAX_FETCHED_PATTERNS:
+            return LabelModel.fit_in_parts(panel.votes, lambda tally: _add_up(patterns, tally, voters))
+    fetched = fetched.sort_by([("votes", "ascending"), (LABEL, "ascending")])
+    return LabelModel.fit(panel.votes, *_unpacked(fetched, voters))
+
+
+def _add_up(patterns: DataFrame, tally: Tally, voters: int) -> np.ndarray:
+    """The sum of a tally over a table of patterns. Its size follows the number of voters alone."""
+
+    def cells(block):
+        masses = tally(*_unpacked(block, voters))
+        return np.arange(len(masses)), masses
+
+    parts = map_blocks(patterns, cells, "cell bigint, mass double", column="votes")
+    return numbers(parts.groupBy("cell").agg(F.sum("mass").alias("mass")).toArrow().sort_by("cell")["mass"])
+
+
+def _unpacked(patterns: pa.Table | pa.RecordBatch, voters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pattern: the votes cast, the number of rows, and the label or NaN."""
+    cast = np.unpackbits(from_binary(patterns["votes"])[0].reshape(-1, (voters + 7) // 8), axis=1, count=voters)
     return cast.astype(bool), numbers(patterns["count"]), numbers(patterns[LABEL].fill_null(np.nan))
 
 

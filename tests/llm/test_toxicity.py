@@ -70,6 +70,13 @@ def test_unseen_abuse_is_caught_in_both_languages_and_a_stray_word_is_forgiven(c
     assert [row.predicted for row in rows] == [int(row.doc_id % 5 == 0) for row in rows]
 
 
+def test_patterns_too_many_to_fetch_give_the_same_model(corpus, model, monkeypatch):
+    monkeypatch.setattr("ridelens.llm.toxicity.MAX_FETCHED_PATTERNS", 3)
+    tallied = ToxicityClassifier.fit(*corpus)
+    assert tallied.label_model.accuracies() == pytest.approx(model.label_model.accuracies(), abs=1e-6)
+    assert np.allclose(tallied.weights, model.weights, atol=1e-4)
+
+
 def test_the_report_rates_every_voter(spark, model):
     report = {row.voter: row for row in model.voter_report(spark).collect()}
     assert list(report) == model.panel.names
