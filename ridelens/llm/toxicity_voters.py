@@ -54,7 +54,7 @@ class Panel:
     """
 
     def __init__(self, lexicons: Mapping[str, Lexicon], patterns: Mapping[str, str]):
-        self._patterns, self._lexicons = list(patterns.values()), len(lexicons)
+        self.lexicons, self.patterns = dict(lexicons), dict(patterns)
         toxic = [*lexicons, *(f"{name}_repeated" for name in lexicons), *patterns, "many_hits", "dense_hits"]
         self.names = [*toxic, "stray_hits", "no_hits"]
         self.votes = (np.arange(len(self.names)) < len(toxic)).astype(np.intp)
@@ -73,13 +73,13 @@ class Panel:
         found = [pc.index_in(terms, known) for terms, (known, _) in zip(_terms(words), self._tables)]
         hit = np.flatnonzero(np.logical_or.reduce([numbers(places.is_valid()) for places in found]))
         text = np.searchsorted(words.offsets, hit, "right") - 1
-        listings = np.zeros((len(hit), self._lexicons), bool)
+        listings = np.zeros((len(hit), len(self.lexicons)), bool)
         for places, (_, listed) in zip(found, self._tables):
             places = places.take(hit)
             listings[numbers(places.is_valid())] |= listed[numbers(places.drop_null())]
-        by_lexicon = np.zeros((len(texts), self._lexicons), np.int64)
+        by_lexicon = np.zeros((len(texts), len(self.lexicons)), np.int64)
         np.add.at(by_lexicon, text, listings)
-        matches = [numbers(pc.match_substring_regex(lowered, pattern)) for pattern in self._patterns]
+        matches = [numbers(pc.match_substring_regex(lowered, pattern)) for pattern in self.patterns.values()]
         hits = sum(matches, np.bincount(text, minlength=len(texts)))
         dense = (hits > 1) & (hits * SPARSE_WORDS >= words.counts)
         stray = (hits > 0) & ~dense
