@@ -5,6 +5,7 @@ that the stage before it kept. All but the last return the columns of the docume
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from ridelens.llm.substring_dedup import remove_repeated_passages
 from ridelens.llm.tokens import IDS
 from ridelens.llm.toxicity import ToxicityClassifier
 from ridelens.session import build_session
-from ridelens.sources.storage import stage
+from ridelens.sources.storage import Location, stage
+from ridelens.sources.versions import publish_tables, published
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,13 +83,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> dict[str, DataFrame]:
+    """Like `run`, but the result of every stage stays under `work`, and all are returned by name.
+
+    A stage that has finished there is not run again, so a stopped job goes on where it was. Other documents
+    therefore need another folder.
+    """
+    docs, results = read_documents(spark, sf_dir), {}
+    for name, step in STAGES:
+        path = f"{work}/{name}"
+        if not published(spark, path):
+            publish_tables(spark, path, {"rows": step(spark, docs, sf_dir)})
+        docs = results[name] = spark.read.parquet(f"{published(spark, path)}/rows.parquet")
+    return results
+
+
 def main(arguments: list[str] | None = None) -> None:
-    """Run the pipeline and write one row per sequence."""
+    """Run the pipeline, write one row per sequence, and print the rows that each kept table has."""
     parser = argparse.ArgumentParser(description="Clean, deduplicate, tokenise and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
-    options = parser.parse_args(arguments)
-    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+    parser.add_argument("--work", help="keep each stage's result in this folder, and skip stages that are there")
+    options, spark = parser.parse_args(arguments), build_session()
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    kept = run_resumably(spark, options.tables, options.work) if options.work else {}
+    assemble_sequences(kept["packing"] if kept else run(spark, options.tables)).write.parquet(options.output)
+    tables = {"documents": read_documents(spark, options.tables), **kept, "output": spark.read.parquet(options.output)}
+    print(json.dumps({name: table.count() for name, table in tables.items()}))
 
 
 if __name__ == "__main__":

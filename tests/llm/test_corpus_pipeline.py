@@ -1,5 +1,6 @@
 """The pipeline on planted cases, and each of its stages on odd rows and on none."""
 
+import json
 import random
 
 import pytest
@@ -49,3 +50,26 @@ def test_every_odd_row_is_packed(spark, odd_docs):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     corpus_pipeline.main([write_corpus(tmp_path, []), str(tmp_path / "packed")])
     assert spark.read.parquet(str(tmp_path / "packed")).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def keep_odd(spark, docs, folder):
+        calls.append("odd")
+        return docs.where("doc_id % 2 = 1")
+
+    def pack_at_second_try(spark, docs, folder):
+        calls.append("packing")
+        if calls.count("packing") == 1:
+            return docs.selectExpr("if(doc_id > 1, raise_error('made-up outage'), doc_id) AS doc_id")
+        return STAGES["packing"](spark, docs, folder)
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("odd", keep_odd), ("packing", pack_at_second_try)])
+    arguments = [write_corpus(tmp_path, ["some words"] * 5), str(tmp_path / "packed"), "--work", str(tmp_path / "work")]
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["odd", "packing", "packing"]
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"documents": 5, "odd": 2, "packing": 2, "output": 1}
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
