@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelens.operators.joins import keep_trips, trip_ids
 from ridelens.operators.key_filter import rows_near
 from ridelens.schema import READING_COLUMNS, ROW, TRIP, require_columns
-from ridelens.sources.storage import checkpoint, staged
+from ridelens.sources.storage import checkpoint
 from ridelens.sources.versions import VERSION, AppendTable, KeyedTable
 
 FIRST_BUILD = "first build"
@@ -55,9 +55,9 @@ class TripTable:
             rows = require_columns(delivery, COLUMNS, "the delivery").select(*COLUMNS)
             logged = self._deliveries.append(rows.sortWithinPartitions(TRIP), tag)
             trips = checkpoint(trip_ids(self._deliveries.scan([logged])))
-            with staged(keep_trips(rows_near(self._history_of(trips), trips, TRIP), trips)) as touched:
-                ordered = touched.withColumn(ROW, F.struct(VERSION, ROW)) if self._numbered_afresh else touched
-                self.table.upsert(self._compute(ordered.drop(VERSION)), tag)
+            touched = keep_trips(rows_near(self._history_of(trips), trips, TRIP), trips)
+            ordered = touched.withColumn(ROW, F.struct(VERSION, ROW)) if self._numbered_afresh else touched
+            self.table.upsert(self._compute(ordered.drop(VERSION)), tag)
 
     def merge_report(self, name: str) -> DataFrame:
         """The table as the named delivery left it, with each row's `previous` values and its `merge_action`.

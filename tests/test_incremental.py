@@ -71,6 +71,28 @@ def test_a_merge_shuffles_little_more_than_the_readings_that_it_touches(spark, t
     assert 500 <= joined[0].count() <= 520
 
 
+def test_a_merge_neither_shuffles_nor_copies_readings_to_pick_the_touched_ones(spark, tmp_path, monday):
+    def note_and_compute(readings):
+        seen.append((physical_plan(readings), readings.inputFiles()))
+        return speeds_in_input_order(readings)
+
+    seen = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        TripTable(spark, str(tmp_path), note_and_compute).merge(monday, "monday")
+    ((plan, files),) = seen
+    assert "SortMergeJoin" not in plan
+    assert files and all(f"{tmp_path}/deliveries/" in path for path in files)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_other_trips_are_dropped_alike_whether_they_are_few_or_many(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("ridelens.operators.slicing.MAX_BROADCAST_ROWS", broadcast_rows)
+    rows, wanted = readings_of(spark, bookingid=[1, 1, 2, None, 3]), readings_of(spark, bookingid=[1, 3, 3, 4, None])
+    kept = incremental.keep_trips(rows, wanted)
+    assert kept.columns == rows.columns
+    assert sorted(kept.select("row_no", "bookingid").collect()) == [(0, 1), (1, 1), (4, 3)]
+
+
 def test_a_merge_opens_only_the_deliveries_that_hold_its_trips(spark, tmp_path, joined):
     for day, trips in enumerate([[1, 9], [5], [9, 2], []]):
         TripTable(spark, str(tmp_path), speeds_in_input_order).merge(readings_of(spark, bookingid=trips), str(day))
