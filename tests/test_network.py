@@ -1,5 +1,6 @@
 """The sequence network: its arithmetic, and training that learns, stops, repeats and resumes."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -84,6 +85,23 @@ def test_measures_are_those_of_the_returned_network_on_each_side(planted_inputs)
     assert result.epochs[-1] == pytest.approx((*fit[1:], *holdout[1:]), abs=1e-5)
 
 
+def test_an_epoch_is_measured_while_the_next_is_trained(planted_inputs, monkeypatch):
+    def once_both_have_begun(job):
+        def run(trainer, state, *epochs_before):
+            if epochs_before != (0,):
+                both.wait()
+            return job(trainer, state, *epochs_before)
+
+        return run
+
+    meetings = []
+    both = threading.Barrier(2, lambda: meetings.append(True), timeout=60)
+    for name in ("run_epoch", "measure"):
+        job = getattr(network_training._Trainer, name)
+        monkeypatch.setattr(network_training._Trainer, name, once_both_have_begun(job))
+    assert len(train_network(planted_inputs, SHORT).epochs) == len(meetings) == 2
+
+
 def test_held_out_labels_and_storage_order_do_not_affect_the_fit(planted_inputs):
     flipped = F.when(F.col("bookingid") >= FIRST_TRIP + 319, 1 - F.col("label")).otherwise(F.col("label"))
     altered = planted_inputs.withColumn("label", flipped).repartition(3, "speed_max")
